@@ -1,0 +1,25 @@
+"""Reading Parquet with a declared schema, as a table or as a stream."""
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+from chatpulse.sources.filesystem import SharedPath
+
+
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet file or folder."""
+    return spark.read.schema(schema).parquet(path)
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Follow a folder of Parquet files as they land, or replay a single file."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if SharedPath(spark, path).is_file():
+        # The file source takes only folders and patterns, so name the file by a pattern.
+        path = re.sub(r"[^/]+$", r"{\g<0>}", path)
+    return reader.parquet(path)
