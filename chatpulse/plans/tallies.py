@@ -40,6 +40,8 @@ def merge_hourly_tallies(labelled: DataFrame, output: str) -> VersionedTable:
     for hour in sorted(found["hours"]):
         votes = counts.where(F.col("received_hour") == hour).drop("received_hour")
         table.accumulate(votes, keys, Load(f"received-{hour}"))
+    if not table.exists():
+        table.replace_all(counts.drop("received_hour"))
     return table
 
 
