@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from chatpulse.functions.text import digits_as_number, strict_text
 from chatpulse.functions.times import (
     SECONDS_PATTERN,
+    cast_utc,
     floor_time,
-    parse_utc,
     plus_seconds,
     utc_text,
 )
@@ -43,8 +43,8 @@ def window_key(window: Column) -> Column:
 def parse_window_key(key: Column) -> Column:
     """The ``start`` and ``end`` in a binary decision key, or null unless both are real times."""
     text = strict_text(key)
-    start = parse_utc(F.substring_index(text, "_", 1))
-    end = parse_utc(F.substring_index(text, "_", -1))
+    start = cast_utc(F.substring_index(text, "_", 1))
+    end = cast_utc(F.substring_index(text, "_", -1))
     well_formed = text.rlike(rf"\A{SECONDS_PATTERN}_{SECONDS_PATTERN}\z")
     window = F.struct(start.alias("start"), end.alias("end"))
     return F.when(well_formed & start.isNotNull() & end.isNotNull(), window)
@@ -52,6 +52,6 @@ def parse_window_key(key: Column) -> Column:
 
 def is_aligned_window(window: Column, seconds: int) -> Column:
     """Whether a window is exactly one epoch-aligned period of that length. Never null."""
-    start = window["start"]
-    aligned = (start == floor_time(start, seconds)) & (window["end"] == plus_seconds(start, seconds))
+    start, end = window["start"], window["end"]
+    aligned = (start == floor_time(start, seconds)) & (end == plus_seconds(start, seconds))
     return aligned.eqNullSafe(True)

@@ -7,6 +7,8 @@ string ``"7"``. Here fields are declared as ``VARIANT``, which remembers each va
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatpulse.functions.once import with_column_once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -16,8 +18,7 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> D
     # makes it read to the very end, so that anything after the object is noticed.
     framed = F.concat(F.lit("["), text, F.lit(',{"_end":true}]'))
     elements = F.from_json(framed, f"ARRAY<STRUCT<{fields}, _end VARIANT>>", _STRICT)
-    # Filters are not pushed through a generator, so they cannot each repeat the parsing.
-    parsed = rows.withColumn(name, F.explode(F.array(elements)))
+    parsed = with_column_once(rows, name, elements)
     complete = (F.size(name) == 2) & F.get(name, 1)["_end"].isNotNull()
     return parsed.withColumn(name, F.when(complete, F.get(name, 0)))
 

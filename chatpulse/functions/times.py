@@ -13,7 +13,12 @@ SECONDS_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2
 def parse_utc(text: Column) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss`` with up to six decimals. Other or impossible times are null."""
     well_formed = text.rlike(rf"\A{SECONDS_PATTERN}(\.[0-9]{{1,6}})?\z")
-    return F.when(well_formed, F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    return F.when(well_formed, cast_utc(text))
+
+
+def cast_utc(text: Column) -> Column:
+    """Read text whose form has been checked as a UTC time. An impossible time is null."""
+    return F.concat(text, F.lit("Z")).try_cast("timestamp")
 
 
 def utc_text(time: Column) -> Column:

@@ -4,6 +4,14 @@ from chatpulse.models.base import SentimentModel
 from chatpulse.models.chance import RandomModel
 from chatpulse.models.learned import LearnedModel
 from chatpulse.models.lexicon import LexiconModel
+from chatpulse.models.pretrained import onnx_model
 from chatpulse.models.python import PythonModel
 
-__all__ = ["LearnedModel", "LexiconModel", "PythonModel", "RandomModel", "SentimentModel"]
+__all__ = [
+    "LearnedModel",
+    "LexiconModel",
+    "PythonModel",
+    "RandomModel",
+    "SentimentModel",
+    "onnx_model",
+]

@@ -15,8 +15,10 @@ def usable_examples(examples: DataFrame) -> DataFrame:
 def predict(examples: DataFrame, model: SentimentModel) -> DataFrame:
     """Append the model's ``predicted`` label and its ``score`` beside the hand label."""
     scored = model.score(examples.withColumnRenamed("sentiment", "_hand_label"))
-    answers = {"predicted": F.col("sentiment.label"), "score": F.col("sentiment.score")}
-    return scored.withColumns(answers).drop("sentiment").withColumnRenamed("_hand_label", "sentiment")
+    answer = F.col("sentiment")
+    return scored.withColumns(
+        {"sentiment": F.col("_hand_label"), "predicted": answer["label"], "score": answer["score"]}
+    ).drop("_hand_label")
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:

@@ -32,7 +32,11 @@ class LearnedModel(SentimentModel):
         """Fit on rows with a non-null ``content`` and one of the three labels as ``sentiment``."""
         training, count = _training_rows(examples)
         vocabulary = CountVectorizer(
-            inputCol="_terms", outputCol="_features", vocabSize=vocabulary_size, minDF=2, binary=True
+            inputCol="_terms",
+            outputCol="_features",
+            vocabSize=vocabulary_size,
+            minDF=2,
+            binary=True,
         ).fit(training)
         classifier = LogisticRegression(
             featuresCol="_features",
@@ -72,14 +76,18 @@ def _training_rows(examples: DataFrame) -> tuple[DataFrame, int]:
     )
     class_index = F.array_position(F.lit(list(LABELS)), F.col("sentiment")) - 1
     rows = examples.select("content", class_index.alias("_class")).unionByName(prior)
+    # Hand-labelled data comes in few files, and fitting passes over it dozens of times.
+    spread = rows.hint("rebalance")
     training, found = checkpoint_measured(
-        _with_terms(rows, "content").drop("content"), count=F.count("*")
+        _with_terms(spread, "content").drop("content"), count=F.count("*")
     )
     return training, found["count"]
 
 
 def _with_terms(rows: DataFrame, text: str) -> DataFrame:
     split = rows.withColumn("_words", words(F.coalesce(text, F.lit(""))))
-    pairs = F.transform("_words", lambda word, at: F.concat(word, F.lit(" "), F.get("_words", at + 1)))
+    pairs = F.transform(
+        "_words", lambda word, index: F.concat(word, F.lit(" "), F.get("_words", index + 1))
+    )
     terms = F.concat(F.array(F.lit(_START)), "_words", F.array_compact(pairs))
     return split.withColumn("_terms", terms).drop("_words")

@@ -1,7 +1,6 @@
 """A model that adds up the weights of the words it knows."""
 
-from collections import defaultdict
-from collections.abc import Iterable
+import json
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,16 +14,14 @@ class LexiconModel(SentimentModel):
     """Labels a text by the sign of its summed word weights ``s``, with score (|s|+1) / (|s|+3).
 
     ``lexicon`` has a unique ``token`` and an integer ``weight``. Up to ``inline_limit`` words it
-    becomes hash sets inside the plan, so scoring needs neither a shuffle nor Python. A larger
-    lexicon is joined to the texts instead, which works on tables only.
+    becomes a constant of the plan, so scoring needs neither a shuffle nor Python. A larger lexicon
+    is joined to the texts instead, which works on tables only.
     """
 
-    def __init__(self, lexicon: DataFrame, inline_limit: int = 50_000):
-        self._lexicon = lexicon.select("token", "weight").where(
-            (F.col("weight") != 0) & F.col("token").rlike(r"\A\p{L}+\z")
-        )
-        entries = self._lexicon.take(inline_limit + 1)
-        self._inline_total = _inline_total(entries) if len(entries) <= inline_limit else None
+    def __init__(self, lexicon: DataFrame, inline_limit: int = 100_000):
+        self._lexicon = lexicon.select("token", "weight").where(F.col("weight") != 0)
+        entries = self._lexicon.withColumn("hash", F.hash("token")).take(inline_limit + 1)
+        self._inline = _InlineLexicon(entries) if len(entries) <= inline_limit else None
 
     def score(self, rows: DataFrame, text: str = "content") -> DataFrame:
         total = F.col("_total")
@@ -34,12 +31,8 @@ class LexiconModel(SentimentModel):
         return self._with_total(rows, text).withColumn("sentiment", sentiment).drop("_total")
 
     def _with_total(self, rows: DataFrame, text: str) -> DataFrame:
-        if self._inline_total is None:
-            return self._with_joined_total(rows, text)
-        split = rows.withColumn("_words", words(F.col(text)))
-        return split.withColumn("_total", self._inline_total).drop("_words")
-
-    def _with_joined_total(self, rows: DataFrame, text: str) -> DataFrame:
+        if self._inline:
+            return rows.withColumn("_total", self._inline.total(words(F.col(text))))
         if rows.isStreaming:
             raise ValueError(
                 "This lexicon is too large to score a stream: raise inline_limit, "
@@ -52,24 +45,23 @@ class LexiconModel(SentimentModel):
         return lookup_join(rows, totals, [text], "left").withColumn("_total", total)
 
 
-def _inline_total(entries: list[Row]) -> Column:
-    """The summed weights of ``_words``.
+class _InlineLexicon:
+    """The weights as an array of tiny maps, indexed by the hash of the word.
 
-    Spark searches a literal map linearly but turns a long IN list into a hash set, so there is one
-    list per weight, behind one list of all tokens because most words are in none.
+    Spark searches a map entry by entry, which makes one large map many times slower.
     """
-    tokens_by_weight = defaultdict(list)
-    for token, weight in entries:
-        tokens_by_weight[weight].append(token)
-    cases = " ".join(
-        f"WHEN word IN ({_sql_list(tokens)}) THEN {weight}"
-        for weight, tokens in tokens_by_weight.items()
-    )
-    known = _sql_list(token for token, _ in entries)
-    weight = f"IF(word IN ({known}), CASE {cases} END, 0)" if entries else "0"
-    return F.expr(f"aggregate(_words, 0L, (total, word) -> total + {weight})")
 
+    def __init__(self, entries: list[Row]):
+        self._size = len(entries) + 1
+        buckets = [{} for _ in range(self._size)]
+        for entry in entries:
+            buckets[entry.hash % self._size][entry.token] = entry.weight
+        self._buckets = F.from_json(F.lit(json.dumps(buckets)), "ARRAY<MAP<STRING, BIGINT>>")
+
+    def total(self, text_words: Column) -> Column:
+        zero = F.lit(0).cast("bigint")
+        return F.aggregate(text_words, zero, lambda total, word: total + self._weight(word))
 
-def _sql_list(tokens: Iterable[str]) -> str:
-    """Tokens hold nothing but letters, so they need no escaping."""
-    return ", ".join(f"'{token}'" for token in tokens)
+    def _weight(self, word: Column) -> Column:
+        bucket = F.get(self._buckets, F.pmod(F.hash(word), F.lit(self._size)))
+        return F.coalesce(F.try_element_at(bucket, word), F.lit(0))

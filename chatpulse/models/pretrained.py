@@ -1,21 +1,24 @@
-"""Adapters for pretrained neural classifiers. Only the executors need their libraries."""
+"""Pretrained neural classifiers in ONNX format. Only the executors need the runtime."""
 
 import json
-from functools import partial
 from pathlib import Path
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 from chatpulse.models.python import PythonModel
+from chatpulse.shipping import ship_folder
 
 
-def onnx_model(folder: str, max_tokens: int = 512, batch_size: int = 64) -> PythonModel:
+def onnx_model(
+    spark: SparkSession, folder: str, max_tokens: int = 512, batch_size: int = 64
+) -> PythonModel:
     """A text classifier exported as ``model.onnx``, ``tokenizer.json`` and ``config.json``.
 
-    Every executor must find ``folder`` on its own file system, for instance through a shared mount
-    or ``--archives``. The labels are the ``id2label`` entries of the configuration.
+    ``folder`` is on shared storage. The labels are the ``id2label`` entries of the configuration.
     """
-    return PythonModel(partial(OnnxClassifier, folder, max_tokens, batch_size), batch_size)
+    locate = ship_folder(spark, folder)
+    return PythonModel(lambda: OnnxClassifier(locate(), max_tokens, batch_size), batch_size)
 
 
 class OnnxClassifier:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatpulse.models.base import SentimentModel
+from chatpulse.shipping import ship_library
 
 #: Takes texts and returns, for each, a mapping with a ``label`` and optionally a ``score``.
 Classifier = Callable[[list[str]], Sequence[Mapping]]
@@ -41,6 +42,8 @@ class PythonModel(SentimentModel):
         return cls(lambda: lambda texts: [classify(text)[0] for text in texts], **options)
 
     def score(self, rows: DataFrame, text: str = "content") -> DataFrame:
+        ship_library(rows.sparkSession)
+
         @F.arrow_udf("label STRING, score DOUBLE")
         def classify(texts: pa.Array) -> pa.Array:
             return self._classify(texts)

@@ -84,7 +84,8 @@ def sampled_vote(
     sample = sample_groups(texts, "window_start", RECORD_ID, one_in, seed)
     labelled = model.label(decode_messages(sample), "msg_text")
     votes = with_winner(sentiment_tally(labelled, "window_start", "group_size"))
-    return votes.withColumnRenamed("messages", "sampled").withColumnRenamed("group_size", "messages")
+    sizes = {"sampled": F.col("messages"), "messages": F.col("group_size")}
+    return votes.withColumns(sizes).drop("group_size")
 
 
 def _window_start(time: str, seconds: int) -> Column:
@@ -92,5 +93,6 @@ def _window_start(time: str, seconds: int) -> Column:
 
 
 def _count_ballots(ballots: DataFrame, electorate: str) -> DataFrame:
-    votes = with_winner(sentiment_tally(ballots, "window_start"))
-    return votes.select("window_start", "avg_sentiment", "votes", F.col("messages").alias(electorate))
+    return with_winner(sentiment_tally(ballots, "window_start")).select(
+        "window_start", "avg_sentiment", "votes", F.col("messages").alias(electorate)
+    )

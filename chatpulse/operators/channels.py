@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatpulse.functions.labels import sum_each
-from chatpulse.functions.times import MICROS_PER_SECOND, MINUTE
+from chatpulse.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, floor_time
 from chatpulse.operators.joins import lookup_join
+from chatpulse.operators.messages import is_complete
 from chatpulse.operators.sessions import session_slots
 from chatpulse.sources.directory import directory_entries, directory_listings
 
@@ -24,14 +25,39 @@ def keep_listed(chat: DataFrame, responses: DataFrame) -> DataFrame:
 
     The list is read now, once. A stream does not see responses that are stored later.
     """
-    listed = directory_listings(responses).select(F.col("channel").alias("_listed")).distinct()
-    keyed = chat.withColumn("_listed", F.lower("channel"))
-    return lookup_join(keyed, listed, ["_listed"], "left_semi").drop("_listed")
+    return _join_listed(chat, responses, "left_semi")
+
+
+def collector_accounts(chat: DataFrame, responses: DataFrame) -> DataFrame:
+    """What the collector does with the rows of each hour of receipt. The fates add up to them."""
+    fate = (
+        F.when(F.col("echo"), "echoes")
+        .when(~is_complete(), "quarantined")
+        .when(F.col("listed"), "published")
+        .otherwise("unlisted")
+    )
+    counts = [
+        F.count_if(fate == name).alias(name)
+        for name in ("echoes", "quarantined", "unlisted", "published")
+    ]
+    return (
+        _join_listed(chat, responses, "left")
+        .groupBy(floor_time(F.col("received_at"), HOUR).alias("hour_start"))
+        .agg(F.count("*").alias("received"), *counts)
+    )
+
+
+def _join_listed(chat: DataFrame, responses: DataFrame, how: str) -> DataFrame:
+    names = directory_listings(responses).select(F.col("channel").alias("_name")).distinct()
+    named = chat.withColumn("_name", F.lower("channel"))
+    return lookup_join(named, names.withColumn("listed", F.lit(True)), ["_name"], how).drop("_name")
 
 
 def live_spells(listings: DataFrame, gap_seconds: int = 20 * MINUTE) -> DataFrame:
     """The periods in which each channel was live. A longer absence from the polls ends one."""
-    sightings = listings.groupBy("channel", "fetched_at").agg(F.max("viewer_count").alias("viewers"))
+    sightings = listings.groupBy("channel", "fetched_at").agg(
+        F.max("viewer_count").alias("viewers")
+    )
     measures = (F.count("*").alias("sightings"), F.max("viewers").alias("viewers"))
     return (
         session_slots(sightings, ["channel"], "fetched_at", gap_seconds, *measures)
@@ -50,9 +76,9 @@ def directory_coverage(messages: DataFrame, responses: DataFrame) -> DataFrame:
     A name mismatch is a chatting channel that the directory knows by its login but lists under an
     unrelated display name, so that the collector never joins it.
     """
-    names = F.create_map(F.lit("listing"), F.lower("user_name"), F.lit("login"), F.lower("user_login"))
+    names = F.create_map(F.lit("listing"), "user_name", F.lit("login"), "user_login")
     in_directory = directory_entries(responses).select(F.explode(names).alias("seen_as", "channel"))
-    in_chat = messages.select(F.lit("message").alias("seen_as"), F.lower("channel").alias("channel"))
+    in_chat = messages.select(F.lit("message").alias("seen_as"), "channel")
     counts = [
         F.count_if(F.col("seen_as") == kind).alias(f"{kind}s")
         for kind in ("listing", "login", "message")
@@ -66,7 +92,7 @@ def directory_coverage(messages: DataFrame, responses: DataFrame) -> DataFrame:
     )
     return (
         in_chat.unionByName(in_directory.where(F.col("channel").isNotNull()))
-        .groupBy("channel")
+        .groupBy(F.lower("channel").alias("channel"))
         .agg(*counts)
         .where(listed | chatting)
         .select("channel", "listings", "messages", coverage.alias("coverage"))

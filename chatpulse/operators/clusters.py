@@ -21,8 +21,8 @@ def mood_clusters(labelled: DataFrame, clusters: int = 4, seed: int = DEFAULT_SE
     No cluster is empty. There are fewer only if there are fewer distinct mixes.
     """
     tallies = sentiment_tally(labelled.where(F.col("content").isNotNull()), "channel")
-    shares = [(F.col(label) / F.col("messages")).alias(name) for label, name in zip(LABELS, _SHARES)]
-    channels = checkpoint(tallies.select("channel", *shares))
+    shares = {name: F.col(label) / F.col("messages") for label, name in zip(LABELS, _SHARES)}
+    channels = checkpoint(tallies.withColumns(shares).select("channel", *_SHARES))
     points = checkpoint(channels.groupBy(*_SHARES).count())
 
     centres = [list(point) for point in points.select(*_SHARES).take(clusters + 1)]
@@ -31,7 +31,8 @@ def mood_clusters(labelled: DataFrame, clusters: int = 4, seed: int = DEFAULT_SE
     if len(centres) > clusters:
         features = points.withColumn("features", array_to_vector(F.array(*_SHARES)))
         fitted = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=100).fit(features)
-        centres = fill_clusters(points, [centre.tolist() for centre in fitted.clusterCenters()], clusters)
+        fitted_centres = [centre.tolist() for centre in fitted.clusterCenters()]
+        centres = fill_clusters(points, fitted_centres, clusters)
     return channels.withColumn("cluster_no", _nearest(centres)["cluster_no"])
 
 

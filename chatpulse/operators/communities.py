@@ -62,7 +62,7 @@ def _members(chat: DataFrame, hub_channels: int) -> DataFrame:
 
 
 def _profiles(members: DataFrame) -> DataFrame:
-    """Each channel's number of ``authors`` and ``hubs``, its ``delegate`` and number of ``twins``."""
+    """Each channel's ``delegate`` and its numbers of ``authors``, ``hubs`` and ``twins``."""
     is_hub = F.col("reach").isNotNull()
     # 128 bits that identify the set of hubs, which is then never gathered into a list.
     fingerprint = [
@@ -83,7 +83,9 @@ def _profiles(members: DataFrame) -> DataFrame:
 
 def _compared_pairs(members: DataFrame, profiles: DataFrame, one_in: int) -> DataFrame:
     """The pairs that may be linked, with their ``shared_ordinary`` authors and ``shared_hubs``."""
-    delegates = profiles.where(F.col("channel") == F.col("delegate")).select("channel", "authors", "hubs")
+    delegates = profiles.where(F.col("channel") == F.col("delegate")).select(
+        "channel", "authors", "hubs"
+    )
     hubs = lookup_join(members.where(F.col("reach").isNotNull()), delegates, ["channel"])
 
     pairs = _ordinary_pairs(members).unionByName(_delegate_pairs(hubs, one_in))
@@ -141,7 +143,10 @@ def _shared_hubs(pairs: DataFrame, hubs: DataFrame) -> DataFrame:
     return common.groupBy(low, high).agg(F.count("*").alias("shared_hubs"))
 
 
-def _with_link_counts(profiles: DataFrame, twin_links: DataFrame, direct_links: DataFrame) -> DataFrame:
+def _with_link_counts(
+    profiles: DataFrame, twin_links: DataFrame, direct_links: DataFrame
+) -> DataFrame:
+    """Append ``hub_links``, counted from the sizes of groups of twins, and ``direct_links``."""
     among_twins = F.col("low") == F.col("high")
     forward = twin_links.select(
         F.col("low").alias("delegate"),
@@ -150,7 +155,9 @@ def _with_link_counts(profiles: DataFrame, twin_links: DataFrame, direct_links:
     backward = twin_links.where(~among_twins).select(
         F.col("high").alias("delegate"), F.col("low_twins").alias("partners")
     )
-    by_hubs = forward.unionByName(backward).groupBy("delegate").agg(F.sum("partners").alias("hub_links"))
+    by_hubs = (
+        forward.unionByName(backward).groupBy("delegate").agg(F.sum("partners").alias("hub_links"))
+    )
     direct = (
         direct_links.select(F.explode(F.array("low", "high")).alias("channel"))
         .groupBy("channel")
@@ -163,7 +170,8 @@ def _with_link_counts(profiles: DataFrame, twin_links: DataFrame, direct_links:
 def _as_side(channels: DataFrame, side: str, shared: str | None = None) -> DataFrame:
     """Name ``channel`` after one side of a pair, and prefix its other columns with that side."""
     others = [name for name in channels.columns if name not in ("channel", shared)]
-    return channels.withColumnsRenamed({"channel": side} | {name: f"{side}_{name}" for name in others})
+    prefixed = {name: f"{side}_{name}" for name in others}
+    return channels.withColumnsRenamed({"channel": side, **prefixed})
 
 
 def _is_link(shared: Column, one_in: int) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chatpulse.functions.buttons import ALL_BUTTONS, BUTTON_SETS, allowed_buttons, button_set
 from chatpulse.functions.keys import is_aligned_window, parse_window_key
+from chatpulse.functions.once import with_column_once
 from chatpulse.functions.times import MINUTE
 from chatpulse.operators.decisions import decode_decisions
 
@@ -19,15 +20,15 @@ def validate_decisions(records: DataFrame, window_seconds: int = MINUTE) -> Data
         .when(~F.array_contains(allowed_buttons(F.col("avg_sentiment")), button), "wrong_button")
         .otherwise("ok")
     )
-    return (
-        _with_windows(decode_decisions(records))
-        .withColumns({"window_start": F.col("window.start"), "verdict": verdict})
-        .drop("window", "corrupt")
-    )
+    judged = with_column_once(_with_windows(decode_decisions(records)), "verdict", verdict)
+    return judged.withColumn("window_start", F.col("window.start")).drop("window", "corrupt")
 
 
 def decision_outages(records: DataFrame, window_seconds: int = MINUTE) -> DataFrame:
-    """The stretches between two of a topic's windows for which it published nothing."""
+    """The stretches between two of a topic's windows for which it published nothing.
+
+    Replays are removed first, so a topic is sorted as at most one row per window of the calendar.
+    """
     windows = (
         _with_windows(records.select("topic", "msg_key").distinct())
         .where(is_aligned_window(F.col("window"), window_seconds))
@@ -36,7 +37,8 @@ def decision_outages(records: DataFrame, window_seconds: int = MINUTE) -> DataFr
     previous_end = F.lag("end").over(Window.partitionBy("topic").orderBy("start"))
     seconds = F.unix_seconds("outage_end") - F.unix_seconds("outage_start")
     return (
-        windows.select("topic", previous_end.alias("outage_start"), F.col("start").alias("outage_end"))
+        windows.select("topic", previous_end.alias("outage_start"), "start")
+        .withColumnRenamed("start", "outage_end")
         .withColumn("missing_windows", (seconds / window_seconds).cast("bigint"))
         .where(F.col("missing_windows") > 0)
     )
@@ -53,9 +55,8 @@ def decision_delays(records: DataFrame) -> DataFrame:
         .count()
     )
     topic = Window.partitionBy("topic")
-    cumulative = histogram.withColumns(
-        {"total": F.sum("count").over(topic), "reached": F.sum("count").over(topic.orderBy("delay"))}
-    )
+    total, reached = F.sum("count").over(topic), F.sum("count").over(topic.orderBy("delay"))
+    cumulative = histogram.withColumns({"total": total, "reached": reached})
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(100 * F.col("reached") >= percent * F.col("total"), F.col("delay")))
@@ -69,19 +70,16 @@ def decision_delays(records: DataFrame) -> DataFrame:
 
 
 def button_fairness(records: DataFrame) -> DataFrame:
-    """Presses of each allowed button per button set, and the set's chi-square against even draws."""
-    drawn = decode_decisions(records).select(
-        button_set(F.col("avg_sentiment")).alias("button_set"), "button"
-    )
-    cells = [
-        F.struct(
-            F.lit(name).alias("button_set"),
-            F.lit(button).alias("button"),
-            F.count_if((F.col("button_set") == name) & (F.col("button") == button)).alias("presses"),
+    """The presses of each set's buttons, and the set's chi-square against an even draw."""
+    drawn = decode_decisions(records).withColumn("button_set", button_set(F.col("avg_sentiment")))
+
+    def cell(name: str, button: str) -> Column:
+        presses = F.count_if((F.col("button_set") == name) & (F.col("button") == button))
+        return F.struct(
+            F.lit(name).alias("button_set"), F.lit(button).alias("button"), presses.alias("presses")
         )
-        for name, buttons in BUTTON_SETS.items()
-        for button in buttons
-    ]
+
+    cells = [cell(name, button) for name, buttons in BUTTON_SETS.items() for button in buttons]
     whole_set = Window.partitionBy("button_set")
     deviation = F.try_divide((F.col("presses") - F.col("expected")) ** 2, F.col("expected"))
     return (
@@ -93,4 +91,4 @@ def button_fairness(records: DataFrame) -> DataFrame:
 
 
 def _with_windows(records: DataFrame) -> DataFrame:
-    return records.withColumn("window", parse_window_key(F.col("msg_key")))
+    return with_column_once(records, "window", parse_window_key(F.col("msg_key")))

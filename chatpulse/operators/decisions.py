@@ -21,7 +21,8 @@ def choose_buttons(votes: DataFrame, by: Sequence[str] = (), seed: int = DEFAULT
     The draw depends on the window and the ``by`` columns only, so a replay repeats it.
     """
     button = draw_button(F.col("avg_sentiment"), "decision_key", *by, seed=seed)
-    return votes.withColumn("decision_key", window_key(F.col("window"))).withColumn("button", button)
+    keyed = votes.withColumn("decision_key", window_key(F.col("window")))
+    return keyed.withColumn("button", button)
 
 
 def with_payload(decisions: DataFrame) -> DataFrame:

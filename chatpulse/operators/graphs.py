@@ -56,7 +56,7 @@ def _skip_ahead(walks: DataFrame, size: int) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Map each ``node`` to the least node of its ``component``, given edges from ``low`` to ``high``.
+    """Map each ``node`` to the least node of its ``component``, given edges ``low`` < ``high``.
 
     The least node itself gets no row. This is the alternating large-star and small-star algorithm
     of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It never adds edges.

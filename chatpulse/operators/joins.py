@@ -88,15 +88,17 @@ def as_of_join(
     time_slice = floor_time(F.col(time), slice_seconds).alias("_slice")
     changes = history.select(key, time, time_slice, F.struct(*value_names).alias("_value"))
     wanted = rows.select("*", time_slice, F.lit(True).alias("_wanted"))
-    events = wanted.unionByName(changes, allowMissingColumns=True)
 
-    changed_at = F.when(F.col("_value").isNotNull(), F.col(time))
+    closings = changes.groupBy(key, "_slice").agg(F.max_by("_value", time).alias("_value"))
     earlier_slices = (
-        Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(key)
+        .orderBy(F.unix_seconds("_slice"))
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
     openings = (
-        events.groupBy(key, "_slice")
-        .agg(F.max_by("_value", changed_at).alias("_value"))
+        wanted.select(key, "_slice")
+        .distinct()
+        .unionByName(closings, allowMissingColumns=True)
         .withColumn("_value", F.last("_value", ignorenulls=True).over(earlier_slices))
     )
 
@@ -107,7 +109,8 @@ def as_of_join(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        events.unionByName(openings, allowMissingColumns=True)
+        wanted.unionByName(changes, allowMissingColumns=True)
+        .unionByName(openings, allowMissingColumns=True)
         .withColumn("_value", F.last("_value", ignorenulls=True).over(so_far))
         .where("_wanted")
         .select(*rows.columns, "_value.*")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatpulse.functions.times import MICROS_PER_SECOND, MINUTE, floor_time
+from chatpulse.functions.times import MINUTE, floor_time
 from chatpulse.operators.joins import lookup_join
 
 
@@ -53,33 +53,39 @@ def lateness_sweep(
     )
 
 
-def _with_closing_times(messages: DataFrame, delays: Sequence[int], window_seconds: int) -> DataFrame:
+def _with_closing_times(
+    messages: DataFrame, delays: Sequence[int], window_seconds: int
+) -> DataFrame:
     """Append ``window_start`` and, per delay, when the window closed: null if it never did."""
-    first_receipts = messages.groupBy(floor_time(F.col("sent_at"), 1).alias("second")).agg(
-        F.min("received_at").alias("received_at")
-    )
-    # Under each delay, a second of chat closes every window before the one that lies that far
-    # back. The null delay only makes sure that the second's own window gets a row.
-    delay = F.explode(F.array(F.lit(None), *map(F.lit, delays)))
-    held_back = F.unix_micros("second") - F.coalesce("delay", F.lit(0)).cast("bigint") * MICROS_PER_SECOND
-    reached = (
-        first_receipts.withColumn("delay", delay)
-        .groupBy(floor_time(F.timestamp_micros(held_back), window_seconds).alias("window_start"))
-        .agg(
-            *(
-                F.min(F.when(F.col("delay") == delay, F.col("received_at"))).alias(_closing_column(delay))
-                for delay in delays
-            )
-        )
-    )
-    # One row per window: its number grows with the calendar, not with the amount of chat.
-    later_windows = Window.orderBy(F.desc("window_start")).rowsBetween(Window.unboundedPreceding, -1)
-    closings = reached.withColumns(
-        {name: F.min(name).over(later_windows) for name in map(_closing_column, delays)}
+    # One row per window: their number grows with the calendar, not with the amount of chat.
+    later = Window.orderBy(F.desc("window_start")).rowsBetween(Window.unboundedPreceding, -1)
+    closings = _watermark_arrivals(messages, delays, window_seconds).withColumns(
+        {name: F.min(name).over(later) for name in map(_closing_column, delays)}
     )
     windowed = messages.withColumn("window_start", floor_time(F.col("sent_at"), window_seconds))
     return lookup_join(windowed, closings, ["window_start"])
 
 
+def _watermark_arrivals(
+    messages: DataFrame, delays: Sequence[int], window_seconds: int
+) -> DataFrame:
+    """Per window and delay, the first receipt of a message whose time less the delay lies in it."""
+    seconds = messages.groupBy(floor_time(F.col("sent_at"), 1).alias("second")).agg(
+        F.min("received_at").alias("received_at")
+    )
+
+    def first_receipt(delay: int) -> Column:
+        receipt = F.when(F.col("delay") == delay, F.col("received_at"))
+        return F.min(receipt).alias(_closing_column(delay))
+
+    watermark = F.timestamp_seconds(F.unix_seconds("second") - F.col("delay"))
+    # The delay of 0 gives a row to every window that has messages.
+    return (
+        seconds.withColumn("delay", F.explode(F.lit(sorted({0, *delays}))))
+        .groupBy(floor_time(watermark, window_seconds).alias("window_start"))
+        .agg(*map(first_receipt, delays))
+    )
+
+
 def _closing_column(delay_seconds: int) -> str:
     return f"closed_at_{delay_seconds}"

@@ -11,6 +11,11 @@ from chatpulse.functions.times import utc_text_with_micros
 _CHANNEL_IN_RAW_LINE = r"\A(?:@[^ ]* )?:[^ ]* PRIVMSG #([^ ]+)"
 
 
+def is_complete() -> Column:
+    """Whether a message has the channel and the time that a topic record needs."""
+    return F.col("channel").isNotNull() & F.col("sent_at").isNotNull()
+
+
 def drop_echoes(chat: DataFrame) -> DataFrame:
     """Drop what the collector sent itself. A null flag is no echo."""
     return chat.where(F.col("echo").isNull() | ~F.col("echo"))
@@ -18,13 +23,13 @@ def drop_echoes(chat: DataFrame) -> DataFrame:
 
 def valid_messages(chat: DataFrame) -> DataFrame:
     """The messages that count: no echoes, and with both a channel and a time."""
-    return drop_echoes(chat).where(_is_complete())
+    return drop_echoes(chat).where(is_complete())
 
 
 def rejected_messages(chat: DataFrame) -> DataFrame:
     """The messages, echoes aside, that lack a channel or a time, with the ``reason``."""
     reason = F.when(F.col("channel").isNull(), "missing_channel").otherwise("missing_timestamp")
-    return drop_echoes(chat).where(~_is_complete()).withColumn("reason", reason)
+    return drop_echoes(chat).where(~is_complete()).withColumn("reason", reason)
 
 
 def repair_messages(rejected: DataFrame) -> DataFrame:
@@ -36,7 +41,7 @@ def repair_messages(rejected: DataFrame) -> DataFrame:
     sent_at = time_from_millis(F.col("tags")["sent-ts"])
     return rejected.withColumns(
         {"channel": F.coalesce("channel", channel), "sent_at": F.coalesce("sent_at", sent_at)}
-    ).withColumn("repaired", _is_complete())
+    ).withColumn("repaired", is_complete())
 
 
 def prepare_messages(messages: DataFrame, *carried: str) -> DataFrame:
@@ -95,7 +100,3 @@ def audit_lines(labelled: DataFrame, processed_at: Column) -> DataFrame:
     scored = entry("OUT", processed_at, SENTIMENT=F.col("sentiment"))
     lines = labelled.select("message_id", "sent_at", F.inline(F.array(received, scored)))
     return lines.select("direction", "message_id", "sent_at", "log_line")
-
-
-def _is_complete() -> Column:
-    return F.col("channel").isNotNull() & F.col("sent_at").isNotNull()

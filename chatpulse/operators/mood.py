@@ -47,7 +47,7 @@ def chat_bursts(
 
 
 def by_channel_and_hour(rows: DataFrame, *measures: Column) -> DataFrame:
-    """Aggregate by ``channel`` and ``hour_start``, by each alone and overall, naming the ``grain``."""
+    """Aggregate at each ``grain``: by ``channel`` and ``hour_start``, by either, and overall."""
     grain = F.get(F.lit(_GRAINS), F.grouping_id().cast("int")).alias("grain")
     cube = rows.cube("channel", "hour_start").agg(*measures, grain)
     return cube.select("grain", *cube.columns[:-1])
@@ -97,7 +97,11 @@ def sentiment_by_game(labelled: DataFrame, listings: DataFrame) -> DataFrame:
     return (
         as_of_join(instants, games, "channel", "sent_at")
         .groupBy("game_name")
-        .agg(*sum_each("messages"), F.count_distinct("channel").alias("channels"), *sum_each(*LABELS))
+        .agg(
+            *sum_each("messages"),
+            F.count_distinct("channel").alias("channels"),
+            *sum_each(*LABELS),
+        )
     )
 
 

@@ -40,18 +40,17 @@ def number_rows(
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row in ascending order, nulls last. Tasks pre-select before the shuffle."""
-    rank = F.struct(*(part for column in order for part in (F.isnull(column), F.col(column))))
-    return _pick(rows, keys, F.min_by(_other_columns(rows, keys), rank))
+    nulls_last = [part for name in order for part in (F.isnull(name).alias(f"_no_{name}"), name)]
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    return _pick(rows, keys, F.min(F.struct(*nulls_last, *others)))
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in ascending order, nulls first. Tasks pre-select before the shuffle."""
-    return _pick(rows, keys, F.max_by(_other_columns(rows, keys), F.struct(*order)))
-
-
-def _other_columns(rows: DataFrame, keys: Sequence[str]) -> Column:
-    return F.struct(*(name for name in rows.columns if name not in keys))
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    return _pick(rows, keys, F.max(F.struct(*order, *others)))
 
 
 def _pick(rows: DataFrame, keys: Sequence[str], choice: Column) -> DataFrame:
-    return rows.groupBy(*keys).agg(choice.alias("_picked")).select(*keys, "_picked.*")
+    picked = rows.groupBy(*keys).agg(choice.alias("_picked"))
+    return picked.select(*keys, "_picked.*").select(*rows.columns)

@@ -4,20 +4,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatpulse.functions.labels import sum_each
+from chatpulse.functions.once import with_column_once
 from chatpulse.functions.text import squeezed
 from chatpulse.functions.times import MICROS_PER_SECOND, floor_time, plus_seconds
 from chatpulse.operators.joins import lookup_join
 from chatpulse.operators.sessions import session_slots, slot_of
 
+_SENDER = ("channel", "author")
 _SPANS_PER_SLICE = 4
 
 
 def copy_paste_waves(messages: DataFrame, gap_seconds: int = 30, min_authors: int = 3) -> DataFrame:
     """Runs of the same text in a channel, without a longer gap, written by several people."""
     keys = ["channel", "wave_text"]
-    copies = messages.select(
-        "channel", squeezed(F.col("content")).alias("wave_text"), "author", "sent_at"
-    ).where(F.col("wave_text") != "")
+    texts = with_column_once(messages, "wave_text", squeezed(F.col("content")))
+    copies = texts.where(F.col("wave_text") != "").select(*keys, "author", "sent_at")
     wave = Window.partitionBy(*keys, "session_start")
     # Most texts are never repeated. Authors are counted only where there are enough messages.
     candidates = (
@@ -45,19 +46,18 @@ def flooding_authors(messages: DataFrame, span_seconds: int = 30, min_peak: int
     The sliding count runs over short slices of time, each with a copy of the span before it, so a
     bot's whole history is never sorted in one task.
     """
-    sender = ["channel", "author"]
     sent_at = F.col("sent_at")
     distinct_messages = F.count_distinct("message_id") + F.count_if(F.col("message_id").isNull())
     instants = (
-        messages.where(F.col("author").isNotNull())
-        .groupBy(*sender, "sent_at")
+        _of_suspects(messages.where(F.col("author").isNotNull()), span_seconds, min_peak)
+        .groupBy(*_SENDER, "sent_at")
         .agg(distinct_messages.alias("messages"))
     )
     slice_seconds = _SPANS_PER_SLICE * span_seconds
     own_slice = floor_time(sent_at, slice_seconds)
     slice_reached = floor_time(plus_seconds(sent_at, span_seconds), slice_seconds)
     span = (
-        Window.partitionBy(*sender, "slice")
+        Window.partitionBy(*_SENDER, "slice")
         .orderBy(F.unix_micros(sent_at))
         .rangeBetween(1 - span_seconds * MICROS_PER_SECOND, 0)
     )
@@ -65,7 +65,7 @@ def flooding_authors(messages: DataFrame, span_seconds: int = 30, min_peak: int
         instants.withColumn("slice", F.explode(F.array_distinct(F.array(own_slice, slice_reached))))
         .withColumn("rate", F.sum("messages").over(span))
         .where(F.col("slice") == own_slice)
-        .groupBy(*sender)
+        .groupBy(*_SENDER)
         .agg(
             F.max("rate").alias("peak_messages"),
             F.min(F.struct(-F.col("rate"), sent_at))["sent_at"].alias("peak_at"),
@@ -73,3 +73,15 @@ def flooding_authors(messages: DataFrame, span_seconds: int = 30, min_peak: int
         )
         .where(F.col("peak_messages") >= min_peak)
     )
+
+
+def _of_suspects(messages: DataFrame, span_seconds: int, min_peak: int) -> DataFrame:
+    """The messages of the few senders who could have reached the peak.
+
+    A span touches at most two fixed slots of its own length, so one of them holds half of the peak.
+    Counting by a hash keeps the shuffle narrow, and a collision only adds a suspect.
+    """
+    hashed = messages.withColumn("_sender", F.xxhash64(*_SENDER))
+    slots = hashed.groupBy("_sender", slot_of("sent_at", span_seconds)).count()
+    suspects = slots.where(2 * F.col("count") >= min_peak).select("_sender").distinct()
+    return lookup_join(hashed, suspects, ["_sender"], "left_semi")

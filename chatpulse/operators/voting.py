@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatpulse.functions.labels import COUNTERS, count_labels, leader, standings, sum_each
+from chatpulse.functions.once import with_column_once
 from chatpulse.functions.text import words
 from chatpulse.functions.times import parse_utc
 
@@ -94,8 +95,9 @@ def top_words(
 ) -> DataFrame:
     """Each window's most frequent words, with their ``word_rank`` and ``occurrences``."""
     occurrences = rows.select(time, F.explode(words(F.col(text))).alias("word"))
+    best_first = Window.partitionBy("window").orderBy(F.desc("count"), F.desc("word"))
     # For a filter on the rank, Spark keeps each task's best few before it shuffles by window.
-    rank = F.row_number().over(Window.partitionBy("window").orderBy(F.desc("count"), F.desc("word")))
+    rank = F.row_number().over(best_first)
     return (
         window_tally(occurrences, "word", time, length)
         .select("window", rank.alias("word_rank"), "word", F.col("count").alias("occurrences"))
@@ -111,5 +113,5 @@ def with_window_bounds(rows: DataFrame) -> DataFrame:
 
 def split_by_readable_time(rows: DataFrame, text: str, time: str) -> tuple[DataFrame, DataFrame]:
     """The rows with ``text`` parsed into the column ``time``, and those whose text is no time."""
-    parsed = rows.withColumn(time, parse_utc(F.col(text)))
+    parsed = with_column_once(rows, time, parse_utc(F.col(text)))
     return parsed.where(F.col(time).isNotNull()), parsed.where(F.col(time).isNull()).drop(time)

@@ -4,43 +4,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chatpulse import scratch
 from chatpulse.functions.times import utc_date
 from chatpulse.operators.channels import keep_listed
 from chatpulse.operators.messages import (
+    is_complete,
     prepare_messages,
     rejected_messages,
     repair_messages,
     valid_messages,
 )
 from chatpulse.sources import schemas
+from chatpulse.sources.chat import ChatSource
 from chatpulse.sources.chat_logs import parse_log_lines
-from chatpulse.sources.parquet import read_parquet, stream_parquet
+from chatpulse.sources.directory import read_responses
+from chatpulse.sources.files import read_files, write_table
 from chatpulse.sources.topics import Topic
 from chatpulse.sources.versioned import VersionedTable
 from chatpulse.streaming.sinks import AVAILABLE_NOW, to_folder, to_topic
 
 
-def collect(chat: DataFrame, responses: DataFrame, *carried: str) -> DataFrame:
+def to_records(chat: DataFrame, responses: DataFrame, *carried: str) -> DataFrame:
     """The topic records for the valid messages, table or stream, of listed channels."""
     return prepare_messages(keep_listed(valid_messages(chat), responses), *carried)
 
 
 def start_collector(
     spark: SparkSession,
-    source: str,
+    source: ChatSource,
     directory: str,
     output: Topic,
     quarantine: str,
     checkpoint: str,
     trigger: str = AVAILABLE_NOW,
-    files_per_batch: int | None = None,
 ) -> list[StreamingQuery]:
-    """Follow a folder of chat with two streams: one to the topic and one to the quarantine.
+    """Follow landed chat with two streams: one to the topic and one to the quarantine.
 
     The channel list is read once, at the start. Nothing is dropped for being late.
     """
-    chat = stream_parquet(spark, source, schemas.CHAT, files_per_batch)
-    records = collect(chat, read_parquet(spark, directory, schemas.DIRECTORY_RESPONSES))
+    chat = source.read_stream(spark)
+    records = to_records(chat, read_responses(spark, directory))
     return [
         to_topic(records, output, f"{checkpoint}/records", trigger),
         to_folder(rejected_messages(chat), quarantine, f"{checkpoint}/quarantine", trigger),
@@ -50,35 +53,42 @@ def start_collector(
 def collect_logs(
     spark: SparkSession, source: str, directory: str, output: str, quarantine: str
 ) -> VersionedTable:
-    """Turn landed log lines into a table of topic records with one folder per ``event_date``.
+    """Turn a table of log lines into topic records, with one folder per ``event_date``.
 
     A run replaces the dates that it finds, so ``source`` must hold all lines of those dates. Bad
     lines are kept, with their text and a reason, under the date on which they landed.
     """
-    lines = read_parquet(spark, source, schemas.LOG_LINES)
-    chat = parse_log_lines(lines)
+    lines = read_files(spark, source, schemas.LOG_LINES)
+    # Parsing is the costly step, so both outputs share one pass. Only bad lines keep their text.
+    chat = scratch.checkpoint(
+        parse_log_lines(lines, ["channel", "content", "echo", "sent_at"]).withColumn(
+            "line_text", F.when(~is_complete(), F.col("line_text"))
+        )
+    )
 
     bad_lines = rejected_messages(chat).select(
         *lines.columns,
         F.when(F.col("corrupt"), "corrupt").otherwise(F.col("reason")).alias("reason"),
         utc_date(F.col("landed_at")).alias("landed_date"),
     )
-    VersionedTable(spark, quarantine, partition_by="landed_date").replace_partitions(bad_lines)
+    VersionedTable(spark, quarantine, partition_by="landed_date").upsert(bad_lines, ["line_id"])
 
-    records = collect(chat, read_parquet(spark, directory, schemas.DIRECTORY_RESPONSES), "line_id")
+    records = to_records(chat, read_responses(spark, directory), "line_id")
     table = VersionedTable(spark, output, partition_by="event_date")
     table.replace_partitions(records.withColumn("event_date", utc_date(F.col("msg_time"))))
     return table
 
 
-def split_malformed(chat: DataFrame, valid: str, quarantine: str) -> None:
-    """Write every message that is no echo to exactly one of two new tables."""
-    valid_messages(chat).write.parquet(valid)
-    rejected_messages(chat).write.parquet(quarantine)
+def split_malformed(chat: DataFrame, valid: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
+    """Write every message that is no echo to exactly one of two new tables, and return both."""
+    accepted = write_table(valid_messages(chat), valid)
+    return accepted, write_table(rejected_messages(chat), quarantine)
 
 
-def repair_quarantine(rejected: DataFrame, repaired: str, quarantine: str) -> None:
+def repair_quarantine(
+    rejected: DataFrame, repaired: str, quarantine: str
+) -> tuple[DataFrame, DataFrame]:
     """Write the rejected messages that can be won back to one new table, the rest to another."""
-    attempts = repair_messages(rejected.drop("reason"))
-    attempts.where("repaired").write.parquet(repaired)
-    rejected_messages(attempts).write.parquet(quarantine)
+    attempts = scratch.checkpoint(repair_messages(rejected.drop("reason")))
+    won_back = write_table(attempts.where("repaired"), repaired)
+    return won_back, write_table(rejected_messages(attempts), quarantine)

@@ -10,59 +10,61 @@ from chatpulse.models import SentimentModel
 from chatpulse.operators.channels import keep_listed
 from chatpulse.operators.messages import audit_lines, drop_echoes, rejected_messages, valid_messages
 from chatpulse.operators.ordering import EVENT_TIME_ORDER, number_rows
-from chatpulse.sources import schemas
-from chatpulse.sources.parquet import read_parquet, stream_parquet
+from chatpulse.sources.chat import ChatSource
+from chatpulse.sources.directory import read_responses
+from chatpulse.sources.files import write_table
 from chatpulse.streaming.reorder import start_reordering
 from chatpulse.streaming.sinks import AVAILABLE_NOW
 
 
-def write_scores(chat: DataFrame, model: SentimentModel, output: str) -> None:
-    """Write every message that is no echo, with the model's whole result as ``sentiment``."""
-    model.score(drop_echoes(chat)).write.parquet(output)
+def write_scores(
+    spark: SparkSession, source: ChatSource, model: SentimentModel, output: str
+) -> DataFrame:
+    """Store every message that is no echo, with the model's whole result as ``sentiment``."""
+    return write_table(model.score(drop_echoes(source.read(spark))), output)
 
 
-def write_audit(scored: DataFrame, output: str, processed_at: datetime | None = None) -> None:
-    """Write the IN and OUT lines of scored messages. The processing time defaults to now."""
+def write_audit(scored: DataFrame, output: str, processed_at: datetime | None = None) -> DataFrame:
+    """Store the IN and OUT lines of scored messages. The processing time defaults to now."""
     clock = F.lit(processed_at) if processed_at else F.current_timestamp()
     timed = scored.where(F.col("sent_at").isNotNull())
-    audit_lines(timed.withColumn("sentiment", F.col("sentiment.label")), clock).write.parquet(output)
+    labelled = timed.withColumn("sentiment", F.col("sentiment.label"))
+    return write_table(audit_lines(labelled, clock), output)
 
 
 def write_feed(
     spark: SparkSession,
-    source: str,
+    source: ChatSource,
     directory: str,
     model: SentimentModel,
     output: str,
     processed_at: datetime | None = None,
-) -> None:
-    """Write ``feed`` in one total order, ``audit`` and ``quarantine`` to the new folder ``output``."""
-    chat = read_parquet(spark, source, schemas.CHAT)
-    rejected_messages(chat).write.parquet(f"{output}/quarantine")
+) -> DataFrame:
+    """Store the scored chat of live channels in one total order.
 
+    The new folder ``output`` gets ``quarantine``, ``feed`` and ``audit``. The feed is returned.
+    """
+    chat = source.read(spark)
+    write_table(rejected_messages(chat), f"{output}/quarantine")
+
+    live = keep_listed(valid_messages(chat), read_responses(spark, directory))
     # Sorting reads its input twice, so the model runs after it.
-    ordered = number_rows(_live_chat(chat, directory), EVENT_TIME_ORDER, name="feed_position")
-    model.score(ordered).write.parquet(f"{output}/feed")
-    write_audit(spark.read.parquet(f"{output}/feed"), f"{output}/audit", processed_at)
+    ordered = number_rows(live, EVENT_TIME_ORDER, name="feed_position")
+    feed = write_table(model.score(ordered), f"{output}/feed")
+    write_audit(feed, f"{output}/audit", processed_at)
+    return feed
 
 
 def start_feed(
     spark: SparkSession,
-    source: str,
+    source: ChatSource,
     directory: str,
     model: SentimentModel,
     output: str,
     checkpoint: str,
     hold_seconds: int = 5,
     trigger: str = AVAILABLE_NOW,
-    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Follow a folder of chat, and append it scored and in event-time order per channel."""
-    chat = stream_parquet(spark, source, schemas.CHAT, files_per_batch)
-    scored = model.score(_live_chat(chat, directory))
-    return start_reordering(scored, output, checkpoint, hold_seconds, trigger)
-
-
-def _live_chat(chat: DataFrame, directory: str) -> DataFrame:
-    responses = read_parquet(chat.sparkSession, directory, schemas.DIRECTORY_RESPONSES)
-    return keep_listed(valid_messages(chat), responses)
+    """Follow landed chat, and append it scored and in event-time order for each channel."""
+    live = keep_listed(valid_messages(source.read_stream(spark)), read_responses(spark, directory))
+    return start_reordering(model.score(live), output, checkpoint, hold_seconds, trigger)

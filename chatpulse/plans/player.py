@@ -1,15 +1,16 @@
 """The player: turns published decisions into key presses, alone or as the last of three stages."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chatpulse.models import SentimentModel
 from chatpulse.operators.decisions import decision_records, key_presses
 from chatpulse.operators.messages import rejected_messages
-from chatpulse.plans.collector import collect
+from chatpulse.plans.collector import to_records
 from chatpulse.plans.decider import DEFAULT_RULES, VoteRules, decide_records
-from chatpulse.sources import schemas
-from chatpulse.sources.parquet import read_parquet
+from chatpulse.sources.chat import ChatSource
+from chatpulse.sources.directory import read_responses
+from chatpulse.sources.files import write_table
 from chatpulse.sources.topics import FolderTopic, Topic
 from chatpulse.streaming.sinks import AVAILABLE_NOW, to_folder
 
@@ -23,20 +24,21 @@ def start_player(
 
 def play_stored_chat(
     spark: SparkSession,
-    source: str,
+    source: ChatSource,
     directory: str,
     output: str,
     model: SentimentModel | None = None,
     rules: VoteRules = DEFAULT_RULES,
-) -> None:
+) -> DataFrame:
     """Run collector, decision job and player in batch, each on what the one before wrote.
 
     The new folder ``output`` gets ``quarantine``, ``messages``, ``decisions`` and ``key_presses``.
+    The last of these is returned.
     """
-    chat = read_parquet(spark, source, schemas.CHAT)
+    chat = source.read(spark)
     messages, decisions = FolderTopic(f"{output}/messages"), FolderTopic(f"{output}/decisions")
 
-    rejected_messages(chat).write.parquet(f"{output}/quarantine")
-    messages.write(collect(chat, read_parquet(spark, directory, schemas.DIRECTORY_RESPONSES)))
+    write_table(rejected_messages(chat), f"{output}/quarantine")
+    messages.write(to_records(chat, read_responses(spark, directory)))
     decisions.write(decision_records(decide_records(messages.read(spark), model, rules)))
-    key_presses(decisions.read(spark)).write.parquet(f"{output}/key_presses")
+    return write_table(key_presses(decisions.read(spark)), f"{output}/key_presses")

@@ -10,6 +10,7 @@ from chatpulse import scratch
 from chatpulse.functions.times import HOUR, MINUTE, floor_time, plus_seconds, utc_date
 from chatpulse.operators.lateness import with_late_flag
 from chatpulse.operators.voting import add_tallies, sentiment_tally, with_window_bounds, with_winner
+from chatpulse.sources.files import write_table
 from chatpulse.sources.versioned import Load, VersionedTable
 from chatpulse.streaming.sinks import AVAILABLE_NOW, to_folder, to_handler
 
@@ -60,13 +61,15 @@ def start_scoreboard(
     keys = ("event_date", "window_start")
 
     def recount(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return with_winner(add_tallies(arrived.unionByName(stored.select(*arrived.columns)), *keys))
+        return with_winner(add_tallies(arrived.unionByName(stored), *keys))
 
     def update(batch: DataFrame, load: Load) -> None:
-        table.merge(sentiment_tally(batch, *keys), recount, load)
+        table.merge(with_winner(sentiment_tally(batch, *keys)), recount, load)
 
     start = floor_time(F.col("msg_time"), window_seconds)
-    votes = labelled.select(utc_date(start).alias("event_date"), start.alias("window_start"), "sentiment")
+    votes = labelled.select(
+        utc_date(start).alias("event_date"), start.alias("window_start"), "sentiment"
+    )
     return to_handler(votes, update, checkpoint, trigger)
 
 
@@ -98,25 +101,25 @@ def report_dropped(
     Spark's own metric cannot serve here: it counts partly aggregated rows, not messages.
     """
     start = floor_time(F.col("sent_at"), window_seconds).alias("window_start")
-    arrived, found = scratch.checkpoint_measured(
-        messages.groupBy(start).agg(F.count("*").alias("messages"), F.max("sent_at").alias("newest")),
-        newest=F.unix_micros(F.max("newest")),
+    windows = messages.groupBy(start).agg(
+        F.count("*").alias("messages"), F.max("sent_at").alias("newest")
     )
+    windows, found = scratch.checkpoint_measured(windows, newest=F.unix_micros(F.max("newest")))
     closes_at = plus_seconds(F.col("window_start"), window_seconds + lateness_seconds)
-    (
-        arrived.where(F.unix_micros(closes_at) <= F.lit(found["newest"]))
+    losses = (
+        windows.where(F.unix_micros(closes_at) <= F.lit(found["newest"]))
         .join(counted, "window_start", "left")
-        .select("window_start", (F.col("messages") - F.coalesce("votes", F.lit(0))).alias("dropped"))
+        .withColumn("dropped", F.col("messages") - F.coalesce("votes", F.lit(0)))
         .where(F.col("dropped") > 0)
-        .write.parquet(report)
+        .select("window_start", "dropped")
     )
-    dropped = messages.sparkSession.read.parquet(report).agg(F.sum("dropped")).first()[0] or 0
+    dropped = write_table(losses, report).agg(F.sum("dropped")).first()[0] or 0
     log.info("%d messages came after their window had closed; see %s", dropped, report)
     return dropped
 
 
 def correct_late_votes(labelled: DataFrame, output: str, lateness_seconds: int = 5) -> DataFrame:
-    """Store the winners that a live job would have published, then recount the windows it cut short.
+    """Store the winners that a live job would publish, then recount the windows it cut short.
 
     Windows already in the table keep their stored winner until they are recounted. Returns one row
     per recounted window, with the winner without and with its late messages.

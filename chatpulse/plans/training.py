@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chatpulse.models import LearnedModel
 from chatpulse.models.evaluation import accuracy, predict, usable_examples
+from chatpulse.sources.files import write_table
 
 log = logging.getLogger(__name__)
 
@@ -27,8 +28,7 @@ def train_model(examples: DataFrame, output: str) -> Training:
 
     # Judging the copy that other jobs will load also proves that it was saved whole.
     model = LearnedModel.load(f"{output}/model")
-    predict(usable.where("held_out"), model).write.parquet(f"{output}/predictions")
-    predictions = examples.sparkSession.read.parquet(f"{output}/predictions")
+    predictions = write_table(predict(usable.where("held_out"), model), f"{output}/predictions")
     report = accuracy(predictions).first()
     log.info("Accuracy on %d held-out examples: %s", report.examples, report.accuracy)
     return Training(model, predictions, report.accuracy)

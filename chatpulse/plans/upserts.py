@@ -1,6 +1,7 @@
-"""Tables of current rows: channels, published decisions and archived messages.
+"""Tables with one current row per channel and per published decision.
 
-Each merge gives the same table however its input is split into loads, and in whatever order.
+Each merge gives the same table however its input is split into loads, and in whatever order. A
+load has a name of the caller's choice, and a name that comes again is ignored.
 """
 
 from pyspark.sql import DataFrame
@@ -8,8 +9,7 @@ from pyspark.sql import functions as F
 
 from chatpulse.functions.labels import sum_each
 from chatpulse.functions.text import lenient_text
-from chatpulse.operators.ordering import first_per_key, last_per_key
-from chatpulse.sources.chat_logs import parse_log_lines
+from chatpulse.functions.times import utc_date
 from chatpulse.sources.directory import directory_listings, unreadable_responses
 from chatpulse.sources.versioned import Load, VersionedTable
 
@@ -19,15 +19,17 @@ _LISTING_FIELDS = ("user_name", "game_name", "title", "viewer_count")
 _DECISION = ("topic", "decision_key")
 _RECORD_ORDER = ("published_at", "partition_no", "msg_offset")
 
-_MESSAGE_FIELDS = ("sent_at", "channel", "author", "content")
-_LINE_ORDER = ("landed_at", "line_id")
 
-
-def upsert_channels(responses: DataFrame, output: str, quarantine: str, load: Load) -> VersionedTable:
+def upsert_channels(
+    responses: DataFrame, output: str, quarantine: str, load: str
+) -> VersionedTable:
     """Merge directory responses into a table of each channel's latest listing and its history."""
     spark = responses.sparkSession
-    unreadable = VersionedTable(spark, quarantine, bucket_by=["response_id"])
-    unreadable.upsert(unreadable_responses(responses), ["response_id"], load)
+    unreadable = unreadable_responses(responses).withColumn(
+        "fetched_date", utc_date(F.col("fetched_at"))
+    )
+    set_aside = VersionedTable(spark, quarantine, partition_by="fetched_date")
+    set_aside.upsert(unreadable, ["response_id"], Load(load))
 
     listings = directory_listings(responses).withColumns(
         {
@@ -38,7 +40,9 @@ def upsert_channels(responses: DataFrame, output: str, quarantine: str, load: Lo
         }
     )
     table = VersionedTable(spark, output, bucket_by=["channel"])
-    table.merge(_per_channel(listings), lambda old, new: _per_channel(old.unionByName(new)), load)
+    table.merge(
+        _per_channel(listings), lambda old, new: _per_channel(old.unionByName(new)), Load(load)
+    )
     return table
 
 
@@ -55,7 +59,7 @@ def _per_channel(listings: DataFrame) -> DataFrame:
     )
 
 
-def compact_decisions(records: DataFrame, output: str, load: Load) -> VersionedTable:
+def compact_decisions(records: DataFrame, output: str, load: str) -> VersionedTable:
     """Merge decision records into ``<output>/current``: the newest payload per topic and key.
 
     A count of distinct payloads cannot be added up across loads, so ``<output>/versions`` keeps one
@@ -64,7 +68,7 @@ def compact_decisions(records: DataFrame, output: str, load: Load) -> VersionedT
     spark = records.sparkSession
     versions = VersionedTable(spark, f"{output}/versions", bucket_by=_DECISION)
     current = VersionedTable(spark, f"{output}/current", bucket_by=_DECISION)
-    if current.has_applied(load):
+    if current.has_applied(Load(load)):
         return current
 
     deliveries = records.where(F.col("msg_key").isNotNull()).withColumns(
@@ -75,7 +79,9 @@ def compact_decisions(records: DataFrame, output: str, load: Load) -> VersionedT
             "deliveries": F.lit(1),
         }
     )
-    versions.merge(_per_payload(deliveries), lambda old, new: _per_payload(old.unionByName(new)), load)
+    versions.merge(
+        _per_payload(deliveries), lambda old, new: _per_payload(old.unionByName(new)), Load(load)
+    )
 
     summaries = (
         versions.read_near(deliveries)
@@ -87,79 +93,15 @@ def compact_decisions(records: DataFrame, output: str, load: Load) -> VersionedT
             F.count("*").alias("versions"),
         )
     )
-    current.upsert(summaries, _DECISION, load)
+    current.upsert(summaries, _DECISION, Load(load))
     return current
 
 
 def _per_payload(deliveries: DataFrame) -> DataFrame:
+    # Without the rebalance every task would write a small file into every bucket.
     return (
         deliveries.groupBy(*_DECISION, "payload")
         .agg(F.max(F.struct(*_RECORD_ORDER)).alias("newest"), *sum_each("deliveries"))
         .select(*_DECISION, "payload", "newest.*", "deliveries")
-    )
-
-
-def start_archive(chat: DataFrame, output: str, quarantine: str) -> VersionedTable:
-    """Create the archive from the first delivery of each message. Rows without an id are set aside."""
-    archive = VersionedTable(chat.sparkSession, output, bucket_by=["message_id"])
-    if archive.exists():
-        raise FileExistsError(f"{output} already holds an archive")
-    identified = F.col("message_id").isNotNull()
-    set_aside = VersionedTable(chat.sparkSession, quarantine)
-    set_aside.replace_all(chat.where(~identified).withColumn("reason", F.lit("missing_id")))
-
-    deliveries = chat.where(identified).select("message_id", "received_at", *_MESSAGE_FIELDS)
-    messages = first_per_key(deliveries, ["message_id"], ["received_at", *_MESSAGE_FIELDS])
-    archive.replace_all(
-        messages.drop("received_at").withColumns(
-            {
-                "landed_at": F.lit(None).cast("timestamp"),
-                "line_id": F.lit(None).cast("bigint"),
-                "merge_action": F.lit("unchanged"),
-            }
-        )
-    )
-    return archive
-
-
-def merge_into_archive(lines: DataFrame, output: str, quarantine: str) -> VersionedTable:
-    """Upsert landed log lines by message id. ``merge_action`` is what a row's newest line did.
-
-    A row remembers the line it came from, so old or repeated lines change nothing.
-    """
-    spark = lines.sparkSession
-    parsed = parse_log_lines(lines)
-    identified = F.col("message_id").isNotNull()
-    reason = F.when(F.col("corrupt"), "corrupt").otherwise("missing_id").alias("reason")
-    set_aside = VersionedTable(spark, quarantine, bucket_by=["line_id"])
-    set_aside.upsert(parsed.where(~identified).select(*lines.columns, reason), ["line_id"])
-
-    updates = parsed.where(identified).select("message_id", *_MESSAGE_FIELDS, *_LINE_ORDER)
-    newest = last_per_key(updates, ["message_id"], _LINE_ORDER)
-    archive = VersionedTable(spark, output, bucket_by=["message_id"])
-    archive.merge(newest.withColumn("merge_action", F.lit("inserted")), _apply_updates)
-    return archive
-
-
-def _apply_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    def packed(rows: DataFrame, side: str) -> DataFrame:
-        row = F.struct(
-            F.struct(*_MESSAGE_FIELDS).alias("message"),
-            F.struct(*_LINE_ORDER).alias("line"),
-            "merge_action",
-        )
-        return rows.select("message_id", row.alias(side))
-
-    old, new = F.col("old"), F.col("new")
-    action = F.when(old["message"] == new["message"], "unchanged").otherwise("updated")
-    row = (
-        F.when(old.isNull(), new)
-        .when(new["line"] > old["line"], new.withField("merge_action", action))
-        .otherwise(old)
-    )
-    return (
-        packed(stored, "old")
-        .join(packed(updates, "new"), "message_id", "full")
-        .withColumn("row", row)
-        .select("message_id", "row.message.*", "row.line.*", "row.merge_action")
+        .hint("rebalance", *_DECISION)
     )

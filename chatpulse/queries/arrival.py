@@ -14,10 +14,11 @@ from chatpulse.queries.inputs import MESSAGE_COLUMNS
 from chatpulse.queries.outputs import run_to_table
 from chatpulse.scratch import scratch_folder
 from chatpulse.sources.directory import directory_listings
-from chatpulse.sources.parquet import stream_parquet
+from chatpulse.sources.files import stream_files
 from chatpulse.sources.tables import stream_table
 from chatpulse.sources.versioned import VersionedTable
-from chatpulse.streaming.chat import drop_redeliveries, keep_recently_listed
+from chatpulse.streaming.chat import drop_redeliveries
+from chatpulse.streaming.recently_listed import start_keeping_listed
 from chatpulse.streaming.replay import instalments, replay
 from chatpulse.streaming.sinks import wait_for
 
@@ -50,7 +51,7 @@ def stream_late_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     times = inputs.messages(spark, data_dir).select("sent_at", "received_at")
 
     def start() -> StreamingQuery:
-        arriving = stream_parquet(spark, f"{folder}/landing", times.schema.toDDL())
+        arriving = stream_files(spark, f"{folder}/landing", times.schema.toDDL())
         return tallies.start_vote_count(arriving, f"{folder}/counts", f"{folder}/checkpoint")
 
     replay(instalments(times, "received_at", 3), f"{folder}/landing", start)
@@ -66,7 +67,7 @@ def stream_live_leader(spark: SparkSession, data_dir: str) -> DataFrame:
     records = inputs.message_topic(data_dir).read(spark)
 
     def start() -> StreamingQuery:
-        arriving = stream_parquet(spark, f"{folder}/landing", records.schema.toDDL())
+        arriving = stream_files(spark, f"{folder}/landing", records.schema.toDDL())
         labelled = model.label(decode_messages(arriving), "msg_text")
         return tallies.start_scoreboard(labelled, f"{folder}/scoreboard", f"{folder}/checkpoint")
 
@@ -85,4 +86,6 @@ def stream_live_channel_chat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chat of channels that a second stream, the directory, listed in the last ten minutes."""
     messages = inputs.message_stream(spark, data_dir).select(*MESSAGE_COLUMNS)
     listings = directory_listings(stream_table(spark, data_dir, "directory_responses"))
-    return run_to_table(keep_recently_listed(messages, listings), "recently-listed")
+    folder = scratch_folder(spark, "recently-listed")
+    wait_for(start_keeping_listed(messages, listings, f"{folder}/chat", f"{folder}/checkpoint"))
+    return spark.read.parquet(f"{folder}/chat").select(*MESSAGE_COLUMNS)

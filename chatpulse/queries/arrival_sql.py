@@ -19,7 +19,8 @@ _ARRIVALS = f"""(
 LATENESS_SWEEP = f"""
     SELECT delay_seconds, count(window_start) AS messages,
            count(*) FILTER (overdue >= to_seconds(delay_seconds)) AS late_messages,
-           count(DISTINCT window_start) FILTER (overdue >= to_seconds(delay_seconds)) AS windows_hit,
+           count(DISTINCT window_start)
+               FILTER (overdue >= to_seconds(delay_seconds)) AS windows_hit,
            late_messages / nullif(messages, 0) AS late_share
     FROM (VALUES (0), (5), (30), (60), (300)) AS settings(delay_seconds)
     LEFT JOIN {_ARRIVALS} ON true
@@ -36,7 +37,9 @@ LATE_VOTE_CORRECTIONS = f"""
     WHERE late_messages > 0"""
 
 MERGE_WINDOW_TALLIES = f"""
-    SELECT channel, window_start, sentiment, count(*) AS votes FROM {SCORED_MESSAGES} GROUP BY ALL"""
+    SELECT channel, window_start, sentiment, count(*) AS votes
+    FROM {SCORED_MESSAGES}
+    GROUP BY ALL"""
 
 STREAM_LIVE_LEADER = f"""
     WITH ballots AS {SCORED_RECORDS}

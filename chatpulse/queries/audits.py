@@ -1,14 +1,12 @@
 """Auditing the decisions that deployments have published."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chatpulse.operators import decision_audit
-from chatpulse.plans import upserts
+from chatpulse.plans import upserts, validation
 from chatpulse.scratch import scratch_folder
 from chatpulse.sources.schemas import RECORD_ID
 from chatpulse.sources.tables import read_table
-from chatpulse.sources.versioned import Load
 from chatpulse.streaming.replay import instalments
 
 
@@ -17,15 +15,16 @@ def compact_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "compacted")
     records = read_table(spark, data_dir, "decision_topic")
     for number, part in enumerate(instalments(records, "msg_time", 2)):
-        table = upserts.compact_decisions(part, output, Load("records", number))
+        table = upserts.compact_decisions(part, output, f"records-{number}")
     return table.read()
 
 
 def validate_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every published decision. Faulty ones are quarantined with their bytes."""
-    checked = decision_audit.validate_decisions(read_table(spark, data_dir, "decision_topic"))
-    checked.where(F.col("verdict") != "ok").write.parquet(scratch_folder(spark, "faulty-decisions"))
-    return checked.select(*RECORD_ID, "window_start", "avg_sentiment", "button", "verdict")
+    folder = scratch_folder(spark, "validation")
+    records = read_table(spark, data_dir, "decision_topic")
+    verdicts = validation.write_verdicts(records, f"{folder}/verdicts", f"{folder}/quarantine")
+    return verdicts.select(*RECORD_ID, "window_start", "avg_sentiment", "button", "verdict")
 
 
 def decision_outages(spark: SparkSession, data_dir: str) -> DataFrame:

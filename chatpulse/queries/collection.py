@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.operators import channels, messages
-from chatpulse.plans import collector, upserts
+from chatpulse.plans import archive, collector
 from chatpulse.queries import inputs
 from chatpulse.queries.inputs import MESSAGE_COLUMNS
 from chatpulse.queries.outputs import run_to_table
@@ -55,18 +55,18 @@ def reject_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split chat into valid messages and a quarantine, and return the quarantine."""
     folder = scratch_folder(spark, "split")
     chat = read_table(spark, data_dir, "chat_messages")
-    collector.split_malformed(chat, f"{folder}/valid", f"{folder}/quarantine")
-    quarantine = spark.read.parquet(f"{folder}/quarantine")
+    _, quarantine = collector.split_malformed(chat, f"{folder}/valid", f"{folder}/quarantine")
     return quarantine.select(*MESSAGE_COLUMNS, "received_at", "reason")
 
 
 def repair_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the channel or time of rejected messages, and show which were won back."""
     folder = scratch_folder(spark, "repair")
-    tables = (f"{folder}/repaired", f"{folder}/quarantine")
     rejected = messages.rejected_messages(read_table(spark, data_dir, "chat_messages"))
-    collector.repair_quarantine(rejected, *tables)
-    return spark.read.parquet(*tables).select(
+    won_back, lost = collector.repair_quarantine(
+        rejected, f"{folder}/repaired", f"{folder}/quarantine"
+    )
+    return won_back.unionByName(lost.drop("reason")).select(
         "message_id", "channel", "sent_at", "content", "received_at", "repaired"
     )
 
@@ -89,7 +89,7 @@ def ingest_chat(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(f"{folder}/messages")
     streams = collector.start_collector(
         spark,
-        source=table_path(data_dir, "chat_messages"),
+        source=inputs.chat_source(data_dir),
         directory=table_path(data_dir, "directory_responses"),
         output=topic,
         quarantine=f"{folder}/quarantine",
@@ -114,14 +114,20 @@ def ingest_chat_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def collector_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of receipt, how many rows were echoes, quarantined, unlisted or published."""
+    chat = read_table(spark, data_dir, "chat_messages")
+    return channels.collector_accounts(chat, read_table(spark, data_dir, "directory_responses"))
+
+
 def merge_chat_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the chat, upsert the log lines into it, and return one row per message id."""
     folder = scratch_folder(spark, "archive")
     chat = read_table(spark, data_dir, "chat_messages")
     lines = read_table(spark, data_dir, "chat_log_lines")
-    upserts.start_archive(chat, f"{folder}/archive", f"{folder}/quarantined-chat")
-    archive = upserts.merge_into_archive(lines, f"{folder}/archive", f"{folder}/quarantined-lines")
-    return archive.read().select(*MESSAGE_COLUMNS, "merge_action")
+    archive.start_archive(chat, f"{folder}/archive", f"{folder}/quarantine")
+    merged = archive.merge_into_archive(lines, f"{folder}/archive", f"{folder}/quarantine")
+    return merged.read().select(*MESSAGE_COLUMNS, "merge_action")
 
 
 def _as_text(records: DataFrame) -> DataFrame:

@@ -61,7 +61,8 @@ REPAIR_REJECTED_MESSAGES = rf"""
                coalesce(channel, IF(piece[1] LIKE ':%' AND piece[2] = 'PRIVMSG'
                                     AND piece[3] LIKE '#_%', piece[3][2:], NULL)) AS channel,
                coalesce(sent_at, IF(regexp_full_match(tags['sent-ts'], '\d{{1,13}}'),
-                                    make_timestamp(1000 * tags['sent-ts']::BIGINT), NULL)) AS sent_at,
+                                    make_timestamp(1000 * tags['sent-ts']::BIGINT),
+                                    NULL)) AS sent_at,
                content, received_at
         FROM (SELECT *, string_split(raw_data, ' ')[IF(raw_data LIKE '@%', 2, 1):] AS piece
               FROM {_REJECTED}))"""
@@ -77,6 +78,16 @@ INGEST_CHAT_LOGS = f"""
     FROM {_LINES}
     WHERE echo IS NOT TRUE AND sent_at IS NOT NULL AND {IS_LISTED}"""
 
+COLLECTOR_ACCOUNTS = f"""
+    SELECT date_trunc('hour', received_at) AS hour_start, count(*) AS received,
+           count(*) FILTER (echo) AS echoes,
+           count(*) FILTER (echo IS NOT TRUE AND NOT complete) AS quarantined,
+           count(*) FILTER (echo IS NOT TRUE AND complete AND NOT listed) AS unlisted,
+           count(*) FILTER (echo IS NOT TRUE AND complete AND listed) AS published
+    FROM (SELECT *, channel IS NOT NULL AND sent_at IS NOT NULL AS complete, {IS_LISTED} AS listed
+          FROM {CHAT})
+    GROUP BY hour_start"""
+
 MERGE_CHAT_ARCHIVE = f"""
     WITH archive AS (
         SELECT {_MESSAGE} FROM {CHAT} WHERE message_id IS NOT NULL

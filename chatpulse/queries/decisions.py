@@ -85,8 +85,8 @@ def stream_channel_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key and JSON payload that each minute of stored chat would be published with."""
-    decided = decider.decide(inputs.messages(spark, data_dir), inputs.lexicon_model(spark, data_dir))
-    return decided.select("decision_key", "payload")
+    model = inputs.lexicon_model(spark, data_dir)
+    return decider.decide(inputs.messages(spark, data_dir), model).select("decision_key", "payload")
 
 
 def choose_buttons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,15 +117,13 @@ def play_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_to_key_presses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run collector, decision job and player over stored chat, and return the key presses."""
-    output = scratch_folder(spark, "play")
-    player.play_stored_chat(
+    presses = player.play_stored_chat(
         spark,
-        source=table_path(data_dir, "chat_messages"),
+        source=inputs.chat_source(data_dir),
         directory=table_path(data_dir, "directory_responses"),
-        output=output,
+        output=scratch_folder(spark, "play"),
         model=inputs.lexicon_model(spark, data_dir),
     )
-    presses = spark.read.parquet(f"{output}/key_presses")
     return presses.select("decision_key", "avg_sentiment", "button", "pressed_key")
 
 

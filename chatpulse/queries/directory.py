@@ -8,7 +8,6 @@ from chatpulse.queries import inputs
 from chatpulse.scratch import scratch_folder
 from chatpulse.sources.directory import directory_entries, directory_listings
 from chatpulse.sources.tables import read_table
-from chatpulse.sources.versioned import Load
 from chatpulse.streaming.replay import instalments
 
 
@@ -23,7 +22,7 @@ def upsert_channel_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "channels")
     responses = read_table(spark, data_dir, "directory_responses")
     for number, part in enumerate(instalments(responses, "fetched_at", 2)):
-        load = Load("polls", number)
+        load = f"polls-{number}"
         table = upsert_channels(part, f"{folder}/channels", f"{folder}/quarantine", load)
     return table.read().select(
         "channel",

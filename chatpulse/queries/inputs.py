@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatpulse.models import LexiconModel
 from chatpulse.operators.messages import decode_messages, valid_messages
+from chatpulse.sources.chat import ChatSource
 from chatpulse.sources.tables import read_table, stream_table, table_path
 from chatpulse.sources.topics import FolderTopic
 
@@ -14,6 +15,10 @@ def lexicon_model(spark: SparkSession, data_dir: str) -> LexiconModel:
     return LexiconModel(read_table(spark, data_dir, "sentiment_lexicon"))
 
 
+def chat_source(data_dir: str) -> ChatSource:
+    return ChatSource(table_path(data_dir, "chat_messages"))
+
+
 def message_topic(data_dir: str) -> FolderTopic:
     return FolderTopic(table_path(data_dir, "message_topic"))
 

@@ -58,7 +58,8 @@ PAID_MESSAGE_SENTIMENT = rf"""
         SELECT channel, content, hype_chat_data['currency'] AS currency,
                hype_chat_data['amount'] AS amount
         FROM {HEARD}
-        WHERE channel IS NOT NULL AND currency IS NOT NULL AND regexp_full_match(amount, '\d{{1,9}}')
+        WHERE channel IS NOT NULL AND currency IS NOT NULL
+          AND regexp_full_match(amount, '\d{{1,9}}')
         QUALIFY message_id IS NULL
             OR row_number() OVER (PARTITION BY message_id, channel, content, currency, amount) = 1)
     SELECT channel, currency, sentiment, count(*) AS payments,
@@ -70,7 +71,8 @@ CHAT_BURSTS = f"""
     SELECT channel, window_start, messages,
            coalesce(sum(messages) OVER (
                PARTITION BY channel ORDER BY window_start
-               RANGE INTERVAL 10 MINUTE PRECEDING EXCLUDE CURRENT ROW), 0)::BIGINT AS prior_messages,
+               RANGE INTERVAL 10 MINUTE PRECEDING EXCLUDE CURRENT ROW
+           ), 0)::BIGINT AS prior_messages,
            avg_sentiment, votes
     FROM {winners(SCORED_MESSAGES, "channel, window_start")}
     QUALIFY messages >= 5 AND 10 * messages >= 3 * prior_messages"""

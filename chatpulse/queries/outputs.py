@@ -11,7 +11,7 @@ def run_to_table(stream: DataFrame, purpose: str) -> DataFrame:
     """Append all that a stream has to offer to a new table, with a checkpoint, and read it."""
     folder = scratch_folder(stream.sparkSession, purpose)
     wait_for(to_folder(stream, f"{folder}/table", f"{folder}/checkpoint"))
-    return stream.sparkSession.read.parquet(f"{folder}/table")
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/table")
 
 
 def flatten_scores(scored: DataFrame) -> DataFrame:

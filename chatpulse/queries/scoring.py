@@ -35,20 +35,20 @@ def label_random(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every message with the model's label and confidence, and return the stored rows."""
-    output = scratch_folder(spark, "scores")
-    chat = read_table(spark, data_dir, "chat_messages")
-    feed.write_scores(chat, inputs.lexicon_model(spark, data_dir), output)
-    return flatten_scores(spark.read.parquet(output)).select(
+    source, model = inputs.chat_source(data_dir), inputs.lexicon_model(spark, data_dir)
+    scored = feed.write_scores(spark, source, model, scratch_folder(spark, "scores"))
+    return flatten_scores(scored).select(
         "message_id", "channel", "author", "content", "is_first", "sent_at", "sentiment", "score"
     )
 
 
-def audit_log(spark: SparkSession, data_dir: str, processed_at: datetime = AUDIT_CLOCK) -> DataFrame:
+def audit_log(
+    spark: SparkSession, data_dir: str, processed_at: datetime = AUDIT_CLOCK
+) -> DataFrame:
     """Write an IN line for each message received and an OUT line once it is scored."""
-    output = scratch_folder(spark, "audit")
     chat = drop_echoes(read_table(spark, data_dir, "chat_messages"))
-    feed.write_audit(inputs.lexicon_model(spark, data_dir).score(chat), output, processed_at)
-    return spark.read.parquet(output)
+    scored = inputs.lexicon_model(spark, data_dir).score(chat)
+    return feed.write_audit(scored, scratch_folder(spark, "audit"), processed_at)
 
 
 def order_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,16 +67,14 @@ def stream_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch feed job: the scored chat of live channels in one total order."""
-    output = scratch_folder(spark, "feed")
-    feed.write_feed(
+    written = feed.write_feed(
         spark,
-        source=table_path(data_dir, "chat_messages"),
+        source=inputs.chat_source(data_dir),
         directory=table_path(data_dir, "directory_responses"),
         model=inputs.lexicon_model(spark, data_dir),
-        output=output,
+        output=scratch_folder(spark, "feed"),
     )
-    written = flatten_scores(spark.read.parquet(f"{output}/feed"))
-    return written.select("feed_position", *EVENT_TIME_ORDER, "sentiment", "score")
+    return flatten_scores(written).select("feed_position", *EVENT_TIME_ORDER, "sentiment", "score")
 
 
 def scored_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +82,7 @@ def scored_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "live-feed")
     stream = feed.start_feed(
         spark,
-        source=table_path(data_dir, "chat_messages"),
+        source=inputs.chat_source(data_dir),
         directory=table_path(data_dir, "directory_responses"),
         model=inputs.lexicon_model(spark, data_dir),
         output=f"{folder}/feed",

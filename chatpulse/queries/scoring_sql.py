@@ -13,7 +13,8 @@ _OLDEST_FIRST = "ORDER BY sent_at, message_id, channel, author, content"
 
 _RELEASED = "sent_at <= date_trunc('millisecond', max(sent_at) OVER ()) - INTERVAL 5 SECOND"
 
-LABEL_WITH_MODEL = f"SELECT topic, partition_no, msg_offset, msg_time, sentiment FROM {SCORED_RECORDS}"
+LABEL_WITH_MODEL = f"""
+    SELECT topic, partition_no, msg_offset, msg_time, sentiment FROM {SCORED_RECORDS}"""
 
 SCORE_MESSAGES = f"""
     SELECT message_id, channel, author, content, is_first, sent_at, sentiment, score
@@ -68,6 +69,7 @@ EVALUATE_SUPPLIED_MODEL = f"""
            correct / nullif(predicted, 0) AS precision_rate,
            correct / nullif(examples, 0) AS recall_rate,
            2 * correct / nullif(examples + predicted, 0) AS f1
-    FROM (SELECT lang, hand, sentiment AS model, unnest(['positive', 'negative', 'neutral']) AS judged
+    FROM (SELECT lang, hand, sentiment AS model,
+                 unnest(['positive', 'negative', 'neutral']) AS judged
           FROM {scored(_EXAMPLES)})
     GROUP BY lang, judged"""

@@ -25,7 +25,8 @@ def millis(time: str) -> str:
 
 
 def parsed_time(text: str) -> str:
-    return rf"IF(regexp_full_match({text}, '{_TIME}(\.\d{{1,6}})?'), TRY_CAST({text} AS TIMESTAMP), NULL)"
+    well_formed = rf"regexp_full_match({text}, '{_TIME}(\.\d{{1,6}})?')"
+    return f"IF({well_formed}, TRY_CAST({text} AS TIMESTAMP), NULL)"
 
 
 def decoded(blob: str) -> str:

@@ -16,7 +16,8 @@ DECIDER_GROUP = "decider"
 def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the whole message topic as a stream, and land each record once with its envelope."""
     landed = run_to_table(inputs.message_topic(data_dir).read_stream(spark), "topic")
-    return landed.withColumns({name: lenient_text(F.col(name)) for name in ("msg_key", "msg_value")})
+    texts = {name: lenient_text(F.col(name)) for name in ("msg_key", "msg_value")}
+    return landed.withColumns(texts)
 
 
 def resume_topic_read(spark: SparkSession, data_dir: str) -> DataFrame:

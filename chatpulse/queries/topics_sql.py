@@ -6,7 +6,8 @@ _POSITIONS = f"""(
     SELECT group_name, topic, partition_no, next_offset, {utc("committed_at")} AS committed_at
     FROM offset_commits
     QUALIFY row_number() OVER (
-        PARTITION BY group_name, topic, partition_no ORDER BY committed_at DESC, commit_id DESC) = 1)"""
+        PARTITION BY group_name, topic, partition_no
+        ORDER BY committed_at DESC, commit_id DESC) = 1)"""
 
 READ_TOPIC = f"""
     SELECT {decoded("msg_key")} AS msg_key, msg_text AS msg_value,

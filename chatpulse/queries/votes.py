@@ -33,8 +33,9 @@ def window_winner(
 
 def stream_window_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     """On a stream, each minute's most frequent whole message, emitted once the window closes."""
-    texts = decode_messages(inputs.message_topic(data_dir).read_stream(spark))
-    winners = voting.window_winner(texts.withWatermark("msg_time", "5 seconds"), "msg_text", "msg_time")
+    records = inputs.message_topic(data_dir).read_stream(spark)
+    texts = decode_messages(records).withWatermark("msg_time", "5 seconds")
+    winners = voting.window_winner(texts, "msg_text", "msg_time")
     return run_to_table(_winning_values(winners, "msg_text"), "winners")
 
 

@@ -55,8 +55,8 @@ VOTE_MARGINS = f"""
 
 TOP_WORDS_PER_WINDOW = rf"""
     SELECT window_start,
-           (row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, word DESC))::INTEGER
-           AS word_rank,
+           row_number() OVER (
+               PARTITION BY window_start ORDER BY count(*) DESC, word DESC)::INTEGER AS word_rank,
            word, count(*) AS occurrences
     FROM (SELECT window_start, unnest(regexp_extract_all(lower(msg_text), '\p{{L}}+')) AS word
           FROM {RECORDS})

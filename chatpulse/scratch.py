@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from chatpulse.session import is_local
+from chatpulse.sources.files import write_table
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -47,10 +48,7 @@ def stage(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table can be read column by column, and it gives the optimizer a true
     size. A checkpoint inherits its plan's estimate, which a loop of joins inflates without limit.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return write_table(rows, scratch_folder(rows.sparkSession, "stage"))
 
 
 def stage_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -1,39 +1,41 @@
 """Landed chat logs: one JSON object per line."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatpulse.functions.strict_json import as_boolean, as_string, as_string_map, with_json_object
 from chatpulse.functions.times import parse_utc
 
-LINE_FIELDS = """
-    id VARIANT, channel VARIANT, author VARIANT, content VARIANT, echo VARIANT, first VARIANT,
-    hype_chat_data VARIANT, tags VARIANT, timestamp VARIANT
-"""
+
+def _as_time(value: Column) -> Column:
+    return parse_utc(as_string(value))
+
+
+# The schema of a line: each message column, its JSON field and how that field is read.
+LINE_SCHEMA = {
+    "message_id": ("id", as_string),
+    "channel": ("channel", as_string),
+    "author": ("author", as_string),
+    "content": ("content", as_string),
+    "echo": ("echo", as_boolean),
+    "is_first": ("first", as_boolean),
+    "hype_chat_data": ("hype_chat_data", as_string_map),
+    "tags": ("tags", as_string_map),
+    "sent_at": ("timestamp", _as_time),
+}
 
 
-def parse_log_lines(lines: DataFrame) -> DataFrame:
+def parse_log_lines(lines: DataFrame, columns: Sequence[str] = tuple(LINE_SCHEMA)) -> DataFrame:
     """Append ``corrupt`` and the typed message columns read from ``line_text``.
 
     A line that is not a JSON object is corrupt and has only nulls. In any other line, a field of
-    the wrong type is null and leaves the rest of the message intact.
+    the wrong type is null and leaves the rest intact. The parser skips fields not asked for.
     """
+    wanted = {name: LINE_SCHEMA[name] for name in columns}
+    fields = ", ".join(f"{field} VARIANT" for field, _ in wanted.values())
     line = F.col("_line")
-    return (
-        with_json_object(lines, "_line", F.col("line_text"), LINE_FIELDS)
-        .withColumns(
-            {
-                "corrupt": line.isNull(),
-                "message_id": as_string(line["id"]),
-                "channel": as_string(line["channel"]),
-                "author": as_string(line["author"]),
-                "content": as_string(line["content"]),
-                "echo": as_boolean(line["echo"]),
-                "is_first": as_boolean(line["first"]),
-                "hype_chat_data": as_string_map(line["hype_chat_data"]),
-                "tags": as_string_map(line["tags"]),
-                "sent_at": parse_utc(as_string(line["timestamp"])),
-            }
-        )
-        .drop("_line")
-    )
+    typed = {name: read(line[field]) for name, (field, read) in wanted.items()}
+    parsed = with_json_object(lines, "_line", F.col("line_text"), fields)
+    return parsed.withColumns({"corrupt": line.isNull(), **typed}).drop("_line")

@@ -1,6 +1,6 @@
 """Stored answers of the directory of live channels: JSON pages with a ``data`` array."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.functions.strict_json import (
@@ -10,6 +10,13 @@ from chatpulse.functions.strict_json import (
     member,
     with_json_object,
 )
+from chatpulse.sources import schemas
+from chatpulse.sources.files import read_files
+
+
+def read_responses(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table of stored responses."""
+    return read_files(spark, path, schemas.DIRECTORY_RESPONSES)
 
 
 def directory_entries(responses: DataFrame) -> DataFrame:

@@ -20,25 +20,30 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def mounted_path(self) -> str | None:
+        """The path as the operating system knows it, or None if it is on a remote file system."""
+        uri = self._system.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def child_names(self) -> list[str]:
         """The names in this folder. A folder that does not exist has none."""
         if not self.exists():
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
+    def publish_bytes(self, content: bytes) -> None:
         """Create this file so that readers see all of it or none."""
         draft = SharedPath(self._spark, f"{self._text}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.publish(draft)
@@ -47,3 +52,7 @@ class SharedPath:
         """Give a finished file or folder this name, which must still be free."""
         if self.exists() or not self._system.rename(draft._path, self._path):
             raise FileExistsError(f"{self._text} was written by someone else")
+
+    def remove(self) -> None:
+        """Remove a file or folder. Only for what the caller itself has made in this run."""
+        self._system.delete(self._path, True)

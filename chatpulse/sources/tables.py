@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatpulse.sources.parquet import read_parquet, stream_parquet
+from chatpulse.sources.files import read_files, stream_files
 from chatpulse.sources.schemas import BY_TABLE
 
 
@@ -11,8 +11,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_parquet(spark, table_path(data_dir, name), BY_TABLE[name])
+    return read_files(spark, table_path(data_dir, name), BY_TABLE[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, table_path(data_dir, name), BY_TABLE[name])
+    return stream_files(spark, table_path(data_dir, name), BY_TABLE[name])

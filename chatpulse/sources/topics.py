@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from chatpulse.sources import schemas
-from chatpulse.sources.parquet import read_parquet, stream_parquet
+from chatpulse.sources.files import read_files, stream_files
 
 _PRODUCER_TIME = 0
 
@@ -55,11 +55,12 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._identified(read_parquet(spark, self.path, schemas.TOPIC))
+        return self._identified(read_files(spark, self.path, schemas.TOPIC))
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        records = stream_parquet(spark, self.path, schemas.TOPIC, self.files_per_batch)
-        return self._identified(records)
+        return self._identified(
+            stream_files(spark, self.path, schemas.TOPIC, files_per_batch=self.files_per_batch)
+        )
 
     def write(self, records: DataFrame) -> None:
         self._enveloped(records).write.mode("append").parquet(self.path)

@@ -3,13 +3,14 @@
 A write puts whole partitions into a new folder, ``data/write_id=<id>/<partition>=<value>``, and
 then publishes a small commit file that lists the current folders and the loads applied so far.
 Until then readers see the previous table, so an interrupted job does no harm, and a load that is
-delivered again is recognised. Nothing is ever removed. A table has one writer at a time.
+delivered again is recognised. A table has one writer at a time.
 """
 
 import json
 import uuid
+from collections import deque
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +25,16 @@ _BUCKET = "bucket"
 
 @dataclass(frozen=True)
 class Load:
-    """Names one delivery of rows. Loads that share a name, like a stream's, count upwards."""
+    """Names one delivery of rows. Loads that share a name, like a stream's, must count upwards."""
 
     name: str
     number: int = 0
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Commit:
+    partition_by: str
+    bucket_by: list[str]
     buckets: int
     version: int = 0
     schema: dict | None = None
@@ -41,13 +44,27 @@ class _Commit:
     def covers(self, load: Load | None) -> bool:
         return load is not None and load.number <= self.last_loads.get(load.name, -1)
 
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Add the partition column, if it is a derived one."""
+        if self.partition_by != _BUCKET:
+            return rows
+        # This is the hash of Spark's shuffles, so rows grouped by the keys are already bucketed.
+        bucket = F.pmod(F.hash(*self.bucket_by), self.buckets) if self.bucket_by else F.lit(0)
+        return rows.withColumn(_BUCKET, bucket)
+
+    def folder_names(self, values: Collection) -> set[str]:
+        return {f"{self.partition_by}={value}" for value in values}
+
 
 class VersionedTable:
-    """A table split either by a column or by the hash of its keys.
+    """A table split by a column or by the hash of its keys. The first write fixes that layout.
+
+    ``partition_by`` names a date or integer column without nulls. ``bucket_by`` names key columns,
+    hashed into as many buckets as the session has shuffle partitions. With neither, the table is a
+    single partition.
 
-    ``partition_by`` names a date or integer column without nulls. ``bucket_by`` names key columns;
-    the number of buckets is the session's shuffle width when the table is created. With neither,
-    the table is a single partition.
+    Once it is ``keep_versions`` commits old, an object removes what it wrote itself and has since
+    superseded, which bounds the files of a long stream. It never removes those of an earlier run.
     """
 
     def __init__(
@@ -56,13 +73,16 @@ class VersionedTable:
         path: str,
         partition_by: str | None = None,
         bucket_by: Sequence[str] = (),
+        keep_versions: int = 100,
     ):
         if partition_by and bucket_by:
             raise ValueError("Choose either partition_by or bucket_by")
         self._spark = spark
         self._path = path.rstrip("/")
-        self._partition = partition_by or _BUCKET
-        self._bucket_by = bucket_by
+        self._empty = _Commit(partition_by or _BUCKET, list(bucket_by), shuffle_width(spark))
+        self._keep_versions = keep_versions
+        self._own_commits: deque[tuple[_Commit, str]] = deque()
+        self._own_old_writes: set[str] = set()
 
     def exists(self) -> bool:
         return self._head().version > 0
@@ -73,15 +93,19 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the DataFrame."""
         head = self._head()
-        if head.schema is None:
-            raise FileNotFoundError(f"No table has been written to {self._path}")
         return self._scan(head, head.write_by_partition)
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """Only the partitions in which ``rows`` would be stored."""
+        head = self._head()
+        values = head.place(rows).agg(F.collect_set(head.partition_by)).first()[0]
+        return self._scan(head, head.folder_names(values))
+
     def replace_partitions(self, rows: DataFrame, load: Load | None = None) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others alone."""
         head = self._head()
         if not head.covers(load):
-            self._write(head, rows, load)
+            self._write(head, rows, load, retire=())
 
     def replace_all(self, rows: DataFrame, load: Load | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -95,13 +119,22 @@ class VersionedTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         load: Load | None = None,
     ) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``combine(their rows, changes)``."""
+        """Rewrite the partitions that ``changes`` touch as ``combine(their rows, changes)``.
+
+        ``changes`` must be valid rows of the table as they are: a new table starts with them.
+        """
         head = self._head()
         if head.covers(load):
             return
-        changes, touched = self._locate(head, changes)
-        stored = self._scan(head, touched) if head.schema else changes.limit(0)
-        self._write(head, combine(stored, changes), load, retire=touched)
+        if not head.write_by_partition:
+            self._write(head, changes, load, retire=())
+            return
+        placed, found = checkpoint_measured(
+            head.place(changes), values=F.collect_set(head.partition_by)
+        )
+        touched = head.folder_names(found["values"])
+        merged = combine(self._scan(head, touched), placed.select(*changes.columns))
+        self._write(head, merged, load, retire=touched)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], load: Load | None = None) -> None:
         """Insert rows, each in place of the stored row with the same non-null keys."""
@@ -112,7 +145,7 @@ class VersionedTable:
         self.merge(changes, overlay, load)
 
     def accumulate(self, counts: DataFrame, keys: Sequence[str], load: Load | None = None) -> None:
-        """Add every other column to that of the stored row with the same keys, or insert the row."""
+        """Add counts, one row per key, to those of the stored row, or insert the row."""
         sums = [F.sum(name).alias(name) for name in counts.columns if name not in keys]
 
         def add(stored: DataFrame, more: DataFrame) -> DataFrame:
@@ -120,60 +153,57 @@ class VersionedTable:
 
         self.merge(counts, add, load)
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """Only the partitions in which ``rows`` would be stored."""
-        head = self._head()
-        values = self._placed(head, rows).select(self._partition).distinct().collect()
-        return self._scan(head, {f"{self._partition}={value}" for (value,) in values})
-
     def _head(self) -> _Commit:
         names = SharedPath(self._spark, f"{self._path}/commits").child_names()
-        newest = max((name for name in names if name.endswith(".json")), default=None)
-        if newest is None:
-            return _Commit(buckets=shuffle_width(self._spark))
-        text = SharedPath(self._spark, f"{self._path}/commits/{newest}").read_text()
-        return _Commit(**json.loads(text))
+        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        if not versions:
+            return self._empty
+        return _Commit(**json.loads(self._commit_file(max(versions)).read_bytes()))
 
     def _scan(self, head: _Commit, partitions: Collection[str]) -> DataFrame:
+        if head.schema is None:
+            raise FileNotFoundError(f"No table has been written to {self._path}")
         schema = StructType.fromJson(head.schema)
         folders = [
-            f"{self._path}/data/write_id={write_id}/{partition}"
+            f"{self._write_folder(write_id)}/{partition}"
             for partition, write_id in head.write_by_partition.items()
             if partition in partitions
         ]
         reader = self._spark.read.schema(schema).option("basePath", f"{self._path}/data")
         return reader.parquet(*folders).select(*schema.names)
 
-    def _placed(self, head: _Commit, rows: DataFrame) -> DataFrame:
-        if self._bucket_by:
-            bucket = F.pmod(F.xxhash64(*self._bucket_by), F.lit(head.buckets))
-            return rows.withColumn(_BUCKET, bucket)
-        return rows.withColumn(_BUCKET, F.lit(0)) if self._partition == _BUCKET else rows
-
-    def _locate(self, head: _Commit, changes: DataFrame) -> tuple[DataFrame, set[str]]:
-        placed, found = checkpoint_measured(
-            self._placed(head, changes), values=F.collect_set(self._partition)
-        )
-        touched = {f"{self._partition}={value}" for value in found["values"]}
-        return placed.select(*changes.columns), touched
-
     def _write(
-        self, head: _Commit, rows: DataFrame, load: Load | None, retire: Collection[str] = ()
+        self, head: _Commit, rows: DataFrame, load: Load | None, retire: Collection[str]
     ) -> None:
-        version = head.version + 1
-        write_id = f"v{version}-{uuid.uuid4().hex}"
-        folder = f"{self._path}/data/write_id={write_id}"
-        placed = self._placed(head, rows)
-        if self._bucket_by:
-            # Otherwise every task would write a small file into every bucket.
-            placed = placed.hint("rebalance", _BUCKET)
-        placed.write.partitionBy(self._partition).parquet(folder)
-
-        writes = {name: ids for name, ids in head.write_by_partition.items() if name not in retire}
-        for name in SharedPath(self._spark, folder).child_names():
-            if name.startswith(f"{self._partition}="):
-                writes[name] = write_id
-        loads = head.last_loads | ({load.name: load.number} if load else {})
-        commit = _Commit(head.buckets, version, rows.schema.jsonValue(), writes, loads)
-        target = SharedPath(self._spark, f"{self._path}/commits/{version:012d}.json")
-        target.publish_text(json.dumps(asdict(commit)))
+        write_id = f"v{head.version + 1}-{uuid.uuid4().hex}"
+        folder = self._write_folder(write_id)
+        head.place(rows).write.partitionBy(head.partition_by).parquet(folder)
+
+        written = [name for name in SharedPath(self._spark, folder).child_names() if "=" in name]
+        kept = {name: old for name, old in head.write_by_partition.items() if name not in retire}
+        commit = replace(
+            head,
+            version=head.version + 1,
+            schema=rows.schema.jsonValue(),
+            write_by_partition=kept | dict.fromkeys(written, write_id),
+            last_loads=head.last_loads | ({load.name: load.number} if load else {}),
+        )
+        self._commit_file(commit.version).publish_bytes(json.dumps(asdict(commit)).encode())
+        self._own_commits.append((commit, write_id))
+        if len(self._own_commits) > self._keep_versions:
+            self._expire_oldest()
+
+    def _expire_oldest(self) -> None:
+        commit, write_id = self._own_commits.popleft()
+        self._commit_file(commit.version).remove()
+        self._own_old_writes.add(write_id)
+        oldest_kept, _ = self._own_commits[0]
+        for unused in self._own_old_writes - set(oldest_kept.write_by_partition.values()):
+            SharedPath(self._spark, self._write_folder(unused)).remove()
+            self._own_old_writes.remove(unused)
+
+    def _commit_file(self, version: int) -> SharedPath:
+        return SharedPath(self._spark, f"{self._path}/commits/{version:012d}.json")
+
+    def _write_folder(self, write_id: str) -> str:
+        return f"{self._path}/data/write_id={write_id}"

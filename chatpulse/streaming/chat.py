@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatpulse.functions.labels import worth
-from chatpulse.functions.times import MINUTE, floor_time, plus_seconds
 
 _DELIVERY_FIELDS = ("message_id", "channel", "author", "content")
 
@@ -45,37 +44,3 @@ def chatter_sessions(
         )
         .drop("session_window")
     )
-
-
-def keep_recently_listed(
-    messages: DataFrame,
-    listings: DataFrame,
-    fresh_seconds: int = 10 * MINUTE,
-    lateness: str = "30 minutes",
-    salts: int = 4,
-) -> DataFrame:
-    """The messages whose channel a stream of listings named at most ``fresh_seconds`` earlier.
-
-    Join state is keyed by channel, slice of time and salt. That spreads a busy channel over several
-    tasks and compares each message with the listings of two slices only.
-    """
-    polled = F.col("fetched_at")
-    slices_served = F.array(
-        floor_time(polled, fresh_seconds),
-        floor_time(plus_seconds(polled, fresh_seconds), fresh_seconds),
-    )
-    sightings = (
-        listings.select(F.col("channel").alias("listed_channel"), "fetched_at")
-        .withWatermark("fetched_at", lateness)
-        .dropDuplicates()
-        .withColumn("listed_slice", F.explode(slices_served))
-        .withColumn("listed_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
-    keyed = messages.withColumn("_salt", F.spark_partition_id() % salts)
-    match = [
-        F.lower("channel") == F.col("listed_channel"),
-        floor_time(F.col("sent_at"), fresh_seconds) == F.col("listed_slice"),
-        F.col("_salt") == F.col("listed_salt"),
-        F.col("sent_at").between(polled, polled + F.expr(f"INTERVAL {fresh_seconds} SECONDS")),
-    ]
-    return keyed.withWatermark("sent_at", lateness).join(sightings, match, "left_semi").drop("_salt")

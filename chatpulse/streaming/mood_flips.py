@@ -20,7 +20,7 @@ def channel_moods(labelled: DataFrame, window: str = ONE_MINUTE) -> DataFrame:
 
 
 def mood_flips(moods: DataFrame) -> DataFrame:
-    """The moods that differ from their channel's previous one, which began at ``previous_start``."""
+    """The moods that differ from the channel's one before, which began at ``previous_start``."""
     previous = F.lag(F.struct("window_start", "avg_sentiment")).over(
         Window.partitionBy("channel").orderBy("window_start")
     )
@@ -52,7 +52,8 @@ def start_mood_alerts(
         known = closed.unionByName(last_moods.read_near(closed)) if last_moods.exists() else closed
         append_once(mood_flips(known), output, load)
         if found["windows"]:
-            last_moods.upsert(last_per_key(closed, ["channel"], ["window_start"]), ["channel"], load)
+            newest = last_per_key(closed, ["channel"], ["window_start"])
+            last_moods.upsert(newest, ["channel"], load)
 
     moods = channel_moods(labelled.withWatermark("sent_at", lateness), window)
     return to_handler(moods, raise_alerts, checkpoint, trigger)

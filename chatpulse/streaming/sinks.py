@@ -20,6 +20,8 @@ _STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the store for the progress report would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Each task merges its own sessions first, so a flooding author is not shuffled row by row.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -55,7 +57,11 @@ def to_handler(
     trigger: str = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Pass each micro-batch to ``handle``. After a failure it comes again as the same load."""
-    writer = rows.writeStream.foreachBatch(lambda batch, number: handle(batch, Load(checkpoint, number)))
+
+    def handle_batch(batch: DataFrame, number: int) -> None:
+        handle(batch, Load(checkpoint, number))
+
+    writer = rows.writeStream.foreachBatch(handle_batch)
     return _start(rows.sparkSession, writer, checkpoint, trigger)
 
 

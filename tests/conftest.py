@@ -32,13 +32,13 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
-    """Data folders by name: two of the generated ones, and two that the tests make up."""
+    """Data folders by name: the generated ones, and two that the tests make up."""
     root = Path(os.environ["TEST_DATA_DIR"])
     awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
     made_up.write_tables(awkward, made_up.awkward_tables())
     made_up.write_tables(empty, {})
-    folders = {"sf0.001": root / "sf0.001", "sf0.01": root / "sf0.01"}
-    return {name: str(path) for name, path in (folders | {"awkward": awkward, "empty": empty}).items()}
+    generated = {name: str(root / name) for name in ("sf0.001", "sf0.01", "sf0.1")}
+    return generated | {"awkward": str(awkward), "empty": str(empty)}
 
 
 @pytest.fixture(params=["sf0.01", "awkward", "empty"])

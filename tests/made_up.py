@@ -2,42 +2,28 @@
 
 import json
 import random
+import re
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from chatpulse.sources.schemas import BY_TABLE
+
 LEXICON = {"good": 2, "great": 3, "bad": -2, "awful": -3, "meh": 0, "süß": 1, "плохо": -1, "最高": 3}
 
 # Shortly before midnight, so that the rows span two dates and two hours.
 START = datetime(2025, 3, 8, 23, 40, tzinfo=UTC)
 
-_TEXT, _TIME, _LONG = pa.string(), pa.timestamp("us", "UTC"), pa.int64()
-_MAP = pa.map_(_TEXT, _TEXT)
-_TOPIC = {
-    "msg_key": pa.binary(),
-    "msg_value": pa.binary(),
-    "topic": _TEXT,
-    "partition_no": pa.int32(),
-    "msg_offset": _LONG,
-    "msg_time": _TIME,
-    "time_type": pa.int32(),
-}
-_COLUMNS = {
-    "chat_messages": dict.fromkeys(["message_id", "channel", "author", "content", "raw_data"], _TEXT)
-    | dict.fromkeys(["echo", "is_first"], pa.bool_())
-    | {"hype_chat_data": _MAP, "tags": _MAP, "sent_at": _TIME, "received_at": _TIME},
-    "chat_log_lines": {"line_id": _LONG, "file_name": _TEXT, "landed_at": _TIME, "line_text": _TEXT},
-    "directory_responses": {"response_id": _LONG, "fetched_at": _TIME, "body": _TEXT},
-    "message_topic": _TOPIC,
-    "decision_topic": _TOPIC,
-    "offset_commits": {"commit_id": _LONG, "group_name": _TEXT, "topic": _TEXT}
-    | {"partition_no": pa.int32(), "next_offset": _LONG, "committed_at": _TIME},
-    "message_records": dict.fromkeys(["record_key", "record_value", "time_text", "channel"], _TEXT),
-    "labelled_messages": {"example_id": _LONG, "held_out": pa.bool_()}
-    | dict.fromkeys(["content", "lang", "sentiment"], _TEXT),
-    "sentiment_lexicon": {"token": _TEXT, "weight": pa.int32()},
+_ARROW_TYPES = {
+    "STRING": pa.string(),
+    "BINARY": pa.binary(),
+    "BOOLEAN": pa.bool_(),
+    "INT": pa.int32(),
+    "BIGINT": pa.int64(),
+    "TIMESTAMP": pa.timestamp("us", "UTC"),
+    "MAP": pa.map_(pa.string(), pa.string()),
 }
 
 
@@ -72,7 +58,9 @@ def log_line(line_id: int, seconds: float, **fields) -> dict:
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
-    return pa.Table.from_pylist(rows, pa.schema(_COLUMNS[name]))
+    columns = re.findall(r"([a-z_]+) ([A-Z]+)", BY_TABLE[name])
+    schema = pa.schema({column: _ARROW_TYPES[sql_type] for column, sql_type in columns})
+    return pa.Table.from_pylist(rows, schema)
 
 
 def land(folder: Path, name: str, rows: list[dict]) -> str:
@@ -84,7 +72,7 @@ def land(folder: Path, name: str, rows: list[dict]) -> str:
 
 def write_tables(data_dir: Path, tables: dict[str, list[dict]]) -> None:
     """Write a data folder in which each table has three files. Tables not given are empty."""
-    for name in _COLUMNS:
+    for name in BY_TABLE:
         for part in range(3):
             land(data_dir / f"{name}.parquet", name, tables.get(name, [])[part::3])
 
@@ -160,13 +148,16 @@ def _chat_row(rng: random.Random) -> dict:
 def _damaged(rng: random.Random, fields: dict) -> dict:
     """The fields in any order, some of them left out or given another JSON type."""
     kept = [name for name in rng.sample(list(fields), len(fields)) if rng.random() > 0.05]
-    return {name: rng.choice(_WRONG_TYPES) if rng.random() < 0.08 else fields[name] for name in kept}
+    return {
+        name: rng.choice(_WRONG_TYPES) if rng.random() < 0.08 else fields[name] for name in kept
+    }
 
 
 def _json_or_junk(rng: random.Random, fields: dict) -> str | None:
     if rng.random() < 0.15:
         return rng.choice(_NOT_OBJECTS)
-    return json.dumps(_damaged(rng, fields), ensure_ascii=rng.random() < 0.5) + rng.choice(["", " "])
+    text = json.dumps(_damaged(rng, fields), ensure_ascii=rng.random() < 0.5)
+    return text + rng.choice(["", " "])
 
 
 def _log_line(rng: random.Random, number: int, chat: list[dict]) -> dict:
@@ -200,7 +191,8 @@ def _response(rng: random.Random, number: int) -> dict:
 
 def _message_record(rng: random.Random, chat: list[dict]) -> tuple:
     row = rng.choice(chat)
-    millis = ((row["sent_at"] or START) - datetime.fromtimestamp(0, UTC)) // timedelta(milliseconds=1)
+    since_epoch = (row["sent_at"] or START) - datetime.fromtimestamp(0, UTC)
+    millis = since_epoch // timedelta(milliseconds=1)
     key = f"{row['channel']}-{millis}".encode()
     value = None if row["content"] is None else row["content"].encode()
     odd_keys = [None, b"", b"-5", b"hot-", b"17", b"a\nb-61007", b"\xff-5", key + b"0", key + b"\n"]
@@ -212,7 +204,8 @@ def _decision_record(rng: random.Random) -> tuple:
     start = at(60 * rng.randrange(60) + rng.choice([0] * 9 + [30]))
     end = start + timedelta(seconds=rng.choice([60] * 9 + [120, -60]))
     key = f"{start:%F %T}_{end:%F %T}".encode()
-    odd_keys = [None, b"", key + b".0", key + b"\n", b"\xff" + key, key.replace(b"-03-", b"-13-", 1)]
+    odd_keys = [None, b"", key + b".0", key + b"\n", b"\xff" + key]
+    odd_keys += [key.replace(b"-03-", b"-13-", 1)]
     fields = {
         "avg_sentiment": rng.choice(["positive", "positive", "neutral", "POSITIVE", ""]),
         "button": rng.choice(["up", "down", "left", "right", "A", "B", "a", " B"]),
@@ -229,7 +222,8 @@ def _in_topics(rng: random.Random, pairs: list[tuple]) -> list[dict]:
         offset = next_offsets.get(place, (1 << 20) - 30)
         next_offsets[place] = offset + rng.choice([1] * 30 + [2, 9, 3 << 20])
         envelope = {"topic": place[0], "partition_no": place[1], "msg_key": key}
-        records.append(record(offset, round((_instant(rng) - START).total_seconds(), 3), value, **envelope))
+        seconds = round((_instant(rng) - START).total_seconds(), 3)
+        records.append(record(offset, seconds, value, **envelope))
     return records
 
 
