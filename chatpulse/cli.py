@@ -10,7 +10,17 @@ from pyspark.sql import SparkSession
 
 from chatpulse.models import LearnedModel, LexiconModel, PythonModel, SentimentModel, onnx_model
 from chatpulse.operators.messages import valid_messages
-from chatpulse.plans import archive, collector, decider, feed, player, tallies, training, upserts
+from chatpulse.plans import (
+    archive,
+    collector,
+    decider,
+    feed,
+    player,
+    tallies,
+    training,
+    upserts,
+    validation,
+)
 from chatpulse.plans.decider import DEFAULT_RULES, VoteRules
 from chatpulse.queries.catalog import all_queries
 from chatpulse.session import build_session
@@ -215,10 +225,16 @@ def train(spark: SparkSession, args: Namespace) -> None:
     training.train_model(read_files(spark, args.source, schemas.EXAMPLES), args.output)
 
 
-@_command("directory", "output", "quarantine", "load")
+@_command("topic", "output", "quarantine")
+def validate(spark: SparkSession, args: Namespace) -> None:
+    """Give every published decision a verdict, and quarantine the faulty ones."""
+    validation.write_verdicts(open_topic(args.source).read(spark), args.output, args.quarantine)
+
+
+@_command("table", "output", "quarantine", "load")
 def merge_channels(spark: SparkSession, args: Namespace) -> None:
     """Upsert directory responses into the channel table."""
-    responses = read_responses(spark, args.directory)
+    responses = read_responses(spark, args.source)
     upserts.upsert_channels(responses, args.output, args.quarantine, args.load)
 
 
