@@ -6,10 +6,10 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from pkgutil import resolve_name
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from chatpulse.models import LearnedModel, LexiconModel, PythonModel, SentimentModel, onnx_model
-from chatpulse.operators.messages import valid_messages
+from chatpulse.operators.messages import decode_messages, rejected_messages, valid_messages
 from chatpulse.plans import (
     archive,
     collector,
@@ -26,10 +26,13 @@ from chatpulse.queries.catalog import all_queries
 from chatpulse.session import build_session
 from chatpulse.sources import schemas
 from chatpulse.sources.chat import ChatSource
-from chatpulse.sources.directory import read_responses
-from chatpulse.sources.files import read_files, write_table
+from chatpulse.sources.directory import directory_listings, read_responses
+from chatpulse.sources.files import read_files, stream_files, write_table
 from chatpulse.sources.topics import Broker, FolderTopic, KafkaTopic, Topic
-from chatpulse.streaming.sinks import AVAILABLE_NOW, wait_for
+from chatpulse.streaming.chat import chatter_sessions, drop_redeliveries
+from chatpulse.streaming.mood_flips import start_mood_alerts
+from chatpulse.streaming.recently_listed import start_keeping_listed
+from chatpulse.streaming.sinks import AVAILABLE_NOW, to_folder, wait_for
 
 Job = Callable[[SparkSession, Namespace], None]
 
@@ -139,6 +142,10 @@ def _chat(args: Namespace) -> ChatSource:
     return ChatSource(args.source, args.format, getattr(args, "batch_limit", None))
 
 
+def _message_stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    return valid_messages(_chat(args).read_stream(spark))
+
+
 def _rules(args: Namespace) -> VoteRules:
     return VoteRules(args.window, args.lateness, args.seed, args.time_from_key)
 
@@ -219,6 +226,67 @@ def live_feed(spark: SparkSession, args: Namespace) -> None:
     wait_for(stream)
 
 
+@_command("chat", "output", "stream")
+def deduplicate(spark: SparkSession, args: Namespace) -> None:
+    """Append the chat without its redelivered messages."""
+    cleaned = drop_redeliveries(_message_stream(spark, args))
+    wait_for(to_folder(cleaned, args.output, args.checkpoint, args.trigger))
+
+
+@_command("chat", "directory", "output", "stream")
+def follow_directory(spark: SparkSession, args: Namespace) -> None:
+    """Append the chat of channels that newly landed directory responses list."""
+    responses = stream_files(spark, args.directory, schemas.DIRECTORY_RESPONSES)
+    messages, listings = _message_stream(spark, args), directory_listings(responses)
+    wait_for(
+        start_keeping_listed(messages, listings, args.output, args.checkpoint, trigger=args.trigger)
+    )
+
+
+@_command("chat", "model", "output", "stream")
+def decide_per_channel(spark: SparkSession, args: Namespace) -> None:
+    """Append a decision for each channel and minute."""
+    model = open_model(spark, args.model)
+    decisions = decider.decide(_message_stream(spark, args), model, by=["channel"])
+    wait_for(to_folder(decisions, args.output, args.checkpoint, args.trigger))
+
+
+@_command("chat", "model", "output", "stream")
+def sessions(spark: SparkSession, args: Namespace) -> None:
+    """Append each person's session in a channel when it ends."""
+    labelled = open_model(spark, args.model).label(_message_stream(spark, args))
+    wait_for(to_folder(chatter_sessions(labelled), args.output, args.checkpoint, args.trigger))
+
+
+@_command("chat", "model", "output", "stream")
+def mood_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Append an alert whenever a channel's mood turns."""
+    labelled = open_model(spark, args.model).label(_message_stream(spark, args))
+    wait_for(start_mood_alerts(labelled, args.output, args.checkpoint, trigger=args.trigger))
+
+
+@_command("topic", "model", "output", "stream")
+def scoreboard(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of each minute's leading sentiment, open minutes included."""
+    records = decode_messages(open_topic(args.source, args.batch_limit).read_stream(spark))
+    labelled = open_model(spark, args.model).label(records, "msg_text")
+    wait_for(tallies.start_scoreboard(labelled, args.output, args.checkpoint, trigger=args.trigger))
+
+
+@_command("chat", "model", "output")
+def correct_late_votes(spark: SparkSession, args: Namespace) -> None:
+    """Store each minute's winner, recounted with the votes that came late."""
+    messages = valid_messages(_chat(args).read(spark))
+    tallies.correct_late_votes(open_model(spark, args.model).label(messages), args.output)
+
+
+@_command("chat", "output", "quarantine")
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Win back quarantined messages whose channel or time can be recovered."""
+    rejected = rejected_messages(_chat(args).read(spark))
+    collector.repair_quarantine(rejected, args.output, args.quarantine)
+
+
 @_command("table", "output")
 def train(spark: SparkSession, args: Namespace) -> None:
     """Learn a model from hand-labelled chat and report its held-out accuracy."""

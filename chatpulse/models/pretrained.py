@@ -6,8 +6,10 @@ from pathlib import Path
 import numpy as np
 from pyspark.sql import SparkSession
 
+from chatpulse.functions.labels import LABELS
 from chatpulse.models.python import PythonModel
 from chatpulse.shipping import ship_folder
+from chatpulse.sources.filesystem import SharedPath
 
 
 def onnx_model(
@@ -17,8 +19,13 @@ def onnx_model(
 
     ``folder`` is on shared storage. The labels are the ``id2label`` entries of the configuration.
     """
+    config = json.loads(SharedPath(spark, f"{folder}/config.json").read_bytes())
     locate = ship_folder(spark, folder)
-    return PythonModel(lambda: OnnxClassifier(locate(), max_tokens, batch_size), batch_size)
+    return PythonModel(
+        lambda: OnnxClassifier(locate(), max_tokens, batch_size),
+        batch_size,
+        standard_labels=set(config["id2label"].values()) <= set(LABELS),
+    )
 
 
 class OnnxClassifier:

@@ -27,8 +27,8 @@ def channel_communities(chat: DataFrame, one_in: int = 10, hub_channels: int = 6
     is a hub; that choice moves work between the two parts and never changes the result.
     """
     members = _members(chat, hub_channels)
-    profiles = _profiles(members)
-    pairs = _compared_pairs(members, profiles, one_in)
+    profiles, profile_bytes = sized(_profiles(members))
+    pairs = _compared_pairs(members, profiles, profile_bytes, one_in)
 
     linked_by_hubs = _is_link(F.col("shared_hubs"), one_in)
     twin_links = pairs.where((F.col("shared_ordinary") == 0) & linked_by_hubs)
@@ -45,7 +45,7 @@ def channel_communities(chat: DataFrame, one_in: int = 10, hub_channels: int = 6
     sizes = components.groupBy(F.col("component").alias("community")).count()
     placed = channels.join(components.withColumnRenamed("node", "channel"), "channel", "left")
     named = placed.withColumn("community", F.coalesce("component", "channel"))
-    return lookup_join(named, sizes, ["community"], "left").select(
+    return lookup_join(named, sizes, ["community"], "left", table_bytes=profile_bytes).select(
         "channel",
         "authors",
         (F.col("hub_links") + F.col("direct_links")).alias("links"),
@@ -78,19 +78,22 @@ def _profiles(members: DataFrame) -> DataFrame:
         .groupBy(*kind)
         .agg(F.min("channel").alias("delegate"), F.count("*").alias("twins"))
     )
-    return stage(lookup_join(channels, delegates, kind, "left").drop("print_a", "print_b"))
+    return lookup_join(channels, delegates, kind, "left").drop("print_a", "print_b")
 
 
-def _compared_pairs(members: DataFrame, profiles: DataFrame, one_in: int) -> DataFrame:
+def _compared_pairs(
+    members: DataFrame, profiles: DataFrame, profile_bytes: int, one_in: int
+) -> DataFrame:
     """The pairs that may be linked, with their ``shared_ordinary`` authors and ``shared_hubs``."""
     delegates = profiles.where(F.col("channel") == F.col("delegate")).select(
         "channel", "authors", "hubs"
     )
-    hubs = lookup_join(members.where(F.col("reach").isNotNull()), delegates, ["channel"])
+    hub_members = members.where(F.col("reach").isNotNull())
+    hubs = lookup_join(hub_members, delegates, ["channel"], table_bytes=profile_bytes)
 
     pairs = _ordinary_pairs(members).unionByName(_delegate_pairs(hubs, one_in))
     for side in ("low", "high"):
-        pairs = lookup_join(pairs, _as_side(profiles, side), [side])
+        pairs = lookup_join(pairs, _as_side(profiles, side), [side], table_bytes=profile_bytes)
     at_best = F.col("shared_ordinary") + F.least("low_hubs", "high_hubs")
     pairs = stage(pairs.where(_is_link(at_best, one_in)))
 

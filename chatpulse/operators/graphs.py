@@ -5,7 +5,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatpulse.operators.joins import lookup_join, total_bytes
+from chatpulse.operators.joins import lookup_join, sized, total_bytes
 from chatpulse.scratch import stage_measured
 
 
@@ -61,26 +61,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The least node itself gets no row. This is the alternating large-star and small-star algorithm
     of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It never adds edges.
     """
-    steps = cycle((_large_star, _small_star))
+    edges, size = sized(edges)
+    steps = cycle((_small_star, _large_star))
     idle_steps = 0
     while idle_steps < 2:
-        edges, moved = _settle(next(steps)(edges))
-        idle_steps = 0 if moved else idle_steps + 1
+        rewired = next(steps)(edges, size).groupBy("low", "high").agg(F.max("moved").alias("moved"))
+        edges, found = stage_measured(rewired, size=total_bytes(rewired), moved=F.count_if("moved"))
+        size = found["size"]
+        idle_steps = 0 if found["moved"] else idle_steps + 1
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, size: int) -> DataFrame:
     """Hand each node's greater neighbours over to its least neighbour."""
     least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return lookup_join(edges, least, ["low"], "left").select(
+    return lookup_join(edges, least, ["low"], "left", table_bytes=size).select(
         F.coalesce("least", "low").alias("low"), "high", F.col("least").isNotNull().alias("moved")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, size: int) -> DataFrame:
     """Hand each node's lesser neighbours over to the least of them."""
     moved = F.col("low") != F.col("least")
-    return lookup_join(edges, _least_neighbours(edges), ["high"]).select(
+    return lookup_join(edges, _least_neighbours(edges), ["high"], table_bytes=size).select(
         F.col("least").alias("low"),
         F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"),
         moved.alias("moved"),
@@ -88,10 +91,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
+    """A subset of the edges, so their size bounds its size."""
     return edges.groupBy("high").agg(F.min("low").alias("least"))
-
-
-def _settle(edges: DataFrame) -> tuple[DataFrame, bool]:
-    distinct = edges.groupBy("low", "high").agg(F.max("moved").alias("moved"))
-    stored, found = stage_measured(distinct, moved=F.count_if("moved"))
-    return stored.drop("moved"), found["moved"] > 0

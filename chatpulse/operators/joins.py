@@ -27,14 +27,13 @@ def lookup_join(
 ) -> DataFrame:
     """Join large, possibly skewed or streaming ``rows`` to a ``table`` with few rows per key.
 
-    The table is computed once and measured, unless it is already stored and its ``table_bytes``
-    are known. Within the broadcast limit it is broadcast and ``rows`` are not shuffled at all.
-    Beyond it both sides are shuffled, with hot keys spread over many tasks. ``how`` is inner, left,
-    left_semi or left_anti. The columns of ``rows`` come first in the result.
+    The table is computed once and measured, unless the caller has already measured an upper bound,
+    ``table_bytes``. Within the broadcast limit it is broadcast and ``rows`` are not shuffled at
+    all. Beyond it both sides are shuffled, with hot keys spread over many tasks. ``how`` is inner,
+    left, left_semi or left_anti. The columns of ``rows`` come first in the result.
     """
     if table_bytes is None:
-        table, measured = checkpoint_measured(table, size=total_bytes(table))
-        table_bytes = measured["size"]
+        table, table_bytes = sized(table)
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
     if table_bytes <= limit:
         joined = rows.join(F.broadcast(table), list(on), how)
@@ -44,6 +43,12 @@ def lookup_join(
     return joined.select(*own, *(name for name in joined.columns if name not in own))
 
 
+def sized(table: DataFrame) -> tuple[DataFrame, int]:
+    """The table computed once, and its size in bytes."""
+    stored, measured = checkpoint_measured(table, size=total_bytes(table))
+    return stored, measured["size"]
+
+
 def total_bytes(table: DataFrame) -> Column:
     """An aggregate that gives the size of a table's rows in memory."""
     size = F.lit(16 * len(table.columns)).cast("bigint")

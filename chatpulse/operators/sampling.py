@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatpulse.functions.draws import DEFAULT_SEED, fast_draw
-from chatpulse.operators.joins import lookup_join, total_bytes
-from chatpulse.scratch import checkpoint_measured
+from chatpulse.operators.joins import lookup_join
 
 
 def sample_groups(
@@ -36,8 +35,7 @@ def sample_groups(
         .where(F.col("_places").between(1, F.col("count")))
         .select(group, "group_size", "_places", F.col("_lot").alias("_last_lot"))
     )
-    cuts, measured = checkpoint_measured(cuts, size=total_bytes(cuts))
-    judged = lookup_join(dealt, cuts, [group], table_bytes=measured["size"])
+    judged = lookup_join(dealt, cuts, [group])
 
     place = F.row_number().over(whole_group.orderBy("_draw", *identity))
     from_last_lot = (

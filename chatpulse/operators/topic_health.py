@@ -1,5 +1,7 @@
 """What a topic has lost, what its readers have yet to read, and whether chat reached it."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -43,24 +45,24 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     return lag.fillna(0, ["backlog_records", "backlog_bytes"])
 
 
-def offset_gaps(records: DataFrame, block_bits: int = 20) -> DataFrame:
+def offset_gaps(records: DataFrame, block_bits: int = 12) -> DataFrame:
     """The ranges of offsets missing from each partition, with the times on either side.
 
-    A partition is never sorted whole. Offsets are cut into blocks of ``2 ** block_bits``; gaps
-    inside a block come from its records, and gaps between blocks from one summary per block.
+    A partition is never sorted whole. Gaps are sought between the records of each block of
+    ``2 ** block_bits`` offsets, then between the blocks of each equally large group of blocks, and
+    at last between those groups.
     """
     mark = F.struct("msg_offset", "msg_time")
-    spans = records.select(
-        *TOPIC_PARTITION,
-        F.shiftright("msg_offset", block_bits).alias("block"),
-        mark.alias("first"),
-        mark.alias("last"),
-    )
-    blocks = spans.groupBy(*TOPIC_PARTITION, "block").agg(
-        F.min("first").alias("first"), F.max("last").alias("last")
-    )
-    inside = _gaps(spans, Window.partitionBy(*TOPIC_PARTITION, "block"))
-    return inside.unionByName(_gaps(blocks, Window.partitionBy(*TOPIC_PARTITION)))
+    spans = records.select(*TOPIC_PARTITION, mark.alias("first"), mark.alias("last"))
+    block = (*TOPIC_PARTITION, "block")
+    gaps = []
+    for bits in (block_bits, 2 * block_bits):
+        spans = spans.withColumn("block", F.shiftright("first.msg_offset", bits))
+        gaps.append(_gaps(spans, Window.partitionBy(*block)))
+        spans = spans.groupBy(*block).agg(
+            F.min("first").alias("first"), F.max("last").alias("last")
+        )
+    return reduce(DataFrame.unionByName, gaps, _gaps(spans, Window.partitionBy(*TOPIC_PARTITION)))
 
 
 def _gaps(spans: DataFrame, neighbourhood: WindowSpec) -> DataFrame:

@@ -22,13 +22,13 @@ class Training(NamedTuple):
 
 
 def train_model(examples: DataFrame, output: str) -> Training:
-    """Write ``model`` and its held-out ``predictions`` to the new folder ``output``."""
+    """Write ``model``, held-out ``predictions`` and their ``accuracy`` to a new folder."""
     usable = usable_examples(examples)
     LearnedModel.train(usable.where(~F.col("held_out"))).save(f"{output}/model")
 
     # Judging the copy that other jobs will load also proves that it was saved whole.
     model = LearnedModel.load(f"{output}/model")
     predictions = write_table(predict(usable.where("held_out"), model), f"{output}/predictions")
-    report = accuracy(predictions).first()
+    report = write_table(accuracy(predictions), f"{output}/accuracy").first()
     log.info("Accuracy on %d held-out examples: %s", report.examples, report.accuracy)
     return Training(model, predictions, report.accuracy)

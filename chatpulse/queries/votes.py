@@ -22,12 +22,16 @@ def window_tally(
 
 
 def window_winner(
-    spark: SparkSession, data_dir: str, column: str = "record_value", length: str = "10 seconds"
+    spark: SparkSession,
+    data_dir: str,
+    column: str = "record_value",
+    length: str = "10 seconds",
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Each window's most frequent value in the export. Rows with unreadable times are set aside."""
     exported = read_table(spark, data_dir, "message_records")
     timed, unreadable = voting.split_by_readable_time(exported, "time_text", "sent_at")
-    unreadable.write.parquet(scratch_folder(spark, "unreadable-times"))
+    unreadable.write.parquet(quarantine or scratch_folder(spark, "unreadable-times"))
     return _winning_values(voting.window_winner(timed, column, "sent_at", length), column)
 
 

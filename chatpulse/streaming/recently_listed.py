@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatpulse.functions.times import MINUTE, floor_time, plus_seconds
-from chatpulse.operators.joins import lookup_join, total_bytes
+from chatpulse.operators.joins import lookup_join, sized
 from chatpulse.scratch import checkpoint_measured
 from chatpulse.sources.versioned import Load, VersionedTable
 from chatpulse.streaming.sinks import AVAILABLE_NOW, append_once, to_handler
@@ -42,25 +42,27 @@ class _Match:
     """Handles one micro-batch of messages and listings."""
 
     def __init__(
-        self, spark: SparkSession, output: str, checkpoint: str, fresh: int, lateness: int
+        self,
+        spark: SparkSession,
+        output: str,
+        checkpoint: str,
+        fresh_seconds: int,
+        lateness_seconds: int,
     ):
         self._output = output
-        self._fresh = fresh
-        self._lateness = lateness
+        self._fresh = fresh_seconds
+        self._lateness = lateness_seconds
         self._waiting = VersionedTable(spark, f"{checkpoint}/waiting")
         self._covers = VersionedTable(spark, f"{checkpoint}/covers")
 
     def __call__(self, batch: DataFrame, load: Load) -> None:
-        if self._covers.has_applied(load):
-            return
         batch, newest = checkpoint_measured(
             batch,
             message=F.unix_seconds(F.max("sent_at")),
             poll=F.unix_seconds(F.max("fetched_at")),
         )
         is_poll = F.col("fetched_at").isNotNull()
-        covers = self._all_covers(batch.where(is_poll))
-        covers, measured = checkpoint_measured(covers, size=total_bytes(covers))
+        covers, cover_bytes = sized(self._all_covers(batch.where(is_poll)))
         messages = batch.where(~is_poll).drop("listed_channel", "fetched_at")
         if self._waiting.exists():
             messages = messages.unionByName(self._waiting.read())
@@ -69,7 +71,7 @@ class _Match:
         keyed = messages.withColumns(
             {"listed_channel": F.lower("channel"), "slice": floor_time(sent_at, self._fresh)}
         )
-        looked_up = lookup_join(keyed, covers, _COVER_KEY, "left", measured["size"])
+        looked_up = lookup_join(keyed, covers, _COVER_KEY, "left", cover_bytes)
         covered = ((sent_at <= F.col("until")) | (sent_at >= F.col("since"))).eqNullSafe(True)
         waiting = looked_up.where(~covered & self._may_still_match(sent_at, newest["poll"]))
         slice_end = plus_seconds(F.col("slice"), self._fresh)

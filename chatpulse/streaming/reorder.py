@@ -43,8 +43,6 @@ class _Release:
         self._counters = VersionedTable(spark, f"{checkpoint}/counters", bucket_by=["channel"])
 
     def __call__(self, arrived: DataFrame, load: Load) -> None:
-        if self._held.has_applied(load):
-            return
         if self._held.exists():
             arrived = arrived.unionByName(self._held.read())
         # The newest message is always among those held, so the clock never runs backwards.

@@ -2,6 +2,8 @@
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import Future
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -34,6 +36,8 @@ _LOCAL_STREAM_SETTINGS = {
     ),
 }
 
+_starting = Lock()
+
 
 def to_topic(
     records: DataFrame, topic: Topic, checkpoint: str, trigger: str = AVAILABLE_NOW
@@ -56,18 +60,24 @@ def to_handler(
     checkpoint: str,
     trigger: str = AVAILABLE_NOW,
 ) -> StreamingQuery:
-    """Pass each micro-batch to ``handle``. After a failure it comes again as the same load."""
+    """Pass each micro-batch to ``handle``. After a failure it comes again as the same load.
+
+    Loads are named after the stream's id, which lasts exactly as long as its checkpoint.
+    """
+    stream_id: Future[str] = Future()
 
     def handle_batch(batch: DataFrame, number: int) -> None:
-        handle(batch, Load(checkpoint, number))
+        handle(batch, Load(stream_id.result(), number))
 
     writer = rows.writeStream.foreachBatch(handle_batch)
-    return _start(rows.sparkSession, writer, checkpoint, trigger)
+    stream = _start(rows.sparkSession, writer, checkpoint, trigger)
+    stream_id.set_result(stream.id)
+    return stream
 
 
 def append_once(rows: DataFrame, path: str, load: Load) -> None:
-    """Add a micro-batch's rows to a Parquet folder as ``batch=<number>``, unless they are there."""
-    target = SharedPath(rows.sparkSession, f"{path}/batch={load.number}")
+    """Add a micro-batch's rows to a Parquet folder as one ``batch``, unless they are there."""
+    target = SharedPath(rows.sparkSession, f"{path}/batch={load.number:012d}-{load.name}")
     if not target.exists():
         # Readers skip names that start with an underscore.
         draft = f"{path}/_draft-{uuid.uuid4().hex}"
@@ -94,5 +104,5 @@ def _start(
     if is_local(spark):
         settings |= _LOCAL_STREAM_SETTINGS
     # A stream takes its own copy of the session's settings as it starts.
-    with fallback_settings(spark, settings):
+    with _starting, fallback_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**timing).start()

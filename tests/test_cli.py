@@ -54,6 +54,14 @@ def test_json_logs_become_key_presses_through_three_streams(spark, run, tmp_path
         ("score", "chat_messages", "model", ""),
         ("batch-feed", "chat_messages", "directory model", "audit"),
         ("live-feed", "chat_messages", "directory model checkpoint trigger", ""),
+        ("deduplicate", "chat_messages", "checkpoint trigger", ""),
+        ("follow-directory", "chat_messages", "directory checkpoint trigger", ""),
+        ("decide-per-channel", "chat_messages", "model checkpoint trigger", ""),
+        ("sessions", "chat_messages", "model checkpoint trigger", ""),
+        ("mood-alerts", "chat_messages", "model checkpoint trigger", ""),
+        ("scoreboard", "message_topic", "model checkpoint trigger", ""),
+        ("correct-late-votes", "chat_messages", "model", ""),
+        ("repair", "chat_messages", "quarantine", ""),
         ("train", "labelled_messages", "", "predictions"),
         ("validate", "decision_topic", "quarantine", ""),
         ("merge-channels", "directory_responses", "quarantine load", ""),

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chatpulse.queries.catalog import all_queries, sql_of
@@ -7,6 +9,8 @@ from tests.compare import assert_matches_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
 
+CHECKED_TABLES = ("sf0.01", "awkward", "empty")
+
 WITH_LOOKUPS = [
     "channel_communities",
     "consumer_lag",
@@ -22,9 +26,18 @@ WITH_LOOKUPS = [
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, data_dir, name):
+def test_query_matches_its_sql(spark, data_dirs, subtests, name):
     query = QUERIES[name]
-    assert_matches_sql(query(spark, data_dir), data_dir, sql_of(query))
+
+    def check(data_dir):
+        assert_matches_sql(query(spark, data_dir), data_dir, sql_of(query))
+
+    # Small jobs leave most cores idle, so the folders are checked side by side.
+    with ThreadPoolExecutor() as pool:
+        checks = {tables: pool.submit(check, data_dirs[tables]) for tables in CHECKED_TABLES}
+    for tables, outcome in checks.items():
+        with subtests.test(tables=tables):
+            outcome.result()
 
 
 @pytest.mark.parametrize("name", WITH_LOOKUPS)
