@@ -4,12 +4,13 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chatpulse.models import LearnedModel, LexiconModel, PythonModel, SentimentModel, onnx_model
-from chatpulse.operators.messages import decode_messages, rejected_messages, valid_messages
+from chatpulse.operators.messages import rejected_messages, valid_messages, with_text
 from chatpulse.plans import (
     archive,
     collector,
@@ -65,6 +66,12 @@ _OPTIONS = {
         "--trigger": {"default": "1 second", "help": f"an interval, or {AVAILABLE_NOW}"},
         "--batch-limit": {"type": int, "help": "files, or broker records, per micro-batch"},
     },
+    "start": {
+        "--start": {
+            "choices": ["earliest", "latest"],
+            "help": "where a new stream begins; default: latest on a broker, earliest in a folder",
+        }
+    },
     "hold": {"--hold-seconds": {"default": 5, "type": int}},
     "query": {
         "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "%(choices)s"},
@@ -146,6 +153,13 @@ def _message_stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return valid_messages(_chat(args).read_stream(spark))
 
 
+def _followed_topic(spark: SparkSession, args: Namespace) -> Topic:
+    topic = open_topic(args.source, args.batch_limit)
+    if isinstance(topic, KafkaTopic):
+        return replace(topic, starting_offsets=args.start or topic.starting_offsets)
+    return topic.from_latest(spark, args.checkpoint) if args.start == "latest" else topic
+
+
 def _rules(args: Namespace) -> VoteRules:
     return VoteRules(args.window, args.lateness, args.seed, args.time_from_key)
 
@@ -166,10 +180,10 @@ def collect_logs(spark: SparkSession, args: Namespace) -> None:
     collector.collect_logs(spark, args.source, args.directory, args.output, args.quarantine)
 
 
-@_command("topic", "output topic", "vote", "stream")
+@_command("topic", "start", "output topic", "vote", "stream")
 def decide(spark: SparkSession, args: Namespace) -> None:
     """Publish a decision for each window of the message topic."""
-    source, output = open_topic(args.source, args.batch_limit), open_topic(args.output)
+    source, output = _followed_topic(spark, args), open_topic(args.output)
     model = open_model(spark, args.model)
     stream = decider.start_decider(
         spark, source, output, args.checkpoint, model, _rules(args), args.trigger
@@ -184,10 +198,10 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     decider.backfill_decisions(spark, open_topic(args.source), args.output, model, _rules(args))
 
 
-@_command("topic", "output", "stream")
+@_command("topic", "start", "output", "stream")
 def play(spark: SparkSession, args: Namespace) -> None:
     """Turn published decisions into key presses."""
-    source = open_topic(args.source, args.batch_limit)
+    source = _followed_topic(spark, args)
     wait_for(player.start_player(spark, source, args.output, args.checkpoint, args.trigger))
 
 
@@ -265,10 +279,10 @@ def mood_alerts(spark: SparkSession, args: Namespace) -> None:
     wait_for(start_mood_alerts(labelled, args.output, args.checkpoint, trigger=args.trigger))
 
 
-@_command("topic", "model", "output", "stream")
+@_command("topic", "start", "model", "output", "stream")
 def scoreboard(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of each minute's leading sentiment, open minutes included."""
-    records = decode_messages(open_topic(args.source, args.batch_limit).read_stream(spark))
+    records = with_text(_followed_topic(spark, args).read_stream(spark))
     labelled = open_model(spark, args.model).label(records, "msg_text")
     wait_for(tallies.start_scoreboard(labelled, args.output, args.checkpoint, trigger=args.trigger))
 

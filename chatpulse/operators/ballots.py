@@ -9,7 +9,7 @@ from chatpulse.functions.labels import COUNTERS, leader
 from chatpulse.functions.times import MINUTE, floor_time
 from chatpulse.models.base import SentimentModel
 from chatpulse.operators.joins import lookup_join
-from chatpulse.operators.messages import decode_messages
+from chatpulse.operators.messages import with_text
 from chatpulse.operators.ordering import last_per_key
 from chatpulse.operators.sampling import sample_groups
 from chatpulse.operators.voting import add_tallies, sentiment_tally, window_winner, with_winner
@@ -82,7 +82,7 @@ def sampled_vote(
         "*", _window_start("msg_time", seconds)
     )
     sample = sample_groups(texts, "window_start", RECORD_ID, one_in, seed)
-    labelled = model.label(decode_messages(sample), "msg_text")
+    labelled = model.label(with_text(sample), "msg_text")
     votes = with_winner(sentiment_tally(labelled, "window_start", "group_size"))
     sizes = {"sampled": F.col("messages"), "messages": F.col("group_size")}
     return votes.withColumns(sizes).drop("group_size")

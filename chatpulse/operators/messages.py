@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatpulse.functions.keys import message_key, parse_message_key, time_from_millis
+from chatpulse.functions.once import with_column_once
 from chatpulse.functions.text import lenient_text
 from chatpulse.functions.times import utc_text_with_micros
 
@@ -57,24 +58,24 @@ def prepare_messages(messages: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def decode_messages(records: DataFrame) -> DataFrame:
-    """Append each record's ``msg_text`` and the ``channel`` and ``event_time`` in its key.
+def with_text(records: DataFrame) -> DataFrame:
+    """Append each record's value as ``msg_text``. Invalid bytes are no error."""
+    return records.withColumn("msg_text", lenient_text(F.col("msg_value")))
 
-    Decoding never fails. A malformed key gives no channel and leaves the record's own time.
+
+def with_key_fields(records: DataFrame) -> DataFrame:
+    """Append ``key_ok`` and the ``channel`` and ``event_time`` in each record's key.
+
+    A malformed key gives no channel and leaves the record's own time.
     """
     key = F.col("_key")
-    return (
-        records.withColumn("_key", parse_message_key(F.col("msg_key")))
-        .withColumns(
-            {
-                "msg_text": lenient_text(F.col("msg_value")),
-                "key_ok": key.isNotNull(),
-                "channel": key["channel"],
-                "event_time": F.coalesce(key["time"], "msg_time"),
-            }
-        )
-        .drop("_key")
-    )
+    fields = {
+        "key_ok": key.isNotNull(),
+        "channel": key["channel"],
+        "event_time": F.coalesce(key["time"], "msg_time"),
+    }
+    parsed = with_column_once(records, "_key", parse_message_key(F.col("msg_key")))
+    return parsed.withColumns(fields).drop("_key")
 
 
 def audit_lines(labelled: DataFrame, processed_at: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chatpulse.functions.keys import message_key
 from chatpulse.functions.labels import sum_each
 from chatpulse.operators.joins import lookup_join
-from chatpulse.operators.messages import decode_messages
+from chatpulse.operators.messages import with_key_fields
 from chatpulse.operators.ordering import last_per_key
 from chatpulse.sources.schemas import TOPIC_PARTITION
 
@@ -93,7 +93,7 @@ def reconcile_delivery(messages: DataFrame, records: DataFrame) -> DataFrame:
         F.lit(False).alias("in_topic"),
     )
     published = (
-        decode_messages(records)
+        with_key_fields(records)
         .where("key_ok")
         .select("channel", "msg_key", "msg_value", F.lit(True).alias("in_topic"))
     )

@@ -11,7 +11,7 @@ from chatpulse.functions.draws import DEFAULT_SEED
 from chatpulse.functions.times import utc_date
 from chatpulse.models import RandomModel, SentimentModel
 from chatpulse.operators.decisions import choose_buttons, decision_records, with_payload
-from chatpulse.operators.messages import decode_messages
+from chatpulse.operators.messages import with_key_fields, with_text
 from chatpulse.operators.voting import ONE_MINUTE, sentiment_vote, window_winner, with_window_bounds
 from chatpulse.sources.topics import Topic
 from chatpulse.sources.versioned import VersionedTable
@@ -57,8 +57,9 @@ def decide_records(
     records: DataFrame, model: SentimentModel | None = None, rules: VoteRules = DEFAULT_RULES
 ) -> DataFrame:
     """The global vote over a message topic. Without a model, labels are drawn at random."""
-    time = "event_time" if rules.time_from_key else "msg_time"
-    messages = decode_messages(records).withColumnsRenamed({"msg_text": "content", time: "sent_at"})
+    if rules.time_from_key:
+        records = with_key_fields(records).withColumn("msg_time", F.col("event_time"))
+    messages = with_text(records).withColumnsRenamed({"msg_text": "content", "msg_time": "sent_at"})
     return decide(messages, model or RandomModel(rules.seed), rules)
 
 

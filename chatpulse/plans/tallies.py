@@ -33,12 +33,13 @@ def merge_hourly_tallies(labelled: DataFrame, output: str) -> VersionedTable:
             "window_start": floor_time(sent_at, MINUTE),
         }
     )
-    # One pass over the chat counts all the loads. The merges then read only these counts.
-    counts, found = scratch.checkpoint_measured(
+    # One pass over the chat counts all the loads. Each merge then reads only its own counts.
+    counts = write_table(
         timed.groupBy("received_hour", *keys).agg(F.count("*").alias("votes")),
-        hours=F.collect_set("received_hour"),
+        scratch.scratch_folder(labelled.sparkSession, "loads"),
+        partition_by=["received_hour"],
     )
-    for hour in sorted(found["hours"]):
+    for hour in sorted(counts.agg(F.collect_set("received_hour")).first()[0]):
         votes = counts.where(F.col("received_hour") == hour).drop("received_hour")
         table.accumulate(votes, keys, Load(f"received-{hour}"))
     if not table.exists():

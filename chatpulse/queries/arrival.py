@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chatpulse.functions.labels import COUNTERS
 from chatpulse.functions.times import HOUR, floor_time
 from chatpulse.operators import lateness
-from chatpulse.operators.messages import decode_messages
+from chatpulse.operators.messages import with_text
 from chatpulse.plans import tallies
 from chatpulse.queries import inputs
 from chatpulse.queries.inputs import MESSAGE_COLUMNS
@@ -68,7 +68,7 @@ def stream_live_leader(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def start() -> StreamingQuery:
         arriving = stream_files(spark, f"{folder}/landing", records.schema.toDDL())
-        labelled = model.label(decode_messages(arriving), "msg_text")
+        labelled = model.label(with_text(arriving), "msg_text")
         return tallies.start_scoreboard(labelled, f"{folder}/scoreboard", f"{folder}/checkpoint")
 
     replay(instalments(records, "msg_time", 2), f"{folder}/landing", start)

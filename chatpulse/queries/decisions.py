@@ -14,7 +14,7 @@ from chatpulse.queries.outputs import run_to_table
 from chatpulse.scratch import scratch_folder
 from chatpulse.sources.schemas import RECORD_ID
 from chatpulse.sources.tables import read_table, table_path
-from chatpulse.sources.topics import FolderTopic
+from chatpulse.sources.topics import FolderTopic, Topic
 from chatpulse.streaming.replay import instalments, replay
 from chatpulse.streaming.sinks import wait_for
 
@@ -65,6 +65,35 @@ def chat_decisions_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, output).select("decision_key", "avg_sentiment", "votes", "button")
 
 
+def live_broker_decisions(
+    spark: SparkSession, data_dir: str, source: Topic | None = None, output: Topic | None = None
+) -> DataFrame:
+    """Start the decision job at the end of a topic, then publish the stored messages to that topic.
+
+    Pass two ``KafkaTopic`` to rehearse a deployment through its broker. Without them no broker is
+    involved: two new folder topics stand in. Returns the decisions found in the second topic.
+    """
+    folder = scratch_folder(spark, "rehearsal")
+    records = read_table(spark, data_dir, "message_topic")
+    model = inputs.lexicon_model(spark, data_dir)
+    output = output or FolderTopic(f"{folder}/decisions")
+    if source is None:
+        source = FolderTopic(f"{folder}/messages")
+        source.write(records.limit(0))
+        source = source.from_latest(spark, f"{folder}/checkpoint")
+
+    def start() -> StreamingQuery:
+        # A broker stamps the records with their time of sending.
+        rules = decider.VoteRules(time_from_key=True)
+        return decider.start_decider(spark, source, output, f"{folder}/checkpoint", model, rules)
+
+    wait_for(start())
+    source.write(records)
+    wait_for(start())
+    published = decisions.key_presses(output.read(spark))
+    return published.select("decision_key", "avg_sentiment", "button")
+
+
 def chat_decisions_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute all decisions in batch into a table by date, and return the table."""
     model = inputs.lexicon_model(spark, data_dir)

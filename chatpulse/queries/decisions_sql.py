@@ -29,11 +29,16 @@ _PUBLISHED = _decided(closed(SCORED_RECORDS, "msg_time"))
 
 CHAT_DECISIONS = f"SELECT decision_key, avg_sentiment, button, payload FROM {_PUBLISHED}"
 
-WRITE_DECISIONS = f"""
-    WITH ballots AS (
-        SELECT date_trunc('minute', event_time) AS window_start, event_time, sentiment
-        FROM {SCORED_RECORDS})
-    SELECT decision_key, payload FROM {_decided(closed("ballots", "event_time"))}"""
+_BY_EVENT_TIME = f"""(
+    SELECT date_trunc('minute', event_time) AS window_start, event_time, sentiment
+    FROM {SCORED_RECORDS})"""
+
+_PUBLISHED_BY_EVENT_TIME = _decided(closed(_BY_EVENT_TIME, "event_time"))
+
+WRITE_DECISIONS = f"SELECT decision_key, payload FROM {_PUBLISHED_BY_EVENT_TIME}"
+
+LIVE_BROKER_DECISIONS = f"""
+    SELECT decision_key, avg_sentiment, button FROM {_PUBLISHED_BY_EVENT_TIME}"""
 
 CHAT_DECISIONS_RESTART = f"SELECT decision_key, avg_sentiment, votes, button FROM {_PUBLISHED}"
 

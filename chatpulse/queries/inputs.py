@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chatpulse.models import LexiconModel
-from chatpulse.operators.messages import decode_messages, valid_messages
+from chatpulse.operators.messages import valid_messages, with_text
 from chatpulse.sources.chat import ChatSource
 from chatpulse.sources.tables import read_table, stream_table, table_path
 from chatpulse.sources.topics import FolderTopic
@@ -40,7 +40,7 @@ def labelled_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_messages(read_table(spark, data_dir, "message_topic"))
+    return with_text(read_table(spark, data_dir, "message_topic"))
 
 
 def labelled_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,13 +25,13 @@ def resume_topic_read(spark: SparkSession, data_dir: str) -> DataFrame:
     commits = read_table(spark, data_dir, "offset_commits")
     positions = topic_health.current_positions(commits.where(F.col("group_name") == DECIDER_GROUP))
     records = inputs.message_topic(data_dir).read_stream(spark)
-    unread = messages.decode_messages(topic_health.unread_records(records, positions))
+    unread = messages.with_text(topic_health.unread_records(records, positions))
     return run_to_table(unread.select(*RECORD_ID, "msg_time", "msg_text"), "resumed")
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's text, and the channel and event time that survive in its key."""
-    decoded = inputs.decoded_records(spark, data_dir)
+    decoded = messages.with_key_fields(inputs.decoded_records(spark, data_dir))
     return decoded.select(*RECORD_ID, "msg_text", "key_ok", "channel", "event_time")
 
 

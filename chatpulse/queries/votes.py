@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chatpulse.functions.labels import LABELS
 from chatpulse.functions.times import MINUTE
 from chatpulse.operators import ballots, voting
-from chatpulse.operators.messages import decode_messages
+from chatpulse.operators.messages import with_text
 from chatpulse.queries import inputs
 from chatpulse.queries.outputs import run_to_table
 from chatpulse.scratch import scratch_folder
@@ -38,7 +38,7 @@ def window_winner(
 def stream_window_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     """On a stream, each minute's most frequent whole message, emitted once the window closes."""
     records = inputs.message_topic(data_dir).read_stream(spark)
-    texts = decode_messages(records).withWatermark("msg_time", "5 seconds")
+    texts = with_text(records).withWatermark("msg_time", "5 seconds")
     winners = voting.window_winner(texts, "msg_text", "msg_time")
     return run_to_table(_winning_values(winners, "msg_text"), "winners")
 

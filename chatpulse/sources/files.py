@@ -1,6 +1,7 @@
 """Reading files with a declared schema, as a table or as a stream, and writing new tables."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +30,7 @@ def stream_files(
     return spark.readStream.load(path, file_format, schema, **options)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet to a folder that does not exist yet, and return the stored rows."""
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

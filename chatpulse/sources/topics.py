@@ -4,7 +4,7 @@ Both kinds are read with the envelope in ``schemas.TOPIC`` and written from rows
 ``msg_key``, a ``msg_value`` and a ``msg_time``, so a job runs unchanged on either.
 """
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chatpulse.sources import schemas
 from chatpulse.sources.files import read_files, stream_files
+from chatpulse.sources.filesystem import SharedPath
 
 _PRODUCER_TIME = 0
+_LANDED_AT = "_metadata.file_modification_time"
 
 # The Kafka connector's name for each envelope column.
 _KAFKA_COLUMNS = {
@@ -53,14 +55,29 @@ class FolderTopic:
 
     path: str
     files_per_batch: int | None = None
+    #: Streams pass over the files that had landed by this time, in epoch milliseconds.
+    skip_until: int | None = None
+
+    def from_latest(self, spark: SparkSession, checkpoint: str) -> "FolderTopic":
+        """The topic as a stream sees it that starts at its end, like at a broker's latest offsets.
+
+        The end is noted in the stream's checkpoint, so a restart skips nothing more.
+        """
+        note = SharedPath(spark, f"{checkpoint}/skip_until")
+        if not note.exists():
+            landed = F.unix_millis(F.max(_LANDED_AT))
+            newest = read_files(spark, self.path, schemas.TOPIC).agg(landed).first()[0]
+            note.publish_bytes(str(newest or 0).encode())
+        return replace(self, skip_until=int(note.read_bytes()))
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._identified(read_files(spark, self.path, schemas.TOPIC))
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return self._identified(
-            stream_files(spark, self.path, schemas.TOPIC, files_per_batch=self.files_per_batch)
-        )
+        records = stream_files(spark, self.path, schemas.TOPIC, "parquet", self.files_per_batch)
+        if self.skip_until is not None:
+            records = records.where(F.unix_millis(_LANDED_AT) > self.skip_until)
+        return self._identified(records)
 
     def write(self, records: DataFrame) -> None:
         self._enveloped(records).write.mode("append").parquet(self.path)
@@ -69,7 +86,8 @@ class FolderTopic:
         return self._enveloped(records).writeStream.format("parquet").option("path", self.path)
 
     def _enveloped(self, records: DataFrame) -> DataFrame:
-        return records.withColumns(
+        """Records copied from another topic lose their place in that one."""
+        return records.drop(*schemas.RECORD_ID).withColumns(
             {
                 "msg_key": F.col("msg_key").cast("binary"),
                 "msg_value": F.col("msg_value").cast("binary"),
@@ -80,7 +98,7 @@ class FolderTopic:
 
     @staticmethod
     def _identified(records: DataFrame) -> DataFrame:
-        """Records that no broker has numbered are identified by their file and place in it."""
+        """Number the records that no broker has, by their file name's hash and their row in it."""
         file_number = F.shiftrightunsigned(F.hash("_metadata.file_name"), 1)
         return records.withColumns(
             {

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from chatpulse.operators.messages import decode_messages
+from chatpulse.operators.messages import with_text
 from chatpulse.plans import collector, decider, feed, player, tallies
 from chatpulse.sources import schemas
 from chatpulse.sources.chat import ChatSource
@@ -96,6 +96,16 @@ def test_a_running_job_publishes_as_files_land(spark, rig, model):
     assert rig.written("window_end", "avg_sentiment") == [(at(10), "positive")]
 
 
+def test_a_job_started_at_the_latest_records_skips_the_backlog_only(spark, rig, model):
+    def start():
+        source = FolderTopic(rig.source).from_latest(spark, rig.checkpoint)
+        return decider.start_decider(spark, source, FolderTopic(rig.output), rig.checkpoint, model)
+
+    rig.deliver(start, [record(0, 1, "bad"), record(1, 9000, "bad")], "message_topic")
+    rig.deliver(start, [record(50, 2, "good"), record(90, 65, "good")], "message_topic")
+    assert rig.written("avg_sentiment", "messages") == [("positive", 1)]
+
+
 def test_the_collector_resumes_without_losing_or_doubling_rows(spark, rig, directory):
     quarantine = str(rig.root / "quarantine")
     rows = [message(1, "!up"), message(1, "!up"), message(2, echo=True), message(3, channel="gone")]
@@ -229,7 +239,7 @@ def test_the_scoreboard_takes_old_records_and_ignores_a_replayed_batch(
     spark, rig, model, monkeypatch
 ):
     def start():
-        records = decode_messages(FolderTopic(rig.source).read_stream(spark))
+        records = with_text(FolderTopic(rig.source).read_stream(spark))
         labelled = model.label(records, "msg_text")
         return tallies.start_scoreboard(labelled, rig.output, rig.checkpoint)
 
