@@ -55,7 +55,10 @@ def add_tallies(tallies: DataFrame, *keys: Column | str) -> DataFrame:
 
 def with_winner(tallies: DataFrame) -> DataFrame:
     """Append a sentiment tally's most frequent label, ``avg_sentiment``, and its ``votes``."""
-    top = leader()
+    # A label that no counter knows would otherwise lose unnoticed, however many votes it had.
+    all_counted = sum(map(F.col, COUNTERS)) == F.col("messages")
+    refusal = F.raise_error("This vote needs the labels positive, negative and neutral")
+    top = F.when(all_counted, leader()).otherwise(refusal)
     return tallies.withColumns({"avg_sentiment": top["label"], "votes": top["votes"]})
 
 

@@ -59,7 +59,7 @@ class FolderTopic:
     skip_until: int | None = None
 
     def from_latest(self, spark: SparkSession, checkpoint: str) -> "FolderTopic":
-        """The topic as a stream sees it that starts at its end, like at a broker's latest offsets.
+        """This topic for a stream that starts at its end, as at a broker's latest offsets.
 
         The end is noted in the stream's checkpoint, so a restart skips nothing more.
         """
@@ -80,6 +80,8 @@ class FolderTopic:
         return self._identified(records)
 
     def write(self, records: DataFrame) -> None:
+        if SharedPath(records.sparkSession, f"{self.path}/_spark_metadata").exists():
+            raise ValueError(f"A stream writes {self.path}, so its readers would not see a batch")
         self._enveloped(records).write.mode("append").parquet(self.path)
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
@@ -98,7 +100,7 @@ class FolderTopic:
 
     @staticmethod
     def _identified(records: DataFrame) -> DataFrame:
-        """Number the records that no broker has, by their file name's hash and their row in it."""
+        """Identify records that lack an offset by their file name's hash and their row in it."""
         file_number = F.shiftrightunsigned(F.hash("_metadata.file_name"), 1)
         return records.withColumns(
             {

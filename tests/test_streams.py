@@ -119,6 +119,8 @@ def test_the_collector_resumes_without_losing_or_doubling_rows(spark, rig, direc
 
     assert rig.written("msg_value") == [(b"!up",), (b"!up",), (b"very late",)]
     assert len(set(rows_of(topic.read(spark), *schemas.RECORD_ID))) == 3
+    with pytest.raises(ValueError, match="A stream writes"):
+        topic.write(topic.read(spark))
     reasons = rows_of(spark.read.parquet(quarantine), "reason")
     assert_rows(reasons, [("missing_channel",), ("missing_timestamp",)])
 

@@ -40,6 +40,11 @@ class TestBothStrategies:
         assert starts == [at(0), at(60), at(180)]
 
 
+def test_a_vote_over_the_standard_labels_refuses_others(spark):
+    with pytest.raises(Exception, match="needs the labels"):
+        winners(spark, "standard labels", [(1, "POSITIVE")])
+
+
 def test_a_sliding_window_must_be_made_of_whole_slides(spark):
     with pytest.raises(ValueError, match="multiple"):
         voting.sliding_sentiment_vote(spark.range(0), "id", 60, 25)
