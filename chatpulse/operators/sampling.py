@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from chatpulse.functions.draws import DEFAULT_SEED, fast_draw
 from chatpulse.operators.joins import lookup_join
+from chatpulse.session import shuffle_width
+
+_LOTS_PER_TASK = 8
 
 
 def sample_groups(
@@ -15,16 +18,18 @@ def sample_groups(
     identity: Sequence[str],
     one_in: int,
     seed: int = DEFAULT_SEED,
-    lots: int = 4096,
+    lots: int | None = None,
 ) -> DataFrame:
     """Draw exactly ``ceil(n / one_in)`` of each group's ``n`` rows, and append ``group_size``.
 
     Rows are dealt into random lots by their unique ``identity``. Counting the lots shows how many
-    of them fit into the sample whole, and only the one lot that fits in part has to be sorted.
+    of them fit into the sample whole, and how many places are left for the next one. By default
+    there are enough lots that one is a small part of a task's share, even of the largest group.
     """
-    dealt = rows.withColumn("_draw", fast_draw(seed, "sample", *identity)).withColumn(
-        "_lot", F.pmod("_draw", F.lit(lots))
-    )
+    lots = lots or _LOTS_PER_TASK * shuffle_width(rows.sparkSession)
+    # Lots are ranges of the draw, so the sample is the least draws whatever their number.
+    drawn = rows.withColumn("_draw", fast_draw(seed, "sample", *identity))
+    dealt = drawn.withColumn("_lot", F.floor(F.col("_draw") * (lots / 2**64)))
     whole_group = Window.partitionBy(group)
     size = F.sum("count").over(whole_group)
     in_earlier_lots = F.sum("count").over(whole_group.orderBy("_lot")) - F.col("count")
@@ -35,14 +40,11 @@ def sample_groups(
         .where(F.col("_places").between(1, F.col("count")))
         .select(group, "group_size", "_places", F.col("_lot").alias("_last_lot"))
     )
-    judged = lookup_join(dealt, cuts, [group])
-
-    place = F.row_number().over(whole_group.orderBy("_draw", *identity))
-    from_last_lot = (
-        judged.where(F.col("_lot") == F.col("_last_lot"))
+    place = F.row_number().over(Window.partitionBy(group, "_lot").orderBy("_draw", *identity))
+    return (
+        lookup_join(dealt, cuts, [group])
+        .where(F.col("_lot") <= F.col("_last_lot"))
         .withColumn("_place", place)
-        .where(F.col("_place") <= F.col("_places"))
-        .drop("_place")
+        .where((F.col("_lot") < F.col("_last_lot")) | (F.col("_place") <= F.col("_places")))
+        .select(*rows.columns, "group_size")
     )
-    from_whole_lots = judged.where(F.col("_lot") < F.col("_last_lot"))
-    return from_whole_lots.unionByName(from_last_lot).select(*rows.columns, "group_size")

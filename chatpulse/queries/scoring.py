@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chatpulse.functions.draws import DEFAULT_SEED
 from chatpulse.models import RandomModel, evaluation
 from chatpulse.operators.messages import drop_echoes
 from chatpulse.operators.ordering import EVENT_TIME_ORDER, number_rows
@@ -27,10 +28,10 @@ def label_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.labelled_records(spark, data_dir).select(*RECORD_ID, "msg_time", "sentiment")
 
 
-def label_random(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A uniformly random label for every record, the same on every run."""
+def label_random(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A uniformly random label for every record, the same on every run with the same seed."""
     records = inputs.decoded_records(spark, data_dir)
-    return RandomModel().label(records, "msg_text").select(*RECORD_ID, "sentiment")
+    return RandomModel(seed).label(records, "msg_text").select(*RECORD_ID, "sentiment")
 
 
 def score_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,14 +104,14 @@ def test_an_as_of_join_is_the_same_for_any_slice_length(spark, slice_seconds):
 
 
 @pytest.mark.parametrize("lots", [1, 5, 4096])
-def test_a_sample_has_exactly_its_size_and_ignores_partitioning(spark, lots):
+def test_a_sample_has_exactly_its_size_and_ignores_partitions_and_lots(spark, lots):
     rows = spark.range(1, 3000).withColumn("group", F.floor(F.log2("id")))
     sample = rows_of(sample_groups(rows, "group", ["id"], one_in=10, lots=lots))
     sizes = Counter(number.bit_length() - 1 for number in range(1, 3000))
     assert Counter((group, size) for _, group, size in set(sample)) == {
         (group, size): math.ceil(size / 10) for group, size in sizes.items()
     }
-    shuffled = sample_groups(rows.repartition(3), "group", ["id"], one_in=10, lots=lots)
+    shuffled = sample_groups(rows.repartition(3), "group", ["id"], one_in=10)
     assert_rows(rows_of(shuffled), sample)
 
 
