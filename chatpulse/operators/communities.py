@@ -4,11 +4,12 @@ Two channels are linked if they share at least one in ``one_in`` of their combin
 the channels of every author would be quadratic for *hubs*, the bots that write almost everywhere,
 so the exact answer is put together from two parts:
 
-* An ordinary author has a bounded number of channels, and those are paired directly.
 * Channels with the same hubs and the same audience size are *twins*. Hubs alone link all twins
-  alike, so one *delegate* stands for them. Delegates are paired only through a hub that leaves
-  them enough more common hubs to reach the threshold (the prefix and position filters of Xiao et
-  al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+  alike, so one *delegate* stands for them and their links are counted, not listed. Delegates are
+  paired only through a hub that leaves them enough more common hubs to reach the threshold (the
+  prefix and position filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate
+  Detection", 2008).
+* Every other link needs a shared ordinary author, who has few channels.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,157 +18,131 @@ from pyspark.sql import functions as F
 from chatpulse.operators.graphs import connected_components
 from chatpulse.operators.joins import lookup_join, sized
 from chatpulse.operators.messages import drop_echoes
-from chatpulse.scratch import stage
+from chatpulse.scratch import checkpoint
+from chatpulse.session import shuffle_width
 
+_TWIN_KEY = ("authors", "hubs")
 
-def channel_communities(chat: DataFrame, one_in: int = 10, hub_channels: int = 64) -> DataFrame:
+
+def channel_communities(
+    chat: DataFrame, one_in: int = 10, hub_channels: int = 64, max_hubs: int = 4096
+) -> DataFrame:
     """Each channel's audience size, number of links, community and that community's size.
 
-    A community is named after its least channel. An author in more than ``hub_channels`` channels
-    is a hub; that choice moves work between the two parts and never changes the result.
+    A community is named after its least channel. Hubs are the ``max_hubs`` authors of widest reach
+    among those in more than ``hub_channels`` channels. Both numbers only move work between the two
+    parts and never change the result.
     """
-    members = _members(chat, hub_channels)
-    profiles, profile_bytes = sized(_profiles(members))
-    pairs = _compared_pairs(members, profiles, profile_bytes, one_in)
-
-    linked_by_hubs = _is_link(F.col("shared_hubs"), one_in)
-    twin_links = pairs.where((F.col("shared_ordinary") == 0) & linked_by_hubs)
-    direct_links = pairs.where(
-        ~linked_by_hubs & _is_link(F.col("shared_hubs") + F.col("shared_ordinary"), one_in)
+    members = _members(chat, hub_channels, max_hubs)
+    profiles, profile_bytes = sized(
+        members.groupBy("channel").agg(
+            F.count("*").alias("authors"), F.sort_array(F.collect_list("hub")).alias("hubs")
+        )
     )
-    channels = stage(_with_link_counts(profiles, twin_links, direct_links))
-
-    to_delegates = channels.where(F.col("hub_links") > 0).select(
-        F.col("delegate").alias("low"), F.col("channel").alias("high")
+    delegates = (
+        profiles.where(one_in * F.size("hubs") >= F.col("authors"))
+        .groupBy(*_TWIN_KEY)
+        .agg(F.min("channel").alias("channel"), F.count("*").alias("twins"))
     )
-    edges = twin_links.unionByName(direct_links).select("low", "high").unionByName(to_delegates)
-    components = connected_components(edges.where(F.col("low") != F.col("high")))
+    hub_links = checkpoint(_links_by_hubs(delegates, one_in))
+    other_links = checkpoint(_other_links(members, profiles, profile_bytes, one_in))
+    channels = checkpoint(_count_links(profiles, delegates, hub_links, other_links))
+
+    to_delegates = channels.select(F.col("delegate").alias("low"), F.col("channel").alias("high"))
+    edges = hub_links.select("low", "high").unionByName(other_links).unionByName(to_delegates)
+    components = connected_components(edges.where(F.col("low") < F.col("high")))
     sizes = components.groupBy(F.col("component").alias("community")).count()
     placed = channels.join(components.withColumnRenamed("node", "channel"), "channel", "left")
     named = placed.withColumn("community", F.coalesce("component", "channel"))
     return lookup_join(named, sizes, ["community"], "left", table_bytes=profile_bytes).select(
         "channel",
         "authors",
-        (F.col("hub_links") + F.col("direct_links")).alias("links"),
+        "links",
         "community",
         (F.coalesce("count", F.lit(0)) + 1).alias("community_size"),
     )
 
 
-def _members(chat: DataFrame, hub_channels: int) -> DataFrame:
-    """Distinct channel and author. For a hub, ``reach`` is the number of its channels."""
-    members = stage(drop_echoes(chat).select("channel", "author").dropna().distinct())
-    reach = members.groupBy("author").agg(F.count("*").alias("reach"))
-    return lookup_join(members, reach.where(F.col("reach") > hub_channels), ["author"], "left")
-
-
-def _profiles(members: DataFrame) -> DataFrame:
-    """Each channel's ``delegate`` and its numbers of ``authors``, ``hubs`` and ``twins``."""
-    is_hub = F.col("reach").isNotNull()
-    # 128 bits that identify the set of hubs, which is then never gathered into a list.
-    fingerprint = [
-        F.bit_xor(F.when(is_hub, F.xxhash64(F.lit(half), "author"))).alias(half)
-        for half in ("print_a", "print_b")
-    ]
-    channels = members.groupBy("channel").agg(
-        F.count("*").alias("authors"), F.count("reach").alias("hubs"), *fingerprint
-    )
-    kind = ["authors", "hubs", "print_a", "print_b"]
-    delegates = (
-        channels.where(F.col("hubs") > 0)
-        .groupBy(*kind)
-        .agg(F.min("channel").alias("delegate"), F.count("*").alias("twins"))
-    )
-    return lookup_join(channels, delegates, kind, "left").drop("print_a", "print_b")
-
-
-def _compared_pairs(
-    members: DataFrame, profiles: DataFrame, profile_bytes: int, one_in: int
-) -> DataFrame:
-    """The pairs that may be linked, with their ``shared_ordinary`` authors and ``shared_hubs``."""
-    delegates = profiles.where(F.col("channel") == F.col("delegate")).select(
-        "channel", "authors", "hubs"
-    )
-    hub_members = members.where(F.col("reach").isNotNull())
-    hubs = lookup_join(hub_members, delegates, ["channel"], table_bytes=profile_bytes)
-
-    pairs = _ordinary_pairs(members).unionByName(_delegate_pairs(hubs, one_in))
-    for side in ("low", "high"):
-        pairs = lookup_join(pairs, _as_side(profiles, side), [side], table_bytes=profile_bytes)
-    at_best = F.col("shared_ordinary") + F.least("low_hubs", "high_hubs")
-    pairs = stage(pairs.where(_is_link(at_best, one_in)))
-
-    ends = ["low_delegate", "high_delegate"]
-    shared = _shared_hubs(pairs.select(*ends, "low_hubs", "high_hubs").dropna().distinct(), hubs)
-    return lookup_join(pairs, shared, ends, "left").fillna(0, ["shared_hubs"])
-
-
-def _ordinary_pairs(members: DataFrame) -> DataFrame:
-    return (
-        members.where(F.col("reach").isNull())
-        .groupBy("author")
-        .agg(F.collect_list("channel").alias("channels"))
-        .select("channels", F.explode("channels").alias("low"))
-        .select("low", F.explode("channels").alias("high"))
-        .where(F.col("low") < F.col("high"))
-        .groupBy("low", "high")
-        .agg(F.count("*").alias("shared_ordinary"))
+def _members(chat: DataFrame, hub_channels: int, max_hubs: int) -> DataFrame:
+    """Distinct channel and author. ``hub`` numbers the hubs, from the commonest on."""
+    members = checkpoint(drop_echoes(chat).select("channel", "author").dropna().distinct())
+    commonest_first = (F.desc("count"), "author")
+    hubs = (
+        members.groupBy("author")
+        .count()
+        .where(F.col("count") > hub_channels)
+        .orderBy(*commonest_first)
+        .limit(max_hubs)
+        .select("author", F.row_number().over(Window.orderBy(*commonest_first)).alias("hub"))
     )
+    return lookup_join(members, hubs, ["author"], "left")
 
 
-def _delegate_pairs(hubs: DataFrame, one_in: int) -> DataFrame:
-    """Pairs of delegates that hubs alone might link. A delegate and itself stand for its twins."""
-    commonest_first = Window.partitionBy("channel").orderBy(F.desc("reach"), "author")
+def _links_by_hubs(delegates: DataFrame, one_in: int) -> DataFrame:
+    """The delegates that hubs alone link. A link to itself joins a delegate's own twins."""
     # If a hub is the rarest that two channels share, they share no more than its rank in either.
     rare_hubs = (
-        hubs.where(one_in * F.col("hubs") >= F.col("authors"))
-        .select("author", "channel", "authors", F.row_number().over(commonest_first).alias("rank"))
+        delegates.select("*", F.posexplode("hubs").alias("rank", "hub"))
+        .withColumn("rank", F.col("rank") + 1)
         .where(one_in * F.col("rank") >= F.col("authors"))
     )
-    low, high = (_as_side(rare_hubs, side, shared="author") for side in ("low", "high"))
+    low, high = (_as_side(rare_hubs, side, shared="hub") for side in ("low", "high"))
     return (
-        lookup_join(low, high, ["author"])
+        lookup_join(_spread(low, "low"), high, ["hub"])
         .where((F.col("low") <= F.col("high")) & _is_link(F.least("low_rank", "high_rank"), one_in))
-        .select("low", "high", F.lit(0).alias("shared_ordinary"))
-        .distinct()
+        .where(_is_link(F.size(_shared_hubs()), one_in))
+        .where(F.array_max(_shared_hubs()) == F.col("hub"))
+        .select("low", "high", "low_twins", "high_twins")
     )
 
 
-def _shared_hubs(pairs: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Count common hubs by looking up those of the delegate that has fewer."""
-    low, high = F.col("low_delegate"), F.col("high_delegate")
-    low_has_fewer = F.col("low_hubs") <= F.col("high_hubs")
-    memberships = hubs.select("channel", "author")
-    fewer = pairs.withColumn("channel", F.when(low_has_fewer, low).otherwise(high))
-    probes = lookup_join(memberships, fewer, ["channel"]).withColumn(
-        "channel", F.when(low_has_fewer, high).otherwise(low)
-    )
-    common = lookup_join(probes, memberships, ["channel", "author"], "left_semi")
-    return common.groupBy(low, high).agg(F.count("*").alias("shared_hubs"))
+def _other_links(
+    members: DataFrame, profiles: DataFrame, profile_bytes: int, one_in: int
+) -> DataFrame:
+    """The pairs that hubs alone do not link, but hubs and ordinary authors together do."""
+    ordinary = members.where(F.col("hub").isNull()).drop("hub")
+    low, high = (_as_side(_spread(ordinary, "author"), side, "author") for side in ("low", "high"))
+    shared = low.join(high.hint("merge"), "author").where(F.col("low") < F.col("high"))
+    pairs = shared.groupBy("low", "high").count()
+    for side in ("low", "high"):
+        pairs = lookup_join(pairs, _as_side(profiles, side), [side], table_bytes=profile_bytes)
+    hubs = F.size(_shared_hubs())
+    linked = _is_link(hubs + F.col("count"), one_in) & ~_is_link(hubs, one_in)
+    return pairs.where(linked).select("low", "high")
 
 
-def _with_link_counts(
-    profiles: DataFrame, twin_links: DataFrame, direct_links: DataFrame
+def _count_links(
+    profiles: DataFrame, delegates: DataFrame, hub_links: DataFrame, other_links: DataFrame
 ) -> DataFrame:
-    """Append ``hub_links``, counted from the sizes of groups of twins, and ``direct_links``."""
+    """Each channel's ``authors`` and ``links``, and its ``delegate`` if hubs link it to any."""
     among_twins = F.col("low") == F.col("high")
-    forward = twin_links.select(
-        F.col("low").alias("delegate"),
-        (F.col("high_twins") - among_twins.cast("int")).alias("partners"),
-    )
-    backward = twin_links.where(~among_twins).select(
-        F.col("high").alias("delegate"), F.col("low_twins").alias("partners")
-    )
+    forward = hub_links.select("low", F.col("high_twins") - among_twins.cast("int"))
+    backward = hub_links.where(~among_twins).select("high", "low_twins")
     by_hubs = (
-        forward.unionByName(backward).groupBy("delegate").agg(F.sum("partners").alias("hub_links"))
+        forward.union(backward)
+        .toDF("channel", "partners")
+        .groupBy("channel")
+        .agg(F.sum("partners").alias("by_hubs"))
+        .join(delegates, "channel")
+        .withColumnRenamed("channel", "delegate")
     )
-    direct = (
-        direct_links.select(F.explode(F.array("low", "high")).alias("channel"))
+    by_others = (
+        other_links.select(F.explode(F.array("low", "high")).alias("channel"))
         .groupBy("channel")
-        .agg(F.count("*").alias("direct_links"))
+        .agg(F.count("*").alias("by_others"))
+    )
+    links = (F.col("by_hubs") + F.col("by_others")).alias("links")
+    return (
+        lookup_join(profiles, by_hubs, _TWIN_KEY, "left")
+        .join(by_others, "channel", "left")
+        .fillna(0, ["by_hubs", "by_others"])
+        .select("channel", "authors", "delegate", links)
     )
-    counted = lookup_join(profiles, by_hubs, ["delegate"], "left").join(direct, "channel", "left")
-    return counted.fillna(0, ["hub_links", "direct_links"])
+
+
+def _spread(rows: DataFrame, key: str) -> DataFrame:
+    """Use every task for a join that multiplies its input, however small that input is."""
+    return rows.repartition(shuffle_width(rows.sparkSession), key)
 
 
 def _as_side(channels: DataFrame, side: str, shared: str | None = None) -> DataFrame:
@@ -177,5 +152,10 @@ def _as_side(channels: DataFrame, side: str, shared: str | None = None) -> DataF
     return channels.withColumnsRenamed({"channel": side, **prefixed})
 
 
+def _shared_hubs() -> Column:
+    return F.array_intersect("low_hubs", "high_hubs")
+
+
 def _is_link(shared: Column, one_in: int) -> Column:
-    return one_in * shared >= F.col("low_authors") + F.col("high_authors") - shared
+    """``one_in * shared >= union``, where the union is both audiences less what they share."""
+    return (one_in + 1) * shared >= F.col("low_authors") + F.col("high_authors")

@@ -155,8 +155,10 @@ def test_components_are_found_along_long_shuffled_paths(spark):
     assert_rows(rows_of(found), [(node, root) for node, root in least.items() if node != root])
 
 
-@pytest.mark.parametrize("hub_channels", [0, 3, 12, 1000])
-def test_communities_do_not_depend_on_who_counts_as_a_hub(spark, hub_channels):
+@pytest.mark.parametrize(
+    ("hub_channels", "max_hubs"), [(0, 4096), (3, 4096), (12, 4096), (1000, 4096), (0, 2)]
+)
+def test_communities_do_not_depend_on_who_counts_as_a_hub(spark, hub_channels, max_hubs):
     rng = random.Random(5)
     audiences = {
         f"c{number:02}": {f"bot{bot}" for bot in range(4) if rng.random() < 0.5 / (bot + 1)}
@@ -174,7 +176,8 @@ def test_communities_do_not_depend_on_who_counts_as_a_hub(spark, hub_channels):
         for name, authors in audiences.items()
     ]
     rows = [message(0, channel=name, author=a) for name in audiences for a in audiences[name]]
-    found = channel_communities(frame(spark, "chat_messages", rows * 2), hub_channels=hub_channels)
+    chat = frame(spark, "chat_messages", rows * 2)
+    found = channel_communities(chat, hub_channels=hub_channels, max_hubs=max_hubs)
     assert_rows(rows_of(found), expected)
 
 

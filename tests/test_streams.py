@@ -1,5 +1,7 @@
 """Streams across restarts, late rows and failures. The chat is made up for the tests."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -80,6 +82,18 @@ def test_a_late_vote_counts_while_its_window_is_open_and_not_after(spark, rig, m
     assert len(rig.written("msg_key")) == 2
 
 
+def test_the_micro_batch_that_closes_a_window_still_takes_votes_for_it(spark, rig, model):
+    files = [[(10, "good"), (20, "bad")], [(64, "meh")], [(30, "bad"), (65, "meh")]]
+    files += [[(40, "bad")], [(50, "good")], [(125, "good")]]
+    for number, ballots in enumerate(files):
+        land(rig.root / "source", "message_topic", [record(0, *ballot) for ballot in ballots])
+        os.utime(rig.root / "source" / f"part-{number}.parquet", (number + 1, number + 1))
+    source, output = FolderTopic(rig.source, files_per_batch=1), FolderTopic(rig.output)
+    wait_for(decider.start_decider(spark, source, output, rig.checkpoint, model))
+    expected = [(at(0), "negative", 3), (at(60), "neutral", 2)]
+    assert rig.written("window_start", "avg_sentiment", "votes") == expected
+
+
 def test_a_running_job_publishes_as_files_land(spark, rig, model):
     land(rig.root / "source", "message_topic", [record(0, 1, "good")])
     source, output = FolderTopic(rig.source), FolderTopic(rig.output)

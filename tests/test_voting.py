@@ -40,6 +40,17 @@ class TestBothStrategies:
         assert starts == [at(0), at(60), at(180)]
 
 
+def test_whole_values_of_any_column_can_vote_by_a_time_given_as_text(spark):
+    written = "2025-03-08 23:40:00.767"
+    ballots = [("two words", written), ("two words", written), ("two", written), ("two", "n/a")]
+    rows = spark.createDataFrame(ballots, "value STRING, written STRING")
+    timed, unreadable = voting.split_by_readable_time(rows, "written", "time")
+    won = voting.window_winner(timed, "value", "time", "10 seconds")
+    assert won.columns == ["window", "avg_value", "votes", "messages"]
+    assert rows_of(voting.with_window_bounds(won)) == [(at(0), at(10), "two words", 2, 3)]
+    assert rows_of(unreadable) == [("two", "n/a")]
+
+
 def test_a_vote_over_the_standard_labels_refuses_others(spark):
     with pytest.raises(Exception, match="needs the labels"):
         winners(spark, "standard labels", [(1, "POSITIVE")])
