@@ -1,4 +1,8 @@
-"""The inputs that many queries start from."""
+"""The inputs that many queries start from.
+
+*Messages* are the chat rows that count: no echoes, and with a channel and a time. *Records* are the
+rows of the message topic. *Labelled* ones carry the lexicon's label as ``sentiment``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

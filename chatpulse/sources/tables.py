@@ -7,12 +7,15 @@ from chatpulse.sources.schemas import BY_TABLE
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the named table."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The named table, with its declared schema."""
     return read_files(spark, table_path(data_dir, name), BY_TABLE[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The named table as a stream. What is already stored arrives in one micro-batch."""
     return stream_files(spark, table_path(data_dir, name), BY_TABLE[name])
