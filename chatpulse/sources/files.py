@@ -21,9 +21,11 @@ def stream_files(
     schema: str,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
+    **options: str,
 ) -> DataFrame:
     """Follow a folder as files land in it, or replay a single file."""
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    if files_per_batch:
+        options["maxFilesPerTrigger"] = str(files_per_batch)
     if SharedPath(spark, path).is_file():
         # The file source takes only folders and patterns, so name the file by a pattern.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)

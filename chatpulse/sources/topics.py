@@ -74,7 +74,14 @@ class FolderTopic:
         return self._identified(read_files(spark, self.path, schemas.TOPIC))
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        records = stream_files(spark, self.path, schemas.TOPIC, "parquet", self.files_per_batch)
+        records = stream_files(
+            spark,
+            self.path,
+            schemas.TOPIC,
+            files_per_batch=self.files_per_batch,
+            # As on a broker, records that retention has removed are no reason to stop.
+            ignoreMissingFiles="true",
+        )
         if self.skip_until is not None:
             records = records.where(F.unix_millis(_LANDED_AT) > self.skip_until)
         return self._identified(records)

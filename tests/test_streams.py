@@ -15,7 +15,7 @@ from chatpulse.sources.topics import FolderTopic
 from chatpulse.sources.versioned import VersionedTable
 from chatpulse.streaming import chat, mood_flips
 from chatpulse.streaming.recently_listed import start_keeping_listed
-from chatpulse.streaming.sinks import to_folder, wait_for
+from chatpulse.streaming.sinks import to_folder, to_handler, wait_for
 from tests.compare import assert_rows, rows_of
 from tests.made_up import at, land, message, record, response
 
@@ -120,6 +120,20 @@ def test_a_job_started_at_the_latest_records_skips_the_backlog_only(spark, rig,
     assert rig.written("avg_sentiment", "messages") == [("positive", 1)]
 
 
+def test_a_topic_reader_carries_on_when_retention_takes_a_file_from_under_it(spark, rig):
+    for offset in (0, 1):
+        land(rig.root / "source", "message_topic", [record(offset, 0, "good")])
+    offsets = []
+
+    def read_after_loss(batch, _):
+        (rig.root / "source" / "part-0.parquet").unlink()
+        offsets.extend(rows_of(batch, "msg_offset"))
+
+    records = FolderTopic(rig.source).read_stream(spark)
+    wait_for(to_handler(records, read_after_loss, rig.checkpoint))
+    assert offsets == [(1,)]
+
+
 def test_the_collector_resumes_without_losing_or_doubling_rows(spark, rig, directory):
     quarantine = str(rig.root / "quarantine")
     rows = [message(1, "!up"), message(1, "!up"), message(2, echo=True), message(3, channel="gone")]
