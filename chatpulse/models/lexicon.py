@@ -1,13 +1,21 @@
 """A model that adds up the weights of the words it knows."""
 
 import json
+from collections.abc import Callable
+from functools import cached_property, lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from chatpulse.functions.once import with_column_once
 from chatpulse.functions.text import words
 from chatpulse.models.base import SentimentModel, result
 from chatpulse.operators.joins import lookup_join
+from chatpulse.scratch import scratch_folder
+from chatpulse.shipping import ship_folder, ship_library
 
 
 class LexiconModel(SentimentModel):
@@ -15,7 +23,8 @@ class LexiconModel(SentimentModel):
 
     ``lexicon`` has a unique ``token`` and an integer ``weight``. Up to ``inline_limit`` words it
     becomes a constant of the plan, so scoring needs neither a shuffle nor Python. A larger lexicon
-    is joined to the texts instead, which works on tables only.
+    is joined to a table's texts, and loaded by the executors for a stream's. The result is the
+    same.
     """
 
     def __init__(self, lexicon: DataFrame, inline_limit: int = 100_000):
@@ -34,16 +43,42 @@ class LexiconModel(SentimentModel):
         if self._inline:
             return rows.withColumn("_total", self._inline.total(words(F.col(text))))
         if rows.isStreaming:
-            raise ValueError(
-                "This lexicon is too large to score a stream: raise inline_limit, "
-                "or let the executors load it through a PythonModel"
-            )
+            hashes = F.transform(words(F.col(text)), lambda word: F.xxhash64(word))
+            hashed = with_column_once(rows, "_total", hashes)
+            return hashed.withColumn("_total", self._stored_total(F.col("_total")))
         tokens = rows.select(text).distinct().withColumn("token", F.explode(words(F.col(text))))
         weighed = lookup_join(tokens, self._lexicon, ["token"])
         totals = weighed.groupBy(text).agg(F.sum("weight").alias("_total"))
         total = F.when(F.col(text).isNotNull(), F.coalesce("_total", F.lit(0)))
         return lookup_join(rows, totals, [text], "left").withColumn("_total", total)
 
+    @cached_property
+    def _stored_total(self) -> Callable[[Column], Column]:
+        """Adds up arrays of word hashes, from a copy of the lexicon in the shared folder."""
+        spark = self._lexicon.sparkSession
+        folder = scratch_folder(spark, "lexicon")
+        self._lexicon.select(F.xxhash64("token").alias("hash"), "weight").write.parquet(folder)
+        ship_library(spark)
+        locate = ship_folder(spark, folder)
+
+        @F.arrow_udf("BIGINT")
+        def add_up(texts: pa.Array) -> pa.Array:
+            known, weights = _load_weights(locate())
+            hashes = texts.flatten().to_numpy()
+            places = np.searchsorted(known, hashes) % len(known)
+            found = np.where(known[places] == hashes, weights[places], 0)
+            totals = np.bincount(texts.value_parent_indices(), found, len(texts)).astype(np.int64)
+            return pa.array(totals, mask=texts.is_null().to_numpy(zero_copy_only=False))
+
+        return add_up
+
+
+@lru_cache(maxsize=2)
+def _load_weights(folder: str) -> tuple[np.ndarray, np.ndarray]:
+    """Twelve bytes a word, read once in the life of a Python worker."""
+    table = pq.read_table(folder).sort_by("hash")
+    return table["hash"].to_numpy(), table["weight"].to_numpy()
+
 
 class _InlineLexicon:
     """The weights as an array of tiny maps, indexed by the hash of the word.

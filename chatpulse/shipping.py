@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 from pathlib import Path
 
@@ -10,6 +10,7 @@ from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from chatpulse.scratch import scratch_folder
+from chatpulse.session import is_local
 from chatpulse.sources.filesystem import SharedPath
 
 _shipped_to: set[str] = set()
@@ -22,20 +23,29 @@ def ship_library(spark: SparkSession) -> None:
     # A package that is not a plain folder was imported from an archive given to spark-submit.
     if application in _shipped_to or not package.is_dir():
         return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    path = f"{scratch_folder(spark, 'library')}.zip"
-    SharedPath(spark, path).publish_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    spark.sparkContext.addPyFile(_share_archive(spark, package.parent, package.rglob("*.py")))
     _shipped_to.add(application)
 
 
 def ship_folder(spark: SparkSession, folder: str) -> Callable[[], str]:
-    """Return a function that tells a task where it can open a shared folder as plain files."""
+    """Return a function that tells a task where it can open a folder's content as plain files."""
     mounted = SharedPath(spark, folder).mounted_path()
-    if mounted:
+    if mounted and is_local(spark):
         return lambda: mounted
-    spark.sparkContext.addFile(folder, recursive=True)
+    if mounted:
+        # Executors may not have this machine's folder, and Spark sends one only as an archive.
+        folder = _share_archive(spark, Path(mounted), Path(mounted).rglob("*"))
+        spark.sparkContext.addArchive(folder)
+    else:
+        spark.sparkContext.addFile(folder, recursive=True)
     return partial(SparkFiles.get, folder.rstrip("/").rpartition("/")[2])
+
+
+def _share_archive(spark: SparkSession, root: Path, files: Iterable[Path]) -> str:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for file in filter(Path.is_file, files):
+            archive.writestr(str(file.relative_to(root)), file.read_bytes())
+    path = f"{scratch_folder(spark, 'shipped')}.zip"
+    SharedPath(spark, path).publish_bytes(content.getvalue())
+    return path
