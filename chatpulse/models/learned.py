@@ -2,7 +2,7 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,17 +27,20 @@ class LearnedModel(SentimentModel):
 
     @classmethod
     def train(
-        cls, examples: DataFrame, vocabulary_size: int = 1 << 18, iterations: int = 30
+        cls, examples: DataFrame, features: int = 1 << 18, iterations: int = 30
     ) -> "LearnedModel":
-        """Fit on rows with a non-null ``content`` and one of the three labels as ``sentiment``."""
-        training, count = _training_rows(examples)
-        vocabulary = CountVectorizer(
+        """Fit on rows with a non-null ``content`` and one of the three labels as ``sentiment``.
+
+        Terms are hashed, so none is left out and no vocabulary is gathered. They share as many
+        ``features`` as given, or fewer if the examples cannot fill them.
+        """
+        training, count, terms = _training_rows(examples)
+        hashing = HashingTF(
             inputCol="_terms",
             outputCol="_features",
-            vocabSize=vocabulary_size,
-            minDF=2,
+            numFeatures=min(features, 4 * terms),
             binary=True,
-        ).fit(training)
+        )
         classifier = LogisticRegression(
             featuresCol="_features",
             labelCol="_class",
@@ -49,8 +52,8 @@ class LearnedModel(SentimentModel):
             standardization=False,
             regParam=1 / count,
             maxIter=iterations,
-        ).fit(vocabulary.transform(training))
-        return cls(PipelineModel([vocabulary, classifier]))
+        ).fit(hashing.transform(training))
+        return cls(PipelineModel([hashing, classifier]))
 
     @classmethod
     def load(cls, path: str) -> "LearnedModel":
@@ -69,7 +72,7 @@ class LearnedModel(SentimentModel):
         return predicted.withColumn("sentiment", sentiment).drop(*working_columns)
 
 
-def _training_rows(examples: DataFrame) -> tuple[DataFrame, int]:
+def _training_rows(examples: DataFrame) -> tuple[DataFrame, int, int]:
     # Add-one smoothing of the class prior: a label without examples stays possible.
     prior = examples.sparkSession.range(len(LABELS), numPartitions=1).select(
         F.lit("").alias("content"), F.col("id").alias("_class")
@@ -79,9 +82,11 @@ def _training_rows(examples: DataFrame) -> tuple[DataFrame, int]:
     # Hand-labelled data comes in few files, and fitting passes over it dozens of times.
     spread = rows.hint("rebalance")
     training, found = checkpoint_measured(
-        _with_terms(spread, "content").drop("content"), count=F.count("*")
+        _with_terms(spread, "content").drop("content"),
+        count=F.count("*"),
+        terms=F.sum(F.size("_terms")),
     )
-    return training, found["count"]
+    return training, found["count"], found["terms"]
 
 
 def _with_terms(rows: DataFrame, text: str) -> DataFrame:
