@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,8 +15,8 @@ from chatpulse.session import shuffle_width
 BROADCAST_LIMIT = "spark.chatpulse.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 
-_MAX_HOT_KEYS = 1000
-_MAX_STREAM_SALTS = 32
+# The most counters that Spark allows a frequent-items sketch.
+_SKETCH_COUNTERS = 1_000_000
 
 
 def lookup_join(
@@ -63,20 +64,32 @@ def total_bytes(table: DataFrame) -> Column:
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     salts = shuffle_width(rows.sparkSession)
     if rows.isStreaming:
-        # Which keys will be hot is not known when a stream starts, so all are spread a little.
-        hot, salts = F.lit(True), min(salts, _MAX_STREAM_SALTS)
+        # Which keys will be hot is not known when a stream starts, so all are spread. The root
+        # balances a hot key's share of a task against the number of copies of the table.
+        hot, salts = F.lit(True), math.isqrt(salts - 1) + 1
     else:
         hot = F.xxhash64(*on).isin(_hot_key_hashes(rows, on, salts))
-    # A row's input partition is the same in every attempt of a task, which a random salt is not.
-    salt = F.when(hot, F.spark_partition_id() % salts).otherwise(0)
+    salt = F.when(hot, F.pmod(_row_hash(rows), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
     copies = table.withColumn("_salt", every_salt).hint("merge")
     return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """The same in every attempt of a task, which a random salt is not.
+
+    Times, offsets and numeric ids tell most rows apart without reading wide columns. The input
+    partition also spreads rows that are identical.
+    """
+    atomic = [field for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    narrow = [one.name for one in atomic if not isinstance(one.dataType, (StringType, BinaryType))]
+    return F.hash(F.spark_partition_id(), *narrow)
+
+
 def _hot_key_hashes(rows: DataFrame, on: Sequence[str], tasks: int) -> list[int]:
-    """Hashes of the keys that would fill more than half of a task on their own."""
-    frequent = F.expr(f"approx_top_k(key_hash, {_MAX_HOT_KEYS}, {20 * _MAX_HOT_KEYS})")
+    """Hashes of the keys that would fill more than half of a task: fewer than two for each task."""
+    counters = min(100 * tasks, _SKETCH_COUNTERS)
+    frequent = F.expr(f"approx_top_k(key_hash, {2 * tasks}, {counters})")
     total, top = rows.select(F.xxhash64(*on).alias("key_hash")).agg(F.count("*"), frequent).first()
     return [key_hash for key_hash, count in top if 2 * tasks * count > total]
 
