@@ -10,42 +10,50 @@ so the exact answer is put together from two parts:
   prefix and position filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate
   Detection", 2008).
 * Every other link needs a shared ordinary author, who has few channels.
+
+A set of hubs is never gathered into one row: twins are recognised by sums of their hubs' hashes.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatpulse.operators.graphs import connected_components
 from chatpulse.operators.joins import lookup_join, sized
 from chatpulse.operators.messages import drop_echoes
-from chatpulse.scratch import checkpoint
+from chatpulse.operators.ordering import number_rows
+from chatpulse.scratch import checkpoint, stage
 from chatpulse.session import shuffle_width
 
-_TWIN_KEY = ("authors", "hubs")
+_TWIN_KEY = ("authors", "hubs", "hub_digest")
 
 
-def channel_communities(
-    chat: DataFrame, one_in: int = 10, hub_channels: int = 64, max_hubs: int = 4096
-) -> DataFrame:
+def channel_communities(chat: DataFrame, one_in: int = 10, hub_channels: int = 64) -> DataFrame:
     """Each channel's audience size, number of links, community and that community's size.
 
-    A community is named after its least channel. Hubs are the ``max_hubs`` authors of widest reach
-    among those in more than ``hub_channels`` channels. Both numbers only move work between the two
-    parts and never change the result.
+    A community is named after its least channel. Hubs are all authors in more than ``hub_channels``
+    channels. That number only moves work between the two parts and never changes the result.
     """
-    members = _members(chat, hub_channels, max_hubs)
+    members = _members(chat, hub_channels)
+    is_hub = F.col("reach").isNotNull()
+    hashes = [F.xxhash64(F.lit(seed), "author").cast("decimal(20)") for seed in (0, 1)]
+    digest = F.concat_ws(",", *(F.sum(F.when(is_hub, one)) for one in hashes))
     profiles, profile_bytes = sized(
         members.groupBy("channel").agg(
-            F.count("*").alias("authors"), F.sort_array(F.collect_list("hub")).alias("hubs")
+            F.count("*").alias("authors"),
+            F.count_if(is_hub).alias("hubs"),
+            digest.alias("hub_digest"),
         )
     )
+    counts = profiles.drop("hub_digest")
+    members = stage(lookup_join(members, counts, ["channel"], table_bytes=profile_bytes))
     delegates = (
-        profiles.where(one_in * F.size("hubs") >= F.col("authors"))
+        profiles.where(one_in * F.col("hubs") >= F.col("authors"))
         .groupBy(*_TWIN_KEY)
         .agg(F.min("channel").alias("channel"), F.count("*").alias("twins"))
     )
-    hub_links = checkpoint(_links_by_hubs(delegates, one_in))
-    other_links = checkpoint(_other_links(members, profiles, profile_bytes, one_in))
+    hubs, ordinary = members.where(is_hub), members.where(~is_hub)
+    hub_links = stage(_links_by_hubs(hubs, delegates, one_in))
+    other_links = stage(_other_links(ordinary, hubs, one_in))
     channels = checkpoint(_count_links(profiles, delegates, hub_links, other_links))
 
     to_delegates = channels.select(F.col("delegate").alias("low"), F.col("channel").alias("high"))
@@ -63,52 +71,57 @@ def channel_communities(
     )
 
 
-def _members(chat: DataFrame, hub_channels: int, max_hubs: int) -> DataFrame:
-    """Distinct channel and author. ``hub`` numbers the hubs, from the commonest on."""
+def _members(chat: DataFrame, hub_channels: int) -> DataFrame:
+    """Distinct channel and author. A hub also has its number of channels, its ``reach``."""
     members = checkpoint(drop_echoes(chat).select("channel", "author").dropna().distinct())
-    commonest_first = (F.desc("count"), "author")
-    hubs = (
-        members.groupBy("author")
-        .count()
-        .where(F.col("count") > hub_channels)
-        .orderBy(*commonest_first)
-        .limit(max_hubs)
-        .select("author", F.row_number().over(Window.orderBy(*commonest_first)).alias("hub"))
-    )
-    return lookup_join(members, hubs, ["author"], "left")
+    reaches = members.groupBy("author").agg(F.count("*").alias("reach"))
+    return lookup_join(members, reaches.where(F.col("reach") > hub_channels), ["author"], "left")
 
 
-def _links_by_hubs(delegates: DataFrame, one_in: int) -> DataFrame:
+def _links_by_hubs(hubs: DataFrame, delegates: DataFrame, one_in: int) -> DataFrame:
     """The delegates that hubs alone link. A link to itself joins a delegate's own twins."""
+    own_hubs = lookup_join(hubs, delegates.select("channel", "twins"), ["channel"])
+    commonest_first = own_hubs.withColumn("reach", -F.col("reach"))
+    ranked = number_rows(commonest_first, ["reach", "author"], by=["channel"], name="rank")
     # If a hub is the rarest that two channels share, they share no more than its rank in either.
-    rare_hubs = (
-        delegates.select("*", F.posexplode("hubs").alias("rank", "hub"))
-        .withColumn("rank", F.col("rank") + 1)
-        .where(one_in * F.col("rank") >= F.col("authors"))
-    )
-    low, high = (_as_side(rare_hubs, side, shared="hub") for side in ("low", "high"))
-    return (
-        lookup_join(_spread(low, "low"), high, ["hub"])
+    rare_hubs = ranked.where(one_in * F.col("rank") >= F.col("authors"))
+    low, high = (_as_side(rare_hubs, side, shared="author") for side in ("low", "high"))
+    pairs = (
+        lookup_join(_spread(low, "low"), high, ["author"])
         .where((F.col("low") <= F.col("high")) & _is_link(F.least("low_rank", "high_rank"), one_in))
-        .where(_is_link(F.size(_shared_hubs()), one_in))
-        .where(F.array_max(_shared_hubs()) == F.col("hub"))
-        .select("low", "high", "low_twins", "high_twins")
+        .select("low", "high", "low_authors", "high_authors", "low_twins", "high_twins")
+        .distinct()
     )
+    links = _with_shared_hubs(pairs, hubs).where(_is_link(F.col("shared_hubs"), one_in))
+    return links.select("low", "high", "low_twins", "high_twins")
 
 
-def _other_links(
-    members: DataFrame, profiles: DataFrame, profile_bytes: int, one_in: int
-) -> DataFrame:
+def _other_links(ordinary: DataFrame, hubs: DataFrame, one_in: int) -> DataFrame:
     """The pairs that hubs alone do not link, but hubs and ordinary authors together do."""
-    ordinary = members.where(F.col("hub").isNull()).drop("hub")
     low, high = (_as_side(_spread(ordinary, "author"), side, "author") for side in ("low", "high"))
-    shared = low.join(high.hint("merge"), "author").where(F.col("low") < F.col("high"))
-    pairs = shared.groupBy("low", "high").count()
-    for side in ("low", "high"):
-        pairs = lookup_join(pairs, _as_side(profiles, side), [side], table_bytes=profile_bytes)
-    hubs = F.size(_shared_hubs())
-    linked = _is_link(hubs + F.col("count"), one_in) & ~_is_link(hubs, one_in)
-    return pairs.where(linked).select("low", "high")
+    of_similar_size = _is_link(F.least("low_authors", "high_authors"), one_in)
+    pairs = (
+        low.join(high.hint("merge"), "author")
+        .where((F.col("low") < F.col("high")) & of_similar_size)
+        .groupBy("low", "high", "low_authors", "high_authors", "low_hubs", "high_hubs")
+        .count()
+        .where(_is_link(F.col("count") + F.least("low_hubs", "high_hubs"), one_in))
+    )
+    shared = F.col("shared_hubs")
+    linked = _is_link(shared + F.col("count"), one_in) & ~_is_link(shared, one_in)
+    return _with_shared_hubs(pairs, hubs).where(linked).select("low", "high")
+
+
+def _with_shared_hubs(pairs: DataFrame, hubs: DataFrame) -> DataFrame:
+    pairs = stage(pairs)
+    low, high = (hubs.select(F.col("channel").alias(side), "author") for side in ("low", "high"))
+    shared = (
+        lookup_join(_spread(pairs.select("low", "high"), "high"), low, ["low"])
+        .join(high, ["high", "author"], "left_semi")
+        .groupBy("low", "high")
+        .agg(F.count("*").alias("shared_hubs"))
+    )
+    return pairs.join(shared, ["low", "high"], "left").fillna(0, ["shared_hubs"])
 
 
 def _count_links(
@@ -145,17 +158,13 @@ def _spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), key)
 
 
-def _as_side(channels: DataFrame, side: str, shared: str | None = None) -> DataFrame:
+def _as_side(channels: DataFrame, side: str, shared: str) -> DataFrame:
     """Name ``channel`` after one side of a pair, and prefix its other columns with that side."""
     others = [name for name in channels.columns if name not in ("channel", shared)]
     prefixed = {name: f"{side}_{name}" for name in others}
     return channels.withColumnsRenamed({"channel": side, **prefixed})
 
 
-def _shared_hubs() -> Column:
-    return F.array_intersect("low_hubs", "high_hubs")
-
-
 def _is_link(shared: Column, one_in: int) -> Column:
     """``one_in * shared >= union``, where the union is both audiences less what they share."""
     return (one_in + 1) * shared >= F.col("low_authors") + F.col("high_authors")
