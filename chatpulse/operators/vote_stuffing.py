@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chatpulse.functions.labels import sum_each
 from chatpulse.functions.once import with_column_once
 from chatpulse.functions.text import squeezed
-from chatpulse.functions.times import MICROS_PER_SECOND, floor_time, plus_seconds
+from chatpulse.functions.times import floor_time, plus_seconds
 from chatpulse.operators.joins import lookup_join
 from chatpulse.operators.sessions import session_slots, slot_of
 
@@ -56,15 +56,18 @@ def flooding_authors(messages: DataFrame, span_seconds: int = 30, min_peak: int
     slice_seconds = _SPANS_PER_SLICE * span_seconds
     own_slice = floor_time(sent_at, slice_seconds)
     slice_reached = floor_time(plus_seconds(sent_at, span_seconds), slice_seconds)
-    span = (
-        Window.partitionBy(*_SENDER, "slice")
-        .orderBy(F.unix_micros(sent_at))
-        .rangeBetween(1 - span_seconds * MICROS_PER_SECOND, 0)
-    )
+    # Messages enter the count when they are sent and leave it a span later. A running sum of these
+    # steps is linear, whereas Spark adds a sliding frame up anew for every row.
+    steps = [
+        F.struct(plus_seconds(sent_at, delay).alias("at"), (sign * F.col("messages")).alias("step"))
+        for delay, sign in ((0, 1), (span_seconds, -1))
+    ]
+    so_far = Window.partitionBy(*_SENDER, "slice").orderBy("at")
     return (
         instants.withColumn("slice", F.explode(F.array_distinct(F.array(own_slice, slice_reached))))
-        .withColumn("rate", F.sum("messages").over(span))
-        .where(F.col("slice") == own_slice)
+        .select("*", F.inline(F.array(*steps)))
+        .withColumn("rate", F.sum("step").over(so_far))
+        .where((F.col("slice") == own_slice) & (F.col("step") > 0))
         .groupBy(*_SENDER)
         .agg(
             F.max("rate").alias("peak_messages"),
