@@ -4,22 +4,31 @@ Plain ``from_json`` accepts single quotes and trailing text, and reads the numbe
 string ``"7"``. Here fields are declared as ``VARIANT``, which remembers each value's JSON type.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatpulse.functions.once import with_column_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+_END_MARK = secrets.token_hex(8)
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
-    """Append ``text`` parsed into a struct of ``fields``: null unless it is one JSON object."""
-    # The parser stops after the first value. Embedding the text in an array, ahead of a marker,
-    # makes it read to the very end, so that anything after the object is noticed.
-    framed = F.concat(F.lit("["), text, F.lit(',{"_end":true}]'))
-    elements = F.from_json(framed, f"ARRAY<STRUCT<{fields}, _end VARIANT>>", _STRICT)
+    """Append ``text`` parsed into a struct of ``fields``: null unless it is one JSON object.
+
+    Of a key that an object repeats, at any depth, the last value counts. Spark offers that only as
+    a setting of the session, which this function turns on.
+    """
+    rows.sparkSession.conf.set(_ALLOW_REPEATED_KEYS, "true")
+    # The parser stops after the first value. Embedding the text in an array, ahead of a mark that
+    # no text can guess, makes it read to the very end and notice anything after the object.
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"_end":"{_END_MARK}"}}]'))
+    elements = F.from_json(framed, f"ARRAY<STRUCT<{fields}, _end STRING>>", _STRICT)
     parsed = with_column_once(rows, name, elements)
-    complete = (F.size(name) == 2) & F.get(name, 1)["_end"].isNotNull()
+    complete = (F.size(name) == 2) & (F.get(name, 1)["_end"] == _END_MARK)
     return parsed.withColumn(name, F.when(complete, F.get(name, 0)))
 
 
