@@ -9,6 +9,7 @@ from chatpulse.functions.labels import sum_each
 from chatpulse.functions.text import lenient_text
 from chatpulse.functions.times import HOUR, floor_time
 from chatpulse.operators.mood import by_channel_and_hour
+from chatpulse.session import shuffle_width
 
 _DELAY_PERCENTILES = (50, 95, 99)
 
@@ -55,12 +56,18 @@ def frequent_messages(records: DataFrame, share: float = 0.005, error: float = 0
     """
     # The sketch is off by at most 3.5 / counters of the stream; this keeps that under error / 2.
     counters = math.ceil(7 / error)
-    top = F.expr(f"approx_top_k(msg_text, {math.ceil(1 / (share - error))}, {counters})")
+    places = math.ceil(1 / (share - error))
+    sketch = F.expr(f"approx_top_k_accumulate(msg_text, {counters})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {places})")
+    # An hour's sketches are merged in two levels, so that no task gets one from every other.
+    lane = F.spark_partition_id() % (math.isqrt(shuffle_width(records.sparkSession)) + 1)
     return (
         records.where(F.col("msg_value").isNotNull())
-        .withColumn("msg_text", lenient_text(F.col("msg_value")))
-        .groupBy(floor_time(F.col("msg_time"), HOUR).alias("hour_start"))
-        .agg(top.alias("top"), F.count("*").alias("hour_messages"))
+        .withColumns({"msg_text": lenient_text(F.col("msg_value")), "lane": lane})
+        .groupBy(floor_time(F.col("msg_time"), HOUR).alias("hour_start"), "lane")
+        .agg(sketch.alias("sketch"), F.count("*").alias("hour_messages"))
+        .groupBy("hour_start")
+        .agg(top.alias("top"), *sum_each("hour_messages"))
         .select("hour_start", F.inline("top").alias("msg_text", "occurrences"), "hour_messages")
         .where(F.col("occurrences") >= (share - error / 2) * F.col("hour_messages"))
     )
