@@ -14,16 +14,20 @@ def drop_redeliveries(messages: DataFrame, lateness: str = "30 minutes") -> Data
     Rows without an id cannot be recognised and all stay. A message is remembered by a fixed-size
     digest until it is older than ``lateness``; deliveries that come later than that are dropped.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*_DELIVERY_FIELDS)), 256))
+    fields = F.struct(*_DELIVERY_FIELDS, F.unix_micros("sent_at"))
+    digest = F.unhex(F.sha2(F.to_json(fields), 256))
     identified = F.col("message_id").isNotNull()
-    # Streaming deduplication does not combine rows before its shuffle. A first pass per input
-    # partition does, so that a storm of copies of one message does not land on one task.
+    # Spark's first watermark is the epoch, which would make earlier times late from the start.
+    clock = F.greatest("sent_at", F.timestamp_millis(F.lit(1)))
+    # Streaming deduplication does not combine rows before its shuffle. Dropping the repeats within
+    # each Arrow batch does, so that a storm of copies of one message does not land on one task.
+    is_repeat = F.pandas_udf(lambda digests: digests.duplicated(), "BOOLEAN")
     first_deliveries = (
         messages.where(identified)
-        .withColumns({"_digest": digest, "_origin": F.spark_partition_id()})
-        .withWatermark("sent_at", lateness)
-        .dropDuplicates(["sent_at", "_digest", "_origin"])
-        .dropDuplicates(["sent_at", "_digest"])
+        .withColumns({"_digest": digest, "_clock": clock})
+        .where(~is_repeat.asNondeterministic()("_digest"))
+        .withWatermark("_clock", lateness)
+        .dropDuplicates(["_clock", "_digest"])
     )
     return messages.where(~identified).unionByName(first_deliveries.select(*messages.columns))
 
