@@ -1,6 +1,6 @@
 """The chat archive: one current row per message id, kept up to date from landed log lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse import scratch
@@ -14,9 +14,47 @@ _MESSAGE_FIELDS = ("sent_at", "channel", "author", "content")
 _LINE_ORDER = ("landed_at", "line_id")
 
 
-def start_archive(chat: DataFrame, output: str, quarantine: str) -> VersionedTable:
+class Archive:
+    """A base of messages, and one further ``generation`` for each load with the rows it changed.
+
+    Message ids are random, so a load touches every part of the archive. Appending its changes and
+    resolving them on reading makes a merge write only as much as it brings.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = VersionedTable(spark, path, partition_by="generation")
+
+    def exists(self) -> bool:
+        return self._table.exists()
+
+    def read(self) -> DataFrame:
+        """The current row of every message. The base is not shuffled while changes are few."""
+        base, *later = sorted(map(int, self._table.partitions())) or [0]
+        rows = self._table.read([base])
+        if later:
+            changes = last_per_key(self._table.read(later), ["message_id"], ["generation"])
+            rows = lookup_join(rows, changes.select("message_id"), ["message_id"], "left_anti")
+            rows = rows.unionByName(changes)
+        return rows.drop("generation")
+
+    def look_up(self, ids: DataFrame) -> DataFrame:
+        """The current rows of the messages with a ``message_id`` in ``ids``."""
+        stored = lookup_join(self._table.read(), ids, ["message_id"], "left_semi")
+        return last_per_key(stored, ["message_id"], ["generation"]).drop("generation")
+
+    def append(self, changes: DataFrame) -> None:
+        """Let rows take the place of those with their ids."""
+        generation = F.lit(self._table.version())
+        self._table.replace_partitions(changes.withColumn("generation", generation))
+
+    def compact(self) -> None:
+        """Fold all changes into a new base, which makes reading a plain scan again."""
+        self._table.replace_all(self.read().withColumn("generation", F.lit(0)))
+
+
+def start_archive(chat: DataFrame, output: str, quarantine: str) -> Archive:
     """Create the archive from each message's first delivery. Rows without an id are set aside."""
-    archive = VersionedTable(chat.sparkSession, output, bucket_by=["message_id"])
+    archive = Archive(chat.sparkSession, output)
     if archive.exists():
         raise FileExistsError(f"{output} already holds an archive")
     identified = F.col("message_id").isNotNull()
@@ -25,7 +63,7 @@ def start_archive(chat: DataFrame, output: str, quarantine: str) -> VersionedTab
 
     deliveries = chat.where(identified).select("message_id", "received_at", *_MESSAGE_FIELDS)
     messages = first_per_key(deliveries, ["message_id"], ["received_at", *_MESSAGE_FIELDS])
-    archive.replace_all(
+    archive.append(
         messages.drop("received_at").withColumns(
             {
                 "landed_at": F.lit(None).cast("timestamp"),
@@ -37,7 +75,7 @@ def start_archive(chat: DataFrame, output: str, quarantine: str) -> VersionedTab
     return archive
 
 
-def merge_into_archive(lines: DataFrame, output: str, quarantine: str) -> VersionedTable:
+def merge_into_archive(lines: DataFrame, output: str, quarantine: str) -> Archive:
     """Upsert log lines by message id. ``merge_action`` is what a row's newest line did to it.
 
     A row remembers the line it came from, so older or repeated lines change nothing.
@@ -60,28 +98,26 @@ def merge_into_archive(lines: DataFrame, output: str, quarantine: str) -> Versio
     set_aside.upsert(bad_lines, ["line_id"])
 
     updates = parsed.where(identified).select("message_id", *_MESSAGE_FIELDS, *_LINE_ORDER)
-    newest = last_per_key(updates, ["message_id"], _LINE_ORDER)
-    archive = VersionedTable(spark, output, bucket_by=["message_id"])
-    archive.merge(newest.withColumn("merge_action", F.lit("inserted")), _apply_updates)
+    changes = last_per_key(updates, ["message_id"], _LINE_ORDER)
+    changes = changes.withColumn("merge_action", F.lit("inserted"))
+    archive = Archive(spark, output)
+    archive.append(_newer_than_stored(changes, archive) if archive.exists() else changes)
     return archive
 
 
-def _apply_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The archive is far larger than a load, so it is the side that should not be shuffled."""
+def _newer_than_stored(changes: DataFrame, archive: Archive) -> DataFrame:
     message, line = F.struct(*_MESSAGE_FIELDS), F.struct(*_LINE_ORDER)
-    addressed = lookup_join(stored, updates.select("message_id"), ["message_id"], "left_semi")
-    old = addressed.select("message_id", message.alias("old_message"), line.alias("old_line"))
+    stored = archive.look_up(changes.select("message_id"))
+    old = stored.select("message_id", message.alias("old_message"), line.alias("old_line"))
     is_new = F.col("old_message").isNull()
     action = (
         F.when(is_new, "inserted")
         .when(message == F.col("old_message"), "unchanged")
         .otherwise("updated")
     )
-    accepted = scratch.checkpoint(
-        updates.join(old, "message_id", "left")
+    return (
+        changes.join(old, "message_id", "left")
         .where(is_new | (line > F.col("old_line")))
         .withColumn("merge_action", action)
-        .select(*stored.columns)
+        .select(*changes.columns)
     )
-    kept = lookup_join(stored, accepted.select("message_id"), ["message_id"], "left_anti")
-    return kept.unionByName(accepted)

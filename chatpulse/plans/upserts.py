@@ -4,19 +4,21 @@ Each merge gives the same table however its input is split into loads, and in wh
 load has a name of the caller's choice, and a name that comes again is ignored.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatpulse.functions.keys import parse_window_key
 from chatpulse.functions.labels import sum_each
 from chatpulse.functions.text import lenient_text
-from chatpulse.functions.times import utc_date
+from chatpulse.functions.times import HOUR, utc_date
 from chatpulse.sources.directory import directory_listings, unreadable_responses
 from chatpulse.sources.versioned import Load, VersionedTable
 
 _LISTING_ORDER = ("last_seen", "response_id", "list_position")
 _LISTING_FIELDS = ("user_name", "game_name", "title", "viewer_count")
 
-_DECISION = ("topic", "decision_key")
+_DECISION = ("key_hour", "topic", "decision_key")
+_MALFORMED_KEY_PARTITIONS = 16
 _RECORD_ORDER = ("published_at", "partition_no", "msg_offset")
 
 
@@ -63,16 +65,18 @@ def compact_decisions(records: DataFrame, output: str, load: str) -> VersionedTa
     """Merge decision records into ``<output>/current``: the newest payload per topic and key.
 
     A count of distinct payloads cannot be added up across loads, so ``<output>/versions`` keeps one
-    row per distinct payload, and the buckets that a load touches are summarised from it.
+    row per distinct payload, and the hours that a load touches are summarised from it. Both are
+    split by the hour in the key, so a load of recent decisions leaves the history alone.
     """
     spark = records.sparkSession
-    versions = VersionedTable(spark, f"{output}/versions", bucket_by=_DECISION)
-    current = VersionedTable(spark, f"{output}/current", bucket_by=_DECISION)
+    versions = VersionedTable(spark, f"{output}/versions", partition_by="key_hour")
+    current = VersionedTable(spark, f"{output}/current", partition_by="key_hour")
     if current.has_applied(Load(load)):
         return current
 
     deliveries = records.where(F.col("msg_key").isNotNull()).withColumns(
         {
+            "key_hour": _key_hour(F.col("msg_key")),
             "decision_key": lenient_text(F.col("msg_key")),
             "payload": lenient_text(F.col("msg_value")),
             "published_at": F.col("msg_time"),
@@ -93,15 +97,21 @@ def compact_decisions(records: DataFrame, output: str, load: str) -> VersionedTa
             F.count("*").alias("versions"),
         )
     )
-    current.upsert(summaries, _DECISION, Load(load))
+    current.replace_partitions(summaries.hint("rebalance", "key_hour"), Load(load))
     return current
 
 
+def _key_hour(key: Column) -> Column:
+    """Hours from the epoch to the window's start. Malformed keys are spread over a few below 0."""
+    hour = F.floor(F.unix_seconds(parse_window_key(key)["start"]) / HOUR)
+    return F.coalesce(hour, -1 - F.pmod(F.hash(lenient_text(key)), _MALFORMED_KEY_PARTITIONS))
+
+
 def _per_payload(deliveries: DataFrame) -> DataFrame:
-    # Without the rebalance every task would write a small file into every bucket.
+    # Without the rebalance every task would write a small file into every hour.
     return (
         deliveries.groupBy(*_DECISION, "payload")
         .agg(F.max(F.struct(*_RECORD_ORDER)).alias("newest"), *sum_each("deliveries"))
         .select(*_DECISION, "payload", "newest.*", "deliveries")
-        .hint("rebalance", *_DECISION)
+        .hint("rebalance", "key_hour")
     )

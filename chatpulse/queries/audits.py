@@ -16,7 +16,7 @@ def compact_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "decision_topic")
     for number, part in enumerate(instalments(records, "msg_time", 2)):
         table = upserts.compact_decisions(part, output, f"records-{number}")
-    return table.read()
+    return table.read().drop("key_hour")
 
 
 def validate_decisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,9 +59,9 @@ class _Commit:
 class VersionedTable:
     """A table split by a column or by the hash of its keys. The first write fixes that layout.
 
-    ``partition_by`` names a date or integer column without nulls. ``bucket_by`` names key columns,
-    hashed into as many buckets as the session has shuffle partitions. With neither, the table is a
-    single partition.
+    ``partition_by`` names a column of dates, integers or plain words, without nulls. ``bucket_by``
+    names key columns, hashed into as many buckets as the session has shuffle partitions. With
+    neither, the table is a single partition.
 
     Once it is ``keep_versions`` commits old, an object removes what it wrote itself and has since
     superseded, which bounds the files of a long stream. It never removes those of an earlier run.
@@ -85,15 +85,28 @@ class VersionedTable:
         self._own_old_writes: set[str] = set()
 
     def exists(self) -> bool:
-        return self._head().version > 0
+        return self.version() > 0
+
+    def version(self) -> int:
+        """How many writes the table has had."""
+        return self._head().version
+
+    def last_loads(self) -> dict[str, int]:
+        """For each name, the number of the last load that was applied."""
+        return self._head().last_loads
+
+    def partitions(self) -> list[str]:
+        """The values of the partition column, as text."""
+        return [name.partition("=")[2] for name in self._head().write_by_partition]
 
     def has_applied(self, load: Load) -> bool:
         return self._head().covers(load)
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the DataFrame."""
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        """The table, or some partitions, as of now. Later writes do not change the DataFrame."""
         head = self._head()
-        return self._scan(head, head.write_by_partition)
+        wanted = head.write_by_partition if partitions is None else head.folder_names(partitions)
+        return self._scan(head, wanted)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """Only the partitions in which ``rows`` would be stored."""
@@ -101,11 +114,13 @@ class VersionedTable:
         values = head.place(rows).agg(F.collect_set(head.partition_by)).first()[0]
         return self._scan(head, head.folder_names(values))
 
-    def replace_partitions(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Replace the partitions that occur in ``rows`` and leave the others alone."""
+    def replace_partitions(
+        self, rows: DataFrame, load: Load | None = None, dropped: Collection = ()
+    ) -> None:
+        """Replace the partitions that occur in ``rows``. Of the others, only ``dropped`` go."""
         head = self._head()
         if not head.covers(load):
-            self._write(head, rows, load, retire=())
+            self._write(head, rows, load, retire=head.folder_names(dropped))
 
     def replace_all(self, rows: DataFrame, load: Load | None = None) -> None:
         """Make ``rows`` the whole table."""
