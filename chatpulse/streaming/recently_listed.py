@@ -3,6 +3,9 @@
 A stream-stream join would store every message, and scan a channel's messages again for each of its
 listings, all in one task. Here listings are reduced to one row of *cover* per channel and slice of
 time. Messages look their cover up, and only those without any have to wait.
+
+Waiting messages are written once and never again. A cover only grows, so a waiting message is due
+exactly when a new poll covers it for the first time. Slices are forgotten whole.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +19,8 @@ from chatpulse.sources.versioned import Load, VersionedTable
 from chatpulse.streaming.sinks import AVAILABLE_NOW, append_once, to_handler
 
 _COVER_KEY = ("listed_channel", "slice")
+_CLOCKS = ("message", "poll")
+_NEVER = -(1 << 62)
 
 
 def start_keeping_listed(
@@ -29,8 +34,8 @@ def start_keeping_listed(
 ) -> StreamingQuery:
     """Append each message whose channel was listed at most ``fresh_seconds`` before it was sent.
 
-    Either stream may run ahead by any amount. A waiting message or a cover is forgotten once the
-    other stream has passed it by ``lateness_seconds``.
+    Either stream may run ahead by any amount. A slice of waiting messages or of covers is forgotten
+    once the other stream has passed its end by ``lateness_seconds``.
     """
     polls = listings.select(F.col("channel").alias("listed_channel"), "fetched_at")
     match = _Match(messages.sparkSession, output, checkpoint, fresh_seconds, lateness_seconds)
@@ -52,54 +57,86 @@ class _Match:
         self._output = output
         self._fresh = fresh_seconds
         self._lateness = lateness_seconds
-        self._waiting = VersionedTable(spark, f"{checkpoint}/waiting")
+        # A lot is what one micro-batch left waiting in one slice: "<slice>_<batch number>".
+        self._waiting = VersionedTable(spark, f"{checkpoint}/waiting", partition_by="lot")
         self._covers = VersionedTable(spark, f"{checkpoint}/covers")
+        self._clocks = VersionedTable(spark, f"{checkpoint}/clocks")
 
     def __call__(self, batch: DataFrame, load: Load) -> None:
         batch, newest = checkpoint_measured(
             batch,
             message=F.unix_seconds(F.max("sent_at")),
             poll=F.unix_seconds(F.max("fetched_at")),
+            polled=F.collect_set(self._slice_of(F.col("fetched_at"))),
         )
+        message_clock, poll_clock = self._advance_clocks(batch.sparkSession, newest, load)
         is_poll = F.col("fetched_at").isNotNull()
         covers, cover_bytes = sized(self._all_covers(batch.where(is_poll)))
-        messages = batch.where(~is_poll).drop("listed_channel", "fetched_at")
-        if self._waiting.exists():
-            messages = messages.unionByName(self._waiting.read())
 
-        sent_at = F.col("sent_at")
-        keyed = messages.withColumns(
-            {"listed_channel": F.lower("channel"), "slice": floor_time(sent_at, self._fresh)}
-        )
-        looked_up = lookup_join(keyed, covers, _COVER_KEY, "left", cover_bytes)
-        covered = ((sent_at <= F.col("until")) | (sent_at >= F.col("since"))).eqNullSafe(True)
-        waiting = looked_up.where(~covered & self._may_still_match(sent_at, newest["poll"]))
-        slice_end = plus_seconds(F.col("slice"), self._fresh)
-        useful = covers.where(self._may_still_match(slice_end, newest["message"]))
+        def with_cover(messages: DataFrame) -> DataFrame:
+            keys = {"listed_channel": F.lower("channel"), "slice": self._slice_of(F.col("sent_at"))}
+            return lookup_join(messages.withColumns(keys), covers, _COVER_KEY, "left", cover_bytes)
+
+        messages = batch.where(~is_poll).drop("listed_channel", "fetched_at")
+        arrived, is_covered = with_cover(messages), _is_within("since", "until")
+        due = arrived.where(is_covered)
+        slices = {lot: int(lot.partition("_")[0]) for lot in self._waiting.partitions()}
+        polled = {first + later for first in newest["polled"] for later in (0, self._fresh)}
+        if revisited := [lot for lot in slices if slices[lot] in polled]:
+            waited = with_cover(self._waiting.read(revisited).drop("lot"))
+            due = due.unionByName(waited.where(is_covered & ~_is_within("old_since", "old_until")))
 
         # Each step skips a load it has seen, so running an interrupted load again completes it.
-        append_once(looked_up.where(covered).select(*messages.columns), self._output, load)
-        self._waiting.replace_all(waiting.select(*messages.columns), load)
-        self._covers.replace_all(useful, load)
+        append_once(due.select(*messages.columns), self._output, load)
+
+        oldest = poll_clock - self._lateness - self._fresh
+        left = arrived.where(~is_covered & (F.col("slice") >= oldest))
+        new_lot = F.concat_ws("_", "slice", F.lit(load.number)).alias("lot")
+        expired = [lot for lot in slices if slices[lot] < oldest]
+        self._waiting.replace_partitions(left.select(*messages.columns, new_lot), load, expired)
+
+        # While a slice has lots, its covers also record which of their messages have left.
+        awaited = {int(lot.partition("_")[0]) for lot in self._waiting.partitions()}
+        is_recent = F.col("slice") >= message_clock - self._lateness - self._fresh
+        useful = covers.where(is_recent | F.col("slice").isin(awaited))
+        self._covers.replace_all(useful.drop("old_since", "old_until"), load)
+
+    def _slice_of(self, time: Column) -> Column:
+        return F.unix_seconds(floor_time(time, self._fresh))
+
+    def _advance_clocks(self, spark: SparkSession, newest: dict, load: Load) -> list[int]:
+        """The newest message and poll so far, in epoch seconds, whichever batches they came in."""
+        earlier = self._clocks.read().first() if self._clocks.exists() else (_NEVER, _NEVER)
+        seen = [_NEVER if newest[name] is None else newest[name] for name in _CLOCKS]
+        clocks = list(map(max, earlier, seen))
+        row = [F.lit(clock).cast("bigint").alias(name) for name, clock in zip(_CLOCKS, clocks)]
+        self._clocks.replace_all(spark.range(1, numPartitions=1).select(*row), load)
+        return clocks
 
     def _all_covers(self, polls: DataFrame) -> DataFrame:
-        """A slice is covered ``since`` its own first poll and ``until`` earlier ones run out."""
+        """A slice is covered ``since`` its own first poll and ``until`` earlier ones run out.
+
+        ``old_since`` and ``old_until`` say the same for the time before these polls.
+        """
         polled, expired = F.col("fetched_at"), plus_seconds(F.col("fetched_at"), self._fresh)
         never = F.lit(None).cast("timestamp")
 
         def cover(since: Column, until: Column) -> Column:
-            time_slice = floor_time(F.coalesce(since, until), self._fresh)
+            time_slice = self._slice_of(F.coalesce(since, until))
             return F.struct(time_slice.alias("slice"), since.alias("since"), until.alias("until"))
 
         both_slices = F.array(cover(polled, never), cover(never, expired))
-        covers = polls.select("listed_channel", F.inline(both_slices))
+        covers = polls.select("listed_channel", F.inline(both_slices), F.lit(False).alias("old"))
         if self._covers.exists():
-            covers = covers.unionByName(self._covers.read())
+            covers = covers.unionByName(self._covers.read().withColumn("old", F.lit(True)))
         return covers.groupBy(*_COVER_KEY).agg(
-            F.min("since").alias("since"), F.max("until").alias("until")
+            F.min("since").alias("since"),
+            F.max("until").alias("until"),
+            F.min(F.when(F.col("old"), F.col("since"))).alias("old_since"),
+            F.max(F.when(F.col("old"), F.col("until"))).alias("old_until"),
         )
 
-    def _may_still_match(self, time: Column, other_stream_seconds: int | None) -> Column:
-        if other_stream_seconds is None:
-            return F.lit(True)
-        return F.unix_seconds(time) >= other_stream_seconds - self._lateness
+
+def _is_within(since: str, until: str) -> Column:
+    sent_at = F.col("sent_at")
+    return ((sent_at <= F.col(until)) | (sent_at >= F.col(since))).eqNullSafe(True)
