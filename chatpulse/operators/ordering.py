@@ -11,6 +11,8 @@ from chatpulse.scratch import checkpoint
 # Oldest first. The later columns only make the order of simultaneous messages repeatable.
 EVENT_TIME_ORDER = ("sent_at", "message_id", "channel", "author", "content")
 
+_COPIES_PER_RUN = 100_000
+
 
 def number_rows(
     rows: DataFrame, order: Sequence[str], by: Sequence[str] = (), name: str = "position"
@@ -20,22 +22,52 @@ def number_rows(
     The rows are sorted into ranges of even size. A row's number is its place in its range plus the
     size of the earlier ranges, so the only window runs over one row per group and range.
     """
-    sort_keys = [F.asc_nulls_last(column) for column in (*by, *order)]
+    ranged = checkpoint(sort_into_ranges(rows, [*by, *order]))
+    shifts = with_shifts(range_sizes(ranged, by), by).select(*by, "_range", "_shift")
+    numbered = lookup_join(ranged, shifts, [*by, "_range"])
+    return numbered.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))
+
+
+def sort_into_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Append a row's ``_range``, and ``_row``, which counts up within it. Store before use."""
+    sort_keys = [F.asc_nulls_last(column) for column in order]
     # The input partition lets even a flood of identical rows be cut into several ranges.
-    ranged = checkpoint(
+    return (
         rows.withColumn("_range", F.spark_partition_id())
         .repartitionByRange(*sort_keys, "_range")
         .sortWithinPartitions(*sort_keys)
         .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
+
+
+def range_sizes(ranged: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``size`` and ``first_row`` of each group's part of each range."""
+    return ranged.groupBy(*by, "_range").agg(
+        F.count("*").alias("size"), F.min("_row").alias("first_row")
+    )
+
+
+def with_shifts(sizes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Append the ``_shift`` that turns a ``_row`` of the part into its number within the group."""
     rows_before = F.sum("size").over(Window.partitionBy(*by).orderBy("_range")) - F.col("size")
-    shifts = (
-        ranged.groupBy(*by, "_range")
-        .agg(F.count("*").alias("size"), F.min("_row").alias("first_row"))
-        .select(*by, "_range", (rows_before + 1 - F.col("first_row")).alias("_shift"))
+    return sizes.withColumn("_shift", rows_before + 1 - F.col("first_row"))
+
+
+def number_copies(rows: DataFrame) -> DataFrame:
+    """Tell identical rows apart by a ``copy`` number from 0, without sorting them in one task.
+
+    They are counted, and then written out again in runs of bounded length.
+    """
+    last, first = F.col("_copies") - 1, F.col("_first")
+    run = F.sequence(first, F.least(last, first + _COPIES_PER_RUN - 1))
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN))))
+        .repartition(*rows.columns, first)
+        .withColumn("copy", F.explode(run))
+        .drop("_copies", "_first")
     )
-    numbered = lookup_join(ranged, shifts, [*by, "_range"])
-    return numbered.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

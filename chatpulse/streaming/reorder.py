@@ -1,11 +1,19 @@
 """Releasing a stream of messages in event-time order, numbered per channel."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chatpulse.operators.joins import lookup_join
-from chatpulse.operators.ordering import EVENT_TIME_ORDER, number_rows
+from chatpulse.operators.joins import lookup_join, sized
+from chatpulse.operators.ordering import (
+    EVENT_TIME_ORDER,
+    range_sizes,
+    sort_into_ranges,
+    with_shifts,
+)
 from chatpulse.scratch import checkpoint_measured
 from chatpulse.sources.versioned import Load, VersionedTable
 from chatpulse.streaming.sinks import AVAILABLE_NOW, append_once, to_handler
@@ -18,49 +26,64 @@ def start_reordering(
     hold_seconds: int = 5,
     trigger: str = AVAILABLE_NOW,
 ) -> StreamingQuery:
-    """Append each message, with its ``feed_position``, once chat has moved ``hold_seconds`` on.
+    """Append each message, with its ``feed_position``, once a ``Hold`` releases it."""
+    hold = Hold(messages.sparkSession, checkpoint, hold_seconds)
+
+    def publish(arrived: DataFrame, load: Load) -> None:
+        with hold.release(arrived, load) as due:
+            append_once(due, output, load)
+
+    return to_handler(messages, publish, checkpoint, trigger)
+
+
+class Hold:
+    """Keeps each message until chat has moved ``seconds`` on.
 
     The clock is the newest message of any channel, so quiet channels drain too. A message that
     arrives after its turn is not dropped: it takes its channel's next position.
+
+    Gapless positions make a channel one key, which Spark's grouped state would send through one
+    task. Here the sort is distributed, and one table beside the checkpoint has the held messages
+    and, in rows of their own, how many each channel has ``released``.
     """
-    if hold_seconds <= 0:
-        raise ValueError("hold_seconds must be positive")
-    release = _Release(messages.sparkSession, output, checkpoint, hold_seconds)
-    return to_handler(messages, release, checkpoint, trigger)
 
+    def __init__(self, spark: SparkSession, checkpoint: str, seconds: int):
+        if seconds <= 0:
+            raise ValueError("The time to hold messages must be positive")
+        self._millis = 1000 * seconds
+        self._state = VersionedTable(spark, f"{checkpoint}/hold")
 
-class _Release:
-    """Handles one micro-batch.
+    @contextmanager
+    def release(self, arrived: DataFrame, load: Load) -> Iterator[DataFrame]:
+        """Give the messages that are due after a micro-batch, and forget them after the block.
 
-    Grouped state would send a whole channel through one task. Here the held messages and the
-    channels' counters are two small tables beside the checkpoint, and the sort is distributed.
-    """
+        The block must skip what it has already written for the load, as ``append_once`` does.
+        """
+        is_counter = F.col("released").isNotNull()
+        nothing = arrived.limit(0).withColumn("released", F.lit(None).cast("bigint"))
+        state = self._state.read() if self._state.exists() else nothing
+        waiting = arrived.unionByName(state.where(~is_counter).drop("released"))
+        # The newest message is always among those held, so the clock never runs backwards.
+        ranged, found = checkpoint_measured(
+            sort_into_ranges(waiting, ["channel", *EVENT_TIME_ORDER]),
+            newest=F.unix_millis(F.max("sent_at")),
+        )
+        cutoff = F.timestamp_millis(F.lit(found["newest"]).cast("bigint") - self._millis)
+        is_due = F.col("sent_at") <= cutoff
+        due, held = ranged.where(is_due), ranged.where(~is_due)
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str, hold_seconds: int):
-        self._output = output
-        self._hold_millis = 1000 * hold_seconds
-        self._held = VersionedTable(spark, f"{checkpoint}/held")
-        self._counters = VersionedTable(spark, f"{checkpoint}/counters", bucket_by=["channel"])
+        # What a channel has released so far counts as one more range, ahead of all others.
+        earlier = state.where(is_counter).selectExpr("channel", "-1 AS _range", "released AS size")
+        sizes = range_sizes(due, ["channel"]).unionByName(earlier, allowMissingColumns=True)
+        in_order = Window.partitionBy("channel").orderBy("_range")
+        total = F.when(F.lead("size").over(in_order).isNull(), F.sum("size").over(in_order))
+        summary, size = sized(with_shifts(sizes, ["channel"]).withColumn("released", total))
 
-    def __call__(self, arrived: DataFrame, load: Load) -> None:
-        if self._held.exists():
-            arrived = arrived.unionByName(self._held.read())
-        # The newest message is always among those held, so the clock never runs backwards.
-        waiting, found = checkpoint_measured(arrived, newest=F.unix_millis(F.max("sent_at")))
-        cutoff = F.timestamp_millis(F.lit(found["newest"]).cast("bigint") - self._hold_millis)
-        due = waiting.where(F.col("sent_at") <= cutoff)
-
-        # Each step skips a load it has seen and reads only what later steps change, so a failure
-        # between any two of them is made good by running the load again.
-        append_once(self._numbered(due), self._output, load)
-        counts = due.groupBy("channel").agg(F.count("*").alias("released"))
-        self._counters.accumulate(counts, ["channel"], load)
-        self._held.replace_all(waiting.where(F.col("sent_at") > cutoff), load)
-
-    def _numbered(self, due: DataFrame) -> DataFrame:
-        numbered = number_rows(due, EVENT_TIME_ORDER, by=["channel"], name="feed_position")
-        if not self._counters.exists():
-            return numbered
-        continued = lookup_join(numbered, self._counters.read_near(due), ["channel"], "left")
-        position = F.col("feed_position") + F.coalesce("released", F.lit(0))
-        return continued.withColumn("feed_position", position).drop("released")
+        shifts = summary.where("_range >= 0").select("channel", "_range", "_shift")
+        numbered = lookup_join(due, shifts, ["channel", "_range"], table_bytes=size)
+        position = (F.col("_row") + F.col("_shift")).alias("feed_position")
+        yield numbered.select(*arrived.columns, position)
+
+        counters = summary.where(is_counter).select("channel", "released")
+        kept = held.select(*arrived.columns).unionByName(counters, allowMissingColumns=True)
+        self._state.replace_all(kept, load)

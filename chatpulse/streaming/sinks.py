@@ -75,14 +75,16 @@ def to_handler(
     return stream
 
 
-def append_once(rows: DataFrame, path: str, load: Load) -> None:
-    """Add a micro-batch's rows to a Parquet folder as one ``batch``, unless they are there."""
-    target = SharedPath(rows.sparkSession, f"{path}/batch={load.number:012d}-{load.name}")
+def append_once(rows: DataFrame, path: str, load: Load) -> DataFrame:
+    """Add a micro-batch to a Parquet folder as one ``batch``, unless it is there, and read it."""
+    folder = f"{path}/batch={load.number:012d}-{load.name}"
+    target = SharedPath(rows.sparkSession, folder)
     if not target.exists():
         # Readers skip names that start with an underscore.
         draft = f"{path}/_draft-{uuid.uuid4().hex}"
         rows.write.parquet(draft)
         target.publish(SharedPath(rows.sparkSession, draft))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from itertools import combinations
+from time import monotonic
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from chatpulse.operators.communities import channel_communities
 from chatpulse.operators.graphs import connected_components, find_roots
 from chatpulse.operators.joins import as_of_join, lookup_join
-from chatpulse.operators.ordering import first_per_key, number_rows
+from chatpulse.operators.ordering import first_per_key, number_copies, number_rows
 from chatpulse.operators.sampling import sample_groups
 from chatpulse.operators.topic_health import offset_gaps
 from chatpulse.operators.vote_stuffing import flooding_authors
@@ -51,7 +52,7 @@ def test_a_salted_lookup_equals_a_plain_join(spark, no_broadcast, how):
 
 
 def test_a_salted_lookup_spreads_a_hot_key(spark, no_broadcast, fixed_partitions):
-    rows = spark.range(8000, numPartitions=8).withColumn("key", F.least("id", F.lit(80)))
+    rows = spark.range(8000, numPartitions=1).withColumn("key", F.least("id", F.lit(80)))
     table = spark.range(100).withColumnRenamed("id", "key")
     assert largest_share(lookup_join(rows, table, ["key"])) < 0.4
 
@@ -76,6 +77,13 @@ def test_a_flood_of_identical_rows_is_numbered_by_many_tasks(spark, fixed_partit
     assert largest_share(numbered) <= 0.26
 
 
+def test_copies_are_numbered_without_gaps(spark):
+    rows = spark.range(250_001).select(F.when(F.col("id") == 0, 1).alias("value"))
+    numbers = F.count("*"), F.count_distinct("copy"), F.max("copy")
+    summary = rows_of(number_copies(rows).groupBy("value").agg(*numbers))
+    assert_rows(summary, [(1, 1, 1, 0), (None, 250_000, 250_000, 249_999)])
+
+
 def test_the_first_row_of_a_key_is_found_with_nulls_last(spark):
     rows = [("k", None, "a"), ("k", 1, None), ("k", 1, "z"), ("k", 2, "a")]
     table = spark.createDataFrame(rows, "key STRING, time INT, text STRING")
@@ -139,6 +147,27 @@ def test_a_flood_is_counted_across_slices_and_without_redeliveries(spark):
     assert_rows(found, [("across", 10, at(124), 11), ("without ids", 10, at(7), 10)])
 
 
+def test_a_span_includes_equal_times_and_excludes_the_message_exactly_a_span_before(spark):
+    times = {"inside": [0] * 5 + [29.999999] * 5, "outside": [0] * 5 + [30] * 5}
+    chat = [message(time, author=author) for author in times for time in times[author]]
+    found = rows_of(flooding_authors(frame(spark, "chat_messages", chat), min_peak=5))
+    assert_rows(
+        found, [("alpha", "inside", 10, at(29.999999), 10), ("alpha", "outside", 5, at(0), 10)]
+    )
+
+
+def test_two_hundred_thousand_messages_in_a_minute_are_counted_in_seconds(spark):
+    flood = spark.range(200_000).selectExpr(
+        "'c' AS channel",
+        "'bot' AS author",
+        "string(id) AS message_id",
+        "timestamp_micros(300 * id) AS sent_at",
+    )
+    started = monotonic()
+    assert rows_of(flooding_authors(flood), "peak_messages", "messages") == [(100_000, 200_000)]
+    assert monotonic() - started < 60
+
+
 def test_roots_are_found_at_any_depth_and_cycles_are_left_out(spark):
     chain = [(node, node - 1) for node in range(300)]
     cycles = [(1000, 1000), (1001, 1002), (1002, 1003), (1003, 1001), (1004, 1003)]
@@ -155,10 +184,8 @@ def test_components_are_found_along_long_shuffled_paths(spark):
     assert_rows(rows_of(found), [(node, root) for node, root in least.items() if node != root])
 
 
-@pytest.mark.parametrize(
-    ("hub_channels", "max_hubs"), [(0, 4096), (3, 4096), (12, 4096), (1000, 4096), (0, 2)]
-)
-def test_communities_do_not_depend_on_who_counts_as_a_hub(spark, hub_channels, max_hubs):
+@pytest.mark.parametrize("hub_channels", [0, 3, 12, 20, 1000])
+def test_communities_do_not_depend_on_who_counts_as_a_hub(spark, hub_channels):
     rng = random.Random(5)
     audiences = {
         f"c{number:02}": {f"bot{bot}" for bot in range(4) if rng.random() < 0.5 / (bot + 1)}
@@ -177,7 +204,7 @@ def test_communities_do_not_depend_on_who_counts_as_a_hub(spark, hub_channels, m
     ]
     rows = [message(0, channel=name, author=a) for name in audiences for a in audiences[name]]
     chat = frame(spark, "chat_messages", rows * 2)
-    found = channel_communities(chat, hub_channels=hub_channels, max_hubs=max_hubs)
+    found = channel_communities(chat, hub_channels=hub_channels)
     assert_rows(rows_of(found), expected)
 
 
@@ -189,3 +216,10 @@ def test_a_bot_links_a_hundred_thousand_channels_without_their_pairs_being_liste
     )
     kinds = channel_communities(chat).drop("channel").distinct()
     assert rows_of(kinds) == [(2, 99_999, "c000000", 100_000)]
+
+
+def test_five_thousand_bots_need_no_pairs_either(spark):
+    chat = spark.range(5000 * 100).selectExpr(
+        "string(id % 100) AS channel", "string(id div 100) AS author", "false AS echo"
+    )
+    assert rows_of(channel_communities(chat).drop("channel").distinct()) == [(5000, 99, "0", 100)]
