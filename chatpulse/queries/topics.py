@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from chatpulse.functions.text import lenient_text
 from chatpulse.operators import messages, topic_health
+from chatpulse.plans.consumer import POSITIONS, ReaderGroup, offsets_in
 from chatpulse.queries import inputs
 from chatpulse.queries.outputs import run_to_table
+from chatpulse.scratch import scratch_folder
 from chatpulse.sources.schemas import RECORD_ID
 from chatpulse.sources.tables import read_table
+from chatpulse.sources.topics import Offsets
 
 DECIDER_GROUP = "decider"
 
@@ -22,13 +25,22 @@ def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_topic_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the records that the decision job's reader group has not read yet."""
-    commits = read_table(spark, data_dir, "offset_commits")
-    positions = topic_health.current_positions(commits.where(F.col("group_name") == DECIDER_GROUP))
-    records = inputs.message_topic(data_dir).read_stream(spark)
-    unread = messages.with_text(topic_health.unread_records(records, positions))
+    topic = inputs.message_topic(data_dir).starting_at(_committed(spark, data_dir, DECIDER_GROUP))
+    unread = messages.with_text(topic.read_stream(spark))
     return run_to_table(unread.select(*RECORD_ID, "msg_time", "msg_text"), "resumed")
 
 
+def consume_and_commit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let every reader group catch up from its last commit, and return the positions it saves."""
+    folder, positions = scratch_folder(spark, "readers"), spark.createDataFrame([], POSITIONS)
+    names = read_table(spark, data_dir, "offset_commits").select("group_name").distinct()
+    for (name,) in names.collect():
+        group = ReaderGroup(spark, folder, name)
+        group.consume(inputs.message_topic(data_dir), _committed(spark, data_dir, name))
+        positions = positions.unionByName(group.positions())
+    return positions
+
+
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's text, and the channel and event time that survive in its key."""
     decoded = messages.with_key_fields(inputs.decoded_records(spark, data_dir))
@@ -50,3 +62,8 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived chat against the topic, per channel: delivered, missing and surplus."""
     records = read_table(spark, data_dir, "message_topic")
     return topic_health.reconcile_delivery(inputs.messages(spark, data_dir), records)
+
+
+def _committed(spark: SparkSession, data_dir: str, group: str) -> Offsets:
+    commits = read_table(spark, data_dir, "offset_commits").where(F.col("group_name") == group)
+    return offsets_in(topic_health.current_positions(commits), "next_offset")

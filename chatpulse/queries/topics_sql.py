@@ -19,6 +19,25 @@ RESUME_TOPIC_READ = f"""
     FROM {RECORDS} JOIN {_POSITIONS} USING (topic, partition_no)
     WHERE group_name = 'decider' AND msg_offset >= next_offset"""
 
+CONSUME_AND_COMMIT = f"""
+    WITH committed AS (
+        SELECT group_name, p.topic, p.partition_no, next_offset AS start_offset,
+               count(msg_offset) AS records_read,
+               coalesce(max(msg_offset) + 1, next_offset) AS saved_offset
+        FROM {_POSITIONS} p LEFT JOIN message_topic r
+            ON r.topic = p.topic AND r.partition_no = p.partition_no AND msg_offset >= next_offset
+        GROUP BY group_name, p.topic, p.partition_no, next_offset
+    ), ends AS (
+        SELECT unnest((SELECT list(DISTINCT group_name) FROM offset_commits)) AS group_name, *
+        FROM (SELECT topic, partition_no, max(msg_offset) + 1 AS saved_offset
+              FROM message_topic GROUP BY ALL))
+    SELECT group_name, topic, partition_no, start_offset, records_read,
+           saved_offset - start_offset - records_read AS lost_offsets, saved_offset
+    FROM committed
+    UNION ALL
+    SELECT group_name, topic, partition_no, -1, 0, 0, saved_offset
+    FROM ends ANTI JOIN committed USING (group_name, topic, partition_no)"""
+
 DECODE_MESSAGES = f"""
     SELECT topic, partition_no, msg_offset, msg_text, key_ok, channel, event_time FROM {RECORDS}"""
 

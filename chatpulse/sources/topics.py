@@ -4,17 +4,31 @@ Both kinds are read with the envelope in ``schemas.TOPIC`` and written from rows
 ``msg_key``, a ``msg_value`` and a ``msg_time``, so a job runs unchanged on either.
 """
 
+import json
+import operator
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from chatpulse.operators.topic_health import unread_records
 from chatpulse.sources import schemas
 from chatpulse.sources.files import read_files, stream_files
 from chatpulse.sources.filesystem import SharedPath
 
+#: For a topic's name and a partition's number, the first offset to read.
+Offsets = Mapping[tuple[str, int], int]
+#: In place of an offset: the partition's end.
+LATEST = -1
+
+# Parquet readers evaluate a pushed filter recursively, so it must stay this small.
+_PUSHED_BOUNDS = 32
+
 _PRODUCER_TIME = 0
 _LANDED_AT = "_metadata.file_modification_time"
 
@@ -33,6 +47,12 @@ _KAFKA_COLUMNS = {
 class Topic(Protocol):
     """What the jobs need from a topic."""
 
+    #: Whether a record's ``msg_time`` is when it was published, and not when its message was sent.
+    restamps: bool
+
+    def starting_at(self, offsets: Offsets) -> "Topic":
+        """This topic for a stream that reads only the given partitions, each from its offset."""
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All records that the topic holds now."""
 
@@ -57,6 +77,14 @@ class FolderTopic:
     files_per_batch: int | None = None
     #: Streams pass over the files that had landed by this time, in epoch milliseconds.
     skip_until: int | None = None
+    restamps: bool = False
+    #: Only records that were stored with their offsets, as a broker's are, can be found by them.
+    start_offsets: Offsets | None = None
+
+    def starting_at(self, offsets: Offsets) -> "FolderTopic":
+        if LATEST in offsets.values():
+            raise ValueError("A folder needs real offsets; use from_latest to start at its end")
+        return replace(self, start_offsets=offsets)
 
     def from_latest(self, spark: SparkSession, checkpoint: str) -> "FolderTopic":
         """This topic for a stream that starts at its end, as at a broker's latest offsets.
@@ -84,6 +112,8 @@ class FolderTopic:
         )
         if self.skip_until is not None:
             records = records.where(F.unix_millis(_LANDED_AT) > self.skip_until)
+        if self.start_offsets is not None:
+            return _from_offsets(records, self.start_offsets)
         return self._identified(records)
 
     def write(self, records: DataFrame) -> None:
@@ -107,12 +137,14 @@ class FolderTopic:
 
     @staticmethod
     def _identified(records: DataFrame) -> DataFrame:
-        """Identify records that lack an offset by their file name's hash and their row in it."""
-        file_number = F.shiftrightunsigned(F.hash("_metadata.file_name"), 1)
+        """Identify records without an offset by 62 bits of their file name's hash and their row."""
+        file_hash = F.xxhash64("_metadata.file_name")
+        file_number = F.shiftrightunsigned(file_hash, 33).cast("int")
+        first_offset = F.shiftleft(file_hash.bitwiseAND((1 << 31) - 1), 32)
         return records.withColumns(
             {
                 "partition_no": F.coalesce("partition_no", file_number),
-                "msg_offset": F.coalesce("msg_offset", "_metadata.row_index"),
+                "msg_offset": F.coalesce("msg_offset", first_offset + F.col("_metadata.row_index")),
             }
         )
 
@@ -151,11 +183,27 @@ class KafkaTopic:
 
     broker: Broker
     name: str
-    starting_offsets: str = "latest"
+    starting_offsets: str | Offsets = "latest"
     records_per_batch: int | None = None
+    #: The reader group to join, for brokers that grant access by group.
+    group: str | None = None
+    restamps: bool = True
+
+    def starting_at(self, offsets: Offsets) -> "KafkaTopic":
+        return replace(self, starting_offsets=offsets)
 
     def stream_options(self) -> dict[str, str]:
         options = self.read_options() | {"startingOffsets": self.starting_offsets}
+        if not isinstance(self.starting_offsets, str):
+            starts = defaultdict(dict)
+            for (topic, partition), offset in sorted(self.starting_offsets.items()):
+                starts[topic][partition] = offset
+            # A subscription would need an offset for every partition.
+            del options["subscribe"]
+            options["assign"] = json.dumps({topic: list(starts[topic]) for topic in starts})
+            options["startingOffsets"] = json.dumps(starts)
+        if self.group:
+            options["kafka.group.id"] = self.group
         if self.records_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.records_per_batch)
         return options
@@ -192,6 +240,20 @@ def to_kafka(records: DataFrame) -> DataFrame:
     )
 
 
+def _from_offsets(records: DataFrame, offsets: Offsets) -> DataFrame:
+    """Skip what has been read in the scan already, by bounds that nearby partitions share."""
+    starts = sorted((offset, *partition) for partition, offset in offsets.items())
+    step, bounds = len(starts) // _PUSHED_BOUNDS + 1, []
+    for first in range(0, len(starts), step):
+        least, topics, numbers = zip(*starts[first : first + step])
+        is_among = F.col("topic").isin(set(topics)) & F.col("partition_no").isin(set(numbers))
+        bounds.append((F.col("msg_offset") >= least[0]) & is_among)
+    schema = "next_offset BIGINT, topic STRING, partition_no INT"
+    positions = records.sparkSession.createDataFrame(starts, schema)
+    scanned = records.where(reduce(operator.or_, bounds)) if bounds else records
+    return unread_records(scanned, positions).drop("next_offset")
+
+
 def _quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace('"', '\\"')
     return f'"{escaped}"'

@@ -22,6 +22,18 @@ def test_a_stream_starts_at_the_latest_offsets_and_tolerates_lost_data():
     }
 
 
+def test_a_reader_group_can_start_each_partition_at_its_own_offset():
+    topic = KafkaTopic(Broker("broker.invalid:9092"), "chat", group="decider")
+    assert topic.restamps
+    assert topic.starting_at({("chat", 3): 70, ("chat", 0): -1}).stream_options() == {
+        "kafka.bootstrap.servers": "broker.invalid:9092",
+        "kafka.group.id": "decider",
+        "assign": '{"chat": [0, 3]}',
+        "startingOffsets": '{"chat": {"0": -1, "3": 70}}',
+        "failOnDataLoss": "false",
+    }
+
+
 def test_credentials_are_quoted_sent_over_verified_tls_and_never_printed():
     topic = KafkaTopic(SECURED, "buttons")
     options = topic.write_options()
