@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chatpulse.functions.labels import COUNTERS, LABELS, count_labels, sum_each
+from chatpulse.functions.labels import COUNTERS, LABELS, count_labels, sum_each, worth
 from chatpulse.functions.text import digits_as_number
 from chatpulse.functions.times import HOUR, MINUTE, floor_time
 from chatpulse.models.base import SentimentModel
@@ -105,6 +105,37 @@ def sentiment_by_game(labelled: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
+def mood_viewer_correlation(labelled: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per lower-cased channel, how the mood between two polls correlates with the gain in viewers.
+
+    An interval runs from one viewer count up to the next, and counts if it has a labelled message.
+    The ``correlation`` is Pearson's over those ``intervals``, and null if either side never varies.
+    """
+    counted = listings.where(F.col("viewer_count").isNotNull())
+    viewers = F.max("viewer_count").cast("decimal(20)").alias("viewers")
+    readings = counted.groupBy("channel", F.col("fetched_at").alias("sent_at")).agg(viewers)
+    following = F.lead("viewers").over(Window.partitionBy("channel").orderBy("sent_at"))
+    growth = (following - F.col("viewers")).cast("double").alias("growth")
+    intervals = readings.select("channel", "sent_at", F.col("sent_at").alias("began"), growth)
+
+    instants = (
+        labelled.where(F.col("content").isNotNull())
+        .groupBy(F.lower("channel").alias("channel"), "sent_at")
+        .agg(F.sum(worth(F.col("sentiment"))).alias("net"), F.count("*").alias("messages"))
+    )
+    both_vary = (F.min("mood") < F.max("mood")) & (F.min("growth") < F.max("growth"))
+    spread = F.stddev_pop("mood") * F.stddev_pop("growth")
+    correlation = F.when(both_vary, F.round(F.try_divide(F.covar_pop("mood", "growth"), spread), 9))
+    return (
+        as_of_join(instants, intervals, "channel", "sent_at")
+        .where(F.col("growth").isNotNull())
+        .groupBy("channel", "began", "growth")
+        .agg((F.sum("net") / F.sum("messages")).alias("mood"))
+        .groupBy("channel")
+        .agg(F.count("*").alias("intervals"), correlation.alias("correlation"))
+    )
+
+
 def paid_message_sentiment(chat: DataFrame, model: SentimentModel) -> DataFrame:
     """Payments per channel, currency and label, in minor units, with redeliveries counted once."""
     paid = F.col("hype_chat_data")

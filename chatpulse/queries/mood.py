@@ -29,6 +29,12 @@ def sentiment_by_game(spark: SparkSession, data_dir: str) -> DataFrame:
     return mood.sentiment_by_game(inputs.labelled_messages(spark, data_dir), listings)
 
 
+def mood_viewer_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each channel gains viewers between directory polls when its chat is positive."""
+    listings = directory_listings(read_table(spark, data_dir, "directory_responses"))
+    return mood.mood_viewer_correlation(inputs.labelled_messages(spark, data_dir), listings)
+
+
 def sentiment_by_badge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mood of each kind of badge holder, and of plain viewers, in each channel."""
     return mood.sentiment_by_badge(inputs.labelled_messages(spark, data_dir))

@@ -111,3 +111,23 @@ CHANNEL_SHARES = f"""
     FROM {SCORED_MESSAGES}
     WHERE content IS NOT NULL
     GROUP BY channel"""
+
+MOOD_VIEWER_CORRELATION = f"""
+    WITH spans AS (
+        SELECT channel, fetched_at AS began, lead(fetched_at) OVER polls AS ended,
+               lead(max(viewer_count)) OVER polls - max(viewer_count)::HUGEINT AS growth
+        FROM {LISTINGS} WHERE viewer_count IS NOT NULL
+        GROUP BY channel, fetched_at
+        WINDOW polls AS (PARTITION BY channel ORDER BY fetched_at)
+    ), moods AS (
+        SELECT s.channel, growth,
+               avg((sentiment = 'positive')::INTEGER - (sentiment = 'negative')::INTEGER) AS mood
+        FROM spans s JOIN {SCORED_MESSAGES} m
+            ON lower(m.channel) = s.channel AND sent_at >= began AND sent_at < ended
+        WHERE sentiment IS NOT NULL
+        GROUP BY s.channel, began, growth)
+    SELECT channel, count(*) AS intervals,
+           IF(count(DISTINCT mood) > 1 AND count(DISTINCT growth) > 1,
+              round(corr(mood, growth), 9), NULL) AS correlation
+    FROM moods
+    GROUP BY channel"""
