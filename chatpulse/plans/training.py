@@ -1,4 +1,4 @@
-"""The training job: learn a sentiment model from hand-labelled chat, save it and judge it."""
+"""The training jobs: learn a sentiment model or extend a lexicon, save it and judge it."""
 
 import logging
 from typing import NamedTuple
@@ -6,8 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatpulse.models import LearnedModel
+from chatpulse.models import LearnedModel, LexiconModel
 from chatpulse.models.evaluation import accuracy, predict, usable_examples
+from chatpulse.models.slang import extend_lexicon
 from chatpulse.sources.files import write_table
 
 log = logging.getLogger(__name__)
@@ -32,3 +33,29 @@ def train_model(examples: DataFrame, output: str) -> Training:
     report = write_table(accuracy(predictions), f"{output}/accuracy").first()
     log.info("Accuracy on %d held-out examples: %s", report.examples, report.accuracy)
     return Training(model, predictions, report.accuracy)
+
+
+class Extension(NamedTuple):
+    """The saved lexicon, and the accuracy of the "supplied" and of the "extended" one."""
+
+    lexicon: DataFrame
+    accuracy: dict[str, float | None]
+
+
+def learn_slang(
+    lexicon: DataFrame, messages: DataFrame, examples: DataFrame, output: str
+) -> Extension:
+    """Write the extended ``lexicon``, which any job accepts as its model, and its ``accuracy``.
+
+    The hand-labelled ``examples`` only judge the result.
+    """
+    extended = write_table(extend_lexicon(lexicon, messages), f"{output}/lexicon")
+
+    def judge(name: str, weights: DataFrame) -> DataFrame:
+        predictions = predict(usable_examples(examples), LexiconModel(weights))
+        return accuracy(predictions).withColumn("lexicon", F.lit(name))
+
+    both = judge("supplied", lexicon).unionByName(judge("extended", extended))
+    report = dict(write_table(both, f"{output}/accuracy").select("lexicon", "accuracy").collect())
+    log.info("Accuracy on hand-labelled examples: %s", report)
+    return Extension(extended, report)
