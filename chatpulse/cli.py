@@ -1,16 +1,18 @@
 """The command line: one subcommand per job, and ``query`` for the ready-made queries."""
 
+import json
 import logging
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from chatpulse.models import LearnedModel, LexiconModel, PythonModel, SentimentModel, onnx_model
-from chatpulse.operators.messages import rejected_messages, valid_messages, with_text
+from chatpulse.operators.messages import rejected_messages, split_for_watermark, valid_messages
 from chatpulse.plans import (
     archive,
     collector,
@@ -22,14 +24,16 @@ from chatpulse.plans import (
     upserts,
     validation,
 )
+from chatpulse.plans.consumer import ReaderGroup
 from chatpulse.plans.decider import DEFAULT_RULES, VoteRules
+from chatpulse.plans.live_chain import LiveChain
 from chatpulse.queries.catalog import all_queries
 from chatpulse.session import build_session
 from chatpulse.sources import schemas
 from chatpulse.sources.chat import ChatSource
 from chatpulse.sources.directory import directory_listings, read_responses
 from chatpulse.sources.files import read_files, stream_files, write_table
-from chatpulse.sources.topics import Broker, FolderTopic, KafkaTopic, Topic
+from chatpulse.sources.topics import Broker, FolderTopic, KafkaTopic, Offsets, Topic
 from chatpulse.streaming.chat import chatter_sessions, drop_redeliveries
 from chatpulse.streaming.mood_flips import start_mood_alerts
 from chatpulse.streaming.recently_listed import start_keeping_listed
@@ -59,7 +63,19 @@ _OPTIONS = {
         "--window": {"default": DEFAULT_RULES.window, "help": "default: %(default)s"},
         "--lateness": {"default": DEFAULT_RULES.lateness, "help": "default: %(default)s"},
         "--seed": {"default": DEFAULT_RULES.seed, "type": int},
-        "--time-from-key": {"action": "store_true", "help": "vote by the time in a record's key"},
+    },
+    "time": {
+        "--time-from-key": {
+            "action": BooleanOptionalAction,
+            "help": "vote by the time in a record's key; default: yes on a broker, no in a folder",
+        }
+    },
+    "refused": {"--quarantine": {"help": "for rejected rows; default: inside --checkpoint"}},
+    "audit": {"--audit": {"help": "a folder for a line on each arrival and each release"}},
+    "reader": {
+        "--group": {"required": True, "help": "the reader group's name"},
+        "--offsets": {"default": "{}", "help": '{"TOPIC": {"PARTITION": OFFSET}}; -1 is latest'},
+        "--trigger": {"default": AVAILABLE_NOW, "help": "an interval, or %(default)s"},
     },
     "stream": {
         "--checkpoint": {"required": True, "help": "where the stream saves its progress"},
@@ -70,7 +86,13 @@ _OPTIONS = {
         "--start": {
             "choices": ["earliest", "latest"],
             "help": "where a new stream begins; default: latest on a broker, earliest in a folder",
-        }
+        },
+        "--offsets": {"help": 'read only these: {"TOPIC": {"PARTITION": FIRST_OFFSET}}'},
+        "--group": {"help": "the reader group to join on a broker"},
+    },
+    "slang": {
+        "--lexicon": {"required": True, "help": "the lexicon to extend"},
+        "--examples": {"required": True, "help": "hand-labelled chat, to judge the result by"},
     },
     "hold": {"--hold-seconds": {"default": 5, "type": int}},
     "query": {
@@ -106,7 +128,7 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def open_topic(location: str, batch_limit: int | None = None) -> Topic:
+def open_topic(location: str, batch_limit: int | None = None, group: str | None = None) -> Topic:
     """The topic in a folder, or ``kafka:NAME`` on the broker that the environment names."""
     if not location.startswith("kafka:"):
         return FolderTopic(location, files_per_batch=batch_limit)
@@ -117,7 +139,8 @@ def open_topic(location: str, batch_limit: int | None = None) -> Topic:
         os.environ.get("CHATPULSE_KAFKA_USERNAME"),
         os.environ.get("CHATPULSE_KAFKA_PASSWORD", ""),
     )
-    return KafkaTopic(broker, location.removeprefix("kafka:"), records_per_batch=batch_limit)
+    name = location.removeprefix("kafka:")
+    return KafkaTopic(broker, name, records_per_batch=batch_limit, group=group)
 
 
 def open_model(spark: SparkSession, description: str | None) -> SentimentModel | None:
@@ -153,13 +176,41 @@ def _message_stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return valid_messages(_chat(args).read_stream(spark))
 
 
+def _watermarkable(spark: SparkSession, args: Namespace) -> tuple[DataFrame, StreamingQuery]:
+    """The messages for a job with a watermark, and the stream that sets the others aside."""
+    messages, refused = split_for_watermark(_chat(args).read_stream(spark))
+    return messages, to_folder(refused, _quarantine(args), _side_checkpoint(args), args.trigger)
+
+
+def _quarantine(args: Namespace) -> str:
+    return args.quarantine or f"{args.checkpoint}/quarantine"
+
+
+def _side_checkpoint(args: Namespace) -> str:
+    return f"{args.checkpoint}/quarantine-progress"
+
+
+def _time_quarantine(
+    spark: SparkSession, source: Topic, rules: VoteRules, args: Namespace
+) -> StreamingQuery:
+    folders = _quarantine(args), _side_checkpoint(args)
+    return decider.start_time_quarantine(spark, source, *folders, rules, args.trigger)
+
+
 def _followed_topic(spark: SparkSession, args: Namespace) -> Topic:
-    topic = open_topic(args.source, args.batch_limit)
+    topic = open_topic(args.source, args.batch_limit, args.group)
+    if args.offsets:
+        return topic.starting_at(_offsets(args.offsets))
     if isinstance(topic, KafkaTopic):
         return replace(topic, starting_offsets=args.start or topic.starting_offsets)
     return topic.from_latest(spark, args.checkpoint) if args.start == "latest" else topic
 
 
+def _offsets(text: str) -> Offsets:
+    by_topic = json.loads(text).items()
+    return {(topic, int(number)): own[number] for topic, own in by_topic for number in own}
+
+
 def _rules(args: Namespace) -> VoteRules:
     return VoteRules(args.window, args.lateness, args.seed, args.time_from_key)
 
@@ -180,7 +231,7 @@ def collect_logs(spark: SparkSession, args: Namespace) -> None:
     collector.collect_logs(spark, args.source, args.directory, args.output, args.quarantine)
 
 
-@_command("topic", "start", "output topic", "vote", "stream")
+@_command("topic", "start", "output topic", "vote", "time", "refused", "stream")
 def decide(spark: SparkSession, args: Namespace) -> None:
     """Publish a decision for each window of the message topic."""
     source, output = _followed_topic(spark, args), open_topic(args.output)
@@ -188,10 +239,23 @@ def decide(spark: SparkSession, args: Namespace) -> None:
     stream = decider.start_decider(
         spark, source, output, args.checkpoint, model, _rules(args), args.trigger
     )
-    wait_for(stream)
+    wait_for(stream, _time_quarantine(spark, source, _rules(args), args))
+
+
+@_command("chat", "model", "output")
+def collect_and_decide(spark: SparkSession, args: Namespace) -> None:
+    """Take newly landed chat through collector, decision job and scoreboard."""
+    LiveChain(spark, args.output).catch_up(_chat(args), open_model(spark, args.model))
+
 
+@_command("topic", "reader", "output")
+def consume(spark: SparkSession, args: Namespace) -> None:
+    """Store what a reader group has not read yet, and commit its new positions."""
+    source, start = open_topic(args.source, group=args.group), _offsets(args.offsets)
+    ReaderGroup(spark, args.output, args.group).consume(source, start, args.trigger)
 
-@_command("topic", "output", "vote")
+
+@_command("topic", "output", "vote", "time")
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Recompute the decisions of a stored topic, replacing their dates in a table."""
     model = open_model(spark, args.model)
@@ -205,7 +269,7 @@ def play(spark: SparkSession, args: Namespace) -> None:
     wait_for(player.start_player(spark, source, args.output, args.checkpoint, args.trigger))
 
 
-@_command("chat", "directory", "output", "vote")
+@_command("chat", "directory", "output", "vote", "time")
 def play_stored(spark: SparkSession, args: Namespace) -> None:
     """Run collector, decision job and player over stored chat."""
     model = open_model(spark, args.model)
@@ -224,7 +288,7 @@ def batch_feed(spark: SparkSession, args: Namespace) -> None:
     feed.write_feed(spark, _chat(args), args.directory, open_model(spark, args.model), args.output)
 
 
-@_command("chat", "directory", "model", "output", "hold", "stream")
+@_command("chat", "directory", "model", "output", "hold", "audit", "refused", "stream")
 def live_feed(spark: SparkSession, args: Namespace) -> None:
     """Append the scored chat of live channels in event-time order for each channel."""
     stream = feed.start_feed(
@@ -236,6 +300,8 @@ def live_feed(spark: SparkSession, args: Namespace) -> None:
         args.checkpoint,
         args.hold_seconds,
         args.trigger,
+        args.audit,
+        _quarantine(args),
     )
     wait_for(stream)
 
@@ -257,34 +323,39 @@ def follow_directory(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@_command("chat", "model", "output", "stream")
+@_command("chat", "model", "output", "refused", "stream")
 def decide_per_channel(spark: SparkSession, args: Namespace) -> None:
     """Append a decision for each channel and minute."""
-    model = open_model(spark, args.model)
-    decisions = decider.decide(_message_stream(spark, args), model, by=["channel"])
-    wait_for(to_folder(decisions, args.output, args.checkpoint, args.trigger))
+    messages, quarantine = _watermarkable(spark, args)
+    decisions = decider.decide(messages, open_model(spark, args.model), by=["channel"])
+    wait_for(quarantine, to_folder(decisions, args.output, args.checkpoint, args.trigger))
 
 
-@_command("chat", "model", "output", "stream")
+@_command("chat", "model", "output", "refused", "stream")
 def sessions(spark: SparkSession, args: Namespace) -> None:
     """Append each person's session in a channel when it ends."""
-    labelled = open_model(spark, args.model).label(_message_stream(spark, args))
-    wait_for(to_folder(chatter_sessions(labelled), args.output, args.checkpoint, args.trigger))
+    messages, quarantine = _watermarkable(spark, args)
+    ended = chatter_sessions(open_model(spark, args.model).label(messages))
+    wait_for(quarantine, to_folder(ended, args.output, args.checkpoint, args.trigger))
 
 
-@_command("chat", "model", "output", "stream")
+@_command("chat", "model", "output", "refused", "stream")
 def mood_alerts(spark: SparkSession, args: Namespace) -> None:
     """Append an alert whenever a channel's mood turns."""
-    labelled = open_model(spark, args.model).label(_message_stream(spark, args))
-    wait_for(start_mood_alerts(labelled, args.output, args.checkpoint, trigger=args.trigger))
+    messages, quarantine = _watermarkable(spark, args)
+    labelled = open_model(spark, args.model).label(messages)
+    alerts = start_mood_alerts(labelled, args.output, args.checkpoint, trigger=args.trigger)
+    wait_for(quarantine, alerts)
 
 
-@_command("topic", "start", "model", "output", "stream")
+@_command("topic", "start", "model", "output", "time", "refused", "stream")
 def scoreboard(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of each minute's leading sentiment, open minutes included."""
-    records = with_text(_followed_topic(spark, args).read_stream(spark))
-    labelled = open_model(spark, args.model).label(records, "msg_text")
-    wait_for(tallies.start_scoreboard(labelled, args.output, args.checkpoint, trigger=args.trigger))
+    source, rules = _followed_topic(spark, args), VoteRules(time_from_key=args.time_from_key)
+    ballots = decider.voters(source.read_stream(spark), source, rules)
+    labelled = open_model(spark, args.model).label(ballots)
+    stream = tallies.start_scoreboard(labelled, args.output, args.checkpoint, trigger=args.trigger)
+    wait_for(stream, _time_quarantine(spark, source, rules, args))
 
 
 @_command("chat", "model", "output")
@@ -307,6 +378,14 @@ def train(spark: SparkSession, args: Namespace) -> None:
     training.train_model(read_files(spark, args.source, schemas.EXAMPLES), args.output)
 
 
+@_command("chat", "slang", "output")
+def learn_slang(spark: SparkSession, args: Namespace) -> None:
+    """Extend a lexicon with the words of unlabelled chat, and report both accuracies."""
+    lexicon = read_files(spark, args.lexicon, schemas.LEXICON)
+    examples = read_files(spark, args.examples, schemas.EXAMPLES)
+    training.learn_slang(lexicon, valid_messages(_chat(args).read(spark)), examples, args.output)
+
+
 @_command("topic", "output", "quarantine")
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Give every published decision a verdict, and quarantine the faulty ones."""
@@ -346,6 +425,12 @@ def merge_archive(spark: SparkSession, args: Namespace) -> None:
     archive.merge_into_archive(lines, args.output, args.quarantine)
 
 
+@_command("output")
+def compact_archive(spark: SparkSession, args: Namespace) -> None:
+    """Fold the changes of all merges into the archive's base."""
+    archive.Archive(spark, args.output).compact()
+
+
 @_command("query")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a data folder."""

@@ -13,6 +13,7 @@ from chatpulse.functions.times import (
 )
 
 _MAX_MILLIS_DIGITS = 13
+_MILLIS_PER_DAY = 86_400_000
 
 
 def time_from_millis(text: Column) -> Column:
@@ -35,6 +36,18 @@ def parse_message_key(key: Column) -> Column:
     return F.when((channel != "") & time.isNotNull(), parts)
 
 
+def claimed_millis(key: Column, stamp: Column) -> Column:
+    """The epoch milliseconds at the end of a binary message key, however absurd; null if none.
+
+    After two dashes the number may be negative, or the channel may end in a dash. The second
+    reading is taken only if it puts the message within a day of its record's ``stamp``.
+    """
+    ending = F.regexp_extract(key.cast("string"), r"--?[0-9]{1,18}\z", 0)
+    number = F.substring_index(ending, "-", -1).try_cast("bigint")
+    is_far = F.abs(number - F.unix_millis(stamp)) > _MILLIS_PER_DAY
+    return F.when(ending.startswith("--") & is_far, -number).otherwise(number)
+
+
 def window_key(window: Column) -> Column:
     """The key under which a window's decision is published."""
     return F.concat(utc_text(window["start"]), F.lit("_"), utc_text(window["end"]))

@@ -28,6 +28,12 @@ def keep_listed(chat: DataFrame, responses: DataFrame) -> DataFrame:
     return _join_listed(chat, responses, "left_semi")
 
 
+def drop_unlisted(chat: DataFrame, responses: DataFrame) -> DataFrame:
+    """Like ``keep_listed``, but rows without a channel or a time stay, to be quarantined."""
+    flagged = _join_listed(chat, responses, "left")
+    return flagged.where(F.col("listed") | ~is_complete()).drop("listed")
+
+
 def collector_accounts(chat: DataFrame, responses: DataFrame) -> DataFrame:
     """What the collector does with the rows of each hour of receipt. The fates add up to them."""
     fate = (

@@ -3,7 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatpulse.functions.keys import message_key, parse_message_key, time_from_millis
+from chatpulse.functions.keys import (
+    claimed_millis,
+    message_key,
+    parse_message_key,
+    time_from_millis,
+)
 from chatpulse.functions.once import with_column_once
 from chatpulse.functions.text import lenient_text
 from chatpulse.functions.times import utc_text_with_micros
@@ -11,6 +16,8 @@ from chatpulse.functions.times import utc_text_with_micros
 # A chat line on the wire: optional tags, the sender, the command, and the channel.
 _CHANNEL_IN_RAW_LINE = r"\A(?:@[^ ]* )?:[^ ]* PRIVMSG #([^ ]+)"
 
+_NOT_AFTER_EPOCH = "time_not_after_epoch"
+
 
 def is_complete() -> Column:
     """Whether a message has the channel and the time that a topic record needs."""
@@ -33,6 +40,16 @@ def rejected_messages(chat: DataFrame) -> DataFrame:
     return drop_echoes(chat).where(~is_complete()).withColumn("reason", reason)
 
 
+def split_for_watermark(chat: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid messages that a watermarked stream can take, and the rest with the ``reason``.
+
+    Spark's first watermark is the epoch, so it would silently drop what is not later.
+    """
+    messages, is_usable = valid_messages(chat), F.unix_micros("sent_at") > 0
+    too_early = messages.where(~is_usable).withColumn("reason", F.lit(_NOT_AFTER_EPOCH))
+    return messages.where(is_usable), rejected_messages(chat).unionByName(too_early)
+
+
 def repair_messages(rejected: DataFrame) -> DataFrame:
     """Fill a missing channel from the raw line and a missing time from the tags.
 
@@ -78,26 +95,55 @@ def with_key_fields(records: DataFrame) -> DataFrame:
     return parsed.withColumns(fields).drop("_key")
 
 
-def audit_lines(labelled: DataFrame, processed_at: Column) -> DataFrame:
-    """Two lines per message: IN at its receipt, and OUT with its label at ``processed_at``."""
-
-    def entry(direction: str, clock: Column, **extra: Column) -> Column:
-        fields = {
-            "CHAT_TIME_STAMP": utc_text_with_micros(F.col("sent_at")),
-            "CURRENT_TIME_STAMP": utc_text_with_micros(clock),
-            "AUTHOR": F.col("author"),
-            "CONTENT": F.col("content"),
-            "ID": F.col("message_id"),
-            **extra,
-        }
-        parts = [
-            F.concat(F.lit(f" {name}: "), F.coalesce(value, F.lit("None")))
-            for name, value in fields.items()
-        ]
-        line = F.concat(F.lit(f"{direction}:"), *parts)
-        return F.struct(F.lit(direction).alias("direction"), line.alias("log_line"))
-
-    received = entry("IN", F.col("received_at"))
-    scored = entry("OUT", processed_at, SENTIMENT=F.col("sentiment"))
-    lines = labelled.select("message_id", "sent_at", F.inline(F.array(received, scored)))
-    return lines.select("direction", "message_id", "sent_at", "log_line")
+def with_key_time(records: DataFrame, max_lead_seconds: int) -> DataFrame:
+    """Append the time in each record's key as ``sent_at``, or the ``reason`` not to believe it.
+
+    A single time far in the future would close every window of a stream for good, so a key may lead
+    its record's stamp only by ``max_lead_seconds``. A key without a time leaves the stamp.
+    """
+    stamp, millis = F.unix_millis("msg_time"), F.col("_millis")
+    claimed = F.coalesce(claimed_millis(F.col("msg_key"), F.col("msg_time")), stamp)
+    is_ahead = millis > stamp + 1000 * max_lead_seconds
+    reason = F.when(millis <= 0, _NOT_AFTER_EPOCH).when(is_ahead, "time_ahead_of_stamp")
+    fields = {"sent_at": F.when(reason.isNull(), F.timestamp_millis(millis)), "reason": reason}
+    return with_column_once(records, "_millis", claimed).withColumns(fields).drop("_millis")
+
+
+def with_stamp_time(records: DataFrame) -> DataFrame:
+    """Append each record's stamp as ``sent_at``, and a ``reason`` if a watermark would drop it."""
+    reason = F.when(F.unix_micros("msg_time") < 0, _NOT_AFTER_EPOCH)
+    return records.withColumns({"sent_at": F.col("msg_time"), "reason": reason})
+
+
+def arrival_line() -> Column:
+    """A message's ``direction`` and ``log_line`` at its receipt."""
+    return _audit_line("IN", F.col("received_at"))
+
+
+def release_line(processed_at: Column) -> Column:
+    """A scored message's ``direction`` and ``log_line`` as it leaves, with its label."""
+    return _audit_line("OUT", processed_at, SENTIMENT=F.col("sentiment.label"))
+
+
+def audit_lines(messages: DataFrame, *lines: Column) -> DataFrame:
+    """One row for each message and each of the ``lines``."""
+    identity = ("channel", "message_id", "sent_at")
+    written = messages.select(*identity, F.inline(F.array(*lines)))
+    return written.select("direction", *identity, "log_line")
+
+
+def _audit_line(direction: str, clock: Column, **extra: Column) -> Column:
+    fields = {
+        "CHAT_TIME_STAMP": utc_text_with_micros(F.col("sent_at")),
+        "CURRENT_TIME_STAMP": utc_text_with_micros(clock),
+        "AUTHOR": F.col("author"),
+        "CONTENT": F.col("content"),
+        "ID": F.col("message_id"),
+        **extra,
+    }
+    parts = [
+        F.concat(F.lit(f" {name}: "), F.coalesce(value, F.lit("None")))
+        for name, value in fields.items()
+    ]
+    line = F.concat(F.lit(f"{direction}:"), *parts)
+    return F.struct(F.lit(direction).alias("direction"), line.alias("log_line"))

@@ -32,7 +32,7 @@ def to_records(chat: DataFrame, responses: DataFrame, *carried: str) -> DataFram
 def start_collector(
     spark: SparkSession,
     source: ChatSource,
-    directory: str,
+    directory: str | None,
     output: Topic,
     quarantine: str,
     checkpoint: str,
@@ -40,12 +40,17 @@ def start_collector(
 ) -> list[StreamingQuery]:
     """Follow landed chat with two streams: one to the topic and one to the quarantine.
 
-    The channel list is read once, at the start. Nothing is dropped for being late.
+    The channel list is read once, at the start; without a ``directory`` all channels are collected.
+    Nothing is dropped for being late. A folder that restamps gives each record its time of receipt.
     """
     chat = source.read_stream(spark)
-    records = to_records(chat, read_responses(spark, directory))
+    messages = valid_messages(chat)
+    if directory:
+        messages = keep_listed(messages, read_responses(spark, directory))
+    stamp = F.col("received_at" if output.restamps else "msg_time")
+    records = prepare_messages(messages, "received_at").withColumn("msg_time", stamp)
     return [
-        to_topic(records, output, f"{checkpoint}/records", trigger),
+        to_topic(records.drop("received_at"), output, f"{checkpoint}/records", trigger),
         to_folder(rejected_messages(chat), quarantine, f"{checkpoint}/quarantine", trigger),
     ]
 

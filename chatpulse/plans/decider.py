@@ -11,11 +11,11 @@ from chatpulse.functions.draws import DEFAULT_SEED
 from chatpulse.functions.times import utc_date
 from chatpulse.models import RandomModel, SentimentModel
 from chatpulse.operators.decisions import choose_buttons, decision_records, with_payload
-from chatpulse.operators.messages import with_key_fields, with_text
+from chatpulse.operators.messages import with_key_time, with_stamp_time, with_text
 from chatpulse.operators.voting import ONE_MINUTE, sentiment_vote, window_winner, with_window_bounds
 from chatpulse.sources.topics import Topic
 from chatpulse.sources.versioned import VersionedTable
-from chatpulse.streaming.sinks import AVAILABLE_NOW, to_topic
+from chatpulse.streaming.sinks import AVAILABLE_NOW, to_folder, to_topic
 
 
 @dataclass(frozen=True)
@@ -28,8 +28,10 @@ class VoteRules:
     lateness: str = "5 seconds"
     #: Seeds the choice of buttons, and the labels if there is no model.
     seed: int = DEFAULT_SEED
-    #: Vote by the time in a record's key. Needed where the record's own time is that of sending.
-    time_from_key: bool = False
+    #: Whether records vote by the time in their keys. By default they do if the topic restamps.
+    time_from_key: bool | None = None
+    #: How far the time in a key may be ahead of its record's stamp, for clocks that differ.
+    max_lead_seconds: int = 5
 
 
 DEFAULT_RULES = VoteRules()
@@ -53,14 +55,23 @@ def decide(
     return with_window_bounds(with_payload(choose_buttons(votes, by, rules.seed)))
 
 
-def decide_records(
-    records: DataFrame, model: SentimentModel | None = None, rules: VoteRules = DEFAULT_RULES
-) -> DataFrame:
-    """The global vote over a message topic. Without a model, labels are drawn at random."""
-    if rules.time_from_key:
-        records = with_key_fields(records).withColumn("msg_time", F.col("event_time"))
-    messages = with_text(records).withColumnsRenamed({"msg_text": "content", "msg_time": "sent_at"})
-    return decide(messages, model or RandomModel(rules.seed), rules)
+def voters(records: DataFrame, topic: Topic, rules: VoteRules = DEFAULT_RULES) -> DataFrame:
+    """Those of a topic's records that have a believable time, with ``content`` and ``sent_at``."""
+    timed = _timed(records, topic, rules).where(F.col("sent_at").isNotNull())
+    return with_text(timed.drop("reason")).withColumnRenamed("msg_text", "content")
+
+
+def start_time_quarantine(
+    spark: SparkSession,
+    source: Topic,
+    quarantine: str,
+    checkpoint: str,
+    rules: VoteRules = DEFAULT_RULES,
+    trigger: str = AVAILABLE_NOW,
+) -> StreamingQuery:
+    """Append the records whose time keeps them out of ``start_decider``, with the ``reason``."""
+    refused = _timed(source.read_stream(spark), source, rules).where(F.col("reason").isNotNull())
+    return to_folder(refused.drop("sent_at"), quarantine, checkpoint, trigger)
 
 
 def start_decider(
@@ -72,8 +83,12 @@ def start_decider(
     rules: VoteRules = DEFAULT_RULES,
     trigger: str = AVAILABLE_NOW,
 ) -> StreamingQuery:
-    """Publish each window's decision as it closes. Open tallies survive in the checkpoint."""
-    decisions = decide_records(source.read_stream(spark), model, rules)
+    """Publish each window's decision as it closes. Open tallies survive in the checkpoint.
+
+    The vote is over all channels together. Without a model, labels are drawn at random.
+    """
+    messages = voters(source.read_stream(spark), source, rules)
+    decisions = decide(messages, model or RandomModel(rules.seed), rules)
     return to_topic(decision_records(decisions), output, checkpoint, trigger)
 
 
@@ -85,7 +100,13 @@ def backfill_decisions(
     rules: VoteRules = DEFAULT_RULES,
 ) -> VersionedTable:
     """Recompute every window of a stored topic and replace those dates in the decision table."""
-    decisions = decide_records(source.read(spark), model, rules)
+    messages = voters(source.read(spark), source, rules)
+    decisions = decide(messages, model or RandomModel(rules.seed), rules)
     table = VersionedTable(spark, output, partition_by="event_date")
     table.replace_partitions(decisions.withColumn("event_date", utc_date(F.col("window_start"))))
     return table
+
+
+def _timed(records: DataFrame, topic: Topic, rules: VoteRules) -> DataFrame:
+    from_key = topic.restamps if rules.time_from_key is None else rules.time_from_key
+    return with_key_time(records, rules.max_lead_seconds) if from_key else with_stamp_time(records)

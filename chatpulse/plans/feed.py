@@ -2,19 +2,27 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatpulse.models import SentimentModel
-from chatpulse.operators.channels import keep_listed
-from chatpulse.operators.messages import audit_lines, drop_echoes, rejected_messages, valid_messages
+from chatpulse.operators.channels import drop_unlisted, keep_listed
+from chatpulse.operators.messages import (
+    arrival_line,
+    audit_lines,
+    drop_echoes,
+    rejected_messages,
+    release_line,
+    valid_messages,
+)
 from chatpulse.operators.ordering import EVENT_TIME_ORDER, number_rows
 from chatpulse.sources.chat import ChatSource
 from chatpulse.sources.directory import read_responses
 from chatpulse.sources.files import write_table
-from chatpulse.streaming.reorder import start_reordering
-from chatpulse.streaming.sinks import AVAILABLE_NOW
+from chatpulse.sources.versioned import Load
+from chatpulse.streaming.reorder import Hold
+from chatpulse.streaming.sinks import AVAILABLE_NOW, append_once, to_handler
 
 
 def write_scores(
@@ -26,10 +34,9 @@ def write_scores(
 
 def write_audit(scored: DataFrame, output: str, processed_at: datetime | None = None) -> DataFrame:
     """Store the IN and OUT lines of scored messages. The processing time defaults to now."""
-    clock = F.lit(processed_at) if processed_at else F.current_timestamp()
     timed = scored.where(F.col("sent_at").isNotNull())
-    labelled = timed.withColumn("sentiment", F.col("sentiment.label"))
-    return write_table(audit_lines(labelled, clock), output)
+    lines = audit_lines(timed, arrival_line(), release_line(_clock(processed_at)))
+    return write_table(lines, output)
 
 
 def write_feed(
@@ -64,7 +71,31 @@ def start_feed(
     checkpoint: str,
     hold_seconds: int = 5,
     trigger: str = AVAILABLE_NOW,
+    audit: str | None = None,
+    quarantine: str | None = None,
+    processed_at: datetime | None = None,
 ) -> StreamingQuery:
-    """Follow landed chat, and append it scored and in event-time order for each channel."""
-    live = keep_listed(valid_messages(source.read_stream(spark)), read_responses(spark, directory))
-    return start_reordering(model.score(live), output, checkpoint, hold_seconds, trigger)
+    """Follow landed chat, and append it scored and in event-time order for each channel.
+
+    The folder ``audit`` gets an IN line when a message arrives and an OUT line when it is released,
+    at the time ``processed_at`` or now. ``quarantine`` gets the rows without a channel or a time.
+    Everything is written once, however often the job is stopped.
+    """
+    hold = Hold(spark, checkpoint, hold_seconds)
+
+    def publish(chat: DataFrame, load: Load) -> None:
+        if quarantine:
+            append_once(rejected_messages(chat), quarantine, load)
+        arrived = valid_messages(chat)
+        with hold.release(arrived, load) as due:
+            released = append_once(model.score(due), output, load)
+            if audit:
+                leaving = audit_lines(released, release_line(_clock(processed_at)))
+                append_once(audit_lines(arrived, arrival_line()).unionByName(leaving), audit, load)
+
+    heard = drop_unlisted(drop_echoes(source.read_stream(spark)), read_responses(spark, directory))
+    return to_handler(heard, publish, checkpoint, trigger)
+
+
+def _clock(processed_at: datetime | None) -> Column:
+    return F.lit(processed_at) if processed_at else F.current_timestamp()

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from chatpulse.models import SentimentModel
+from chatpulse.models import RandomModel, SentimentModel
 from chatpulse.operators.decisions import decision_records, key_presses
 from chatpulse.operators.messages import rejected_messages
+from chatpulse.operators.ordering import number_copies
 from chatpulse.plans.collector import to_records
-from chatpulse.plans.decider import DEFAULT_RULES, VoteRules, decide_records
+from chatpulse.plans.decider import DEFAULT_RULES, VoteRules, decide, voters
 from chatpulse.sources.chat import ChatSource
 from chatpulse.sources.directory import read_responses
 from chatpulse.sources.files import write_table
@@ -33,12 +34,17 @@ def play_stored_chat(
     """Run collector, decision job and player in batch, each on what the one before wrote.
 
     The new folder ``output`` gets ``quarantine``, ``messages``, ``decisions`` and ``key_presses``.
-    The last of these is returned.
+    The last of these is returned. Without a model, labels are drawn from the messages themselves
+    and not from their places in the new topic, so every run over the same chat plays the same.
     """
     chat = source.read(spark)
     messages, decisions = FolderTopic(f"{output}/messages"), FolderTopic(f"{output}/decisions")
 
     write_table(rejected_messages(chat), f"{output}/quarantine")
     messages.write(to_records(chat, read_responses(spark, directory)))
-    decisions.write(decision_records(decide_records(messages.read(spark), model, rules)))
+    ballots = voters(messages.read(spark), messages, rules)
+    if model is None:
+        ballots = number_copies(ballots.select("msg_key", "content", "sent_at"))
+        model = RandomModel(rules.seed, identity=ballots.columns)
+    decisions.write(decision_records(decide(ballots, model, rules)))
     return write_table(key_presses(decisions.read(spark)), f"{output}/key_presses")

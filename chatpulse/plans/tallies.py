@@ -1,12 +1,14 @@
 """Stored vote counts that stay right when chat arrives late, in pieces or twice."""
 
 import logging
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatpulse import scratch
+from chatpulse.functions.labels import COUNTERS, count_labels, sum_each
 from chatpulse.functions.times import HOUR, MINUTE, floor_time, plus_seconds, utc_date
 from chatpulse.operators.lateness import with_late_flag
 from chatpulse.operators.voting import add_tallies, sentiment_tally, with_window_bounds, with_winner
@@ -21,7 +23,8 @@ def merge_hourly_tallies(labelled: DataFrame, output: str) -> VersionedTable:
     """Add chat to a table of votes per channel, minute and label, one hour of receipt at a time.
 
     ``labelled`` must hold whole clock hours of ``received_at``. Each is a load, applied oldest
-    first and only once, and rewrites only the hours of event time that it has votes for.
+    first and only once, and rewrites only the hours of event time that it has votes for. If an
+    hour comes again with another number of messages, nothing is merged and the job fails.
     """
     table = VersionedTable(labelled.sparkSession, output, partition_by="event_hour")
     sent_at = F.col("sent_at")
@@ -39,9 +42,19 @@ def merge_hourly_tallies(labelled: DataFrame, output: str) -> VersionedTable:
         scratch.scratch_folder(labelled.sparkSession, "loads"),
         partition_by=["received_hour"],
     )
-    for hour in sorted(counts.agg(F.collect_set("received_hour")).first()[0]):
+    sizes = sorted(counts.groupBy("received_hour").sum("votes").collect())
+    # A load's number is its size, which makes the table remember it.
+    loads = {hour: Load(f"received-{hour}", size) for hour, size in sizes}
+    merged = table.last_loads()
+    for hour, load in loads.items():
+        if merged.get(load.name, load.number) != load.number:
+            raise ValueError(
+                f"The hour from {datetime.fromtimestamp(hour, UTC)} was merged with "
+                f"{merged[load.name]} messages and now has {load.number}: load whole hours only"
+            )
+    for hour, load in loads.items():
         votes = counts.where(F.col("received_hour") == hour).drop("received_hour")
-        table.accumulate(votes, keys, Load(f"received-{hour}"))
+        table.accumulate(votes, keys, load)
     if not table.exists():
         table.replace_all(counts.drop("received_hour"))
     return table
@@ -54,22 +67,28 @@ def start_scoreboard(
     window_seconds: int = MINUTE,
     trigger: str = AVAILABLE_NOW,
 ) -> StreamingQuery:
-    """Keep each window's label counts and current winner up to date from a labelled topic.
+    """Keep each window's label counts and current winner up to date from a topic's labelled voters.
 
+    Records vote at their ``sent_at``; ``restored_votes`` counts those stamped outside the window.
     The table is the only state, so no window ever closes and no record is too late.
     """
     table = VersionedTable(labelled.sparkSession, output, partition_by="event_date")
     keys = ("event_date", "window_start")
+    counts = [F.count("*").alias("messages"), F.count_if("restored").alias("restored_votes")]
 
     def recount(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return with_winner(add_tallies(arrived.unionByName(stored), *keys))
+        sums = sum_each("messages", "restored_votes", *COUNTERS)
+        return with_winner(arrived.unionByName(stored).groupBy(*keys).agg(*sums))
 
     def update(batch: DataFrame, load: Load) -> None:
-        table.merge(with_winner(sentiment_tally(batch, *keys)), recount, load)
+        table.merge(with_winner(batch.groupBy(*keys).agg(*counts, *count_labels())), recount, load)
 
-    start = floor_time(F.col("msg_time"), window_seconds)
+    start = floor_time(F.col("sent_at"), window_seconds)
     votes = labelled.select(
-        utc_date(start).alias("event_date"), start.alias("window_start"), "sentiment"
+        utc_date(start).alias("event_date"),
+        start.alias("window_start"),
+        (floor_time(F.col("msg_time"), window_seconds) != start).alias("restored"),
+        "sentiment",
     )
     return to_handler(votes, update, checkpoint, trigger)
 

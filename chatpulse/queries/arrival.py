@@ -7,8 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chatpulse.functions.labels import COUNTERS
 from chatpulse.functions.times import HOUR, floor_time
 from chatpulse.operators import lateness
-from chatpulse.operators.messages import with_text
-from chatpulse.plans import tallies
+from chatpulse.plans import decider, tallies
 from chatpulse.queries import inputs
 from chatpulse.queries.inputs import MESSAGE_COLUMNS
 from chatpulse.queries.outputs import run_to_table
@@ -16,6 +15,7 @@ from chatpulse.scratch import scratch_folder
 from chatpulse.sources.directory import directory_listings
 from chatpulse.sources.files import stream_files
 from chatpulse.sources.tables import stream_table
+from chatpulse.sources.topics import FolderTopic
 from chatpulse.sources.versioned import VersionedTable
 from chatpulse.streaming.chat import drop_redeliveries
 from chatpulse.streaming.recently_listed import start_keeping_listed
@@ -67,8 +67,8 @@ def stream_live_leader(spark: SparkSession, data_dir: str) -> DataFrame:
     records = inputs.message_topic(data_dir).read(spark)
 
     def start() -> StreamingQuery:
-        arriving = stream_files(spark, f"{folder}/landing", records.schema.toDDL())
-        labelled = model.label(with_text(arriving), "msg_text")
+        topic = FolderTopic(f"{folder}/landing")
+        labelled = model.label(decider.voters(topic.read_stream(spark), topic))
         return tallies.start_scoreboard(labelled, f"{folder}/scoreboard", f"{folder}/checkpoint")
 
     replay(instalments(records, "msg_time", 2), f"{folder}/landing", start)

@@ -8,6 +8,7 @@ from chatpulse.functions.labels import COUNTERS
 from chatpulse.models import SentimentModel
 from chatpulse.operators import decisions
 from chatpulse.plans import decider, player
+from chatpulse.plans.live_chain import LiveChain
 from chatpulse.plans.training import train_model
 from chatpulse.queries import inputs
 from chatpulse.queries.outputs import run_to_table
@@ -78,14 +79,12 @@ def live_broker_decisions(
     model = inputs.lexicon_model(spark, data_dir)
     output = output or FolderTopic(f"{folder}/decisions")
     if source is None:
-        source = FolderTopic(f"{folder}/messages")
+        source = FolderTopic(f"{folder}/messages", restamps=True)
         source.write(records.limit(0))
         source = source.from_latest(spark, f"{folder}/checkpoint")
 
     def start() -> StreamingQuery:
-        # A broker stamps the records with their time of sending.
-        rules = decider.VoteRules(time_from_key=True)
-        return decider.start_decider(spark, source, output, f"{folder}/checkpoint", model, rules)
+        return decider.start_decider(spark, source, output, f"{folder}/checkpoint", model)
 
     wait_for(start())
     source.write(records)
@@ -94,6 +93,17 @@ def live_broker_decisions(
     return published.select("decision_key", "avg_sentiment", "button")
 
 
+def stream_collect_and_decide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect chat into a topic that restamps it, and decide each minute by the time of sending.
+
+    ``restored_votes`` are those that the stamps would have moved into another minute.
+    """
+    chain = LiveChain(spark, scratch_folder(spark, "chain"))
+    chain.catch_up(inputs.chat_source(data_dir), inputs.lexicon_model(spark, data_dir))
+    decided = _published(spark, chain.decisions).select("window_start", "avg_sentiment", "votes")
+    return decided.join(chain.scoreboard().select("window_start", "restored_votes"), "window_start")
+
+
 def chat_decisions_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute all decisions in batch into a table by date, and return the table."""
     model = inputs.lexicon_model(spark, data_dir)

@@ -7,6 +7,8 @@ from chatpulse.queries.shared_sql import (
     SCORED_MESSAGES,
     SCORED_RECORDS,
     closed,
+    decoded,
+    millis,
     pressed_key,
     winners,
 )
@@ -29,9 +31,17 @@ _PUBLISHED = _decided(closed(SCORED_RECORDS, "msg_time"))
 
 CHAT_DECISIONS = f"SELECT decision_key, avg_sentiment, button, payload FROM {_PUBLISHED}"
 
-_BY_EVENT_TIME = f"""(
-    SELECT date_trunc('minute', event_time) AS window_start, event_time, sentiment
-    FROM {SCORED_RECORDS})"""
+_BY_EVENT_TIME = rf"""(
+    SELECT make_timestamp(1000 * claimed) AS event_time,
+           date_trunc('minute', make_timestamp(1000 * claimed)) AS window_start, sentiment
+    FROM (
+        SELECT sentiment, {millis("msg_time")} AS stamp,
+               TRY_CAST(ltrim(ending, '-') AS BIGINT) AS digits,
+               IF(ending LIKE '--%' AND abs(digits - stamp) > 86400000, -digits,
+                  coalesce(digits, stamp)) AS claimed
+        FROM (SELECT *, regexp_extract({decoded("msg_key")}, '--?\d{{1,18}}$') AS ending
+              FROM {SCORED_RECORDS}))
+    WHERE claimed BETWEEN 1 AND stamp + 5000)"""
 
 _PUBLISHED_BY_EVENT_TIME = _decided(closed(_BY_EVENT_TIME, "event_time"))
 
@@ -40,6 +50,19 @@ WRITE_DECISIONS = f"SELECT decision_key, payload FROM {_PUBLISHED_BY_EVENT_TIME}
 LIVE_BROKER_DECISIONS = f"""
     SELECT decision_key, avg_sentiment, button FROM {_PUBLISHED_BY_EVENT_TIME}"""
 
+_COLLECTED = closed(
+    f"""(FROM {SCORED_MESSAGES}
+         WHERE {millis("sent_at")} BETWEEN 1 AND {millis("received_at")} + 5000)""",
+    "sent_at",
+)
+
+STREAM_COLLECT_AND_DECIDE = f"""
+    SELECT window_start, avg_sentiment, votes, restored_votes
+    FROM {winners(_COLLECTED)} JOIN (
+        SELECT window_start,
+               count(*) FILTER (date_trunc('minute', received_at) <> window_start) AS restored_votes
+        FROM {_COLLECTED} GROUP BY window_start) USING (window_start)"""
+
 CHAT_DECISIONS_RESTART = f"SELECT decision_key, avg_sentiment, votes, button FROM {_PUBLISHED}"
 
 CHAT_DECISIONS_BACKFILL = f"""

@@ -9,7 +9,7 @@ from chatpulse.models import RandomModel, evaluation
 from chatpulse.operators.messages import drop_echoes
 from chatpulse.operators.ordering import EVENT_TIME_ORDER, number_rows
 from chatpulse.plans import feed
-from chatpulse.plans.training import train_model
+from chatpulse.plans.training import learn_slang, train_model
 from chatpulse.queries import inputs
 from chatpulse.queries.inputs import MESSAGE_COLUMNS
 from chatpulse.queries.outputs import flatten_scores
@@ -49,7 +49,7 @@ def audit_log(
     """Write an IN line for each message received and an OUT line once it is scored."""
     chat = drop_echoes(read_table(spark, data_dir, "chat_messages"))
     scored = inputs.lexicon_model(spark, data_dir).score(chat)
-    return feed.write_audit(scored, scratch_folder(spark, "audit"), processed_at)
+    return feed.write_audit(scored, scratch_folder(spark, "audit"), processed_at).drop("channel")
 
 
 def order_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,15 +81,7 @@ def scored_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming feed job, and return what it has released for each channel."""
     folder = scratch_folder(spark, "live-feed")
-    stream = feed.start_feed(
-        spark,
-        source=inputs.chat_source(data_dir),
-        directory=table_path(data_dir, "directory_responses"),
-        model=inputs.lexicon_model(spark, data_dir),
-        output=f"{folder}/feed",
-        checkpoint=f"{folder}/checkpoint",
-    )
-    wait_for(stream)
+    _run_feed(spark, data_dir, folder)
     return flatten_scores(spark.read.parquet(f"{folder}/feed")).select(
         "channel",
         "feed_position",
@@ -102,6 +94,16 @@ def scored_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_feed_audit(
+    spark: SparkSession, data_dir: str, processed_at: datetime = AUDIT_CLOCK
+) -> DataFrame:
+    """The streaming feed's audit trail: a line for each message's arrival and for its release."""
+    folder = scratch_folder(spark, "audited-feed")
+    trails = {name: f"{folder}/{name}" for name in ("audit", "quarantine")}
+    _run_feed(spark, data_dir, folder, processed_at=processed_at, **trails)
+    return spark.read.parquet(trails["audit"]).drop("batch")
+
+
 def evaluate_supplied_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplied model's precision and recall against hand labels, by language and label."""
     examples = evaluation.usable_examples(read_table(spark, data_dir, "labelled_messages"))
@@ -114,3 +116,24 @@ def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = read_table(spark, data_dir, "labelled_messages")
     training = train_model(examples, scratch_folder(spark, "training"))
     return training.predictions.select("example_id", "sentiment", "predicted", "score")
+
+
+def learn_chat_slang(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supplied lexicon with the slang and emotes whose sentiment unlabelled chat reveals."""
+    lexicon = read_table(spark, data_dir, "sentiment_lexicon")
+    examples = read_table(spark, data_dir, "labelled_messages")
+    messages = inputs.messages(spark, data_dir)
+    return learn_slang(lexicon, messages, examples, scratch_folder(spark, "slang")).lexicon
+
+
+def _run_feed(spark: SparkSession, data_dir: str, folder: str, **options) -> None:
+    stream = feed.start_feed(
+        spark,
+        source=inputs.chat_source(data_dir),
+        directory=table_path(data_dir, "directory_responses"),
+        model=inputs.lexicon_model(spark, data_dir),
+        output=f"{folder}/feed",
+        checkpoint=f"{folder}/checkpoint",
+        **options,
+    )
+    wait_for(stream)

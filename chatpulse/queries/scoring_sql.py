@@ -20,19 +20,26 @@ SCORE_MESSAGES = f"""
     SELECT message_id, channel, author, content, is_first, sent_at, sentiment, score
     FROM {scored(HEARD)}"""
 
+_LOG_LINE = """
+    direction || ': CHAT_TIME_STAMP: ' || strftime(sent_at, '%Y-%m-%d %H:%M:%S.%f')
+    || ' CURRENT_TIME_STAMP: '
+    || IF(direction = 'IN', strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'),
+          '2025-05-18 04:00:00.000000')
+    || ' AUTHOR: ' || coalesce(author, 'None')
+    || ' CONTENT: ' || coalesce(content, 'None')
+    || ' ID: ' || coalesce(message_id, 'None')
+    || IF(direction = 'IN', '', ' SENTIMENT: ' || coalesce(sentiment, 'None')) AS log_line"""
+
 AUDIT_LOG = f"""
-    SELECT direction, message_id, sent_at,
-           direction || ': CHAT_TIME_STAMP: ' || strftime(sent_at, '%Y-%m-%d %H:%M:%S.%f')
-           || ' CURRENT_TIME_STAMP: '
-           || IF(direction = 'IN', strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'),
-                 '2025-05-18 04:00:00.000000')
-           || ' AUTHOR: ' || coalesce(author, 'None')
-           || ' CONTENT: ' || coalesce(content, 'None')
-           || ' ID: ' || coalesce(message_id, 'None')
-           || IF(direction = 'IN', '', ' SENTIMENT: ' || coalesce(sentiment, 'None')) AS log_line
+    SELECT direction, message_id, sent_at, {_LOG_LINE}
     FROM (SELECT *, unnest(['IN', 'OUT']) AS direction FROM {scored(HEARD)})
     WHERE sent_at IS NOT NULL"""
 
+STREAM_FEED_AUDIT = f"""
+    SELECT direction, channel, message_id, sent_at, {_LOG_LINE}
+    FROM (SELECT *, unnest(['IN', 'OUT']) AS direction FROM {SCORED_MESSAGES} WHERE {IS_LISTED})
+    QUALIFY direction = 'IN' OR {_RELEASED}"""
+
 ORDER_BY_EVENT_TIME = f"""
     SELECT message_id, channel, author, content, sent_at,
            row_number() OVER ({_OLDEST_FIRST}) AS feed_position

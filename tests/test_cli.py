@@ -3,9 +3,10 @@
 import pytest
 
 from chatpulse import cli
+from chatpulse.plans.consumer import ReaderGroup
 from chatpulse.sources.versioned import VersionedTable
 from tests.compare import assert_rows, rows_of
-from tests.made_up import land, log_line, response
+from tests.made_up import land, log_line, record, response
 
 
 @pytest.fixture
@@ -51,6 +52,8 @@ def test_json_logs_become_key_presses_through_three_streams(spark, run, tmp_path
         ("collect-logs", "chat_log_lines", "directory quarantine", ""),
         ("backfill", "message_topic", "", ""),
         ("play-stored", "chat_messages", "directory", "key_presses"),
+        ("collect-and-decide", "chat_messages", "model", "scoreboard"),
+        ("learn-slang", "chat_messages", "lexicon examples", "lexicon"),
         ("score", "chat_messages", "model", ""),
         ("batch-feed", "chat_messages", "directory model", "audit"),
         ("live-feed", "chat_messages", "directory model checkpoint trigger", ""),
@@ -78,6 +81,8 @@ def test_a_command_writes_its_output(
     values = {
         "directory": f"{data}/directory_responses.parquet",
         "model": f"lexicon:{data}/sentiment_lexicon.parquet",
+        "lexicon": f"{data}/sentiment_lexicon.parquet",
+        "examples": f"{data}/labelled_messages.parquet",
         "quarantine": tmp_path / "quarantine",
         "checkpoint": tmp_path / "checkpoint",
         "trigger": "available-now",
@@ -91,6 +96,12 @@ def test_a_command_writes_its_output(
     assert not (table.read() if table.exists() else spark.read.parquet(str(folder))).isEmpty()
 
 
+def test_a_reader_group_starts_at_the_given_offsets(spark, run, tmp_path):
+    source = land(tmp_path / "topic", "message_topic", [record(n, 0, "x") for n in range(3)])
+    run("consume", source=source, output=tmp_path, group="g", offsets='{"chat": {"0": 2}}')
+    assert rows_of(ReaderGroup(spark, str(tmp_path), "g").records(), "msg_offset") == [(2,)]
+
+
 def test_a_query_is_shown_or_stored(spark, run, data_dirs, tmp_path, capsys):
     run("query", "button_fairness", data=data_dirs["sf0.001"])
     assert "chi_square" in capsys.readouterr().out

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
@@ -12,14 +13,17 @@ from tokenizers.models import WordLevel
 
 from chatpulse.models import LearnedModel, LexiconModel, PythonModel, RandomModel
 from chatpulse.models.pretrained import OnnxClassifier
+from chatpulse.models.slang import extend_lexicon
 from chatpulse.plans.decider import start_decider
-from chatpulse.plans.training import train_model
-from chatpulse.queries import scoring
-from chatpulse.sources.schemas import RECORD_ID
+from chatpulse.plans.training import learn_slang, train_model
+from chatpulse.queries import inputs, scoring
+from chatpulse.queries.catalog import all_queries, sql_of
+from chatpulse.queries.outputs import run_to_table
+from chatpulse.sources.schemas import LEXICON, RECORD_ID
 from chatpulse.sources.tables import read_table, stream_table
 from chatpulse.sources.topics import FolderTopic
 from chatpulse.streaming.sinks import wait_for
-from tests.compare import assert_rows, frame, rows_of
+from tests.compare import assert_matches_sql, assert_rows, frame, rows_of
 from tests.made_up import land, message, record
 
 
@@ -42,14 +46,46 @@ def test_the_lexicon_scores_by_the_sum_of_whole_words(spark, model):
     ]
 
 
-def test_a_lexicon_beyond_the_inline_limit_is_joined_with_the_same_result(spark, data_dirs):
+def test_a_large_lexicon_scores_tables_and_streams_like_a_small_one(spark, data_dirs):
     lexicon = read_table(spark, data_dirs["awkward"], "sentiment_lexicon")
+    padding = spark.range(100_001).selectExpr("concat('unused', id) AS token", "1 AS weight")
+    large = LexiconModel(lexicon.unionByName(padding))
     chat = read_table(spark, data_dirs["awkward"], "chat_messages")
-    inline, joined = LexiconModel(lexicon), LexiconModel(lexicon, inline_limit=2)
+    stream = stream_table(spark, data_dirs["awkward"], "chat_messages")
+
     columns = ("message_id", "content", "sentiment.*")
-    assert_rows(*(rows_of(model.score(chat).select(*columns)) for model in (joined, inline)))
-    with pytest.raises(ValueError, match="too large"):
-        joined.score(stream_table(spark, data_dirs["awkward"], "chat_messages"))
+    expected = rows_of(LexiconModel(lexicon).score(chat).select(*columns))
+    for scored in (large.score(chat), run_to_table(large.score(stream), "scored")):
+        assert_rows(rows_of(scored.select(*columns)), expected)
+
+
+@pytest.mark.parametrize(
+    "name", ["chat_decisions_restart", "stream_chatter_sessions", "stream_collect_and_decide"]
+)
+def test_streams_are_the_same_when_executors_load_the_lexicon(spark, data_dirs, monkeypatch, name):
+    monkeypatch.setattr(inputs, "LexiconModel", partial(LexiconModel, inline_limit=2))
+    query, data_dir = all_queries()[name], data_dirs["awkward"]
+    assert_matches_sql(query(spark, data_dir), data_dir, sql_of(query))
+
+
+def test_slang_is_learned_from_many_wordings_but_not_from_a_pasted_one(spark):
+    fillers = ["z" * length for length in range(1, 31)]
+    texts = [f"{mood} the {filler}" for mood in ("good POG", "awful sadge") for filler in fillers]
+    chat = [message(0, text) for text in (*texts, *["great pasta"] * 500, "unknown", None)]
+    lexicon = spark.createDataFrame([("good", 2), ("great", 3), ("awful", -3), ("z", 0)], LEXICON)
+    extended = rows_of(extend_lexicon(lexicon, frame(spark, "chat_messages", chat)))
+    supplied = [(*row, False) for row in rows_of(lexicon)]
+    assert_rows(extended, [*supplied, ("pog", 3, True), ("sadge", -3, True)])
+    assert_rows(rows_of(extend_lexicon(lexicon, frame(spark, "chat_messages", []))), supplied)
+
+
+@pytest.mark.parametrize(("size", "gain"), [("sf0.01", -0.005), ("sf0.1", 0.015)])
+def test_learned_slang_improves_the_lexicon(spark, data_dirs, tmp_path, size, gain):
+    lexicon = read_table(spark, data_dirs[size], "sentiment_lexicon")
+    examples = read_table(spark, data_dirs[size], "labelled_messages")
+    messages = inputs.messages(spark, data_dirs[size])
+    accuracy = learn_slang(lexicon, messages, examples, str(tmp_path)).accuracy
+    assert accuracy["extended"] - accuracy["supplied"] >= gain
 
 
 def test_random_labels_are_even_and_belong_to_the_record(spark, data_dirs):
@@ -134,3 +170,10 @@ def test_the_learned_model_knows_negation_and_never_sees_held_out_labels(spark,
 def test_a_model_learned_from_nothing_is_undecided(spark):
     model = LearnedModel.train(frame(spark, "labelled_messages", []))
     assert results(spark, model, ["good"]) == [("positive", round(1 / 3, 9))]
+
+
+def test_the_learned_model_keeps_a_word_that_it_saw_once(spark):
+    taught = {"rare": "negative", "odd": "neutral"}
+    rows = [{"content": text, "sentiment": label} for text, label in taught.items()]
+    model = LearnedModel.train(frame(spark, "labelled_messages", rows))
+    assert [label for label, _ in results(spark, model, ["rare", "odd"])] == ["negative", "neutral"]

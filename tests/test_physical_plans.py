@@ -4,8 +4,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from chatpulse.queries import inputs
 from chatpulse.queries.catalog import all_queries
 from chatpulse.scratch import scratch_folder, shared_folder
+from chatpulse.session import fallback_settings
+from chatpulse.streaming.chat import drop_redeliveries
+from chatpulse.streaming.sinks import to_folder, wait_for
 
 
 @pytest.fixture
@@ -29,7 +33,7 @@ def plan_of(spark, data_dirs, capsys):
         ("window_tally", 1),
         ("encode_decisions", 1),
         ("vote_margins", 1),
-        ("approx_frequent_messages", 1),
+        ("approx_frequent_messages", 2),
         ("sliding_window_winner", 2),
         ("delivery_reconciliation", 2),
     ],
@@ -65,6 +69,35 @@ def test_a_channel_list_over_the_limit_is_not_broadcast(plan_of, no_broadcast):
     assert "Broadcast" not in plan_of("live_channel_chat")
 
 
+def test_frequent_messages_are_merged_in_two_levels(plan_of):
+    plan = plan_of("approx_frequent_messages")
+    assert "partial_approx_top_k_accumulate" in plan and "partial_approx_top_k_combine" in plan
+
+
+@pytest.fixture
+def stream_plan_of(tmp_path, capsys):
+    def explain(rows):
+        stream = to_folder(rows, str(tmp_path / "output"), str(tmp_path / "checkpoint"))
+        wait_for(stream)
+        stream.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
+def test_start_offsets_reach_the_scan(spark, data_dirs, stream_plan_of):
+    offsets = {("chat", number): 700 + number for number in range(500)}
+    topic = inputs.message_topic(data_dirs["sf0.001"]).starting_at(offsets)
+    with fallback_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        pushed = stream_plan_of(topic.read_stream(spark)).partition("PushedFilters: ")[2]
+    assert "GreaterThanOrEqual(msg_offset,700)" in pushed
+
+
+def test_deduplication_shuffles_and_stores_each_message_once(spark, data_dirs, stream_plan_of):
+    plan = stream_plan_of(drop_redeliveries(inputs.message_stream(spark, data_dirs["sf0.001"])))
+    assert plan.count("StreamingDeduplicate") == plan.count("Exchange ") == 1
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 

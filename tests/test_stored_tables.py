@@ -1,5 +1,8 @@
 """Stored tables under reruns, replays and failures. The chat is made up for the tests."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +33,10 @@ def counts(spark, *rows):
     return spark.createDataFrame(list(rows), "day INT, key STRING, total BIGINT")
 
 
+def rows_ever_written(folder):
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, output):
     table = VersionedTable(spark, output, partition_by="day")
     table.accumulate(counts(spark, (1, "a", 1), (2, "a", 1)), ["day", "key"], Load("first"))
@@ -128,7 +135,8 @@ def test_decisions_are_the_same_for_loads_out_of_order_and_replayed(spark, data_
     parts = instalments(read_table(spark, data_dirs["awkward"], "decision_topic"), "msg_time", 3)
     for number in (2, 0, 2, 1):
         table = upserts.compact_decisions(parts[number], output, f"part-{number}")
-    assert_matches_sql(table.read(), data_dirs["awkward"], audits_sql.COMPACT_DECISIONS)
+    stored = table.read().drop("key_hour")
+    assert_matches_sql(stored, data_dirs["awkward"], audits_sql.COMPACT_DECISIONS)
 
 
 def test_the_archive_ignores_repeated_and_older_lines(spark, output, quarantine):
@@ -149,6 +157,46 @@ def test_the_archive_ignores_repeated_and_older_lines(spark, output, quarantine)
         archive.start_archive(chat, output, quarantine)
 
 
+def test_a_merge_into_the_archive_writes_only_its_changes_until_it_is_compacted(
+    spark, output, quarantine
+):
+    chat = frame(spark, "chat_messages", [message(0, message_id=f"m{n}") for n in range(500)])
+    archive.start_archive(chat, output, quarantine)
+    for load in (1, 2, 2):
+        lines = [log_line(10 * load + n, load, id=f"m{n}", content=f"v{load}") for n in range(5)]
+        landed = frame(spark, "chat_log_lines", lines)
+        table = archive.merge_into_archive(landed, output, quarantine)
+    assert rows_ever_written(output) == 510
+
+    expected = [(f"m{n}", "v2" if n < 5 else "good") for n in range(500)]
+    assert_rows(rows_of(table.read(), "message_id", "content"), expected)
+    table.compact()
+    assert_rows(rows_of(table.read(), "message_id", "content"), expected)
+    assert VersionedTable(spark, output).read().count() == 500
+
+
+def test_a_load_of_decisions_rewrites_only_its_own_hours(spark, output):
+    def published(*hours):
+        keys = [f"{at(3600 * hour):%F %T}_{at(3600 * hour + 60):%F %T}".encode() for hour in hours]
+        return frame(spark, "decision_topic", [record(0, 0, "{}", msg_key=key) for key in keys])
+
+    upserts.compact_decisions(published(*range(30)), output, "history")
+    table = upserts.compact_decisions(published(29, 30), output, "recent")
+    assert (table.read().count(), rows_ever_written(f"{output}/current")) == (31, 32)
+    assert rows_ever_written(f"{output}/versions") == 32
+
+
+def test_the_rest_of_a_partly_merged_hour_is_not_lost_silently(spark, output, model):
+    def merge(rows):
+        labelled = model.label(frame(spark, "chat_messages", rows))
+        return tallies.merge_hourly_tallies(labelled, output)
+
+    table = merge([message(1)] * 4)
+    with pytest.raises(ValueError, match="merged with 4 messages and now has 10"):
+        merge([message(1)] * 10 + [message(-NEXT_DAY)])
+    assert rows_of(table.read(), "votes") == [(4,)]
+
+
 def test_correcting_late_votes_twice_changes_nothing(spark, output, model):
     late = message(2, "bad", received_at=at(70))
     chat = frame(spark, "chat_messages", [message(1, "good"), message(65, "meh"), late, late])

@@ -5,18 +5,21 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from chatpulse.operators.messages import with_text
+from chatpulse.operators.messages import split_for_watermark
 from chatpulse.plans import collector, decider, feed, player, tallies
+from chatpulse.plans.consumer import ReaderGroup
+from chatpulse.plans.live_chain import LiveChain
 from chatpulse.sources import schemas
 from chatpulse.sources.chat import ChatSource
 from chatpulse.sources.directory import directory_listings
 from chatpulse.sources.files import stream_files
 from chatpulse.sources.topics import FolderTopic
-from chatpulse.sources.versioned import VersionedTable
+from chatpulse.sources.versioned import Load, VersionedTable
 from chatpulse.streaming import chat, mood_flips
 from chatpulse.streaming.recently_listed import start_keeping_listed
-from chatpulse.streaming.sinks import to_folder, to_handler, wait_for
-from tests.compare import assert_rows, rows_of
+from chatpulse.streaming.reorder import Hold
+from chatpulse.streaming.sinks import append_once, to_folder, to_handler, wait_for
+from tests.compare import assert_rows, frame, rows_of
 from tests.made_up import at, land, message, record, response
 
 
@@ -163,21 +166,28 @@ def test_the_player_carries_on_past_corrupt_payloads_and_restarts(spark, rig):
     assert rig.written("msg_offset", "corrupt", "pressed_key") == expected
 
 
-@pytest.mark.parametrize("failing_step", [None, "accumulate", "replace_all"])
-def test_the_feed_keeps_held_messages_and_numbering(
-    spark, rig, directory, model, monkeypatch, failing_step
+@pytest.mark.parametrize("failure", [None, "before saving", "after saving"])
+def test_the_feed_keeps_held_messages_numbering_and_audit_lines(
+    spark, rig, directory, model, monkeypatch, failure
 ):
+    trails = {name: str(rig.root / name) for name in ("audit", "quarantine")}
+
     def start():
-        source = ChatSource(rig.source)
-        return feed.start_feed(spark, source, directory, model, rig.output, rig.checkpoint)
+        places = ChatSource(rig.source), directory, model, rig.output, rig.checkpoint
+        return feed.start_feed(spark, *places, processed_at=at(99), **trails)
+
+    def audited():
+        return sorted(rows_of(spark.read.parquet(trails["audit"]), "direction", "sent_at"))
 
     quiet = message(7, "quiet", channel="beta")
     rig.deliver(start, [message(10, "fourth"), message(5, "first"), quiet])
     assert rig.written("content") == [("first",)]
+    assert audited() == [("IN", at(5)), ("IN", at(7)), ("IN", at(10)), ("OUT", at(5))]
 
     later = [message(8, "third"), message(1, "late"), message(20, "held")]
-    if failing_step:
-        fail_once(monkeypatch, failing_step)
+    later += [message(None), message(900, channel=None), message(900, channel="unlisted")]
+    if failure:
+        fail_once(monkeypatch, "replace_all", after=failure == "after saving")
         with pytest.raises(StreamingQueryException, match="made-up failure"):
             rig.deliver(start, later)
         later = []
@@ -189,6 +199,95 @@ def test_the_feed_keeps_held_messages_and_numbering(
         ("alpha", 4, "fourth"),
         ("beta", 1, "quiet"),
     ]
+    lines = [(way, at(seconds)) for way in ("IN", "OUT") for seconds in (1, 5, 7, 8, 10, 20)]
+    assert audited() == lines[:-1]
+    reasons = rows_of(spark.read.parquet(trails["quarantine"]), "reason")
+    assert_rows(reasons, [("missing_channel",), ("missing_timestamp",)])
+
+
+def test_a_reordered_micro_batch_takes_at_most_eleven_jobs(spark, rig):
+    hold, context = Hold(spark, rig.checkpoint, 5), spark.sparkContext
+    for number in range(2):
+        rows = [message(20 * number + second, channel=f"c{second % 3}") for second in range(20)]
+        arrived = ChatSource(land(rig.root / f"batch-{number}", "chat_messages", rows)).read(spark)
+        context.setLocalProperty("spark.jobGroup.id", f"reorder-{number}")
+        with hold.release(arrived, Load("stream", number)) as due:
+            append_once(due, rig.output, Load("stream", number))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("reorder-1")) <= 11
+
+
+def test_votes_count_when_they_were_sent_and_a_bad_key_closes_no_window(spark, rig, model):
+    chain = LiveChain(spark, rig.output)
+
+    def decided_after(*rows):
+        chain.catch_up(ChatSource(land(rig.root / "source", "chat_messages", list(rows))), model)
+        decided = spark.read.parquet(chain.decisions.path)
+        return sorted(rows_of(decided, "window_start", "avg_sentiment", "votes"))
+
+    epoch = -at(0).timestamp()
+    absurd = [message(sent, received_at=at(0)) for sent in (5.001, 2e11, epoch, epoch - 60)]
+    assert decided_after(message(5, received_at=at(0)), message(None), *absurd) == []
+    delayed = message(59, "bad", received_at=at(61))
+    assert decided_after(delayed, delayed, message(65)) == [(at(0), "negative", 2)]
+    assert decided_after(message(125)) == [(at(0), "negative", 2), (at(60), "positive", 1)]
+
+    tallied = rows_of(chain.scoreboard(), "window_start", "votes", "restored_votes")
+    assert_rows(tallied, [(at(0), 2, 2), (at(60), 1, 0), (at(120), 1, 0)])
+    reasons = rows_of(spark.read.parquet(f"{rig.output}/quarantine/records"), "reason")
+    assert_rows(reasons, [("time_ahead_of_stamp",), ("time_not_after_epoch",)] * 2)
+
+
+def test_times_up_to_the_epoch_are_deduplicated_or_set_aside_but_never_lost(spark, rig):
+    epoch = -at(0).timestamp()
+    rows = [message(epoch + seconds, message_id="m") for seconds in (-2, -1, 0, 1)]
+
+    def start():
+        return to_folder(chat.drop_redeliveries(rig.chat()), rig.output, rig.checkpoint)
+
+    rig.deliver(start, rows * 2)
+    assert rig.written("sent_at") == [(row["sent_at"],) for row in rows]
+    usable, refused = split_for_watermark(frame(spark, "chat_messages", rows))
+    assert usable.count() == 1 and rows_of(refused, "reason") == [("time_not_after_epoch",)] * 3
+
+
+def test_stored_chat_plays_the_same_twice_and_copies_draw_their_own_labels(spark, rig, directory):
+    rows = [message(60 * minute, "pasted") for minute in range(30)] * 40
+    played = []
+    for files in (1, 3):
+        for part in range(files):
+            source = land(rig.root / f"chat-{files}", "chat_messages", rows[part::files])
+        output = f"{rig.output}/{files}"
+        presses = player.play_stored_chat(spark, ChatSource(source), directory, output)
+        played.append(rows_of(presses, "decision_key", "avg_sentiment", "pressed_key"))
+    assert_rows(*played)
+    assert max(rows_of(spark.read.parquet(f"{output}/decisions"), "votes")) < (30,)
+
+
+def test_a_reader_group_resumes_from_its_positions_alone(spark, rig, monkeypatch):
+    def consume(offsets, start=None):
+        rows = [record(offset, 0, None, partition_no=number) for number, offset in offsets]
+        group = ReaderGroup(spark, rig.output, "../any name")
+        group.consume(FolderTopic(land(rig.root / "source", "message_topic", rows)), start)
+        return group, sorted(row[2:] for row in rows_of(group.positions()))
+
+    _, positions = consume([(0, 1), (0, 4), (0, 6), (1, 9)], {("chat", 0): 3, ("chat", 2): 50})
+    assert positions == [(0, 3, 2, 2, 7), (1, -1, 0, 0, 10), (2, 50, 0, 0, 50)]
+
+    commit = ReaderGroup._commit
+
+    def fail_after_storing(group, progress):
+        if any(partition.records_read for partition in progress.values()):
+            raise OSError("made-up failure")
+        commit(group, progress)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
+        patch.setattr(ReaderGroup, "_commit", fail_after_storing)
+        consume([(0, 7)])
+    group, positions = consume([(1, 11), (2, 49)])
+    assert positions == [(0, 7, 1, 0, 8), (1, 10, 1, 1, 12), (2, 50, 0, 0, 50)]
+    stored = rows_of(group.records(), "partition_no", "msg_offset")
+    assert_rows(stored, [(0, 4), (0, 6), (0, 7), (1, 11)])
 
 
 def test_redeliveries_are_recognised_across_a_restart(rig):
@@ -254,6 +353,30 @@ def test_chat_and_directory_may_arrive_in_either_order(spark, rig, chat_first):
     assert set(rows_of(covers.read(), "listed_channel")) == {("other",)}
 
 
+def test_waiting_chat_is_written_once_released_once_and_forgotten_by_saved_clocks(spark, rig):
+    polls = land(rig.root / "polls", "directory_responses", [])
+
+    def start():
+        listings = directory_listings(stream_files(spark, polls, schemas.DIRECTORY_RESPONSES))
+        return start_keeping_listed(rig.chat(), listings, rig.output, rig.checkpoint)
+
+    def state_after(messages, responses, table):
+        land(rig.root / "polls", "directory_responses", responses)
+        rig.deliver(start, messages)
+        return VersionedTable(spark, f"{rig.checkpoint}/{table}").read()
+
+    files = state_after([message(100), message(650), message(20_000)], [], "waiting").inputFiles()
+    for seconds, released in ((200, [650]), (90, [100, 650])):
+        waiting = state_after([], [response(seconds, seconds, "alpha")], "waiting")
+        assert sorted(waiting.inputFiles()) == sorted(files)
+        assert rig.written("sent_at") == [(at(sent),) for sent in released]
+
+    covers = state_after([], [response(1, 20_000, "other"), response(2, 0, "old")], "covers")
+    assert set(rows_of(covers, "listed_channel")) == {("other",)}
+    waiting = state_after([message(0), message(5000)], [], "waiting")
+    assert rows_of(waiting, "sent_at") == [(at(20_000),)]
+
+
 def test_dropped_votes_are_reported_one_by_one(spark, rig):
     def start():
         return tallies.start_vote_count(rig.chat(), rig.output, rig.checkpoint)
@@ -269,8 +392,8 @@ def test_the_scoreboard_takes_old_records_and_ignores_a_replayed_batch(
     spark, rig, model, monkeypatch
 ):
     def start():
-        records = with_text(FolderTopic(rig.source).read_stream(spark))
-        labelled = model.label(records, "msg_text")
+        topic = FolderTopic(rig.source)
+        labelled = model.label(decider.voters(topic.read_stream(spark), topic))
         return tallies.start_scoreboard(labelled, rig.output, rig.checkpoint)
 
     def scoreboard():
