@@ -1,36 +1,54 @@
-"""Byte-level BPE ids for batches of text, encoding each distinct word only once."""
+"""Byte-level BPE ids for batches of text, encoding each distinct word of a batch only once."""
 
 import json
 import os
+import re
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
 
-from chatpulse.llm.arrays import Ragged, offsets_of, ranges, utf8
+from chatpulse.llm.arrays import Ragged, offsets_of, utf8
 from chatpulse.shipping import ship_library
 
-_CACHED_WORDS = 1_000_000
-_CACHED_WORD_BYTES = 32
-# The first bytes of all white space beyond ASCII.
-_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# How byte-level tokenizers split a text before they merge its bytes. Their remaining rule, for the
+# last white space before a word, needs a slow lookahead and is left to ``Encoder._cuts``.
+_PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+# Unicode white space beyond ASCII.
+_WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 
 
 class Encoder:
-    """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``."""
+    """The ids that ``tokenizers`` gives with ``add_special_tokens=False``, many times faster.
+
+    ``definition`` is the JSON of a plain byte-level BPE with at least one added token, whose ids
+    follow the order of its merges. Its vocabulary then also serves ``tiktoken``.
+    """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._ids_of_word: dict[str, bytes] = {}
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._opens_word = np.arange(256) > 0x20
-        self._opens_word[[*_WIDE_SPACE_LEADS, *(one.content.encode()[0] for one in added)]] = False
-        self.vocabulary_size = self._tokenizer.get_vocab_size()
+        settings = json.loads(definition)
+        if not _is_plain_byte_level(settings):
+            raise ValueError("Only plain byte-level BPE tokenizers are supported")
+        added = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        as_bytes = _byte_of_character()
+        ranks = {
+            token.translate(as_bytes).encode("latin-1"): number
+            for token, number in settings["model"]["vocab"].items()
+            if token not in added
+        }
+        self._merger = tiktoken.Encoding(
+            "bytes", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens=added
+        )
+        self.vocabulary_size = self._merger.n_vocab
+        self._separator = min(added, key=len)
+        tokens = self._merger.decode_tokens_bytes(range(self.vocabulary_size))
+        self._token_bytes = np.array(list(map(len, tokens)))
+        self._added = [token.encode() for token in added]
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The unsigned 32-bit ids of each non-null text."""
@@ -38,39 +56,35 @@ class Encoder:
         cuts = self._cuts(data, offsets)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         coded = words.dictionary_encode()
-        known, codes = self._encode_words(coded.dictionary), coded.indices.to_numpy()
-        lengths = known.lengths()[codes]
-        ids = known.values[ranges(known.offsets[codes], lengths)]
-        return Ragged(ids, offsets_of(lengths)[np.searchsorted(cuts, offsets)])
+        ids = self._encode_words(coded.dictionary.cast(pa.string())).take(coded.indices)
+        return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Places where the tokenizer splits whatever the surroundings are.
 
         The last white space before a word starts a new piece: together with the word if it is a
-        space, and alone otherwise.
+        space, and alone otherwise. So does a comma or full stop after a letter.
         """
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
-        gaps = np.flatnonzero((data[:-1] == 0x20) | (data[:-1] == 0x0A))
-        gaps = gaps[self._opens_word[data[gaps + 1]] & ~is_cut[gaps + 1]]
-        is_cut[gaps] = True
-        is_cut[gaps[data[gaps] == 0x0A] + 1] = True
+        plain = np.flatnonzero((data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r")))
+        wide = _occurrences(data, is_cut, [chr(code).encode() for code in _WIDE_SPACES])
+        starts, ends = np.concatenate([[plain, plain + 1], wide], axis=1)
+        opens_word = ~is_cut
+        opens_word[starts] = opens_word[_occurrences(data, is_cut, self._added)[0]] = False
+        starts, ends = starts[opens_word[ends]], ends[opens_word[ends]]
+        is_cut[starts] = is_cut[ends[data[starts] != ord(" ")]] = True
+        stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+        is_cut[stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]] = True
         return np.flatnonzero(is_cut)
 
-    def _encode_words(self, distinct: pa.Array) -> Ragged:
-        words = distinct.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._ids_of_word.get, words, repeat(b"")), object, len(words))
-        new = np.flatnonzero(~encoded.astype(bool))
-        for start in range(0, len(new), 1024):
-            some = new[start : start + 1024]
-            found = self._tokenizer.encode_batch_fast(list(words[some]), add_special_tokens=False)
-            encoded[some] = [np.array(one.ids, "<u4").tobytes() for one in found]
-        # Frequent words turn up early, so a full cache is simply left as it is.
-        short = new[utf8(distinct).lengths()[new] <= _CACHED_WORD_BYTES]
-        kept = short[: _CACHED_WORDS - len(self._ids_of_word)]
-        self._ids_of_word.update(zip(words[kept], encoded[kept]))
-        data, offsets = utf8(pa.array(encoded, pa.large_binary()))
-        return Ragged(data.view("<u4"), offsets // 4)
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """One call serves all words, with an added token after each to keep them apart."""
+        data, offsets = utf8(pc.binary_join_element_wise(words, "", self._separator))
+        ids = self._merger.encode_to_numpy(str(data, "utf-8"), allowed_special="all")
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        own_bounds, own_ids = bounds - np.arange(len(bounds)), np.delete(ids, bounds[1:] - 1)
+        return pa.LargeListArray.from_arrays(own_bounds, own_ids)
 
 
 def shared_encoder(spark: SparkSession, path: str | None = None) -> Callable[[], Encoder]:
@@ -80,12 +94,7 @@ def shared_encoder(spark: SparkSession, path: str | None = None) -> Callable[[],
     """
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     definition = file.read_text(encoding="utf-8")
-    settings = json.loads(definition)
-    splitter = settings["pre_tokenizer"] or {}
-    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    extras = [settings.get(name) for name in ("normalizer", "truncation", "padding")]
-    if not is_plain or splitter["add_prefix_space"] or any(extras):
-        raise ValueError(f"{file} is not a plain byte-level tokenizer")
+    _load(definition)
     ship_library(spark)
     shared = spark.sparkContext.broadcast(definition)
     return lambda: _load(shared.value)
@@ -93,5 +102,36 @@ def shared_encoder(spark: SparkSession, path: str | None = None) -> Callable[[],
 
 @lru_cache(maxsize=1)
 def _load(definition: str) -> Encoder:
-    """One encoder, and so one cache of words, for the life of a Python worker."""
     return Encoder(definition)
+
+
+def _occurrences(data: np.ndarray, is_cut: np.ndarray, needles: list[bytes]) -> np.ndarray:
+    """The starts and the ends of the needles, where no cut runs through them."""
+    leads = {lead: np.flatnonzero(data == lead) for lead in {needle[0] for needle in needles}}
+    found = []
+    for needle in needles:
+        starts = leads[needle[0]]
+        for skip, byte in enumerate(needle[1:], 1):
+            starts = starts[~is_cut[starts + skip]]
+            starts = starts[data[starts + skip] == byte]
+        found.append([starts, starts + len(needle)])
+    return np.concatenate(found, axis=1)
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    splitter = settings["pre_tokenizer"] or {}
+    if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True):
+        return False
+    model, added = settings["model"], settings["added_tokens"]
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    extras = [settings.get(name) for name in ("normalizer", "truncation", "padding")]
+    extras += [token[name] for token in added for name in ("lstrip", "rstrip", "single_word")]
+    extras += [re.search(r"[\s,.]", token["content"]) for token in added]
+    is_plain = not splitter["add_prefix_space"] and not any(extras)
+    return is_plain and bool(added) and merged == sorted(merged)
+
+
+def _byte_of_character() -> dict[int, int]:
+    """A vocabulary writes the bytes that are not visible in Latin-1 as U+0100 and onwards."""
+    invisible = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    return dict(enumerate(invisible, 0x100))
