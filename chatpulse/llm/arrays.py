@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -50,6 +51,25 @@ def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.nd
     return present, places[present]
 
 
+def deal(owners: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each value among the non-negative ``owners``, with the ascending indexes that have it."""
+    # NumPy sorts narrow numbers by radix.
+    order = np.argsort(owners.astype(np.min_scalar_type(owners.max(initial=0))), kind="stable")
+    firsts = np.flatnonzero(np.diff(owners[order], prepend=-1))
+    return zip(owners[order[firsts]].tolist(), np.split(order, firsts[1:]))
+
+
+def compress(numbers: np.ndarray) -> bytes:
+    """Whole numbers compress best with their first bytes together, then their second, and so on."""
+    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T
+    return zstandard.compress(np.ascontiguousarray(planes).ravel(), 1)
+
+
+def decompress(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    return np.stack(planes, axis=1).view("<i8").ravel()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, with the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

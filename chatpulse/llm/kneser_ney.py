@@ -7,16 +7,18 @@ token lowest. No n-gram is pruned, and the model is a table that grows with the
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatpulse.llm.arrays import Ragged, small_slices
+from chatpulse.llm.arrays import Ragged, compress, deal, decompress, small_slices
 from chatpulse.llm.bpe import Encoder, shared_encoder
 from chatpulse.llm.documents import whole_text
 from chatpulse.scratch import stage, stage_measured
+from chatpulse.session import fallback_settings, shuffle_width
 
 ORDER = 3
 TOKEN_BITS = 16
@@ -27,6 +29,8 @@ WEIGHT_SCALE = 1 << 20
 _START, _END, _FIRST_TOKEN = 1, 2, 3
 # For counts of 1, 2 and more, where the text is too little to estimate the discounts from.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# Every step of the estimation is stored as a table, so its shuffle files are of no further use.
+_DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -50,6 +54,11 @@ def last_tokens(order: int) -> int:
     return (1 << TOKEN_BITS * order) - 1
 
 
+def shard_of(ngrams: np.ndarray, shards: int) -> np.ndarray:
+    """N-grams that end in the same two tokens belong to the same shard."""
+    return (ngrams & last_tokens(2)) * 48_271 % 2_147_483_647 % shards
+
+
 def text_ngrams(encoder: Encoder, texts: pa.Array) -> Ragged:
     """For each text, the n-gram that ends at each token and at the text's end mark."""
     ids, offsets = encoder.encode(texts)
@@ -68,37 +77,65 @@ def train_ngram_model(trusted: DataFrame, tokenizer: str | None = None) -> Ngram
     encoder = shared_encoder(trusted.sparkSession, tokenizer)
     if encoder().vocabulary_size + _FIRST_TOKEN > 1 << TOKEN_BITS:
         raise ValueError(f"The tokenizer's ids do not fit {TOKEN_BITS} bits")
-    uniform = 1 / (encoder().vocabulary_size + 1)
+    with fallback_settings(trusted.sparkSession, _DISCARD_SHUFFLES):
+        return _estimate(_count_ngrams(trusted, encoder), encoder)
 
-    counts, levels = _count_ngrams(trusted, encoder), []
+
+def _estimate(counts: DataFrame, encoder: Callable[[], Encoder]) -> NgramModel:
+    levels, summaries = [], []
     for order in range(ORDER, 0, -1):
         seen = {str(times): F.count_if(F.col("count") == times) for times in range(1, 5)}
-        counts, counts_of_counts = stage_measured(counts, **seen)
-        levels.append(_discount(counts, _discounts(*counts_of_counts.values())))
+        counts, found = stage_measured(counts, **seen)
+        level, summary = _discount(counts, _discounts(*(found[times] for times in seen)))
+        levels.insert(0, level)
+        summaries.append(summary)
         counts = _continuation_counts(counts, order - 1)
-    levels.reverse()
-    backoffs = stage(_union(levels).select("context", "backoff").distinct())
+    contexts = stage(reduce(DataFrame.unionByName, summaries))
 
+    uniform = 1 / (encoder().vocabulary_size + 1)
     start_contexts = [sum(_START << TOKEN_BITS * i for i in range(n)) for n in range(ORDER)]
-    opening = dict(backoffs.where(F.col("context").isin(start_contexts)).collect())
+    opening = dict(contexts.where(F.col("context").isin(start_contexts)).drop("total").collect())
     unknown = math.log(opening.pop(0, 1.0) * uniform)
     return NgramModel(
         encoder,
-        _interpolate(levels, backoffs, uniform, unknown),
+        _interpolate(levels, contexts, uniform, unknown),
         round(WEIGHT_SCALE * sum(map(math.log, opening.values()))),
         round(WEIGHT_SCALE * unknown),
     )
 
 
 def _count_ngrams(trusted: DataFrame, encoder: Callable[[], Encoder]) -> DataFrame:
+    """Blocks of text are counted on their own, and send each shard its counts compressed."""
+    shards = shuffle_width(trusted.sparkSession)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_slices(batch["text"], 8 << 20):
-                ngrams = text_ngrams(encoder(), batch["text"][part]).values
-                yield pa.record_batch([*np.unique(ngrams, return_counts=True)], ["ngram", "count"])
+                used = text_ngrams(encoder(), batch["text"][part]).values
+                ngrams, counts = np.unique(used, return_counts=True)
+                rows = [
+                    (shard, compress(np.diff(ngrams[own], prepend=0)), compress(counts[own]))
+                    for shard, own in deal(shard_of(ngrams, shards))
+                ]
+                yield pa.record_batch(list(zip(*rows)), ["shard", "steps", "counts"])
+
+    return (
+        trusted.select(whole_text().alias("text"))
+        .mapInArrow(count, "shard long, steps binary, counts binary")
+        .repartitionById(shards, F.col("shard").cast("int"))
+        .mapInArrow(_add_counts, "ngram long, count long")
+    )
+
 
-    partial = trusted.select(whole_text().alias("text")).mapInArrow(count, "ngram long, count long")
-    return partial.groupBy("ngram").agg(F.sum("count").alias("count"))
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ngrams = counts = np.zeros(0, np.int64)
+    for batch in batches:
+        for part in small_slices(batch["steps"], 4 << 20):
+            more = [np.cumsum(decompress(steps)) for steps in batch["steps"][part].to_pylist()]
+            ngrams, which = np.unique(np.concatenate([ngrams, *more]), return_inverse=True)
+            counts = np.concatenate([counts, *map(decompress, batch["counts"][part].to_pylist())])
+            counts = np.bincount(which, counts).astype(np.int64)
+    yield pa.record_batch({"ngram": ngrams, "count": counts})
 
 
 def _continuation_counts(longer: DataFrame, order: int) -> DataFrame:
@@ -117,45 +154,48 @@ def _discounts(*seen: int) -> tuple[float, ...]:
     return found if min(found) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _discount(counts: DataFrame, discounts: tuple[float, ...]) -> DataFrame:
-    """Each n-gram's ``own`` probability, and the ``backoff`` mass that its context sets aside."""
-    # A context has at most one row for each token of the vocabulary.
-    context = Window.partitionBy("context")
+def _discount(counts: DataFrame, discounts: tuple[float, ...]) -> tuple[DataFrame, DataFrame]:
+    """What each n-gram has ``kept`` of its count, and each context's ``total`` and ``backoff``."""
     step = F.least("count", F.lit(3)).cast("int")
-    total = F.sum("count").over(context)
-    freed = sum(size * F.count_if(step == k).over(context) for k, size in enumerate(discounts, 1))
     kept = F.col("count") - F.element_at(F.lit(list(discounts)), step)
-    return counts.withColumn("context", F.shiftright("ngram", TOKEN_BITS)).withColumns(
-        {"own": kept / total, "backoff": freed / total}
+    level = counts.withColumns({"context": F.shiftright("ngram", TOKEN_BITS), "kept": kept})
+    freed = sum(size * F.count_if(step == k) for k, size in enumerate(discounts, 1))
+    return level, level.groupBy("context").agg(
+        F.sum("count").alias("total"), (freed / F.sum("count")).alias("backoff")
     )
 
 
 def _interpolate(
-    levels: list[DataFrame], backoffs: DataFrame, uniform: float, unknown: float
+    levels: list[DataFrame], contexts: DataFrame, uniform: float, unknown: float
 ) -> DataFrame:
-    """Join each order to the one below. A suffix, too, has at most one row for each token."""
-    advances = backoffs.select(F.col("context").alias("ngram"), F.log("backoff").alias("advance"))
-    lower = backoffs.sparkSession.range(1).select(
+    """Join each order to the one below. No key has more rows than the vocabulary has tokens."""
+
+    def contexts_of(order: int) -> DataFrame:
+        least = last_tokens(order - 2) + 1 if order > 1 else 0
+        return contexts.where(F.col("context").between(least, last_tokens(order - 1)))
+
+    lower = contexts.sparkSession.range(1).select(
         F.col("id").alias("ngram"), F.lit(uniform).alias("chance"), F.lit(unknown).alias("nats")
     )
-    passed_down = F.col("backoff") * F.col("chance")
-    nats = F.col("nats") + F.log1p(F.col("own") / passed_down)
+    own, passed_down = F.col("kept") / F.col("total"), F.col("backoff") * F.col("chance")
+    nats = F.col("nats") + F.log1p(own / passed_down)
     weight = F.round(F.col("nats") * WEIGHT_SCALE).cast("long").alias("weight")
     finished = []
     for order, level in enumerate(levels, 1):
         suffixes = lower.select(F.col("ngram").alias("suffix"), "chance", "nats")
-        lower = level.withColumn("suffix", _suffix(order - 1)).join(suffixes, "suffix")
-        lower = lower.withColumns({"chance": F.col("own") + passed_down, "nats": nats})
+        lower = (
+            level.join(contexts_of(order), "context")
+            .withColumn("suffix", _suffix(order - 1))
+            .join(suffixes, "suffix")
+            .withColumns({"chance": own + passed_down, "nats": nats})
+        )
         if order < ORDER:
-            lower = lower.join(advances, "ngram", "left")
+            advance = contexts_of(order + 1).selectExpr("context ngram", "ln(backoff) advance")
+            lower = lower.join(advance, "ngram", "left")
             lower = lower.withColumn("nats", F.col("nats") + F.coalesce("advance", F.lit(0.0)))
         finished.append(lower.select("ngram", "count", weight))
-    return stage(_union(finished))
+    return stage(reduce(DataFrame.unionByName, finished))
 
 
 def _suffix(order: int) -> Column:
     return F.col("ngram").bitwiseAND(last_tokens(order))
-
-
-def _union(tables: list[DataFrame]) -> DataFrame:
-    return tables[0] if len(tables) == 1 else tables[0].unionByName(_union(tables[1:]))

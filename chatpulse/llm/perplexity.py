@@ -7,27 +7,45 @@ frequent n-grams are copied to all tasks, which keeps the hot keys out of the jo
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from chatpulse.llm.arrays import Ragged, find, ranges, small_slices, utf8
+from chatpulse.llm.arrays import (
+    Ragged,
+    compress,
+    deal,
+    decompress,
+    find,
+    ranges,
+    small_slices,
+    utf8,
+)
 from chatpulse.llm.documents import whole_text
-from chatpulse.llm.kneser_ney import ORDER, WEIGHT_SCALE, NgramModel, last_tokens, text_ngrams
+from chatpulse.llm.kneser_ney import (
+    ORDER,
+    WEIGHT_SCALE,
+    NgramModel,
+    last_tokens,
+    shard_of,
+    text_ngrams,
+)
 from chatpulse.session import shuffle_width
 
 _BLOCK_BYTES = 8 << 20
 _ROW_BITS = 16
 _NGRAMS_PER_SHARD = 4_000_000
+_BATCHES_PER_PART = 100
 
 # A request names ``ngrams`` and, in ``runs``, the block's ``rows`` that each occurs in. A reply has
 # ``rows`` and their ``sums``. The block's reply to itself also has their ``keys`` and ``tokens``.
+# A part of the model has no block, and its ``sums`` are the weights of its ``ngrams``.
 _MESSAGE = pa.schema(
     {"shard": pa.int32(), "block": pa.string(), "keys": pa.list_(pa.string())}
     | dict.fromkeys(("tokens", "ngrams", "runs", "rows", "sums"), pa.binary())
@@ -61,23 +79,25 @@ def perplexities(docs: DataFrame, model: NgramModel, copied_ngrams: int = 1 << 1
         .withColumn("place", F.monotonically_increasing_id())
         .mapInArrow(ask, from_arrow_schema(_MESSAGE))
     )
-    pair = F.col("ngram").bitwiseAND(last_tokens(2))
-    sharded = model.weights.where(F.col("ngram") > last_tokens(1)).select(
-        _shard_of(pair, shards).cast("int").alias("shard"), "ngram", "weight"
-    )
+    longer = model.weights.where(F.col("ngram") > last_tokens(1)).select("ngram", "weight")
     replies = (
-        requests.unionByName(sharded, allowMissingColumns=True)
+        requests.unionByName(longer.mapInArrow(lambda rows: _parts(rows, shards), requests.schema))
         .repartitionById(shards, "shard")
-        .sortWithinPartitions(F.asc_nulls_last("ngram"))
+        .sortWithinPartitions(F.asc_nulls_first("block"))
         .mapInArrow(lambda rows: _answer(rows, copied.value, unknown), requests.schema)
     )
     result = "key string, n_tokens long, perplexity double"
     return replies.groupBy("block").applyInArrow(_add_up, result).distinct()
 
 
-def _shard_of(pair, shards: int):
-    """The same arithmetic serves Spark columns and NumPy arrays."""
-    return pair * 48_271 % 2_147_483_647 % shards
+def _parts(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(batches, _BATCHES_PER_PART)):
+        table = pa.Table.from_batches(some).sort_by("ngram")
+        ngrams, weights = table["ngram"].to_numpy(), table["weight"].to_numpy()
+        for shard, own in deal(shard_of(ngrams, shards)):
+            steps, sums = compress(np.diff(ngrams[own], prepend=0)), compress(weights[own])
+            part = {"shard": shard, "ngrams": steps, "sums": sums}
+            yield pa.RecordBatch.from_pylist([part], _MESSAGE)
 
 
 def _copied_weights(weights: DataFrame, most: int) -> _Weights:
@@ -101,76 +121,65 @@ def _requests(
     distinct, runs = uses[firsts], np.diff(firsts, append=len(uses))
 
     known, places = find(copied[0], distinct)
-    weights, shard_of = np.zeros(len(distinct)), _shard_of(distinct & last_tokens(2), shards)
-    weights[known], shard_of[known] = copied[1][places], -1
+    weights = np.zeros(len(distinct))
+    weights[known] = copied[1][places]
     digest = xxhash.xxh64_intdigest(utf8(block["key"]).values)
     name = f"{block['place'][0]}:{digest}"
     yield {
         "shard": digest % shards,
         "block": name,
         "keys": block["key"].to_pylist(),
-        "tokens": _pack(ngrams.lengths()),
-        "rows": _pack(np.arange(len(block))),
-        "sums": _pack(np.bincount(rows, np.repeat(weights, runs)) + start_weight),
+        "tokens": compress(ngrams.lengths()),
+        "rows": compress(np.arange(len(block))),
+        "sums": compress(np.bincount(rows, np.repeat(weights, runs)) + start_weight),
     }
 
-    by_shard = np.argsort(shard_of, kind="stable")[len(known) :]
-    asked, bounds = np.unique(shard_of[by_shard], return_index=True)
-    for shard, wanted in zip(asked, np.split(by_shard, bounds[1:])):
+    unknown = np.delete(np.arange(len(distinct)), known)
+    for shard, own in deal(shard_of(distinct[unknown], shards)):
+        wanted = unknown[own]
         yield {
             "shard": shard,
             "block": name,
-            "ngrams": _pack(np.diff(distinct[wanted], prepend=0)),
-            "runs": _pack(runs[wanted]),
-            "rows": _pack(rows[ranges(firsts[wanted], runs[wanted])]),
+            "ngrams": compress(np.diff(distinct[wanted], prepend=0)),
+            "runs": compress(runs[wanted]),
+            "rows": compress(rows[ranges(firsts[wanted], runs[wanted])]),
         }
 
 
 def _answer(
     batches: Iterator[pa.RecordBatch], copied: _Weights, unknown_weight: int
 ) -> Iterator[pa.RecordBatch]:
-    """Load one shard, which arrives first and in order, then reply to requests as they pass."""
-    is_unigram = copied[0] <= last_tokens(1)
-    parts = [np.stack(copied)[:, is_unigram]]
-    for batch in batches:
-        entries = batch.filter(pc.is_valid(batch["ngram"]))
-        if len(entries):
-            parts.append(np.stack([entries["ngram"].to_numpy(), entries["weight"].to_numpy()]))
-        if len(entries) < len(batch):
-            parts = [np.concatenate(parts, axis=1)]
-            messages = batch[len(entries) :].to_pylist()
-            replies = [_reply(parts[0], unknown_weight, message) for message in messages]
-            yield pa.RecordBatch.from_pylist(replies, _MESSAGE)
+    """Load one shard, whose parts arrive first, then reply to the requests as they pass."""
+    parts, shard = [np.stack(copied)[:, copied[0] <= last_tokens(1)]], None
+    for message in (row for batch in batches for row in batch.to_pylist()):
+        if message["block"] is None:
+            parts.append([np.cumsum(decompress(message["ngrams"])), decompress(message["sums"])])
+            continue
+        if shard is None:
+            shard = np.concatenate(parts, axis=1)
+            shard = shard.take(np.argsort(shard[0]), axis=1)
+        yield pa.RecordBatch.from_pylist([_reply(shard, unknown_weight, message)], _MESSAGE)
 
 
 def _reply(shard: _Weights, unknown_weight: int, message: dict) -> dict:
     if message["ngrams"] is None:
         return message
-    ngrams = np.cumsum(_unpack(message["ngrams"]))
-    weights = np.full(len(ngrams), unknown_weight)
-    for order in range(1, ORDER + 1):
-        known, places = find(shard[0], ngrams & last_tokens(order))
-        weights[known] = shard[1][places]
-    sums = np.bincount(_unpack(message["rows"]), np.repeat(weights, _unpack(message["runs"])))
+    ngrams = np.cumsum(decompress(message["ngrams"]))
+    weights, missing = np.full(len(ngrams), unknown_weight), np.arange(len(ngrams))
+    for order in range(ORDER, 0, -1):
+        known, places = find(shard[0], ngrams[missing] & last_tokens(order))
+        weights[missing[known]] = shard[1][places]
+        missing = np.delete(missing, known)
+    sums = np.bincount(decompress(message["rows"]), np.repeat(weights, decompress(message["runs"])))
     rows = np.flatnonzero(sums)
-    return {"block": message["block"], "rows": _pack(rows), "sums": _pack(sums[rows])}
+    return {"block": message["block"], "rows": compress(rows), "sums": compress(sums[rows])}
 
 
 def _add_up(replies: pa.Table) -> pa.Table:
     (own,) = replies.filter(pc.is_valid(replies["keys"])).to_pylist()
-    tokens = _unpack(own["tokens"])
+    tokens = decompress(own["tokens"])
     total = np.zeros(len(tokens), np.int64)
     for rows, sums in zip(replies["rows"].to_pylist(), replies["sums"].to_pylist()):
-        total[_unpack(rows)] += _unpack(sums)
+        total[decompress(rows)] += decompress(sums)
     perplexity = np.exp(-total / WEIGHT_SCALE / tokens)
     return pa.table({"key": own["keys"], "n_tokens": tokens, "perplexity": perplexity})
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers compress best with their first bytes together, then their second, and so on."""
-    return zstandard.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.frombuffer(planes.T.tobytes(), "<i8")
