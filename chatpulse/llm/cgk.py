@@ -25,27 +25,28 @@ class WindowHasher:
         random = np.random.default_rng([seed, size])
         self.size, self.walks = size, walks
         # A walk moves at every second step on average.
-        self._coins = random.integers(0, 1 << 64, (2 * size, walks), np.uint64) | np.uint64(1)
+        self._coins = random.integers(0, 1 << 32, (2 * size, walks, 1), np.uint32) | 1
         self._places = random.integers(0, 2 * size, (_PLACES_PER_KEY, _KEYS_PER_WALK, walks))
 
     def embed(self, windows: np.ndarray) -> np.ndarray:
-        """The word written at each step, for each window and walk."""
-        words = np.pad(windows, ((0, 0), (0, 1)), constant_values=PADDING).ravel()
-        at = np.repeat(np.arange(len(windows))[:, None] * (self.size + 1), self.walks, axis=1)
-        written = np.empty((len(self._coins), *at.shape), np.uint64)
-        for step, coins in enumerate(self._coins):
-            written[step] = words[at]
+        """Thirty-two bits of the word written at each step, for each walk and window."""
+        words = np.full((len(windows), self.size + 1), PADDING, np.uint32)
+        words[:, :-1] = windows
+        at = np.tile(np.arange(len(windows)) * (self.size + 1), (self.walks, 1))
+        written = np.empty((len(self._coins), *at.shape), np.uint32)
+        for coins, current in zip(self._coins, written):
+            words.take(at, out=current, mode="clip")
             # The padding's coin never says "move", so a walk stays on it.
-            at += (written[step] * coins >> 63).view(np.int64)
+            at += current * coins >> 31
         return written
 
     def keys(self, windows: np.ndarray) -> np.ndarray:
         """One row of hashes for each window. Hashes in different columns are unrelated."""
         written = self.embed(windows)
         keys = mix(np.arange(1, _KEYS_PER_WALK * self.walks + 1, dtype=np.uint64))
-        keys = keys.reshape(_KEYS_PER_WALK, self.walks, 1)
+        keys = keys.astype(np.uint32).reshape(_KEYS_PER_WALK, self.walks, 1)
         for steps in self._places:
-            keys = keys * GOLDEN + written[steps, :, np.arange(self.walks)]
+            keys = keys * np.uint32(GOLDEN >> 32) + written[steps, np.arange(self.walks)]
         return keys.reshape(_KEYS_PER_WALK * self.walks, len(windows)).T
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from chatpulse.llm.arrays import GOLDEN, Ragged, hashed_words, ranges, small_slices
+from chatpulse.llm.arrays import GOLDEN, Ragged, find, hashed_words, ranges, small_slices
 from chatpulse.llm.cgk import PADDING, hasher_for_recall
 from chatpulse.llm.documents import document_key, drop_documents, text_bytes, whole_text
 from chatpulse.operators.joins import lookup_join
@@ -111,17 +111,20 @@ class _SizeTable:
         self.size, self.edits, self._parts = size, search.edits(size), parts
         self._hasher = hasher_for_recall(size, self.edits, search.recall, search.seed)
         starts = np.array([items.offsets[item] + skipped for item, skipped in parts])
+        self.width = min(size, 2)
+        self.grams = np.unique([_grams(items.values[at : at + size], self.width) for at in starts])
         keys = np.concatenate([keys for _, keys in self._hash(items, starts)])
         order = np.argsort(keys, axis=None)
         self._keys, self._owners = keys.ravel()[order], (order // keys.shape[1]).astype(np.int32)
+        self._may_be_key = np.zeros(1 << 16, bool)
+        self._may_be_key[self._keys >> 16] = True
 
     def collisions(self, words: Ragged, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """A window's start, an item, and how far into that item the colliding part starts."""
         for some, keys in self._hash(words, starts):
-            firsts = np.searchsorted(self._keys, keys)
-            windows, columns = np.nonzero(self._keys[firsts % len(self._keys)] == keys)
-            firsts = firsts[windows, columns]
-            counts = np.searchsorted(self._keys, keys[windows, columns], "right") - firsts
+            windows, columns = np.nonzero(self._may_be_key[keys >> 16])
+            firsts = self._keys.searchsorted(keys[windows, columns])
+            counts = self._keys.searchsorted(keys[windows, columns], "right") - firsts
             pairs = np.repeat(some[windows], counts) << 32 | self._owners[ranges(firsts, counts)]
             for pair in np.unique(pairs).tolist():
                 yield pair >> 32, *self._parts[pair & 0xFFFFFFFF]
@@ -149,9 +152,9 @@ class _ItemIndex:
             bounds = np.linspace(0, length, -(-length // _LONGEST_WINDOW) + 1).round().astype(int)
             for start, size in zip(bounds.tolist(), np.diff(bounds).tolist()):
                 parts[size].append((item, start))
-                slots = self._slots(self._items.row(item)[start : start + size], min(size, 2))
-                self._sizes_with[slots] |= np.uint64(1 << size - 1)
         self._tables = [_SizeTable(self._items, parts[size], size, search) for size in parts]
+        for table in self._tables:
+            self._sizes_with[self._slots(table.grams)] |= np.uint64(1 << table.size - 1)
 
     def match(self, words: Ragged) -> list[list[tuple[int | None, int, int, int]]]:
         """The verified matches of each text."""
@@ -170,26 +173,30 @@ class _ItemIndex:
                 matches[row].append((self._ids[item], *best))
         return matches
 
-    def _slots(self, words: np.ndarray, width: int) -> np.ndarray:
-        grams = words if width == 1 else words[:-1] * GOLDEN + words[1:]
+    def _slots(self, grams: np.ndarray) -> np.ndarray:
         return (grams >> 64 - self._slot_bits).view(np.int64)
 
     def _possible_starts(self, words: np.ndarray) -> Iterator[tuple[_SizeTable, np.ndarray]]:
         """An edit spoils at most two word pairs, so a copy still has most of an item's pairs."""
-        known = {}
+        likely = {}
         for table in self._tables:
-            width = min(table.size, 2)
-            if width not in known:
-                sizes = self._sizes_with[self._slots(words, width)]
-                known[width] = (places := np.flatnonzero(sizes)), sizes[places]
-            places, sizes = known[width]
+            if (width := table.width) not in likely:
+                sizes = self._sizes_with[self._slots(grams := _grams(words, width))]
+                likely[width] = grams, (places := np.flatnonzero(sizes)), sizes[places]
+            grams, places, sizes = likely[width]
             hits = places[sizes & np.uint64(1 << table.size - 1) != 0]
+            hits = hits[find(table.grams, grams[hits])[0]]
             needed = table.size - width + 1 - width * table.edits
             earliest = np.maximum(hits[needed - 1 :] + width - table.size - table.edits, 0)
             counts = hits[: len(earliest)] - earliest + 1
             yield table, np.unique(ranges(earliest[counts > 0], counts[counts > 0]))
 
 
+def _grams(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each word, or of each pair of neighbouring words."""
+    return words if width == 1 else words[:-1] * GOLDEN + words[1:]
+
+
 def _regions(starts: list[int], length: int, margin: int) -> list[list[int]]:
     """The stretches of text around ascending suspected starts, joined where they overlap."""
     regions = []
