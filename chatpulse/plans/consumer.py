@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.scratch import scratch_folder
-from chatpulse.sources.schemas import TOPIC_PARTITION
+from chatpulse.sources.files import small_table
+from chatpulse.sources.schemas import TOPIC, TOPIC_PARTITION
 from chatpulse.sources.topics import LATEST, Offsets, Topic
 from chatpulse.sources.versioned import VersionedTable
 from chatpulse.streaming.sinks import AVAILABLE_NOW, to_handler, wait_for
@@ -81,12 +82,12 @@ class ReaderGroup:
         unread = source.starting_at({key: one.saved_offset for key, one in progress.items()})
         records, checkpoint = unread.read_stream(self._spark), scratch_folder(self._spark, "reader")
         # An empty delivery commits the starting positions.
-        store(self._spark.createDataFrame([], records.schema))
+        store(small_table(self._spark, [], TOPIC))
         wait_for(to_handler(records, lambda batch, _: store(batch), checkpoint, trigger))
 
     def _commit(self, progress: dict[tuple[str, int], _Progress]) -> None:
         rows = [(self._name, *partition, *astuple(one)) for partition, one in progress.items()]
-        self._positions.replace_all(self._spark.createDataFrame(rows, POSITIONS).coalesce(1))
+        self._positions.replace_all(small_table(self._spark, rows, POSITIONS).coalesce(1))
 
 
 def offsets_in(positions: DataFrame, column: str) -> Offsets:

@@ -9,6 +9,7 @@ from chatpulse.plans.consumer import POSITIONS, ReaderGroup, offsets_in
 from chatpulse.queries import inputs
 from chatpulse.queries.outputs import run_to_table
 from chatpulse.scratch import scratch_folder
+from chatpulse.sources.files import small_table
 from chatpulse.sources.schemas import RECORD_ID
 from chatpulse.sources.tables import read_table
 from chatpulse.sources.topics import Offsets
@@ -32,7 +33,7 @@ def resume_topic_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consume_and_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let every reader group catch up from its last commit, and return the positions it saves."""
-    folder, positions = scratch_folder(spark, "readers"), spark.createDataFrame([], POSITIONS)
+    folder, positions = scratch_folder(spark, "readers"), small_table(spark, [], POSITIONS)
     names = read_table(spark, data_dir, "offset_commits").select("group_name").distinct()
     for (name,) in names.collect():
         group = ReaderGroup(spark, folder, name)

@@ -3,7 +3,10 @@
 import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from chatpulse.sources.filesystem import SharedPath
 
@@ -36,3 +39,10 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Write Parquet to a folder that does not exist yet, and return the stored rows."""
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows as a constant of the plan, which no Python worker has to unpack."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, columns))

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chatpulse.operators.topic_health import unread_records
 from chatpulse.sources import schemas
-from chatpulse.sources.files import read_files, stream_files
+from chatpulse.sources.files import read_files, small_table, stream_files
 from chatpulse.sources.filesystem import SharedPath
 
 #: For a topic's name and a partition's number, the first offset to read.
@@ -249,7 +249,7 @@ def _from_offsets(records: DataFrame, offsets: Offsets) -> DataFrame:
         is_among = F.col("topic").isin(set(topics)) & F.col("partition_no").isin(set(numbers))
         bounds.append((F.col("msg_offset") >= least[0]) & is_among)
     schema = "next_offset BIGINT, topic STRING, partition_no INT"
-    positions = records.sparkSession.createDataFrame(starts, schema)
+    positions = small_table(records.sparkSession, starts, schema)
     scanned = records.where(reduce(operator.or_, bounds)) if bounds else records
     return unread_records(scanned, positions).drop("next_offset")
 
