@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers, processors
 from tokenizers.models import WordLevel
 
+from chatpulse import shipping
 from chatpulse.models import LearnedModel, LexiconModel, PythonModel, RandomModel
 from chatpulse.models.pretrained import OnnxClassifier
 from chatpulse.models.slang import extend_lexicon
@@ -68,6 +70,15 @@ def test_streams_are_the_same_when_executors_load_the_lexicon(spark, data_dirs,
     assert_matches_sql(query(spark, data_dir), data_dir, sql_of(query))
 
 
+def test_a_cluster_is_sent_its_own_copy_of_a_local_folder(spark, tmp_path, monkeypatch):
+    (tmp_path / "weights").write_text("made up")
+    monkeypatch.setattr(shipping, "is_local", lambda _: False)
+    locate = shipping.ship_folder(spark, str(tmp_path))
+    task = spark.sparkContext.parallelize([0], 1)
+    folder, text = task.map(lambda _: (locate(), Path(locate(), "weights").read_text())).first()
+    assert folder != str(tmp_path) and text == "made up"
+
+
 def test_slang_is_learned_from_many_wordings_but_not_from_a_pasted_one(spark):
     fillers = ["z" * length for length in range(1, 31)]
     texts = [f"{mood} the {filler}" for mood in ("good POG", "awful sadge") for filler in fillers]
