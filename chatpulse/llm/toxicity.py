@@ -22,7 +22,6 @@ from chatpulse.llm.block_max import BlockMaxIndex, Vector
 from chatpulse.llm.documents import whole_row, whole_text
 from chatpulse.operators.joins import lookup_join
 from chatpulse.scratch import stage
-from chatpulse.session import shuffle_width
 from chatpulse.shipping import ship_library
 
 # Cutting words short lets their inflected forms match, in any language.
@@ -165,9 +164,8 @@ def _sample_examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFram
     # Thinning to about twice the sample first leaves the top-k step little to gather.
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(present.count(), 1)))
     sample = present.where(draw < 2 * most + 100).orderBy(draw, "doc_id").limit(most)
-    chosen = lookup_join(texts, sample, ["doc_id"])
-    chosen = chosen.repartition(shuffle_width(texts.sparkSession), "text")
-    return stage(chosen.groupBy("text").agg(F.min("doc_id").alias("doc_id"), toxic))
+    chosen = lookup_join(texts, sample, ["doc_id"]).groupBy("text")
+    return stage(chosen.agg(F.min("doc_id").alias("doc_id"), toxic))
 
 
 def _select_terms(examples: DataFrame, most: int) -> np.ndarray:
