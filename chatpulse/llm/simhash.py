@@ -6,6 +6,7 @@ and the survivors are verified. The same tables decide which fingerprints meet i
 """
 
 import math
+from collections.abc import Iterable
 from itertools import combinations, repeat
 
 import numpy as np
@@ -102,8 +103,8 @@ def link_fingerprints(
     tile_pair = ("cell", "low_tile", "high_tile")
     meet = [F.col(f"low.{name}") == F.col(f"high.{name}") for name in tile_pair]
     a, b = F.col("low.fingerprint"), F.col("high.fingerprint")
-    gaps = [F.col("low.distances")[i] - F.col("high.distances")[i] for i in range(len(_PIVOTS))]
-    survives = F.greatest(*map(F.abs, gaps)) <= max_distance
+    gaps = (f"abs(low.distances[{i}] - high.distances[{i}])" for i in range(len(_PIVOTS)))
+    survives = F.expr(_call("greatest", gaps)) <= max_distance
     is_verified = F.bit_count(a.bitwiseXOR(b)) <= max_distance
     links = low.alias("low").join(high.alias("high"), [*meet, a < b, survives, is_verified])
     return links.select(a.alias("low"), b.alias("high")).distinct()
@@ -117,9 +118,14 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(votes > len(hashes) // 2), "little", signed=True)
 
 
+def _call(function: str, arguments: Iterable[str]) -> str:
+    """Wide expressions are written as SQL, which costs one call into the JVM and not hundreds."""
+    return f"{function}({', '.join(arguments)})"
+
+
 def _pivot_table() -> Column:
-    differences = (F.col("fingerprint").bitwiseXOR(F.lit(pivot)) for pivot in _PIVOTS)
-    return F.array(*(F.bit_count(bits).cast("byte") for bits in differences))
+    distances = (f"tinyint(bit_count(fingerprint ^ {pivot}L))" for pivot in _PIVOTS)
+    return F.expr(_call("array", distances))
 
 
 def _cells(max_distance: int, population: int) -> Column:
@@ -134,10 +140,10 @@ def _cells(max_distance: int, population: int) -> Column:
         is_sparse = population * _CHANCE_AGREEMENT**agreeing <= 1
         if is_sparse or math.comb(families + 1, max_distance) > 64:
             break
-    distances = F.col("distances")
-    probes = [distances[1 + probe] - distances[0] for probe in range(len(_PROBES))]
-    signatures = [F.xxhash64(F.lit(one), *probes[one::families]) for one in range(families)]
-    return F.array(*(F.xxhash64(*kept) for kept in combinations(signatures, families - max_distance)))
+    probes = [f"distances[{1 + probe}] - distances[0]" for probe in range(len(_PROBES))]
+    signatures = [_call("xxhash64", [str(one), *probes[one::families]]) for one in range(families)]
+    agreements = combinations(signatures, families - max_distance)
+    return F.expr(_call("array", (_call("xxhash64", agreed) for agreed in agreements)))
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
