@@ -93,6 +93,8 @@ def small_slices(texts: pa.Array, size: int = 1 << 20, rows: int = 1 << 16) -> I
         stop = min(max(fitting, start + 1), start + rows)
         yield slice(start, stop)
         start = stop
+    # Python workers outlive tasks, and Arrow would keep the slices' working memory in them.
+    pa.default_memory_pool().release_unused()
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
