@@ -19,10 +19,31 @@ from chatpulse.llm.arrays import GOLDEN, mix
 from chatpulse.scratch import stage
 from chatpulse.shipping import ship_library
 
+#: The most that one cascade may take in every executor.
+CASCADE_BYTES = 128 << 20
+
 _BITS_PER_KEY = 12
 _PROBES = 8
 
 
+class CascadeTooLarge(ValueError):
+    """The keys do not fit one cascade of the size allowed."""
+
+
+@dataclass(frozen=True)
+class KeyShare:
+    """One of ``shares`` equal parts into which a hash divides all keys."""
+
+    number: int = 0
+    shares: int = 1
+
+    def holds(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.shares)) == self.number
+
+    def halves(self) -> list["KeyShare"]:
+        return [KeyShare(self.number + step, 2 * self.shares) for step in (0, self.shares)]
+
+
 @dataclass(frozen=True)
 class _Level:
     seed: int
@@ -63,8 +84,29 @@ class BloomCascade:
         return first
 
 
+def bounded_cascades(
+    listed: DataFrame, universe: DataFrame, max_bytes: int = CASCADE_BYTES
+) -> Iterator[tuple[KeyShare, BloomCascade]]:
+    """Cascades of at most ``max_bytes``, each exact for its share, that together cover all keys.
+
+    A share that does not fit is halved. Each cascade is built only when it is asked for.
+    """
+    if max_bytes < 64:
+        raise ValueError("max_bytes must be at least 64")
+    waiting = [KeyShare()]
+    while waiting:
+        share = waiting.pop()
+        own = share.holds(F.col("key"))
+        try:
+            cascade = build_cascade(listed.where(own), universe.where(own), max_bytes)
+        except CascadeTooLarge:
+            waiting += share.halves()
+        else:
+            yield share, cascade
+
+
 def build_cascade(
-    listed: DataFrame, universe: DataFrame, max_bytes: int = 128 << 20
+    listed: DataFrame, universe: DataFrame, max_bytes: int = CASCADE_BYTES
 ) -> BloomCascade:
     """Encode which of the non-null string ``key`` values in ``universe`` are ``listed``.
 
@@ -79,7 +121,7 @@ def build_cascade(
     while keys := encoded.count():
         size = keys * _BITS_PER_KEY // 64 + 1
         if 8 * size + sum(level.words.nbytes for level in levels) > max_bytes:
-            raise ValueError(f"The cascade needs more than max_bytes={max_bytes}")
+            raise CascadeTooLarge(f"The cascade needs more than max_bytes={max_bytes}")
         levels.append(_build_level(encoded, len(levels), size))
         passed = _passing(undecided, levels[-1])
         undecided = stage(passed.groupBy("key").agg(F.max("listed").alias("listed")))

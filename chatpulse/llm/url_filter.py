@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatpulse.functions.once import with_column_once
-from chatpulse.llm.bloom_cascade import build_cascade
+from chatpulse.llm.bloom_cascade import CASCADE_BYTES, bounded_cascades
+from chatpulse.scratch import checkpoint
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # A key is a verdict followed by a rule. Both verdicts have this length.
 _VERDICTS, _VERDICT_LENGTH = ("block", "allow"), 5
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = "allow", max_bytes: int = CASCADE_BYTES
+) -> DataFrame:
     """Give each row the ``host`` and ``path`` of its ``url``, its ``rule`` and a ``verdict``.
 
     ``rules`` has a ``host``, a ``path`` and a ``verdict`` of allow or block. A rule fits its host
@@ -26,7 +29,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     ``pages`` that have one of the four names are replaced.
 
     Every rule that could fit some page is a key of the universe of a Bloom filter cascade, so the
-    verdicts are exact. ``pages`` is read twice and must give the same URLs both times.
+    verdicts are exact. ``pages`` is read twice and must give the same URLs both times. Keys that
+    need more than ``max_bytes`` are divided among several cascades. Each further one costs a pass
+    and a checkpoint of ``pages``, so that executors hold one at a time.
     """
     path = F.coalesce("path", F.lit(""))
     rules = rules.select(_lower(F.col("host")).alias("host"), path.alias("path"), "verdict").where(
@@ -43,13 +48,20 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, part) for part in (1, 2))
     located = pages.withColumns({"host": _lower(host), "path": path})
     keys = _possible_keys(label_counts, path_lengths)
-    cascade = build_cascade(
+    cascades = bounded_cascades(
         rules.select(F.concat("verdict", "host", "path").alias("key")),
         located.select(F.explode(keys).alias("key")),
+        max_bytes,
     )
-    # The column "rule" holds first all possible keys, then the winning key, and then its rule.
-    winner, first_listed = F.col("rule"), cascade.first_listed(pages.sparkSession)
-    judged = with_column_once(located, "rule", keys).withColumn("rule", first_listed("rule"))
+    # Until the end, the column "rule" holds the keys that may still win, best first.
+    judged = with_column_once(located, "rule", keys)
+    for earlier_passes, (share, cascade) in enumerate(cascades):
+        if earlier_passes:
+            judged = checkpoint(judged)
+        own = F.filter("rule", share.holds)
+        beaten = F.array_except(own, F.array(cascade.first_listed(pages.sparkSession)(own)))
+        judged = judged.withColumn("rule", F.array_except("rule", beaten))
+    winner = F.get("rule", 0)
     return judged.withColumns(
         {
             "rule": F.substr(winner, F.lit(_VERDICT_LENGTH + 1)),

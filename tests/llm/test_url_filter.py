@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatpulse.llm import queries, queries_sql
-from chatpulse.llm.bloom_cascade import build_cascade
+from chatpulse.llm.bloom_cascade import bounded_cascades, build_cascade
 from chatpulse.llm.url_filter import judge_urls
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import assert_columns_match_sql, with_clashing_columns
@@ -30,6 +30,26 @@ def test_a_cascade_too_large_to_broadcast_is_refused(spark):
         build_cascade(keys(spark, 1000), keys(spark, 1), max_bytes=100)
 
 
+def test_keys_beyond_one_cascade_are_divided_among_bounded_ones(spark):
+    universe, found = keys(spark, 400), []
+    for share, cascade in bounded_cascades(keys(spark, 0, 400, 2), universe, max_bytes=256):
+        assert share.shares > 1 and sum(level.words.nbytes for level in cascade.levels) <= 256
+        own = universe.where(share.holds(F.col("key"))).toArrow()["key"].combine_chunks()
+        found += own.filter(cascade.contains(own)).to_pylist()
+    assert sorted(map(int, found)) == list(range(0, 400, 2))
+
+
+def test_the_longest_rule_wins_across_cascades(spark):
+    hosts = [f"site{number}.net" for number in range(100)]
+    rules = [(host, *rule) for host in hosts for rule in (("/", "allow"), ("/a/", "block"))]
+    expected = [(f"://www.{host}{path}x", host + path, verdict) for host, path, verdict in rules]
+    expected += [("://other.net/a/", "net/", "block"), (None, None, "allow")]
+    pages = spark.createDataFrame([row[:1] for row in expected], "url string")
+    policy = spark.createDataFrame([*rules, ("net", "/", "block")], RULES)
+    judged = judge_urls(with_clashing_columns(pages), policy, max_bytes=256)
+    assert_rows(rows_of(judged, "url", "rule", "verdict"), expected)
+
+
 def test_the_longest_fitting_rule_decides(spark):
     rules = [*queries.URL_RULES, ("A.b", "/", "allow"), ("b", "/xy", "block"), ("z", None, "block")]
     rules += [("t", "/", "allow"), ("t", "/", "block"), ("t", "/", "block"), ("com", "/", None)]
