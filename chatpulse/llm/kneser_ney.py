@@ -8,6 +8,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -41,12 +42,14 @@ class NgramModel:
     Back-off factors are folded into the weights (Heafield, Koehn and Lavie, 2012): a token pays in
     advance for its successor backing off, and a successor that need not is refunded. One lookup
     per token then gives the exact total. ``count`` is how often an n-gram of full order occurred.
+    ``trusted`` are the rows that the model was trained on.
     """
 
     encoder: Callable[[], Encoder]
     weights: DataFrame
     start_weight: int
     unknown_weight: int
+    trusted: DataFrame
 
 
 def last_tokens(order: int) -> int:
@@ -73,15 +76,25 @@ def text_ngrams(encoder: Encoder, texts: pa.Array) -> Ragged:
 
 
 def train_ngram_model(trusted: DataFrame, tokenizer: str | None = None) -> NgramModel:
-    """Learn from every ``text`` of ``trusted``. Without any rows all tokens are equally likely."""
+    """Learn from every ``text`` of ``trusted``. Without any rows all tokens are equally likely.
+
+    If the rows come from ``with_copy_groups``, each group counts once: every n-gram of its texts
+    counts as often as in the text that holds it most.
+    """
     encoder = shared_encoder(trusted.sparkSession, tokenizer)
     if encoder().vocabulary_size + _FIRST_TOKEN > 1 << TOKEN_BITS:
         raise ValueError(f"The tokenizer's ids do not fit {TOKEN_BITS} bits")
+    return train_with_encoder(trusted, encoder)
+
+
+def train_with_encoder(trusted: DataFrame, encoder: Callable[[], Encoder]) -> NgramModel:
+    """Like ``train_ngram_model``, with the encoder of an existing model."""
     with fallback_settings(trusted.sparkSession, _DISCARD_SHUFFLES):
-        return _estimate(_count_ngrams(trusted, encoder), encoder)
+        return _estimate(trusted, encoder)
 
 
-def _estimate(counts: DataFrame, encoder: Callable[[], Encoder]) -> NgramModel:
+def _estimate(trusted: DataFrame, encoder: Callable[[], Encoder]) -> NgramModel:
+    counts = _count_ngrams(trusted, encoder)
     levels, summaries = [], []
     for order in range(ORDER, 0, -1):
         seen = {str(times): F.count_if(F.col("count") == times) for times in range(1, 5)}
@@ -101,6 +114,7 @@ def _estimate(counts: DataFrame, encoder: Callable[[], Encoder]) -> NgramModel:
         _interpolate(levels, contexts, uniform, unknown),
         round(WEIGHT_SCALE * sum(map(math.log, opening.values()))),
         round(WEIGHT_SCALE * unknown),
+        trusted,
     )
 
 
@@ -108,22 +122,56 @@ def _count_ngrams(trusted: DataFrame, encoder: Callable[[], Encoder]) -> DataFra
     """Blocks of text are counted on their own, and send each shard its counts compressed."""
     shards = shuffle_width(trusted.sparkSession)
 
+    def send(ngrams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        rows = [
+            (shard, compress(np.diff(ngrams[own], prepend=0)), compress(counts[own]))
+            for shard, own in deal(shard_of(ngrams, shards))
+        ]
+        return pa.record_batch(list(zip(*rows)), ["shard", "steps", "counts"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_slices(batch["text"], 8 << 20):
                 used = text_ngrams(encoder(), batch["text"][part]).values
-                ngrams, counts = np.unique(used, return_counts=True)
-                rows = [
-                    (shard, compress(np.diff(ngrams[own], prepend=0)), compress(counts[own]))
-                    for shard, own in deal(shard_of(ngrams, shards))
-                ]
-                yield pa.record_batch(list(zip(*rows)), ["shard", "steps", "counts"])
+                yield send(*np.unique(used, return_counts=True))
+
+    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, 100)):
+            if table := pa.Table.from_batches(some).sort_by("ngram"):
+                yield send(table["ngram"].to_numpy(), table["count"].to_numpy())
+
+    schema = "shard long, steps binary, counts binary"
+    texts = trusted.withColumn("text", whole_text())
+    if "has_copies" in trusted.columns:
+        sent = texts.where("NOT has_copies").select("text").mapInArrow(count, schema)
+        copied = _count_per_group(texts.where("has_copies"), encoder)
+        sent = sent.unionByName(copied.mapInArrow(pass_on, schema))
+    else:
+        sent = texts.select("text").mapInArrow(count, schema)
+    dealt = sent.repartitionById(shards, F.col("shard").cast("int"))
+    return dealt.mapInArrow(_add_counts, "ngram long, count long")
+
+
+def _count_per_group(copies: DataFrame, encoder: Callable[[], Encoder]) -> DataFrame:
+    """For each ``copy_group`` and ``ngram``, its highest ``count`` in one text."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in small_slices(batch["text"]):
+                used = text_ngrams(encoder(), batch["text"][part])
+                groups = batch["copy_group"][part].to_numpy()
+                each = (np.unique(used.row(row), return_counts=True) for row in range(len(groups)))
+                ngrams, counts = zip(*each)
+                groups = groups.repeat(list(map(len, ngrams)))
+                columns = [groups, np.concatenate(ngrams), np.concatenate(counts)]
+                yield pa.record_batch(columns, ["copy_group", "ngram", "count"])
 
     return (
-        trusted.select(whole_text().alias("text"))
-        .mapInArrow(count, "shard long, steps binary, counts binary")
-        .repartitionById(shards, F.col("shard").cast("int"))
-        .mapInArrow(_add_counts, "ngram long, count long")
+        copies.select("copy_group", "text")
+        .mapInArrow(count, "copy_group long, ngram long, count long")
+        .groupBy("copy_group", "ngram")
+        .agg(F.max("count").alias("count"))
+        .drop("copy_group")
     )
 
 

@@ -1,19 +1,21 @@
 """Telling prose from junk by its perplexity under a model of trusted text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatpulse.llm.copies import with_copy_groups
 from chatpulse.llm.documents import document_key, drop_documents
-from chatpulse.llm.kneser_ney import NgramModel
+from chatpulse.llm.kneser_ney import NgramModel, train_with_encoder
 from chatpulse.llm.perplexity import perplexities
 from chatpulse.operators.joins import lookup_join
 from chatpulse.scratch import stage
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """All documents that ``labels`` gives a ``quality`` of 1."""
+    """All documents that ``labels`` gives a ``quality`` of 1, with their groups of copies."""
     trusted = labels.where(F.col("quality") == 1).select("doc_id").distinct()
-    return lookup_join(docs.select("doc_id", "text"), trusted, ["doc_id"], "left_semi")
+    texts = docs.select("doc_id", "text", "lang")
+    return with_copy_groups(lookup_join(texts, trusted, ["doc_id"], "left_semi"))
 
 
 def judge_quality(
@@ -22,9 +24,11 @@ def judge_quality(
     """``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``threshold`` and ``keep`` per document.
 
     Perplexities are comparable only within a language, so each has its own threshold: ``tolerance``
-    times the ``quantile`` of the perplexities of all its documents. With a tolerance of 1 a fixed
-    share goes, however clean the corpus is. The default rejects only what stands well apart, and
-    assumes that at least the ``quantile`` share of a language is sound.
+    times the ``quantile`` of the perplexities of all its ``trusted_documents`` that ``model`` was
+    trained on. For that they are dealt into two folds, and each is scored by a model of the other.
+    A group of copies stays in one fold and counts once, so neither junk nor repetition sets the
+    threshold. A language without trusted text in both folds takes the quantile over the groups of
+    all its documents, which assumes that at least that share of them is sound.
 
     A null language is a language of its own. A text without tokens is rejected and has no say in
     the thresholds. Rows that repeat id, text and language are reported once.
@@ -41,18 +45,60 @@ def drop_low_quality(
 
 
 def _verdicts(docs: DataFrame, model: NgramModel, quantile: float, tolerance: float) -> DataFrame:
-    # Id and language travel inside the key, which saves reading the documents a second time.
-    identity = F.struct("doc_id", "lang", document_key("lang").alias("key"))
-    scored = perplexities(docs.select(F.to_json(identity).alias("key"), "text"), model)
-    scored = stage(
-        scored.withColumn("identity", F.from_json("key", "doc_id long, lang string, key string"))
+    keyed = docs.select("doc_id", "lang", document_key("lang").alias("key"), "text")
+    levels = docs.sparkSession.createDataFrame([], "language long, level double")
+    if "copy_group" in model.trusted.columns:
+        levels = _usual_levels(_out_of_fold(model), quantile).where("folds = 2")
+        levels = stage(levels.drop("folds"))
+    scored = _scored(keyed, model)
+
+    unmatched = lookup_join(scored.where("n_tokens > 1"), levels, ["language"], "left_anti")
+    if not unmatched.isEmpty():
+        texts = keyed.withColumn("language", F.xxhash64("lang"))
+        groups = with_copy_groups(lookup_join(texts, levels, ["language"], "left_anti"))
+        unmatched = unmatched.join(groups.select("key", "copy_group").distinct(), "key")
+        levels = levels.unionByName(_usual_levels(unmatched, quantile).drop("folds"))
+
+    threshold = tolerance * F.exp(F.col("level") / 1000)
+    thresholds = levels.select("language", threshold.alias("threshold"))
+    judged = lookup_join(scored, thresholds, ["language"], "left").drop("language")
+    has_text = F.col("n_tokens") > 1
+    return judged.withColumn("keep", has_text & (F.col("perplexity") <= F.col("threshold")))
+
+
+def _scored(rows: DataFrame, model: NgramModel) -> DataFrame:
+    # The other columns travel inside the key, which saves reading the documents a second time.
+    identity = rows.drop("text").schema
+    key = F.to_json(F.struct(*identity.names)).alias("key")
+    return stage(
+        perplexities(rows.select(key, "text"), model)
+        .withColumn("identity", F.from_json("key", identity))
         .select("identity.*", "n_tokens", "perplexity")
         .withColumn("language", F.xxhash64("lang"))
     )
-    has_text = F.col("n_tokens") > 1
+
+
+def _fold() -> Column:
+    return F.pmod("copy_group", F.lit(2))
+
+
+def _out_of_fold(model: NgramModel) -> DataFrame:
+    """Every trusted text, scored by a model that has seen neither it nor any copy of it."""
+
+    def score(fold: int) -> DataFrame:
+        others = train_with_encoder(model.trusted.where(_fold() != fold), model.encoder)
+        own = model.trusted.where(_fold() == fold).withColumn("text_hash", F.xxhash64("text"))
+        return _scored(own.select("lang", "copy_group", "text_hash", "text"), others)
+
+    return score(0).unionByName(score(1)).where("n_tokens > 1")
+
+
+def _usual_levels(scored: DataFrame, quantile: float) -> DataFrame:
+    """Per language, the quantile over its groups of their mean log perplexity, in thousandths."""
     # Rounding up to a thousandth turns the exact percentile into a small histogram per language.
-    level = F.when(has_text, F.floor(1000 * F.log("perplexity")) + 1)
-    threshold = tolerance * F.exp(F.percentile(level, quantile) / 1000)
-    thresholds = scored.groupBy("language").agg(threshold.alias("threshold"))
-    judged = lookup_join(scored, thresholds, ["language"]).drop("language")
-    return judged.withColumn("keep", has_text & (F.col("perplexity") <= F.col("threshold")))
+    level = F.ceil(F.avg(F.floor(1000 * F.log("perplexity")) + 1))
+    groups = scored.groupBy("language", "copy_group").agg(level.alias("level"))
+    return groups.groupBy("language").agg(
+        F.percentile("level", quantile).alias("level"),
+        F.size(F.collect_set(_fold())).alias("folds"),
+    )

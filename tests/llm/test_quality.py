@@ -15,6 +15,7 @@ from chatpulse.llm.tables import is_held_out, read_corpus_table, training_labels
 from tests.compare import rows_of
 from tests.llm.corpus import (
     ODD_TEXTS,
+    WORDS,
     assert_kept,
     documents,
     numbered,
@@ -134,3 +135,13 @@ def test_the_query_judges_every_document(spark, data_dirs):
     verdicts = queries.quality_verdicts(spark, data_dirs["sf0.001"])
     docs = read_corpus_table(spark, data_dirs["sf0.001"], "documents")
     assert sorted(rows_of(verdicts, "doc_id")) == sorted(rows_of(docs, "doc_id"))
+
+
+def test_hot_groups_of_clean_and_junk_copies_do_not_set_the_threshold(spark):
+    # The junk is made up for the test: prose in capitals. Each group has a third of the rows.
+    clean, junk = made_up_texts(5, 200), made_up_texts(6, 1)[0].upper()
+    near_copies = [f"{clean[0]} {word}" for word in WORDS[:100]] * 2
+    docs = documents(spark, numbered([*clean, *near_copies, *[junk] * 200]))
+    labels = spark.range(400).where("id % 5 < 3").selectExpr("id AS doc_id", "1 AS quality")
+    verdicts = judge_quality(docs, train_ngram_model(trusted_documents(docs, labels)))
+    assert dict(rows_of(verdicts, "doc_id", "keep")) == {n: n < 400 for n in range(600)}
