@@ -1,46 +1,133 @@
 """Exact nearest neighbours by cosine, from a block-max inverted index (Ding and Suel, 2011)."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+
+from chatpulse.llm.arrays import offsets_of, utf8
 
 #: The numbers of a vector's terms, ascending, and their positive weights, of unit length together.
 Vector = tuple[np.ndarray, np.ndarray]
 
+# A term is common if more than this share of the vectors hold it. Results do not depend on it.
+_COMMON_SHARE = 1 / 16
+# Bounds are widened by more than sums in single precision can be off.
+_SLACK = 1 + 1e-3
+_QUERIES_AT_ONCE = 128
+
 
 class BlockMaxIndex:
-    """Each term's postings, cut into blocks of consecutive vectors that record their top weight."""
-
-    def __init__(self, vectors: Sequence[Vector], n_terms: int, block_size: int = 64):
-        self._block_size = block_size
-        # Where a term's block is kept. Only blocks with postings take room; the rest share row 0.
-        self._row_of = np.zeros((n_terms, -(-len(vectors) // block_size)), np.int32)
-        for number, (terms, _) in enumerate(vectors):
-            self._row_of[terms, number // block_size] = 1
-        used = self._row_of > 0
-        self._row_of[used] = np.arange(1, used.sum() + 1)
-        self._postings = np.zeros((used.sum() + 1, block_size), np.float32)
+    """The postings of every term. Blocks of consecutive vectors record common terms' top weights.
+
+    Vectors with the same number in ``groups`` count as one neighbour: the nearest of them.
+    """
+
+    def __init__(
+        self,
+        vectors: Sequence[Vector],
+        n_terms: int,
+        block_size: int = 128,
+        groups: np.ndarray | None = None,
+    ):
+        blocks = max(-(-len(vectors) // block_size), 1)
+        self._shape = blocks, block_size
+        self._groups = np.arange(len(vectors)) if groups is None else groups
+        holders = np.zeros(n_terms, np.int64)
+        for terms, _ in vectors:
+            holders[terms] += 1
+        common = holders > _COMMON_SHARE * len(vectors)
+        self._column_of = np.where(common, common.cumsum() - 1, -1).astype(np.int32)
+        self._common = np.zeros((blocks * block_size, common.sum()), np.float32)
+        self._number_type = np.min_scalar_type(len(vectors))
+        offsets = offsets_of(np.where(common, 0, holders))
+        numbers, held = np.zeros(offsets[-1], self._number_type), np.zeros(offsets[-1], np.float32)
+        free = offsets[:-1].copy()
         for number, (terms, weights) in enumerate(vectors):
-            block, place = divmod(number, block_size)
-            self._postings[self._row_of[terms, block], place] = weights
-        self._maxima = self._postings.max(axis=1)
+            rare = ~common[terms]
+            self._common[number, self._column_of[terms[~rare]]] = weights[~rare]
+            places = free[terms[rare]]
+            numbers[places], held[places] = number, weights[rare]
+            free[terms[rare]] += 1
+        self._numbers, self._weights = _byte_rows(numbers, offsets), _byte_rows(held, offsets)
+        self._maxima = self._common.reshape(*self._shape, common.sum()).max(axis=1)
 
     def nearest(self, query: Vector, k: int) -> list[tuple[int, float]]:
         """The numbers and cosines of the ``k`` nearest vectors that share a term with ``query``.
 
-        Blocks are opened in the order of the best cosine that their maxima allow, until that is
-        below the k-th best found. Among equal cosines the lower number wins.
+        The short postings of rare terms are added up first, and suggest some neighbours. Common
+        terms are then read only in the blocks whose maxima allow a cosine as good as the k-th of
+        those. Among equal cosines the lower number wins.
         """
-        rows, weights = self._row_of[query[0]], query[1][:, None]
-        bounds = (weights * self._maxima[rows]).sum(axis=0) * (1 + 1e-12)
-        best, needed = [], np.finfo(float).tiny
-        for block in np.argsort(-bounds).tolist():
-            if bounds[block] < needed:
-                break
-            cosines = (weights * self._postings[rows[:, block]]).sum(axis=0)
-            places = np.flatnonzero(cosines >= needed)
-            found = zip((-cosines[places]).tolist(), (block * self._block_size + places).tolist())
-            best = sorted([*best, *found])[:k]
-            if len(best) == k:
-                needed = -best[-1][0]
-        return [(number, min(-negated, 1.0)) for negated, number in best]
+        return next(self.nearest_to_each([query], k))
+
+    def nearest_to_each(
+        self, queries: Iterable[Vector], k: int
+    ) -> Iterator[list[tuple[int, float]]]:
+        """``nearest`` for each query. A block is opened for many queries at once."""
+        queries = iter(queries)
+        while some := list(islice(queries, _QUERIES_AT_ONCE)):
+            yield from self._search(some, k)
+
+    def _search(self, queries: Sequence[Vector], k: int) -> Iterator[list[tuple[int, float]]]:
+        blocks, block_size = self._shape
+        partial = np.zeros((len(queries), len(self._common)), np.float32)
+        common = np.zeros((len(queries), self._common.shape[1]), np.float32)
+        bounds, needed = np.zeros((len(queries), blocks)), np.zeros(len(queries), np.float32)
+        for row, (terms, weights) in enumerate(queries):
+            columns = self._column_of[terms]
+            rare = columns < 0
+            common[row, columns[~rare]] = weights[~rare]
+            self._add_postings(partial[row], terms[rare], weights[rare])
+            tops = self._tops(partial[row])
+            bounds[row] = partial[row, tops]
+            tops = tops[np.argsort(-bounds[row])[: 2 * k]]
+            needed[row] = self._kth(tops, partial[row], common[row], k)
+
+        opened = (bounds + common @ self._maxima.T).T >= needed
+        sums = partial.copy()
+        for block, rows in enumerate(map(np.flatnonzero, opened)):
+            own = slice(block * block_size, (block + 1) * block_size)
+            sums[rows, own] += common[rows] @ self._common[own].T
+
+        # How a matrix product rounds depends on its shape, so the finalists are summed again.
+        for row in range(len(queries)):
+            tops = self._tops(sums[row])
+            tops = tops[np.argsort(-sums[row, tops])[: 2 * k]]
+            least = max(needed[row], self._kth(tops, partial[row], common[row], k))
+            found = self._best(np.flatnonzero(sums[row] >= least), partial[row], common[row], k)
+            yield [(number, min(cosine, 1.0)) for number, cosine in found]
+
+    def _add_postings(self, sums: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> None:
+        wanted = pa.array(terms)
+        numbers, held = utf8(self._numbers.take(wanted)), utf8(self._weights.take(wanted))
+        factors = weights.astype(np.float32).repeat(held.lengths() // 4)
+        factors *= held.values.view(np.float32)
+        np.add.at(sums, numbers.values.view(self._number_type).astype(np.intp), factors)
+
+    def _tops(self, sums: np.ndarray) -> np.ndarray:
+        """The number of the vector with the highest sum in each block."""
+        return sums.reshape(self._shape).argmax(axis=1) + np.arange(0, len(sums), self._shape[1])
+
+    def _kth(self, numbers: np.ndarray, partial: np.ndarray, common: np.ndarray, k: int) -> float:
+        """A positive cosine that all of the ``k`` nearest reach, going by the vectors given."""
+        best = self._best(numbers, partial, common, k)
+        return best[-1][1] / _SLACK if len(best) == k else np.finfo(np.float32).tiny
+
+    def _best(
+        self, numbers: np.ndarray, partial: np.ndarray, common: np.ndarray, k: int
+    ) -> list[tuple[int, float]]:
+        cosines = partial[numbers] + np.einsum("ij,j->i", self._common[numbers], common)
+        order = np.argsort(-cosines, kind="stable")[: np.count_nonzero(cosines)]
+        numbers, best = numbers[order], {}
+        found = zip(numbers.tolist(), cosines[order].tolist())
+        for group, neighbour in zip(self._groups[numbers].tolist(), found):
+            best.setdefault(group, neighbour)
+        return list(best.values())[:k]
+
+
+def _byte_rows(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Rows of numbers as byte strings, which Arrow gathers much faster than NumPy does numbers."""
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)

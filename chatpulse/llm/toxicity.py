@@ -1,14 +1,15 @@
 """Toxicity scores from the nearest labelled examples, with those examples as evidence.
 
-Texts are TF-IDF vectors over those words and word stems that the labels show to matter. Without
-that selection a few insults would vanish among hundreds of words, and neighbours would share only a
-topic.
+Texts are TF-IDF vectors over all words and word stems of the examples, each weighted by the labels'
+evidence that it marks toxicity. Without those weights a few insults would vanish among hundreds of
+words, and neighbours would share only a topic.
 """
 
 import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from chatpulse.llm.arrays import find, hashed_words, small_slices
+from chatpulse.llm.arrays import compress, decompress, find, hashed_words, small_slices
 from chatpulse.llm.block_max import BlockMaxIndex, Vector
+from chatpulse.llm.copies import with_copy_groups
 from chatpulse.llm.documents import whole_row, whole_text
 from chatpulse.operators.joins import lookup_join
 from chatpulse.scratch import stage
@@ -26,14 +28,16 @@ from chatpulse.shipping import ship_library
 
 # Cutting words short lets their inflected forms match, in any language.
 _STEM_BYTES = 6
-# A term must make toxicity this many times as likely, in odds, as a term does on average.
-_LEAST_ODDS_RATIO = 8
-# The share of chosen terms that may be expected to look so by chance.
-_FALSE_DISCOVERY_RATE = 0.2
+# The odds that a term marks toxicity, before any label is seen.
+_MARKER_ODDS = 1e-3
+# The share of otherwise harmless texts that a marker makes toxic.
+_MARKER_SHARE = 0.9
+# What a term weighs without any evidence, where a sure marker weighs 1 more.
+_BASE_WEIGHT = 0.01
 # Every ballot holds this much weight for "harmless", so that far neighbours decide nothing.
 _PRIOR_WEIGHT = 0.5
 
-_NUMBERS = pa.list_(pa.int64())
+_NUMBERS = pa.list_(pa.int32())
 _COUNTS = pa.struct({"terms": _NUMBERS, "counts": _NUMBERS, "length": pa.int64()})
 _NEIGHBOUR = pa.struct({"example_id": pa.int64(), "toxic": pa.int32(), "cosine": pa.float64()})
 _JUDGEMENT = pa.struct({"score": pa.float64(), "evidence": pa.list_(_NEIGHBOUR)})
@@ -46,31 +50,44 @@ class TermCounts(NamedTuple):
     counts: np.ndarray
     length: int
 
-    def vector(self, idf: np.ndarray) -> Vector:
-        weights = (1 + np.log(self.counts)) * idf[self.terms]
+    def vector(self, idf: np.ndarray, marking: np.ndarray) -> Vector:
+        weights = (1 + np.log(self.counts)) * idf[self.terms] * (_BASE_WEIGHT + marking[self.terms])
         return self.terms, weights / math.sqrt(weights @ weights)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """An index of labelled examples, and the logistic ``curve`` from their vote to a score."""
+    """An index of labelled examples, and the logistic ``curve`` from their vote to a score.
+
+    ``marking`` is the probability, for each of the ``terms``, that it marks toxicity. ``groups``
+    numbers each example's group of copies.
+    """
 
     terms: np.ndarray
     idf: np.ndarray
-    index: BlockMaxIndex
+    marking: np.ndarray
+    packed_examples: list[tuple[bytes, ...]]
+    groups: np.ndarray
     example_ids: list[int]
     labels: list[int]
     neighbours: int
     curve: tuple[float, ...] = (-math.inf, 0.0, 0.0)
 
-    def judge(self, text: TermCounts) -> tuple[float, list[tuple[int, int, float]]]:
-        """The text's score, and the id, label and cosine of each of its neighbours."""
-        nearest = self.nearest(text, self.neighbours)
-        score = _logistic(np.dot(self.curve, self.ballot(text, nearest)))
-        return score, [(self.example_ids[n], self.labels[n], cosine) for n, cosine in nearest]
+    @cached_property
+    def index(self) -> BlockMaxIndex:
+        """Built where it is searched, because the packed examples are far smaller to send."""
+        examples = (one for packed in self.packed_examples for one in _unpack(packed))
+        vectors = [one.vector(self.idf, self.marking) for one in examples]
+        return BlockMaxIndex(vectors, len(self.terms), groups=self.groups)
+
+    def judge(self, texts: list[TermCounts]) -> Iterator[tuple[float, list[tuple]]]:
+        """Each text's score, and the id, label and cosine of each of its neighbours."""
+        for text, nearest in zip(texts, self.nearest(texts, self.neighbours)):
+            score = _logistic(np.dot(self.curve, self.ballot(text, nearest)))
+            yield score, [(self.example_ids[n], self.labels[n], cosine) for n, cosine in nearest]
 
-    def nearest(self, text: TermCounts, k: int) -> list[tuple[int, float]]:
-        return self.index.nearest(text.vector(self.idf), k) if len(text.terms) else []
+    def nearest(self, texts: list[TermCounts], k: int) -> Iterator[list[tuple[int, float]]]:
+        return self.index.nearest_to_each((one.vector(self.idf, self.marking) for one in texts), k)
 
     def ballot(self, text: TermCounts, nearest: list[tuple[int, float]]) -> tuple[float, ...]:
         """The curve's inputs: 1, the toxic share of the votes, and that share times its support.
@@ -80,7 +97,8 @@ class ToxicityModel:
         """
         toxic = sum(cosine**2 for number, cosine in nearest if self.labels[number])
         vote = toxic / (_PRIOR_WEIGHT + sum(cosine**2 for _, cosine in nearest))
-        support = math.log(text.counts.sum() / math.sqrt(text.length)) if vote else 0.0
+        marked = _BASE_WEIGHT + text.counts @ self.marking[text.terms]
+        support = math.log(marked / math.sqrt(text.length)) if vote else 0.0
         return 1.0, vote, vote * support
 
 
@@ -89,39 +107,51 @@ def fit_toxicity_model(
     labels: DataFrame,
     neighbours: int = 15,
     max_examples: int = 20_000,
-    max_terms: int = 2_048,
 ) -> ToxicityModel:
     """Learn from the documents to which ``labels`` gives a ``toxic`` of 0 or 1.
 
     The examples are a hashed sample of at most ``max_examples`` of those, each text once, and toxic
-    if any of its labels says so. They choose at most ``max_terms`` terms. The two bound the model,
-    which goes to every executor, to four bytes per example and term. Document frequencies are
-    counted over all of ``docs``. Without a toxic example, everything scores 0.
+    if any of its labels says so. All their terms are indexed, so the model, which goes to every
+    executor, grows with their text. Near copies with the same label count once: in the weights of
+    terms, among a text's neighbours and in the calibration. Document frequencies are counted over
+    all of ``docs``. Without a toxic example, everything scores 0.
     """
     ship_library(docs.sparkSession)
     texts = docs.select("doc_id", whole_text().alias("text"))
     examples = _sample_examples(texts, labels, max_examples)
-    terms = _select_terms(examples, max_terms)
+    terms = _all_terms(examples)
     idf = _inverse_document_frequencies(texts, terms)
 
     @F.arrow_udf(from_arrow_type(_COUNTS))
     def count(batch: pa.Array) -> pa.Array:
         return pa.array(map(tuple, count_terms(batch, terms)), _COUNTS)
 
-    # Sorting by terms puts similar examples in one block, which tightens the blocks' bounds.
-    rows = sorted(examples.select(count("text").alias("counted"), "doc_id", "toxic").collect())
-    counted = [TermCounts(*np.array(row.counted[:2], np.int64), row.counted.length) for row in rows]
-    index = BlockMaxIndex([text.vector(idf) for text in counted], len(terms))
-    ids, toxic = [row.doc_id for row in rows], [row.toxic for row in rows]
-    model = ToxicityModel(terms, idf, index, ids, toxic, neighbours)
-    return replace(model, curve=_calibrate(model, counted)) if any(toxic) else model
+    # The most used term tells languages apart, and sorting by it tightens the blocks' bounds.
+    commonest = F.array_max(F.arrays_zip("counted.counts", "counted.terms"))["terms"]
+    grouped = stage(with_copy_groups(examples).withColumn("counted", count("text")).drop("text"))
+    rows = (
+        grouped.withColumns({"commonest": commonest, "hash": F.xxhash64("counted")})
+        .toArrow()
+        .sort_by([(name, "ascending") for name in ("toxic", "commonest", "doc_id", "hash")])
+    )
+    counted = _term_counts(rows["counted"])
+    ids, toxic = rows["doc_id"].to_pylist(), rows["toxic"].to_pylist()
+    keys = np.array([toxic, rows["copy_group"].to_pylist()], np.int64).T
+    _, groups, sizes = np.unique(keys, return_inverse=True, return_counts=True, axis=0)
+    shares = 1 / sizes[groups]
+    marking = _marking(counted, toxic, shares, len(terms))
+    packed = [_pack(counted[start : start + 500]) for start in range(0, len(counted), 500)]
+    model = ToxicityModel(terms, idf, marking, packed, groups, ids, toxic, neighbours)
+    if not any(toxic):
+        return model
+    return replace(model, curve=_calibrate(_ballots(grouped, model, keys[:, 1])))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row: ``doc_id``, the probability ``score``, and its neighbours as ``evidence``.
 
-    A text without any of the model's terms, such as a null or empty one, has no neighbours and
-    scores what such examples do on average. Ties between examples are broken in a fixed order.
+    A text that shares no term with any example, such as a null or empty one, has no neighbours and
+    scores like one without a toxic vote. Ties between examples are broken in a fixed order.
     """
     return _judged(docs.select("doc_id", "text"), model).select("row.doc_id", "judgement.*")
 
@@ -133,14 +163,15 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 def count_terms(texts: pa.Array, terms: np.ndarray) -> Iterator[TermCounts]:
     """Look for ``terms``, given as ascending hashes, in each non-null text."""
-    may_be_term = np.zeros(1 << 16, bool)
-    may_be_term[terms.astype(np.uint16)] = True
     for part in small_slices(texts):
         words = hashed_words(texts[part], _STEM_BYTES)
-        likely = np.flatnonzero(may_be_term[words.values.astype(np.uint16)])
-        found, numbers = find(terms, words.values[likely])
-        rows = np.searchsorted(words.offsets, likely[found], "right") - 1
-        pairs, counts = np.unique(rows << 32 | numbers, return_counts=True)
+        coded = pa.array(words.values).dictionary_encode()
+        numbers = np.full(len(coded.dictionary), -1)
+        found, places = find(terms, coded.dictionary.to_numpy())
+        numbers[found] = places
+        numbers = numbers[coded.indices.to_numpy()]
+        uses = (words.owners() << 32 | numbers)[numbers >= 0]
+        pairs, counts = np.unique(uses, return_counts=True)
         bounds = np.searchsorted(pairs >> 32, np.arange(1, part.stop - part.start))
         held, counts = np.split(pairs & 0xFFFFFFFF, bounds), np.split(counts, bounds)
         yield from map(TermCounts, held, counts, words.lengths().tolist())
@@ -152,7 +183,8 @@ def _judged(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(_JUDGEMENT))
     def judge(texts: pa.Array) -> pa.Array:
-        return pa.array(map(shared.value.judge, count_terms(texts, shared.value.terms)), _JUDGEMENT)
+        parts = (list(count_terms(texts[part], shared.value.terms)) for part in small_slices(texts))
+        return pa.array((one for part in parts for one in shared.value.judge(part)), _JUDGEMENT)
 
     return docs.select(whole_row(docs), judge(whole_text()).alias("judgement"))
 
@@ -168,54 +200,33 @@ def _sample_examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFram
     return stage(chosen.agg(F.min("doc_id").alias("doc_id"), toxic))
 
 
-def _select_terms(examples: DataFrame, most: int) -> np.ndarray:
-    """The hashes, ascending, of terms that toxic examples hold more often than chance allows."""
-    usage = stage(
-        examples.mapInArrow(_term_usage, "term long, texts long, toxic long")
-        .groupBy("term")
-        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    )
-    # Both histograms are bounded by the number of examples, whatever the vocabulary is.
-    histogram = usage.groupBy("texts", "toxic").count().collect()
-    telling = examples.sparkSession.createDataFrame(
-        _telling_counts(histogram), "texts long, toxic long, log_chance double"
-    )
-    best = lookup_join(usage, telling, ["texts", "toxic"]).orderBy("log_chance", "term").limit(most)
-    return np.sort(best.select("term").toArrow()["term"].to_numpy().view(np.uint64))
-
-
-def _term_usage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in small_slices(batch["text"], 4 << 20):
-            words = hashed_words(batch["text"][part], _STEM_BYTES)
-            labels = batch["toxic"][part].to_numpy()
-            held = [np.unique(words.row(row)) for row in range(len(labels))]
-            terms, which = np.unique(np.concatenate(held).view(np.int64), return_inverse=True)
-            toxic = np.bincount(which, np.repeat(labels, list(map(len, held)))).astype(np.int64)
-            yield pa.record_batch({"term": terms, "texts": np.bincount(which), "toxic": toxic})
-
-
-def _telling_counts(histogram: list[tuple[int, int, int]]) -> list[tuple[int, int, float]]:
-    """Those pairs of text and toxic counts that far more terms reach than chance would explain."""
-    uses = sum(texts * terms for texts, _, terms in histogram)
-    share = sum(toxic * terms for _, toxic, terms in histogram) / max(uses, 1)
-    as_common, as_toxic, telling = Counter(), Counter(), []
-    for texts, _, terms in histogram:
-        as_common[texts] += terms
-    for texts, toxic, terms in sorted(histogram, reverse=True):
-        as_toxic[texts] += terms
-        if toxic * (1 - share) > _LEAST_ODDS_RATIO * (texts - toxic) * share:
-            log_chance = _log_binomial_tail(texts, toxic, share)
-            if as_common[texts] * math.exp(log_chance) <= _FALSE_DISCOVERY_RATE * as_toxic[texts]:
-                telling.append((texts, toxic, log_chance))
-    return telling
-
-
-def _log_binomial_tail(trials: int, least: int, chance: float) -> float:
-    hits = np.arange(1, trials + 1)
-    ways = np.cumsum(np.log((trials - hits + 1) / hits))
-    each = ways + hits * math.log(chance) + (trials - hits) * math.log1p(-chance)
-    return float(np.logaddexp.reduce(each[least - 1 :]))
+def _all_terms(examples: DataFrame) -> np.ndarray:
+    """The hashes, ascending, of every word and stem of the examples."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in small_slices(batch["text"], 4 << 20):
+                words = hashed_words(batch["text"][part], _STEM_BYTES)
+                yield pa.record_batch({"term": pa.array(words.values.view(np.int64)).unique()})
+
+    terms = examples.select("text").mapInArrow(distinct, "term long").distinct()
+    return np.sort(terms.toArrow()["term"].to_numpy().view(np.uint64))
+
+
+def _marking(
+    examples: list[TermCounts], labels: list[int], shares: np.ndarray, n_terms: int
+) -> np.ndarray:
+    """By Bayes' rule: how likely each term's texts are toxic like a marker's, not like any term's.
+
+    An example counts for its share of its group of copies.
+    """
+    harmless, toxic = holders = np.zeros((2, n_terms))
+    for text, label, share in zip(examples, labels, shares):
+        holders[label, text.terms] += share
+    usual = (toxic.sum() + 1) / (holders.sum() + 2)
+    marked = usual + (1 - usual) * _MARKER_SHARE
+    evidence = toxic * math.log(marked / usual) + harmless * math.log(1 - _MARKER_SHARE)
+    return _logistic(math.log(_MARKER_ODDS) + evidence)
 
 
 def _inverse_document_frequencies(texts: DataFrame, terms: np.ndarray) -> np.ndarray:
@@ -226,28 +237,70 @@ def _inverse_document_frequencies(texts: DataFrame, terms: np.ndarray) -> np.nda
             holders[-1] += len(batch)
             for text in count_terms(batch["text"], terms):
                 holders[text.terms] += 1
-        yield pa.record_batch({"term": np.arange(len(holders)), "holders": holders})
+        held = np.flatnonzero(holders)
+        yield pa.record_batch({"term": held, "holders": holders[held]})
 
     partial = texts.select("text").mapInArrow(count, "term long, holders long")
-    totals = dict(partial.groupBy("term").sum("holders").collect())
-    holders = np.array([totals.get(term, 0) for term in range(len(terms) + 1)])
+    totals = partial.groupBy("term").agg(F.sum("holders").alias("holders")).toArrow()
+    holders = np.zeros(len(terms) + 1, np.int64)
+    holders[totals["term"].to_numpy()] = totals["holders"].to_numpy()
     return 1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))
 
 
-def _calibrate(model: ToxicityModel, examples: list[TermCounts]) -> tuple[float, ...]:
-    """Platt scaling of the ballots that each example gets from the others."""
-    ballots = []
-    for own, text in enumerate(examples):
-        others = [one for one in model.nearest(text, model.neighbours + 1) if one[0] != own]
-        ballots.append(model.ballot(text, others[: model.neighbours]))
-    toxic, harmless = sum(model.labels), model.labels.count(0)
-    targets = np.where(model.labels, (toxic + 1) / (toxic + 2), 1 / (harmless + 2))
-    inputs, curve = np.array(ballots).T, np.zeros(len(model.curve))
+def _term_counts(counted: pa.Array) -> list[TermCounts]:
+    return [
+        TermCounts(one[0].values.to_numpy(), one[1].values.to_numpy(), one[2].as_py())
+        for one in counted
+    ]
+
+
+def _pack(texts: list[TermCounts]) -> tuple[bytes, ...]:
+    terms, counts, lengths = zip(*texts)
+    steps, ends = np.diff(np.concatenate(terms), prepend=0), np.cumsum(list(map(len, terms)))
+    return tuple(map(compress, (steps, np.concatenate(counts), np.array(lengths), ends)))
+
+
+def _unpack(packed: tuple[bytes, ...]) -> Iterator[TermCounts]:
+    steps, counts, lengths, ends = map(decompress, packed)
+    terms = steps.cumsum().astype(np.int32)
+    return map(TermCounts, np.split(terms, ends), np.split(counts, ends), lengths.tolist())
+
+
+def _ballots(examples: DataFrame, model: ToxicityModel, copy_groups: np.ndarray) -> list[tuple]:
+    """Each example's label and group of copies, and the ballot that it gets from the others."""
+    shared = examples.sparkSession.sparkContext.broadcast(model)
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        voters, k = shared.value, shared.value.neighbours
+        groups = list(zip(voters.labels, copy_groups.tolist()))
+        for batch in batches:
+            texts, ballots = _term_counts(batch["counted"]), []
+            owners = zip(batch["toxic"].to_pylist(), batch["copy_group"].to_pylist())
+            for own, text, nearest in zip(owners, texts, voters.nearest(texts, k + 1)):
+                others = [one for one in nearest if groups[one[0]] != own]
+                ballots.append(voters.ballot(text, others[:k]))
+            yield batch.select(["toxic", "copy_group"]).append_column("ballot", pa.array(ballots))
+
+    spread = examples.repartition(examples.sparkSession.sparkContext.defaultParallelism)
+    found = spread.mapInArrow(vote, "toxic int, copy_group long, ballot array<double>").collect()
+    shared.destroy()
+    return sorted(found)
+
+
+def _calibrate(voted: list[tuple]) -> tuple[float, ...]:
+    """Platt scaling of the examples' ballots, in which each group of copies counts once."""
+    labels, copy_groups, ballots = zip(*voted)
+    sizes = Counter(zip(labels, copy_groups))
+    shares = np.array([1 / sizes[group] for group in zip(labels, copy_groups)])
+    harmless, toxic = np.bincount(labels, shares, 2)
+    targets = np.where(labels, (toxic + 1) / (toxic + 2), 1 / (harmless + 2))
+    inputs = np.array(ballots).T
+    weighted, curve = inputs * shares, np.zeros(len(inputs))
     # Half steps of Newton's method, with a slight pull to zero for inputs that hardly vary.
     for _ in range(100):
         chances = _logistic(curve @ inputs)
-        curvature = (inputs * chances * (1 - chances)) @ inputs.T + 1e-3 * np.eye(len(curve))
-        curve += np.linalg.solve(curvature, inputs @ (targets - chances) - 1e-3 * curve) / 2
+        curvature = (weighted * chances * (1 - chances)) @ inputs.T + 1e-3 * np.eye(len(curve))
+        curve += np.linalg.solve(curvature, weighted @ (targets - chances) - 1e-3 * curve) / 2
     return tuple(curve.tolist())
 
 

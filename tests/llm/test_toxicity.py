@@ -12,7 +12,7 @@ from chatpulse.llm.block_max import BlockMaxIndex
 from chatpulse.llm.tables import read_corpus_table
 from chatpulse.llm.toxicity import count_terms, drop_toxic, fit_toxicity_model, score_toxicity
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpus import INSULTS, assert_kept, documents, odd_rows, prose
+from tests.llm.corpus import INSULTS, WORDS, assert_kept, documents, edited, odd_rows, prose
 
 LABELS = "doc_id long, toxic int"
 
@@ -52,8 +52,9 @@ def test_unlabelled_insults_are_found_with_toxic_examples_as_evidence(spark, tox
     scored = score_toxicity(documents(spark, made_up_rows(300)[200:]), toxicity_model)
     for doc_id, score, evidence in rows_of(scored):
         assert score > 0.8 if doc_id % 5 == 0 else score < 0.1
-        assert len(evidence) == 15 * (doc_id % 5 == 0)
-        assert all(one["toxic"] and one["example_id"] in range(0, 200, 5) for one in evidence)
+        assert len(evidence) == 15
+        assert all(one["toxic"] == (doc_id % 5 == 0) for one in evidence)
+        assert all(one["toxic"] == (one["example_id"] in range(0, 200, 5)) for one in evidence)
 
 
 def test_document_frequencies_cover_the_unlabelled_documents_too(toxicity_model):
@@ -91,3 +92,34 @@ def test_held_out_labels_are_predicted_with_calibrated_scores(spark, data_dirs):
     score, predicted, toxic = np.array(rows_of(judged, "score", "predicted", "toxic")).T
     assert predicted[toxic == 1].mean() >= 0.85 and predicted[toxic == 0].mean() <= 0.01
     assert abs(score.mean() - toxic.mean()) < 0.02 and ((score - toxic) ** 2).mean() < 0.02
+
+
+def test_every_word_of_the_examples_is_indexed(toxicity_model):
+    texts = pa.array([text for _, text in made_up_rows(200)])
+    assert all(one.counts.sum() == one.length for one in count_terms(texts, toxicity_model.terms))
+
+
+def test_a_hot_group_of_toxic_near_copies_costs_no_language_its_recall(spark):
+    # Two languages are made up for the test: the second spells the first backwards.
+    rng = random.Random(2)
+    rows = [(n, text[::-1], "de") if n % 2 else (n, text, "en") for n, text in made_up_rows(600)]
+    original = prose(rng, 1500) + INSULTS[:1] * 3
+    rows += [(n, " ".join(edited(rng, original, 5, WORDS)), "en") for n in range(1000, 1200)]
+    labels = [(n, int(n % 5 == 0)) for n in range(400)] + [(n, 1) for n in range(1000, 1200)]
+    fitted = fit_toxicity_model(documents(spark, rows), spark.createDataFrame(labels, LABELS))
+    scored = rows_of(score_toxicity(documents(spark, rows[400:600]), fitted))
+    for language in (0, 1):
+        found = {n for n, score, _ in scored if n % 2 == language and score >= 0.5}
+        assert found == set(range(400 + 5 * language, 600, 10))
+    assert all(sum(one["example_id"] >= 1000 for one in evidence) <= 1 for *_, evidence in scored)
+
+
+def test_the_index_is_exact_for_rare_and_common_terms_and_names_a_group_once():
+    rng = np.random.default_rng(2)
+    dense = rng.random((400, 300)) * (rng.random((400, 300)) < 2 / np.arange(2, 302))
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    vectors = [(np.flatnonzero(row), row[row > 0]) for row in dense]
+    index = BlockMaxIndex(vectors[:300], 300, 8, groups=np.arange(300) // 3)
+    for query in range(300, 400):
+        best = np.sort((dense[:300] @ dense[query]).reshape(100, 3).max(axis=1))[::-1]
+        assert [cosine for _, cosine in index.nearest(vectors[query], 9)] == pytest.approx(best[:9])
