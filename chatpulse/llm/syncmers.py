@@ -48,8 +48,8 @@ def fingerprint(text: Column | str, k: int = DEFAULT_K) -> Column:
 def likeness(one: Column | str, other: Column | str) -> Column:
     """From 0 to 1: the matched anchors of two fingerprints over all their anchors; null for null.
 
-    Anchors match if their hashes are equal and a second such pair is displaced by as many bytes,
-    which a chance phrase seldom is. Equal fingerprints have likeness 1.
+    Anchors match if their hashes are equal, so texts that share a passage of ``2k - 9`` bytes are
+    always above 0. Equal fingerprints have likeness 1.
     """
     ship_library(SparkSession.active())
 
@@ -62,7 +62,11 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
 
 def shared_spans(one: Column | str, other: Column | str, k: int = DEFAULT_K) -> Column:
-    """The passages that the matched anchors of two fingerprints cover, in bytes; null for null."""
+    """The passages that the matched anchors of two fingerprints cover, in bytes; null for null.
+
+    A fingerprint does not record its text's length, so the span of two equal texts that are too
+    short to have an anchor is given as ``k`` bytes.
+    """
     ship_library(SparkSession.active())
 
     @F.arrow_udf(from_arrow_type(pa.list_(_SPAN)))
@@ -121,9 +125,7 @@ def _match(one: str, other: str) -> tuple[np.ndarray, np.ndarray, int]:
     paired = partners < other_hashes.searchsorted(hashes, "right")
     places = places[paired]
     shifts = other_places[partners[paired]] - places
-    ordered = np.sort(shifts)
-    backed = ordered.searchsorted(shifts, "right") - ordered.searchsorted(shifts) > 1
-    return places[backed], shifts[backed], len(hashes) + len(other_hashes)
+    return places, shifts, len(hashes) + len(other_hashes)
 
 
 def _by_hash(encoded: str) -> tuple[np.ndarray, np.ndarray]:

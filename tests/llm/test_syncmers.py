@@ -61,6 +61,13 @@ def test_likeness_follows_the_share_of_common_text(spark):
     assert halved == pytest.approx(1 / 3, abs=0.06) and repetitive == pytest.approx(0.5, abs=0.01)
 
 
+def test_every_shared_passage_of_55_bytes_matches(spark):
+    text = made_up_text(6)
+    passages = [text[start : start + 55] for start in range(len(text) - 55)]
+    pairs = [(f"{passage}|", f"#{passage}") for passage in passages]
+    assert all(compared(spark, likeness, *pairs)) and all(compared(spark, shared_spans, *pairs))
+
+
 def test_a_moved_passage_is_located_in_both_texts(spark):
     passage = made_up_text(3, 60)
     one, other = f"{made_up_text(4)}|{passage}|", f"#{passage}#{made_up_text(5)}"
