@@ -2,11 +2,14 @@
 
 Tokens are subword ids, so an n-gram is held exactly in one number, 16 bits a token with the last
 token lowest. No n-gram is pruned, and the model is a table that grows with the training text.
+
+The model of all text and those that leave out a fold are variants of one estimation. Each variant
+has its own numbered columns, which are null for the n-grams that it has not seen.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import islice
 
@@ -18,20 +21,25 @@ from pyspark.sql import functions as F
 from chatpulse.llm.arrays import Ragged, compress, deal, decompress, small_slices
 from chatpulse.llm.bpe import Encoder, shared_encoder
 from chatpulse.llm.documents import whole_text
-from chatpulse.scratch import stage, stage_measured
+from chatpulse.scratch import stage, stage_measured, temporary_folder
 from chatpulse.session import fallback_settings, shuffle_width
 
 ORDER = 3
 TOKEN_BITS = 16
 #: Weights are whole multiples of 1 / WEIGHT_SCALE nats, so sums are the same in any order.
 WEIGHT_SCALE = 1 << 20
+FOLDS = 2
+#: For steps that are stored as a table, whose shuffle files are then of no further use.
+DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # No token is 0, so n-grams of different orders never have the same number.
 _START, _END, _FIRST_TOKEN = 1, 2, 3
 # For counts of 1, 2 and more, where the text is too little to estimate the discounts from.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-# Every step of the estimation is stored as a table, so its shuffle files are of no further use.
-_DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_COUNT_COLUMNS = ["ngram", *(f"count{v}" for v in range(1 + FOLDS))]
+
+# For one order: each variant's three discounts.
+_Discounts = list[tuple[float, ...]]
 
 
 @dataclass(frozen=True)
@@ -41,8 +49,9 @@ class NgramModel:
 
     Back-off factors are folded into the weights (Heafield, Koehn and Lavie, 2012): a token pays in
     advance for its successor backing off, and a successor that need not is refunded. One lookup
-    per token then gives the exact total. ``count`` is how often an n-gram of full order occurred.
-    ``trusted`` are the rows that the model was trained on.
+    per token then gives the exact total. ``count`` is how often an n-gram of full order occurred in
+    all folds. ``trusted`` are the rows that the model was trained on. If they have a
+    ``copy_group``, ``without_fold`` holds for each fold the model of the rows outside it.
     """
 
     encoder: Callable[[], Encoder]
@@ -50,6 +59,12 @@ class NgramModel:
     start_weight: int
     unknown_weight: int
     trusted: DataFrame
+    without_fold: tuple["NgramModel", ...] = ()
+
+
+def group_fold() -> Column:
+    """The fold that a row shares with its whole ``copy_group``."""
+    return F.pmod("copy_group", F.lit(FOLDS))
 
 
 def last_tokens(order: int) -> int:
@@ -84,72 +99,93 @@ def train_ngram_model(trusted: DataFrame, tokenizer: str | None = None) -> Ngram
     encoder = shared_encoder(trusted.sparkSession, tokenizer)
     if encoder().vocabulary_size + _FIRST_TOKEN > 1 << TOKEN_BITS:
         raise ValueError(f"The tokenizer's ids do not fit {TOKEN_BITS} bits")
-    return train_with_encoder(trusted, encoder)
-
+    spark = trusted.sparkSession
+    with fallback_settings(spark, DISCARD_SHUFFLES), temporary_folder(spark) as folder:
+        return _estimate(trusted, encoder, folder)
 
-def train_with_encoder(trusted: DataFrame, encoder: Callable[[], Encoder]) -> NgramModel:
-    """Like ``train_ngram_model``, with the encoder of an existing model."""
-    with fallback_settings(trusted.sparkSession, _DISCARD_SHUFFLES):
-        return _estimate(trusted, encoder)
 
+def _estimate(trusted: DataFrame, encoder: Callable[[], Encoder], folder: str) -> NgramModel:
+    """The steps are stored in ``folder``, which the finished model does not read."""
+    fold, learned_from = F.lit(0), [trusted]
+    if "copy_group" in trusted.columns:
+        fold = group_fold()
+        learned_from += [trusted.where(fold != left_out) for left_out in range(FOLDS)]
+    variants = range(len(learned_from))
 
-def _estimate(trusted: DataFrame, encoder: Callable[[], Encoder]) -> NgramModel:
-    counts = _count_ngrams(trusted, encoder)
-    levels, summaries = [], []
+    counts = _count_ngrams(trusted, fold, encoder).select("ngram", *_named(variants, "count"))
+    levels, discounts = [], []
     for order in range(ORDER, 0, -1):
-        seen = {str(times): F.count_if(F.col("count") == times) for times in range(1, 5)}
-        counts, found = stage_measured(counts, **seen)
-        level, summary = _discount(counts, _discounts(*(found[times] for times in seen)))
-        levels.insert(0, level)
-        summaries.append(summary)
-        counts = _continuation_counts(counts, order - 1)
-    contexts = stage(reduce(DataFrame.unionByName, summaries))
+        counts, sizes = _stage_counts(counts, variants, f"{folder}/counts{order}")
+        levels.insert(0, counts.withColumn("context", F.shiftright("ngram", TOKEN_BITS)))
+        discounts.insert(0, sizes)
+        counts = _continuation_counts(counts, variants, order - 1)
+    contexts = stage(_contexts(levels, discounts), f"{folder}/contexts")
 
     uniform = 1 / (encoder().vocabulary_size + 1)
     start_contexts = [sum(_START << TOKEN_BITS * i for i in range(n)) for n in range(ORDER)]
-    opening = dict(contexts.where(F.col("context").isin(start_contexts)).drop("total").collect())
-    unknown = math.log(opening.pop(0, 1.0) * uniform)
-    return NgramModel(
-        encoder,
-        _interpolate(levels, contexts, uniform, unknown),
-        round(WEIGHT_SCALE * sum(map(math.log, opening.values()))),
-        round(WEIGHT_SCALE * unknown),
-        trusted,
+    openings = contexts.where(F.col("context").isin(start_contexts)).collect()
+    starts, unknowns = [], []
+    for backoff in _named(variants, "backoff"):
+        opening = {row["context"]: row[backoff] for row in openings if row[backoff] is not None}
+        unknowns.append(math.log(opening.pop(0, 1.0) * uniform))
+        starts.append(sum(map(math.log, opening.values())))
+    weights = _interpolate(levels, discounts, contexts, uniform, unknowns, folder)
+
+    whole, *without_fold = (
+        NgramModel(
+            encoder,
+            weights.selectExpr("ngram", "count0 count", f"weight{v} weight").dropna(),
+            round(WEIGHT_SCALE * starts[v]),
+            round(WEIGHT_SCALE * unknowns[v]),
+            learned_from[v],
+        )
+        for v in variants
     )
+    return replace(whole, without_fold=tuple(without_fold))
 
 
-def _count_ngrams(trusted: DataFrame, encoder: Callable[[], Encoder]) -> DataFrame:
-    """Blocks of text are counted on their own, and send each shard its counts compressed."""
+def _named(variants: range, *names: str) -> list[str]:
+    return [f"{name}{v}" for name in names for v in variants]
+
+
+def _count_ngrams(trusted: DataFrame, fold: Column, encoder: Callable[[], Encoder]) -> DataFrame:
+    """Blocks of text are counted on their own, and send each shard its counts compressed.
+
+    What they count is a use: an n-gram times ``FOLDS``, plus the fold that it occurs in.
+    """
     shards = shuffle_width(trusted.sparkSession)
 
-    def send(ngrams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    def send(uses: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         rows = [
-            (shard, compress(np.diff(ngrams[own], prepend=0)), compress(counts[own]))
-            for shard, own in deal(shard_of(ngrams, shards))
+            (shard, compress(np.diff(uses[own], prepend=0)), compress(counts[own]))
+            for shard, own in deal(shard_of(uses // FOLDS, shards))
         ]
         return pa.record_batch(list(zip(*rows)), ["shard", "steps", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_slices(batch["text"], 8 << 20):
-                used = text_ngrams(encoder(), batch["text"][part]).values
-                yield send(*np.unique(used, return_counts=True))
+                uses, offsets = text_ngrams(encoder(), batch["text"][part])
+                uses *= FOLDS
+                uses += batch["fold"][part].to_numpy().repeat(np.diff(offsets))
+                yield send(*np.unique(uses, return_counts=True))
 
     def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while some := list(islice(batches, 100)):
-            if table := pa.Table.from_batches(some).sort_by("ngram"):
-                yield send(table["ngram"].to_numpy(), table["count"].to_numpy())
+            if table := pa.Table.from_batches(some).sort_by("use"):
+                yield send(table["use"].to_numpy(), table["count"].to_numpy())
 
     schema = "shard long, steps binary, counts binary"
-    texts = trusted.withColumn("text", whole_text())
+    texts = trusted.withColumns({"text": whole_text(), "fold": fold.cast("byte")})
     if "has_copies" in trusted.columns:
-        sent = texts.where("NOT has_copies").select("text").mapInArrow(count, schema)
+        sent = texts.where("NOT has_copies").select("text", "fold").mapInArrow(count, schema)
         copied = _count_per_group(texts.where("has_copies"), encoder)
+        copied = copied.select((F.col("ngram") * FOLDS + fold).alias("use"), "count")
         sent = sent.unionByName(copied.mapInArrow(pass_on, schema))
     else:
-        sent = texts.select("text").mapInArrow(count, schema)
+        sent = texts.select("text", "fold").mapInArrow(count, schema)
     dealt = sent.repartitionById(shards, F.col("shard").cast("int"))
-    return dealt.mapInArrow(_add_counts, "ngram long, count long")
+    return dealt.mapInArrow(_add_counts, ", ".join(f"{name} long" for name in _COUNT_COLUMNS))
 
 
 def _count_per_group(copies: DataFrame, encoder: Callable[[], Encoder]) -> DataFrame:
@@ -171,26 +207,41 @@ def _count_per_group(copies: DataFrame, encoder: Callable[[], Encoder]) -> DataF
         .mapInArrow(count, "copy_group long, ngram long, count long")
         .groupBy("copy_group", "ngram")
         .agg(F.max("count").alias("count"))
-        .drop("copy_group")
     )
 
 
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ngrams = counts = np.zeros(0, np.int64)
+    """Each n-gram's count in all folds, and then without each of them."""
+    uses = counts = np.zeros(0, np.int64)
     for batch in batches:
         for part in small_slices(batch["steps"], 4 << 20):
             more = [np.cumsum(decompress(steps)) for steps in batch["steps"][part].to_pylist()]
-            ngrams, which = np.unique(np.concatenate([ngrams, *more]), return_inverse=True)
+            uses, which = np.unique(np.concatenate([uses, *more]), return_inverse=True)
             counts = np.concatenate([counts, *map(decompress, batch["counts"][part].to_pylist())])
             counts = np.bincount(which, counts).astype(np.int64)
-    yield pa.record_batch({"ngram": ngrams, "count": counts})
+    ngrams, which = np.unique(uses // FOLDS, return_inverse=True)
+    by_fold = np.zeros((FOLDS, len(ngrams)), np.int64)
+    by_fold[uses % FOLDS, which] = counts
+    total = by_fold.sum(axis=0)
+    columns = [pa.array(own, mask=own == 0) for own in (total, *(total - by_fold))]
+    yield pa.record_batch([pa.array(ngrams), *columns], _COUNT_COLUMNS)
 
 
-def _continuation_counts(longer: DataFrame, order: int) -> DataFrame:
+def _continuation_counts(longer: DataFrame, variants: range, order: int) -> DataFrame:
     """How many different tokens precede each n-gram. One that opens a text keeps its own count."""
     opens_text = F.shiftright(_suffix(order), TOKEN_BITS * (order - 1)) == _START
-    worth = F.when(opens_text, F.col("count")).otherwise(1)
-    return longer.groupBy(_suffix(order).alias("ngram")).agg(F.sum(worth).alias("count"))
+    worths = [
+        F.sum(F.when(opens_text, F.col(count)).when(F.isnotnull(count), 1)).alias(count)
+        for count in _named(variants, "count")
+    ]
+    return longer.groupBy(_suffix(order).alias("ngram")).agg(*worths)
+
+
+def _stage_counts(counts: DataFrame, variants: range, path: str) -> tuple[DataFrame, _Discounts]:
+    times = range(1, 5)
+    seen = {f"{v}_{k}": F.count_if(F.col(f"count{v}") == k) for v in variants for k in times}
+    counts, found = stage_measured(counts, path, **seen)
+    return counts, [_discounts(*(found[f"{v}_{k}"] for k in times)) for v in variants]
 
 
 def _discounts(*seen: int) -> tuple[float, ...]:
@@ -202,48 +253,75 @@ def _discounts(*seen: int) -> tuple[float, ...]:
     return found if min(found) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _discount(counts: DataFrame, discounts: tuple[float, ...]) -> tuple[DataFrame, DataFrame]:
-    """What each n-gram has ``kept`` of its count, and each context's ``total`` and ``backoff``."""
-    step = F.least("count", F.lit(3)).cast("int")
-    kept = F.col("count") - F.element_at(F.lit(list(discounts)), step)
-    level = counts.withColumns({"context": F.shiftright("ngram", TOKEN_BITS), "kept": kept})
-    freed = sum(size * F.count_if(step == k) for k, size in enumerate(discounts, 1))
-    return level, level.groupBy("context").agg(
-        F.sum("count").alias("total"), (freed / F.sum("count")).alias("backoff")
-    )
+def _contexts(levels: list[DataFrame], discounts: list[_Discounts]) -> DataFrame:
+    """For the contexts of all orders, each variant's ``total`` count and ``backoff`` factor."""
+    summaries = []
+    for v, by_order in enumerate(zip(*discounts)):
+        count = F.col(f"count{v}")
+        seen = F.count_if(count == 1), F.count_if(count == 2), F.count_if(count > 2)
+        freed = [
+            F.when(_is_context_of(order), sum(size * many for size, many in zip(sizes, seen)))
+            for order, sizes in enumerate(by_order, 1)
+        ]
+        total = F.sum(count)
+        summaries += [total.alias(f"total{v}"), (F.coalesce(*freed) / total).alias(f"backoff{v}")]
+    return reduce(DataFrame.unionByName, levels).groupBy("context").agg(*summaries)
 
 
 def _interpolate(
-    levels: list[DataFrame], contexts: DataFrame, uniform: float, unknown: float
+    levels: list[DataFrame],
+    discounts: list[_Discounts],
+    contexts: DataFrame,
+    uniform: float,
+    unknowns: list[float],
+    folder: str,
 ) -> DataFrame:
     """Join each order to the one below. No key has more rows than the vocabulary has tokens."""
-
-    def contexts_of(order: int) -> DataFrame:
-        least = last_tokens(order - 2) + 1 if order > 1 else 0
-        return contexts.where(F.col("context").between(least, last_tokens(order - 1)))
-
+    variants = range(len(unknowns))
+    carried = _named(variants, "chance", "nats")
     lower = contexts.sparkSession.range(1).select(
-        F.col("id").alias("ngram"), F.lit(uniform).alias("chance"), F.lit(unknown).alias("nats")
+        F.col("id").alias("ngram"),
+        *(F.lit(uniform).alias(f"chance{v}") for v in variants),
+        *(F.lit(unknowns[v]).alias(f"nats{v}") for v in variants),
     )
-    own, passed_down = F.col("kept") / F.col("total"), F.col("backoff") * F.col("chance")
-    nats = F.col("nats") + F.log1p(own / passed_down)
-    weight = F.round(F.col("nats") * WEIGHT_SCALE).cast("long").alias("weight")
+    # An n-gram's ``own`` chance is in units of its context's back-off factor.
+    mixed, advanced, weights = {}, {}, []
+    for v in variants:
+        mixed[f"chance{v}"] = F.expr(f"backoff{v} * (own{v} + chance{v})")
+        mixed[f"nats{v}"] = F.expr(f"nats{v} + log1p(own{v} / chance{v})")
+        advanced[f"nats{v}"] = F.expr(f"nats{v} + nvl(ln(backoff{v}), 0)")
+        weights.append(F.round(F.col(f"nats{v}") * WEIGHT_SCALE).cast("long").alias(f"weight{v}"))
+
     finished = []
-    for order, level in enumerate(levels, 1):
-        suffixes = lower.select(F.col("ngram").alias("suffix"), "chance", "nats")
+    for order, (level, sizes) in enumerate(zip(levels, discounts), 1):
+        own = [_own_chance(v, sizes[v]).alias(f"own{v}") for v in variants]
+        suffixes = lower.select(F.col("ngram").alias("suffix"), *carried)
         lower = (
-            level.join(contexts_of(order), "context")
-            .withColumn("suffix", _suffix(order - 1))
-            .join(suffixes, "suffix")
-            .withColumns({"chance": own + passed_down, "nats": nats})
+            level.join(contexts.where(_is_context_of(order)), "context")
+            .select("ngram", "count0", *own, *_named(variants, "backoff"))
+            .join(suffixes, _suffix(order - 1) == F.col("suffix"))
+            .withColumns(mixed)
+            .select("ngram", "count0", *carried)
         )
         if order < ORDER:
-            advance = contexts_of(order + 1).selectExpr("context ngram", "ln(backoff) advance")
-            lower = lower.join(advance, "ngram", "left")
-            lower = lower.withColumn("nats", F.col("nats") + F.coalesce("advance", F.lit(0.0)))
-        finished.append(lower.select("ngram", "count", weight))
+            advance = contexts.where(_is_context_of(order + 1))
+            advance = advance.select(F.col("context").alias("ngram"), *_named(variants, "backoff"))
+            lower = lower.join(advance, "ngram", "left").withColumns(advanced)
+            lower = stage(lower.select("ngram", "count0", *carried), f"{folder}/chances{order}")
+        finished.append(lower.select("ngram", "count0", *weights))
     return stage(reduce(DataFrame.unionByName, finished))
 
 
+def _own_chance(variant: int, discounts: tuple[float, ...]) -> Column:
+    count, total, backoff = (F.col(f"{name}{variant}") for name in ("count", "total", "backoff"))
+    kept = count - F.element_at(F.lit(list(discounts)), F.least(count, F.lit(3)).cast("int"))
+    return kept / total / backoff
+
+
+def _is_context_of(order: int) -> Column:
+    least = last_tokens(order - 2) + 1 if order > 1 else 0
+    return F.col("context").between(least, last_tokens(order - 1))
+
+
 def _suffix(order: int) -> Column:
     return F.col("ngram").bitwiseAND(last_tokens(order))

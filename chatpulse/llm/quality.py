@@ -1,14 +1,15 @@
 """Telling prose from junk by its perplexity under a model of trusted text."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatpulse.llm.copies import with_copy_groups
 from chatpulse.llm.documents import document_key, drop_documents
-from chatpulse.llm.kneser_ney import NgramModel, train_with_encoder
+from chatpulse.llm.kneser_ney import DISCARD_SHUFFLES, NgramModel, group_fold
 from chatpulse.llm.perplexity import perplexities
 from chatpulse.operators.joins import lookup_join
 from chatpulse.scratch import stage
+from chatpulse.session import fallback_settings
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def drop_low_quality(
 def _verdicts(docs: DataFrame, model: NgramModel, quantile: float, tolerance: float) -> DataFrame:
     keyed = docs.select("doc_id", "lang", document_key("lang").alias("key"), "text")
     levels = docs.sparkSession.createDataFrame([], "language long, level double")
-    if "copy_group" in model.trusted.columns:
+    if model.without_fold:
         levels = _usual_levels(_out_of_fold(model), quantile).where("folds = 2")
         levels = stage(levels.drop("folds"))
     scored = _scored(keyed, model)
@@ -70,24 +71,21 @@ def _scored(rows: DataFrame, model: NgramModel) -> DataFrame:
     # The other columns travel inside the key, which saves reading the documents a second time.
     identity = rows.drop("text").schema
     key = F.to_json(F.struct(*identity.names)).alias("key")
-    return stage(
-        perplexities(rows.select(key, "text"), model)
-        .withColumn("identity", F.from_json("key", identity))
-        .select("identity.*", "n_tokens", "perplexity")
-        .withColumn("language", F.xxhash64("lang"))
-    )
-
-
-def _fold() -> Column:
-    return F.pmod("copy_group", F.lit(2))
+    with fallback_settings(rows.sparkSession, DISCARD_SHUFFLES):
+        return stage(
+            perplexities(rows.select(key, "text"), model)
+            .withColumn("identity", F.from_json("key", identity))
+            .select("identity.*", "n_tokens", "perplexity")
+            .withColumn("language", F.xxhash64("lang"))
+        )
 
 
 def _out_of_fold(model: NgramModel) -> DataFrame:
     """Every trusted text, scored by a model that has seen neither it nor any copy of it."""
 
     def score(fold: int) -> DataFrame:
-        others = train_with_encoder(model.trusted.where(_fold() != fold), model.encoder)
-        own = model.trusted.where(_fold() == fold).withColumn("text_hash", F.xxhash64("text"))
+        own = model.trusted.where(group_fold() == fold).withColumn("text_hash", F.xxhash64("text"))
+        others = model.without_fold[fold]
         return _scored(own.select("lang", "copy_group", "text_hash", "text"), others)
 
     return score(0).unionByName(score(1)).where("n_tokens > 1")
@@ -100,5 +98,5 @@ def _usual_levels(scored: DataFrame, quantile: float) -> DataFrame:
     groups = scored.groupBy("language", "copy_group").agg(level.alias("level"))
     return groups.groupBy("language").agg(
         F.percentile("level", quantile).alias("level"),
-        F.size(F.collect_set(_fold())).alias("folds"),
+        F.size(F.collect_set(group_fold())).alias("folds"),
     )

@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from chatpulse.session import is_local
 from chatpulse.sources.files import write_table
+from chatpulse.sources.filesystem import SharedPath
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -30,6 +33,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/chatpulse/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new scratch folder for the length of the block, after which it is removed."""
+    folder = scratch_folder(spark, "temporary")
+    try:
+        yield folder
+    finally:
+        SharedPath(spark, folder).remove()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a result that several later steps read."""
     shared_folder(rows.sparkSession)
@@ -42,19 +55,21 @@ def checkpoint_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return checkpoint(observed), observation.get
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to a scratch table and read them back.
+def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` to a scratch table, at ``path`` if one is given, and read them back.
 
     Unlike a checkpoint, the table can be read column by column, and it gives the optimizer a true
     size. A checkpoint inherits its plan's estimate, which a loop of joins inflates without limit.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession, "stage"))
+    return write_table(rows, path or scratch_folder(rows.sparkSession, "stage"))
 
 
-def stage_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def stage_measured(
+    rows: DataFrame, path: str | None = None, /, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Stage ``rows`` and evaluate the named aggregates over them in the same pass."""
     observed, observation = _observe(rows, metrics)
-    return stage(observed), observation.get
+    return stage(observed, path), observation.get
 
 
 def _observe(rows: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:
