@@ -1,6 +1,6 @@
 """Exact nearest neighbours by cosine, from a block-max inverted index (Ding and Suel, 2011)."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from itertools import islice
 
 import numpy as np
@@ -26,7 +26,7 @@ class BlockMaxIndex:
 
     def __init__(
         self,
-        vectors: Sequence[Vector],
+        vectors: Collection[Vector],
         n_terms: int,
         block_size: int = 128,
         groups: np.ndarray | None = None,
@@ -93,10 +93,8 @@ class BlockMaxIndex:
 
         # How a matrix product rounds depends on its shape, so the finalists are summed again.
         for row in range(len(queries)):
-            tops = self._tops(sums[row])
-            tops = tops[np.argsort(-sums[row, tops])[: 2 * k]]
-            least = max(needed[row], self._kth(tops, partial[row], common[row], k))
-            found = self._best(np.flatnonzero(sums[row] >= least), partial[row], common[row], k)
+            finalists = self._finalists(sums[row], needed[row], k)
+            found = self._best(finalists, partial[row], common[row], k)
             yield [(number, min(cosine, 1.0)) for number, cosine in found]
 
     def _add_postings(self, sums: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> None:
@@ -104,7 +102,7 @@ class BlockMaxIndex:
         numbers, held = utf8(self._numbers.take(wanted)), utf8(self._weights.take(wanted))
         factors = weights.astype(np.float32).repeat(held.lengths() // 4)
         factors *= held.values.view(np.float32)
-        np.add.at(sums, numbers.values.view(self._number_type).astype(np.intp), factors)
+        np.add.at(sums, numbers.values.view(self._number_type), factors)
 
     def _tops(self, sums: np.ndarray) -> np.ndarray:
         """The number of the vector with the highest sum in each block."""
@@ -115,6 +113,19 @@ class BlockMaxIndex:
         best = self._best(numbers, partial, common, k)
         return best[-1][1] / _SLACK if len(best) == k else np.finfo(np.float32).tiny
 
+    def _finalists(self, sums: np.ndarray, needed: float, k: int) -> np.ndarray:
+        """The numbers, ascending, of the vectors whose sum comes close to the k-th best group's."""
+        numbers = np.flatnonzero(sums >= needed)
+        reached, leaders = sums[numbers], 2 * k
+        while leaders < len(numbers):
+            best = np.argpartition(-reached, leaders)[:leaders]
+            best = best[np.argsort(-reached[best])]
+            _, firsts = np.unique(self._groups[numbers[best]], return_index=True)
+            if len(firsts) >= k:
+                return numbers[reached >= reached[best[np.sort(firsts)[k - 1]]] / _SLACK]
+            leaders *= 4
+        return numbers
+
     def _best(
         self, numbers: np.ndarray, partial: np.ndarray, common: np.ndarray, k: int
     ) -> list[tuple[int, float]]:

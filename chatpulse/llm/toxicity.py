@@ -7,13 +7,14 @@ words, and neighbours would share only a topic.
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -24,6 +25,7 @@ from chatpulse.llm.copies import with_copy_groups
 from chatpulse.llm.documents import whole_row, whole_text
 from chatpulse.operators.joins import lookup_join
 from chatpulse.scratch import stage
+from chatpulse.session import limit_arrow_batches
 from chatpulse.shipping import ship_library
 
 # Cutting words short lets their inflected forms match, in any language.
@@ -36,9 +38,14 @@ _MARKER_SHARE = 0.9
 _BASE_WEIGHT = 0.01
 # Every ballot holds this much weight for "harmless", so that far neighbours decide nothing.
 _PRIOR_WEIGHT = 0.5
+_EXAMPLES_PER_PACK = 200
 
 _NUMBERS = pa.list_(pa.int32())
 _COUNTS = pa.struct({"terms": _NUMBERS, "counts": _NUMBERS, "length": pa.int64()})
+_IDS = pa.list_(pa.int64())
+_PACK = pa.struct(
+    {"doc_id": _IDS, "toxic": _NUMBERS, "copy_group": _IDS, "counted": pa.list_(pa.binary())}
+)
 _NEIGHBOUR = pa.struct({"example_id": pa.int64(), "toxic": pa.int32(), "cosine": pa.float64()})
 _JUDGEMENT = pa.struct({"score": pa.float64(), "evidence": pa.list_(_NEIGHBOUR)})
 
@@ -76,9 +83,7 @@ class ToxicityModel:
     @cached_property
     def index(self) -> BlockMaxIndex:
         """Built where it is searched, because the packed examples are far smaller to send."""
-        examples = (one for packed in self.packed_examples for one in _unpack(packed))
-        vectors = [one.vector(self.idf, self.marking) for one in examples]
-        return BlockMaxIndex(vectors, len(self.terms), groups=self.groups)
+        return BlockMaxIndex(_ExampleVectors(self), len(self.terms), groups=self.groups)
 
     def judge(self, texts: list[TermCounts]) -> Iterator[tuple[float, list[tuple]]]:
         """Each text's score, and the id, label and cosine of each of its neighbours."""
@@ -102,6 +107,20 @@ class ToxicityModel:
         return 1.0, vote, vote * support
 
 
+@dataclass(frozen=True)
+class _ExampleVectors:
+    """Unpacked anew in each pass, because all of them together are larger than their index."""
+
+    model: ToxicityModel
+
+    def __len__(self) -> int:
+        return len(self.model.labels)
+
+    def __iter__(self) -> Iterator[Vector]:
+        examples = _unpack(self.model.packed_examples)
+        return (one.vector(self.model.idf, self.model.marking) for one in examples)
+
+
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -117,30 +136,28 @@ def fit_toxicity_model(
     all of ``docs``. Without a toxic example, everything scores 0.
     """
     ship_library(docs.sparkSession)
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select("doc_id", whole_text().alias("text"))
     examples = _sample_examples(texts, labels, max_examples)
     terms = _all_terms(examples)
-    idf = _inverse_document_frequencies(texts, terms)
+    shared_terms = docs.sparkSession.sparkContext.broadcast(terms)
+    idf = _inverse_document_frequencies(texts, shared_terms, len(terms))
 
     @F.arrow_udf(from_arrow_type(_COUNTS))
     def count(batch: pa.Array) -> pa.Array:
-        return pa.array(map(tuple, count_terms(batch, terms)), _COUNTS)
+        return pa.array(map(tuple, count_terms(batch, shared_terms.value)), _COUNTS)
 
-    # The most used term tells languages apart, and sorting by it tightens the blocks' bounds.
-    commonest = F.array_max(F.arrays_zip("counted.counts", "counted.terms"))["terms"]
     grouped = stage(with_copy_groups(examples).withColumn("counted", count("text")).drop("text"))
-    rows = (
-        grouped.withColumns({"commonest": commonest, "hash": F.xxhash64("counted")})
-        .toArrow()
-        .sort_by([(name, "ascending") for name in ("toxic", "commonest", "doc_id", "hash")])
-    )
-    counted = _term_counts(rows["counted"])
-    ids, toxic = rows["doc_id"].to_pylist(), rows["toxic"].to_pylist()
-    keys = np.array([toxic, rows["copy_group"].to_pylist()], np.int64).T
+    shared_terms.destroy()
+    packed, ids, toxic, copy_groups = [], [], [], []
+    for pack in _packed_examples(grouped).collect():
+        packed.append(tuple(pack.counted))
+        ids += pack.doc_id
+        toxic += pack.toxic
+        copy_groups += pack.copy_group
+    keys = np.array([toxic, copy_groups], np.int64).T
     _, groups, sizes = np.unique(keys, return_inverse=True, return_counts=True, axis=0)
-    shares = 1 / sizes[groups]
-    marking = _marking(counted, toxic, shares, len(terms))
-    packed = [_pack(counted[start : start + 500]) for start in range(0, len(counted), 500)]
+    marking = _marking(_unpack(packed), toxic, 1 / sizes[groups], len(terms))
     model = ToxicityModel(terms, idf, marking, packed, groups, ids, toxic, neighbours)
     if not any(toxic):
         return model
@@ -179,6 +196,7 @@ def count_terms(texts: pa.Array, terms: np.ndarray) -> Iterator[TermCounts]:
 
 def _judged(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     ship_library(docs.sparkSession)
+    limit_arrow_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(from_arrow_type(_JUDGEMENT))
@@ -214,7 +232,7 @@ def _all_terms(examples: DataFrame) -> np.ndarray:
 
 
 def _marking(
-    examples: list[TermCounts], labels: list[int], shares: np.ndarray, n_terms: int
+    examples: Iterable[TermCounts], labels: list[int], shares: np.ndarray, n_terms: int
 ) -> np.ndarray:
     """By Bayes' rule: how likely each term's texts are toxic like a marker's, not like any term's.
 
@@ -229,20 +247,20 @@ def _marking(
     return _logistic(math.log(_MARKER_ODDS) + evidence)
 
 
-def _inverse_document_frequencies(texts: DataFrame, terms: np.ndarray) -> np.ndarray:
+def _inverse_document_frequencies(texts: DataFrame, terms: Broadcast, n_terms: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last place counts all documents.
-        holders = np.zeros(len(terms) + 1, np.int64)
+        holders = np.zeros(n_terms + 1, np.int64)
         for batch in batches:
             holders[-1] += len(batch)
-            for text in count_terms(batch["text"], terms):
+            for text in count_terms(batch["text"], terms.value):
                 holders[text.terms] += 1
         held = np.flatnonzero(holders)
         yield pa.record_batch({"term": held, "holders": holders[held]})
 
     partial = texts.select("text").mapInArrow(count, "term long, holders long")
     totals = partial.groupBy("term").agg(F.sum("holders").alias("holders")).toArrow()
-    holders = np.zeros(len(terms) + 1, np.int64)
+    holders = np.zeros(n_terms + 1, np.int64)
     holders[totals["term"].to_numpy()] = totals["holders"].to_numpy()
     return 1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))
 
@@ -254,16 +272,34 @@ def _term_counts(counted: pa.Array) -> list[TermCounts]:
     ]
 
 
+def _packed_examples(examples: DataFrame) -> DataFrame:
+    """The examples in the order of the index, many to a row, with their term counts compressed."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _EXAMPLES_PER_PACK):
+                some = batch.slice(start, _EXAMPLES_PER_PACK)
+                row = some.drop_columns("counted").to_pydict()
+                row["counted"] = _pack(_term_counts(some["counted"]))
+                yield pa.RecordBatch.from_pylist([row], pa.schema(_PACK))
+
+    # The most used term tells languages apart, and sorting by it tightens the blocks' bounds.
+    commonest = F.array_max(F.arrays_zip("counted.counts", "counted.terms"))["terms"]
+    order = "toxic", commonest.asc_nulls_last(), "doc_id", F.xxhash64("counted")
+    return examples.orderBy(*order).select(*_PACK.names).mapInArrow(pack, from_arrow_type(_PACK))
+
+
 def _pack(texts: list[TermCounts]) -> tuple[bytes, ...]:
     terms, counts, lengths = zip(*texts)
     steps, ends = np.diff(np.concatenate(terms), prepend=0), np.cumsum(list(map(len, terms)))
     return tuple(map(compress, (steps, np.concatenate(counts), np.array(lengths), ends)))
 
 
-def _unpack(packed: tuple[bytes, ...]) -> Iterator[TermCounts]:
-    steps, counts, lengths, ends = map(decompress, packed)
-    terms = steps.cumsum().astype(np.int32)
-    return map(TermCounts, np.split(terms, ends), np.split(counts, ends), lengths.tolist())
+def _unpack(packs: Iterable[tuple[bytes, ...]]) -> Iterator[TermCounts]:
+    for packed in packs:
+        steps, counts, lengths, ends = map(decompress, packed)
+        terms = steps.cumsum().astype(np.int32)
+        yield from map(TermCounts, np.split(terms, ends), np.split(counts, ends), lengths.tolist())
 
 
 def _ballots(examples: DataFrame, model: ToxicityModel, copy_groups: np.ndarray) -> list[tuple]:

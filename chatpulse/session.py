@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -39,6 +40,16 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Hand Python workers about 8 MiB at a time, unless the session has chosen its own limit.
+
+    Every task holds several copies of its batch outside the executor's heap. The setting stays,
+    because a DataFrame reads it only when it is evaluated.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, str(8 << 20))
+
+
 @contextmanager
 def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session has not chosen itself."""

@@ -1,11 +1,13 @@
 """The block-max search against brute force, and the scores against held-out labels."""
 
 import math
+import pickle
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from chatpulse.llm import queries
 from chatpulse.llm.block_max import BlockMaxIndex
@@ -123,3 +125,45 @@ def test_the_index_is_exact_for_rare_and_common_terms_and_names_a_group_once():
     for query in range(300, 400):
         best = np.sort((dense[:300] @ dense[query]).reshape(100, 3).max(axis=1))[::-1]
         assert [cosine for _, cosine in index.nearest(vectors[query], 9)] == pytest.approx(best[:9])
+
+
+def test_fitting_never_collects_the_examples_unpacked(spark):
+    # The texts are made up for the test: each is a hashed half of the same 2,000 numbers.
+    words = F.expr("filter(sequence(1, 2000), word -> xxhash64(id, word) > 0)")
+    docs = spark.range(1000).select(F.col("id").alias("doc_id"), words.cast("string").alias("text"))
+    labels = docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic")
+    sizes = []
+
+    def measured(gather):
+        def call(rows):
+            result = gather(rows)
+            sizes.append(len(pickle.dumps(result)))
+            return result
+
+        return call
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("collect", "toArrow"):
+            patch.setattr(type(docs), name, measured(getattr(type(docs), name)))
+        fitted = fit_toxicity_model(docs, labels)
+    assert sorted(fitted.example_ids) == list(range(1000)) and len(fitted.terms) == 2000
+    # About a million pairs of term and count, which take eight bytes each when unpacked.
+    assert sum(sizes) < 2_000_000
+
+
+def test_neighbours_that_share_a_block_spare_the_other_vectors_a_second_sum(monkeypatch):
+    rng = np.random.default_rng(3)
+    dense = rng.random((1000, 20)) + 0.01
+    dense[:100, 0] += 5
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    index = BlockMaxIndex([(np.arange(20), row) for row in dense], 20)
+    summed, best = [], index._best
+
+    def counted(numbers, *others):
+        summed.extend(numbers)
+        return best(numbers, *others)
+
+    monkeypatch.setattr(index, "_best", counted)
+    found = [number for number, _ in index.nearest((np.arange(20), dense[0]), 15)]
+    assert found == np.argsort(-dense @ dense[0])[:15].tolist()
+    assert len(summed) < 100
