@@ -22,7 +22,7 @@ from chatpulse.llm.arrays import Ragged, compress, deal, decompress, small_slice
 from chatpulse.llm.bpe import Encoder, shared_encoder
 from chatpulse.llm.documents import whole_text
 from chatpulse.scratch import stage, stage_measured, temporary_folder
-from chatpulse.session import fallback_settings, shuffle_width
+from chatpulse.session import fallback_settings, limit_arrow_batches, shuffle_width
 
 ORDER = 3
 TOKEN_BITS = 16
@@ -36,6 +36,7 @@ DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "
 _START, _END, _FIRST_TOKEN = 1, 2, 3
 # For counts of 1, 2 and more, where the text is too little to estimate the discounts from.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+_SPARE_DISK = DISCARD_SHUFFLES | {"spark.sql.parquet.compression.codec": "zstd"}
 _COUNT_COLUMNS = ["ngram", *(f"count{v}" for v in range(1 + FOLDS))]
 
 # For one order: each variant's three discounts.
@@ -100,7 +101,8 @@ def train_ngram_model(trusted: DataFrame, tokenizer: str | None = None) -> Ngram
     if encoder().vocabulary_size + _FIRST_TOKEN > 1 << TOKEN_BITS:
         raise ValueError(f"The tokenizer's ids do not fit {TOKEN_BITS} bits")
     spark = trusted.sparkSession
-    with fallback_settings(spark, DISCARD_SHUFFLES), temporary_folder(spark) as folder:
+    limit_arrow_batches(spark)
+    with fallback_settings(spark, _SPARE_DISK), temporary_folder(spark) as folder:
         return _estimate(trusted, encoder, folder)
 
 

@@ -64,13 +64,15 @@ def perplexities(docs: DataFrame, model: NgramModel, copied_ngrams: int = 1 << 1
     copied = spark.sparkContext.broadcast(_copied_weights(model.weights, copied_ngrams))
     encoder, start, unknown = model.encoder, model.start_weight, model.unknown_weight
 
+    def ask_for(block: pa.RecordBatch) -> pa.RecordBatch:
+        ngrams = text_ngrams(encoder(), block["text"])
+        messages = _requests(block, ngrams, copied.value, start, shards)
+        return pa.RecordBatch.from_pylist(list(messages), _MESSAGE)
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_slices(batch["text"], _BLOCK_BYTES, 1 << _ROW_BITS):
-                block = batch[part]
-                ngrams = text_ngrams(encoder(), block["text"])
-                messages = _requests(block, ngrams, copied.value, start, shards)
-                yield pa.RecordBatch.from_pylist(list(messages), _MESSAGE)
+                yield ask_for(batch[part])
 
     # The sort makes a task that is run again form the same blocks.
     requests = (
@@ -115,14 +117,14 @@ def _copied_weights(weights: DataFrame, most: int) -> _Weights:
 def _requests(
     block: pa.RecordBatch, ngrams: Ragged, copied: _Weights, start_weight: int, shards: int
 ) -> Iterator[dict]:
-    uses = np.sort(ngrams.values.view(np.uint64) << _ROW_BITS | ngrams.owners().view(np.uint64))
-    rows, uses = uses.astype(np.uint16), (uses >> _ROW_BITS).view(np.int64)
-    firsts = np.flatnonzero(np.diff(uses, prepend=0))
-    distinct, runs = uses[firsts], np.diff(firsts, append=len(uses))
-
-    known, places = find(copied[0], distinct)
-    weights = np.zeros(len(distinct))
-    weights[known] = copied[1][places]
+    distinct, uses = _sorted_uses(ngrams)
+    rows, firsts, runs = uses.values, uses.offsets, uses.lengths()
+
+    places, known = find(distinct, copied[0])
+    weights = copied[1][places].astype(float)
+    sums = np.bincount(
+        rows[ranges(firsts[known], runs[known])], weights.repeat(runs[known]), len(block)
+    )
     digest = xxhash.xxh64_intdigest(utf8(block["key"]).values)
     name = f"{block['place'][0]}:{digest}"
     yield {
@@ -131,7 +133,7 @@ def _requests(
         "keys": block["key"].to_pylist(),
         "tokens": compress(ngrams.lengths()),
         "rows": compress(np.arange(len(block))),
-        "sums": compress(np.bincount(rows, np.repeat(weights, runs)) + start_weight),
+        "sums": compress(sums + start_weight),
     }
 
     unknown = np.delete(np.arange(len(distinct)), known)
@@ -146,6 +148,18 @@ def _requests(
         }
 
 
+def _sorted_uses(ngrams: Ragged) -> tuple[np.ndarray, Ragged]:
+    """The distinct n-grams, ascending, and for each the rows of all its occurrences."""
+    # These are a task's largest arrays, so they are changed in place.
+    uses, lengths = ngrams.values.view(np.uint64) << _ROW_BITS, ngrams.lengths()
+    uses |= np.arange(len(lengths)).astype(np.uint16).repeat(lengths)
+    uses.sort()
+    rows = uses.astype(np.uint16)
+    uses >>= _ROW_BITS
+    bounds = np.flatnonzero(np.concatenate([[True], uses[1:] != uses[:-1], [True]]))
+    return uses[bounds[:-1]].view(np.int64), Ragged(rows, bounds)
+
+
 def _answer(
     batches: Iterator[pa.RecordBatch], copied: _Weights, unknown_weight: int
 ) -> Iterator[pa.RecordBatch]:

@@ -2,10 +2,12 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from chatpulse.llm.tables import read_corpus_table
+from chatpulse.session import ARROW_BATCH_BYTES
 from chatpulse.sources.files import write_table
 from tests.compare import rows_of
 from tests.llm.corpus import INSULTS, assert_kept, documents, prose, token_ids
@@ -59,3 +61,17 @@ def test_each_stage_removes_its_own_cases_and_packing_keeps_the_rest(spark, tmp_
 @pytest.mark.parametrize("rows", [[], [(None, None), (1, "")]], ids=len)
 def test_nothing_in_gives_nothing_out(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, write_data(spark, tmp_path, rows, [], [])).count() == 0
+
+
+@pytest.mark.parametrize("name", ["quality", "toxicity"])
+def test_stages_with_a_model_hand_the_workers_small_batches(spark, tmp_path, name):
+    spark.conf.unset(ARROW_BATCH_BYTES)
+    data_dir = write_data(spark, tmp_path, [], [], [])
+    dict(corpus_pipeline.STAGES)[name](spark, documents(spark, []), data_dir)
+
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(3000, numPartitions=1).selectExpr("rpad(id, 10000, 'a') AS text")
+    found = [size for (size,) in rows_of(texts.mapInArrow(sizes, "size long"))]
+    assert sum(found) >= 30_000_000 and max(found) < 9 << 20

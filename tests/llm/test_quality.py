@@ -2,15 +2,19 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from chatpulse.llm import queries
+from chatpulse.llm.arrays import Ragged, decompress
 from chatpulse.llm.kneser_ney import train_ngram_model
-from chatpulse.llm.perplexity import perplexities
+from chatpulse.llm.perplexity import _requests, perplexities
 from chatpulse.llm.quality import drop_low_quality, judge_quality, trusted_documents
 from chatpulse.llm.tables import is_held_out, read_corpus_table, training_labels
 from chatpulse.scratch import shared_folder
@@ -169,3 +173,16 @@ def test_training_leaves_only_the_weights_on_disk(spark):
     model = train_ngram_model(documents(spark, numbered(TRUSTED)))
     left = {file.as_uri() for file in set(folder.rglob("*.parquet")) - before}
     assert left == set(model.weights.inputFiles())
+
+
+def test_the_requests_of_a_block_need_less_memory_than_two_copies_of_its_ngrams():
+    used = np.random.default_rng(1).integers(1, 50_000, 1_000_000)
+    block = pa.record_batch({"key": list(map(str, range(1000))), "place": np.arange(1000)})
+    ngrams, copied = Ragged(used, 1000 * np.arange(1001)), (np.arange(1, 1000),) * 2
+    tracemalloc.start()
+    own, *asked = _requests(block, ngrams, copied, 0, 16)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert decompress(own["sums"]).sum() == used[used < 1000].sum()
+    assert sum(len(decompress(one["rows"])) for one in asked) == (used >= 1000).sum()
+    assert peak < 2 * used.nbytes
